@@ -120,7 +120,9 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_value_drift(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per column, the total variation distance of each season's values from the season before."""
-    counts = _cells(rows, names, SEASON).groupBy("column_name", SEASON, "value").count()
+    # The join would add this filter to one side only, and the two could not share their scan.
+    dated = rows.where(F.col(SEASON).isNotNull())
+    counts = _cells(dated, names, SEASON).groupBy("column_name", SEASON, "value").count()
     in_order = Window.partitionBy("column_name").orderBy(SEASON)
     one_row_per_column_and_season = (
         counts.groupBy("column_name", SEASON)

@@ -51,7 +51,7 @@ class Table(Protocol):
         """Append whole, stamped seasons, each of which becomes visible at once or not at all."""
 
     def append_staged(self) -> None:
-        """Add the load that waits in the staging table, and leave that table as it is."""
+        """Add the load that waits in the staging table, where it also stays."""
 
 
 class Target(Protocol):

@@ -4,10 +4,11 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from seasonlake.conventions import SEASON
+from seasonlake.session import metadata_frame
 
 
 @dataclass(frozen=True)
@@ -34,9 +35,9 @@ class Source(Protocol):
 
 def read_season(source: Source, season: int) -> DataFrame:
     """Exactly one season, with its own columns. Without rows it has only the season column."""
-    batches = source.batches([season])
-    bare = T.StructType([T.StructField(SEASON, T.IntegerType())])
-    return source.read_seasons([season], batches[0].schema if batches else bare)
+    if batches := source.batches([season]):
+        return source.read_seasons([season], batches[0].schema)
+    return metadata_frame(SparkSession.active(), [], f"{SEASON} int")
 
 
 def read_batches(source: Source, batches: Sequence[Batch]) -> list[DataFrame]:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seasonlake.conventions import SEASON
+from seasonlake.functions.casts import FLOATS
+from seasonlake.functions.names import column
 from seasonlake.operators.batches import nans_to_nulls, stamp_rows
 from seasonlake.operators.loads import rows_to_store
 from seasonlake.sinks.lake import LakeTable
@@ -40,7 +42,10 @@ def append_distinct_rows(
 
     The rows seen are looked up in the stream's state, so the table is never read back.
     """
-    unseen = nans_to_nulls(stream).dropDuplicates()
+    # The state compares bytes, by which -0.0 is not 0.0. Adding zero gives both the same bytes.
+    floats = [field for field in stream.schema if isinstance(field.dataType, FLOATS)]
+    one_zero = {f.name: column(f.name) + F.lit(0).cast(f.dataType) for f in floats}
+    unseen = nans_to_nulls(stream).withColumns(one_zero).dropDuplicates()
     return start_stream(unseen, table, partial(_put_delivery, table), every=every)
 
 

@@ -3,13 +3,16 @@
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from seasonlake.sinks.lake import LakeTable
+from seasonlake.sources.seasons import SeasonSource
 
 T1, T2, T3 = (datetime(2025, 1, day, tzinfo=UTC) for day in (1, 2, 3))
 NAN, INF = math.nan, math.inf
@@ -31,6 +34,23 @@ def rows(*tuples: tuple) -> Counter:
     return Counter(tuples)
 
 
+def seasons_of(frames: Mapping[int, DataFrame]) -> SeasonSource:
+    """A source that delivers each of ``frames`` as one season."""
+    return SeasonSource(frames.__getitem__, frames.keys, skip_missing=True)
+
+
+def breaking(spark: SparkSession, name: str = "id") -> DataFrame:
+    """A column of 100 numbers whose last task fails, after the others have written theirs."""
+    return spark.range(100, numPartitions=4).selectExpr(
+        f"IF(id = 99, raise_error('the source broke'), id) AS {name}"
+    )
+
+
+def data_files(table: LakeTable) -> set[Path]:
+    """All Parquet files in the folder of ``table``."""
+    return set(Path(table.location.removeprefix("file:")).rglob("*.parquet"))
+
+
 def physical_plan(frame: DataFrame) -> str:
     """The plan of ``frame``; after a ``collect``, as adaptive execution left it."""
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
