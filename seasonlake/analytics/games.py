@@ -46,9 +46,9 @@ def build_player_games(
         .transform(look_up, other_ids, ["player_id"])
         .transform(look_up, snap_totals, ["ref_id", "game_id"])
         .select(
-            *(*_PLAYER_GAME, "team", "team_name", "gameday"),
+            *_PLAYER_GAME, "team", "team_name", "gameday",
             F.when(team == home, away).when(team == away, home).alias("opponent"),
-            *("ref_id", "fantasy_points", "offense_snaps"),
+            "ref_id", "fantasy_points", "offense_snaps",
         )
     )
 

@@ -50,7 +50,7 @@ def summarize_offenses(plays: DataFrame, teams: DataFrame) -> DataFrame:
     """
     content = [name for name in plays.columns if name != STAMP]
     narrow = scrimmage_plays(plays).select(
-        *("game_id", "play_id", "season", "posteam", "play_type"),
+        "game_id", "play_id", "season", "posteam", "play_type",
         *(finite(name).alias(name) for name in ("yards_gained", "epa", "air_yards")),
         fingerprint(content).alias("digest"),
     )

@@ -68,7 +68,8 @@ def _solve_in_tasks(matchups: DataFrame, opponent_weight: float, n_steps: int) -
     def solve_season(season: pd.DataFrame) -> pd.DataFrame:
         teams = season.groupby(["season", "team"], as_index=False)[["n_games", "margin"]].sum()
         teams["mean_margin"] = teams.pop("margin") / teams["n_games"]
-        team, opponent = (pd.Index(teams["team"]).get_indexer(season[c]) for c in ("team", "opponent"))
+        codes = pd.Index(teams["team"])
+        team, opponent = codes.get_indexer(season["team"]), codes.get_indexer(season["opponent"])
         weight = opponent_weight * season["n_games"].to_numpy() / teams["n_games"].to_numpy()[team]
         rating = margin = teams["mean_margin"].to_numpy()
         for _ in range(n_steps):

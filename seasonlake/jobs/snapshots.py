@@ -84,7 +84,7 @@ def refresh_existing_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         states.append(
             table.read().select(
                 F.lit(fetch_no).alias("after_load"),
-                *("market_id", "season", "team", "win_line"),
+                "market_id", "season", "team", "win_line",
                 F.lit(len(table.schema())).alias("n_columns"),
                 STAMP,
             )

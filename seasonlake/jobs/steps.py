@@ -5,7 +5,6 @@ import dataclasses
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from seasonlake.conventions import DEFAULT_SEASONS
 from seasonlake.jobs.common import (
     FIRST_RUN,
     SECOND_RUN,

@@ -50,11 +50,12 @@ def _fit(
 ) -> Column:
     """The fitted weighted sum of ``features``, or zero if there is nothing to learn from."""
     features = [feature.cast("double") for feature in features]
-    training = examples.select(
+    vectors = examples.select(
         array_to_vector(F.array(*features)).alias("features"),
         label.cast("double").alias("label"),
         weight.cast("double").alias("weight"),
-    ).persist()
+    )
+    training = vectors.coalesce(examples.sparkSession.sparkContext.defaultParallelism).persist()
     try:
         if training.isEmpty():
             return F.lit(0.0)

@@ -52,7 +52,7 @@ def _situations(plays: DataFrame, schedules: DataFrame) -> DataFrame:
         look_up(scrimmage_plays(plays), decided, ["game_id"], "inner")
         .where(at_home != away)
         .select(
-            *("game_id", "play_id", "posteam", "season"),
+            "game_id", "play_id", "posteam", "season",
             (at_home == F.col("host_won")).alias("won"),
             bounded("score_differential", -40, 40, typical=0).alias("lead"),
             F.rint(bounded("game_seconds_remaining", 0, 3600, 1800) / 60).alias("minutes_left"),

@@ -93,6 +93,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def spread_over_cores(rows: DataFrame) -> DataFrame:
+    """Ahead of costly parsing, split a scan that is too small to give every core a task."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+
+
 def _with_columns(rows: DataFrame, changed: dict[str, str]) -> DataFrame:
     """Replace columns by SQL expressions, all in one projection."""
     if not changed:

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seasonlake.conventions import SEASON, STAMP
@@ -19,8 +20,8 @@ logger = logging.getLogger(__name__)
 Shape = Callable[[DataFrame], DataFrame]
 """A dataset's own step between source and table, such as choosing a variant."""
 
-SMALL_LOAD_ROWS = 2_000_000
-"""Up to this many rows, a load is shuffled so that each season becomes a single file."""
+SMALL_SEASON_ROWS = 50_000
+"""If no season has more rows than this, a load is shuffled so that each becomes a single file."""
 
 
 def _unchanged(rows: DataFrame) -> DataFrame:
@@ -141,7 +142,7 @@ def rows_to_store(
     """
     frames = [stamp_rows(shape(frame), run_time) for frame in read_batches(source, batches)]
     rows = nans_to_nulls(union_keeping_first_types(frames, stored))
-    if len(batches) > 1 and sum(batch.n_rows for batch in batches) <= SMALL_LOAD_ROWS:
+    if len(batches) > 1 and max(batch.n_rows for batch in batches) <= SMALL_SEASON_ROWS:
         n_tasks = min(len(batches), rows.sparkSession.sparkContext.defaultParallelism)
-        return rows.repartition(n_tasks, SEASON)
+        return rows.repartitionById(n_tasks, F.col(SEASON).cast("int"))
     return rows

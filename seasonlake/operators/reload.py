@@ -84,7 +84,8 @@ def _compare(stored: list[DataFrame], offered: list[DataFrame]) -> list[SeasonSy
         SEASON, _SIDE, fingerprint([name for name in rows.columns if name != _SIDE]).alias("digest")
     )
     sign = F.when(F.col(_SIDE), 1).otherwise(-1)
-    high, low = (F.sum(F.col(f"digest.{half}").cast("decimal(20)") * sign) for half in ("high", "low"))
+    high = F.sum(sign * F.col("digest.high").cast("decimal(20)"))
+    low = F.sum(sign * F.col("digest.low").cast("decimal(20)"))
     totals = digests.groupBy(SEASON).agg(
         F.count_if(_SIDE).alias("n_stored"),
         F.count_if(~F.col(_SIDE)).alias("n_offered"),

@@ -45,6 +45,7 @@ def run_loader(
     run_time = run_time or datetime.now(UTC)
     if any(time and time.utcoffset() is None for time in (run_time, resume_from)):
         raise ValueError("the time of a run needs a time zone")
+    logger.info("starting the run of %s", run_time.isoformat())
     for dataset in choose_datasets(datasets, pick, exclude):
         logger.info("loading %s into %s.%s", dataset.key, namespace, dataset.table)
         table = target.table(dataset.table, namespace)

@@ -138,7 +138,8 @@ def find_orphans(tables: Mapping[str, DataFrame], links: Sequence[Link]) -> Data
             for link in links
             if link.table == table
         ]
-        return tables[table].select(F.lit(table).alias("dataset"), SEASON, F.inline(F.array(values)))
+        dataset = F.lit(table).alias("dataset")
+        return tables[table].select(dataset, SEASON, F.inline(F.array(values)))
 
     used = (
         union_all(map(linking_values, dict.fromkeys(link.table for link in links)))
@@ -160,7 +161,7 @@ def find_orphans(tables: Mapping[str, DataFrame], links: Sequence[Link]) -> Data
         "dataset",
         "column_name",
         F.col("value").alias("orphan_value"),
-        *("n_rows", "first_season", "last_season"),
+        "n_rows", "first_season", "last_season",
     )
 
 
@@ -188,7 +189,7 @@ def check_games(schedules: DataFrame, plays: DataFrame) -> DataFrame:
     )
     games = scheduled.join(played, "game_id", "full").fillna({"n_plays": 0})
     return games.select(
-        *("game_id", "n_plays", "home_score", "away_score", "plays_home_score", "plays_away_score"),
+        "game_id", "n_plays", "home_score", "away_score", "plays_home_score", "plays_away_score",
         status.alias("status"),
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seasonlake.conventions import SEASON
-from seasonlake.functions.names import column
+from seasonlake.functions.names import column, quoted, text_literal
 from seasonlake.functions.values import finite
 from seasonlake.sources.files import read_table
 
@@ -167,5 +167,5 @@ def _per_season_and_column(
 
 def _cells(rows: DataFrame, names: Sequence[str], *keep: str) -> DataFrame:
     """One row per row and named column, with ``column_name`` and its ``value`` as text."""
-    texts = [column(name).cast("string").alias(name) for name in names]
-    return rows.unpivot(list(keep), texts, "column_name", "value")
+    pairs = ", ".join(f"{text_literal(name)}, string({quoted(name)})" for name in names)
+    return rows.selectExpr(*keep, f"stack({len(names)}, {pairs}) AS (column_name, value)")

@@ -49,7 +49,7 @@ def suggest_renames(spark: SparkSession, source: Source) -> DataFrame:
     rivals = [F.max("score").over(Window.partitionBy(side)) for side in _PAIR]
     return pairs.withColumn("score", F.round(score, 6)).select(
         *_PAIR,
-        *("season", "old_type", "new_type", "name_similarity", "value_overlap", "score"),
+        "season", "old_type", "new_type", "name_similarity", "value_overlap", "score",
         (F.col("score") >= F.greatest(F.lit(MIN_SCORE), *rivals)).alias("suggested"),
     )
 
@@ -88,7 +88,8 @@ def _value_overlaps(
     """Intersect the columns' histograms. They meet by value, one row per column and value."""
     names = [*old_names, *new_names]
     if not names:
-        return metadata_frame(spark, [], "old_column string, new_column string, value_overlap double")
+        columns = "old_column string, new_column string, value_overlap double"
+        return metadata_frame(spark, [], columns)
     texts = T.StructType([T.StructField(name, T.StringType()) for name in names])
     narrowed = [
         Batch(b.season, T.StructType([f for f in b.schema if f.name in names]), b.n_rows)

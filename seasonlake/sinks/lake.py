@@ -83,6 +83,8 @@ class _Definition:
     @classmethod
     def from_json(cls, text: str) -> _Definition:
         saved = json.loads(text)
+        if not _is_data_folder(saved["data_folder"]):
+            raise ValueError(f"{saved['data_folder']!r} is not a data folder of this lake")
         schema = T.StructType.fromJson(saved["schema"])
         return cls(saved["number"], saved["data_folder"], schema, tuple(saved["partition_by"]))
 
@@ -141,14 +143,16 @@ class LakeTable:
         expire them while the table has no writer.
         """
         current = self._definition().data_folder
-        unused = [n for n in self._folder.names() if n.startswith("data-") and n != current]
+        unused = [n for n in self._folder.names() if _is_data_folder(n) and n != current]
         return [f"{self.location}/{name}" for name in unused]
 
     def create(self, schema: T.StructType, partition_by: Sequence[str] = ()) -> None:
         """Create the table without rows."""
         if self.exists():
             raise ValueError(f"{self.catalog_name} exists already")
-        self._define(_new_data_folder(), schema, partition_by)
+        data_folder = _new_data_folder()
+        Folder(self._spark, f"{self.location}/{data_folder}").make()
+        self._define(data_folder, schema, partition_by)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write ``rows`` to a new folder and only then point the table at it.
@@ -292,14 +296,13 @@ class LakeTable:
             f"OPTIONS (timeZone 'UTC') {f'PARTITIONED BY ({partitions})' if partitions else ''} "
             f"LOCATION {data_path} {self._properties(definition)}"
         )
-        if partitions and definition.data_folder in self._folder.names():
+        if partitions:
             sql(f"ALTER TABLE {draft} RECOVER PARTITIONS")
         sql(f"DROP TABLE IF EXISTS {self.catalog_name}")
         sql(f"ALTER TABLE {draft} RENAME TO {self.catalog_name}")
 
     def _refresh(self) -> None:
-        definition = self._definition()
-        if definition.partition_by and definition.data_folder in self._folder.names():
+        if self.partition_columns():
             self._alter("RECOVER PARTITIONS")
         else:
             self._spark.catalog.refreshTable(self.catalog_name)
@@ -320,6 +323,10 @@ def _new_data_folder() -> str:
     return f"data-{uuid.uuid4().hex[:12]}"
 
 
+def _is_data_folder(name: str) -> bool:
+    return re.fullmatch(r"data-[0-9a-f]{12}", name) is not None
+
+
 def _columns_ddl(fields: Sequence[T.StructField]) -> str:
     return T.StructType(list(fields)).toDDL()
 

@@ -15,7 +15,11 @@ from pyspark.sql import types as T
 from seasonlake.conventions import SEASON
 from seasonlake.functions import json_lines
 from seasonlake.functions.names import quoted
-from seasonlake.operators.batches import filter_seasons, union_keeping_first_types
+from seasonlake.operators.batches import (
+    filter_seasons,
+    spread_over_cores,
+    union_keeping_first_types,
+)
 from seasonlake.sources.base import Batch, read_batches
 
 MAX_SEASON_MEMBERS = 100_000
@@ -95,7 +99,8 @@ def profile_members(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     the earliest ``position`` that it takes in a line. Objects without members give a row with a
     null name, so that ``n_lines_opened``, the lines that start with a member, sums to all lines.
     """
-    entries = good_lines(lines).selectExpr(*by, "posexplode_outer(members) AS (place, key, token)")
+    objects = good_lines(spread_over_cores(lines))
+    entries = objects.selectExpr(*by, "posexplode_outer(members) AS (place, key, token)")
     number = json_lines.token_value("token", T.DoubleType())
     statistics = [
         f"{json_lines.member_name('key')} AS column_name",

@@ -18,8 +18,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 def watch_folder(
     spark: SparkSession,
@@ -27,14 +25,15 @@ def watch_folder(
     schema: T.StructType,
     file_format: str = "parquet",
     files_per_delivery: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """The rows of the files that land in ``folder``, oldest file first.
 
-    A stream's first start fixes the number of its state partitions for good. That is the session's
-    ``spark.sql.shuffle.partitions`` if it has been set, and otherwise one for each core.
+    A stream's first start fixes its ``state_partitions`` for good. The default is one per core.
     """
-    partitions = spark.conf.get(_SHUFFLE_PARTITIONS, str(spark.sparkContext.defaultParallelism))
-    session = isolated_session(spark, {**STATE_SETTINGS, _SHUFFLE_PARTITIONS: partitions})
+    partitions = str(state_partitions or spark.sparkContext.defaultParallelism)
+    settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": partitions}
+    session = isolated_session(spark, settings)
     reader = session.readStream.format(file_format).options(**read_options(file_format))
     if files_per_delivery:
         reader = reader.option("maxFilesPerTrigger", files_per_delivery)

@@ -18,7 +18,8 @@ SCHEDULES = "season int, home_team string, away_team string, home_score int, awa
 def test_a_drive_counts_each_play_once_with_its_least_values(frame):
     table = frame(
         "game_id string, drive int, posteam string, play_type string, play_id int, "
-        "yards_gained double, yardline_100 double, touchdown int, interception int, fumble_lost int",
+        "yards_gained double, yardline_100 double, touchdown int, interception int, "
+        "fumble_lost int",
         ("g", 1, "VOR", "run", 1, 4.0, NAN, 1, 0, 0),
         ("g", 1, "VOR", "run", 1, 6.0, None, 0, 0, 0),
         ("g", 1, "VOR", "pass", 2, -INF, 71.0, None, None, 1),
@@ -34,8 +35,9 @@ def test_a_drive_counts_each_play_once_with_its_least_values(frame):
 
 def test_an_offense_spans_team_codes_and_counts_versions_but_not_copies(frame):
     table = frame(
-        "game_id string, play_id int, season int, posteam string, play_type string, play_desc string, "
-        "yards_gained double, epa double, air_yards double, _date_loaded timestamp",
+        "game_id string, play_id int, season int, posteam string, play_type string, "
+        "play_desc string, yards_gained double, epa double, air_yards double, "
+        "_date_loaded timestamp",
         ("g1", 1, 2000, "OLD", "pass", "short", 2.0, NAN, None, T1),
         ("g1", 1, 2000, "OLD", "pass", "short", 2.0, NAN, None, T2),
         ("g1", 1, 2000, "OLD", "pass", "short, amended", 2.0, NAN, None, T1),
@@ -44,13 +46,14 @@ def test_an_offense_spans_team_codes_and_counts_versions_but_not_copies(frame):
         ("g3", 1, 2000, "new", "run", None, 99.0, 9.0, 9.0, T1),
     )
     teams = frame("team_abbr string, team_id bigint", ("OLD", 7), ("NEW", 7))
-    assert bag(plays.summarize_offenses(table, teams)) == rows((7, 2000, 2, 4, 0.75, 4.0, 0.5, None))
+    offenses = plays.summarize_offenses(table, teams)
+    assert bag(offenses) == rows((7, 2000, 2, 4, 0.75, 4.0, 0.5, None))
 
 
 def test_tied_performances_share_a_place_and_all_stay(frame):
     listed = [
-        *[("a", "wr ", 9.0), ("a", "WR", 5.0), ("b", "WR", 7.0), ("c", " WR", 7.0)],
-        *[("d", "WR", 6.0), ("e", "WR", NAN), ("f", " ", 99.0), ("g", None, 99.0)],
+        ("a", "wr ", 9.0), ("a", "WR", 5.0), ("b", "WR", 7.0), ("c", " WR", 7.0),
+        ("d", "WR", 6.0), ("e", "WR", NAN), ("f", " ", 99.0), ("g", None, 99.0),
     ]
     weekly = frame(
         "season int, week int, season_type string, player_id string, position string, "
@@ -58,7 +61,8 @@ def test_tied_performances_share_a_place_and_all_stay(frame):
         *((1, 1, "REG", *row) for row in listed),
         (1, 19, "POST", "h", "WR", 99.0),
     )
-    assert bag(players.rank_performances(weekly, places=2), "position", "player_id", "place") == rows(
+    best = players.rank_performances(weekly, places=2)
+    assert bag(best, "position", "player_id", "place") == rows(
         ("WR", "a", 1), ("WR", "b", 2), ("WR", "c", 2)
     )
 
@@ -66,20 +70,20 @@ def test_tied_performances_share_a_place_and_all_stay(frame):
 def test_form_looks_back_across_seasons_and_the_total_does_not(frame):
     weekly = frame(
         "player_id string, season int, week int, fantasy_points double",
-        *[("a", 1, 1, 10.0), ("a", 1, 1, 3.0), ("a", 1, 2, INF), ("a", 1, 5, 2.0)],
-        *[("a", 1, 6, 3.0), ("a", 3, 1, 5.0), ("a", 3, 2, 6.0), ("a", 3, 3, 1.0)],
+        ("a", 1, 1, 10.0), ("a", 1, 1, 3.0), ("a", 1, 2, INF), ("a", 1, 5, 2.0),
+        ("a", 1, 6, 3.0), ("a", 3, 1, 5.0), ("a", 3, 2, 6.0), ("a", 3, 3, 1.0),
     )
     assert bag(players.with_form(players.appearances(weekly)).drop("player_id")) == rows(
-        *[(1, 1, 10.0, 0, None, 10.0), (1, 5, 2.0, 1, 10.0, 12.0), (1, 6, 3.0, 2, 6.0, 15.0)],
-        *[(3, 1, 5.0, 3, 5.0, 5.0), (3, 2, 6.0, 4, 5.0, 11.0), (3, 3, 1.0, 5, 4.0, 12.0)],
+        (1, 1, 10.0, 0, None, 10.0), (1, 5, 2.0, 1, 10.0, 12.0), (1, 6, 3.0, 2, 6.0, 15.0),
+        (3, 1, 5.0, 3, 5.0, 5.0), (3, 2, 6.0, 4, 5.0, 11.0), (3, 3, 1.0, 5, 4.0, 12.0),
     )
 
 
 def test_a_stint_survives_gaps_and_a_return_starts_a_new_one(frame):
     rosters = frame(
         "player_id string, season int, week int, team string",
-        *[("a", 1, 9, "vor "), ("a", 2, 1, " "), ("a", 3, 2, "VOR"), ("a", 3, 3, "VOR")],
-        *[("a", 3, 3, "ELV"), ("a", 3, 4, "VOR"), ("", 1, 1, "VOR"), (None, 1, 1, "VOR")],
+        ("a", 1, 9, "vor "), ("a", 2, 1, " "), ("a", 3, 2, "VOR"), ("a", 3, 3, "VOR"),
+        ("a", 3, 3, "ELV"), ("a", 3, 4, "VOR"), ("", 1, 1, "VOR"), (None, 1, 1, "VOR"),
     )
     assert bag(players.find_stints(rosters).drop("player_id")) == rows(
         (1, "VOR", 1, 9, 3, 2, 2), (2, "ELV", 3, 3, 3, 3, 1), (3, "VOR", 3, 4, 3, 4, 1)
@@ -91,18 +95,21 @@ def test_no_lookup_drops_or_multiplies_a_player_game(frame):
     mart = games.build_player_games(
         frame(
             "player_id string, game_id string, recent_team string, fantasy_points double",
-            *[("a", "g", "VOR", 5.0), ("a", "g", "vor", INF), ("b", "g", None, NAN)],
-            *[("c", "unlisted", "VOR", 1.0), ("d", None, "VOR", 1.0)],
+            ("a", "g", "VOR", 5.0), ("a", "g", "vor", INF), ("b", "g", None, NAN),
+            ("c", "unlisted", "VOR", 1.0), ("d", None, "VOR", 1.0),
+        ),
+        frame(
+            "game_id string, gameday date, home_team string, away_team string",
+            ("g", day, "ELV", "VOR"),
         ),
-        frame("game_id string, gameday date, home_team string, away_team string", ("g", day, "ELV", "VOR")),
         frame("team_abbr string, team_name string", ("VOR", "Voles")),
         frame(
             "registry_id int, player_id string, ref_id string",
-            *[(1, "a", ""), (2, "a", "z"), (3, "a", "y"), (4, "b", None), (5, None, "z")],
+            (1, "a", ""), (2, "a", "z"), (3, "a", "y"), (4, "b", None), (5, None, "z"),
         ),
         frame(
             "ref_id string, game_id string, offense_snaps int",
-            *[("z", "g", 30), ("z", "g", 40), ("y", "g", 99), (None, "g", 99)],
+            ("z", "g", 30), ("z", "g", 40), ("y", "g", 99), (None, "g", 99),
         ),
     )
     assert bag(mart) == rows(
@@ -117,23 +124,25 @@ def test_a_status_is_known_from_seven_days_before_until_the_midnight_of_the_game
     earliest = midnight - timedelta(days=7)
     injuries = frame(
         "player_id string, date_modified timestamp_ntz, report_status string",
-        *[("a", earliest - tick, "too early"), ("a", earliest, "Out"), ("a", midnight, "too late")],
+        ("a", earliest - tick, "too early"), ("a", earliest, "Out"), ("a", midnight, "too late"),
         *[("a", midnight - tick, status) for status in (None, "Questionable", "doubtful ")],
-        *[("b", earliest, "Out"), ("b", earliest + tick, None), ("c", None, "Out")],
+        ("b", earliest, "Out"), ("b", earliest + tick, None), ("c", None, "Out"),
     )
     weekly = frame("player_id string, game_id string", *zip("aabcc", "ggggx"))
     schedules = frame("game_id string, gameday date", ("g", midnight.date()))
     statuses = games.attach_injury_status(weekly, schedules, injuries).drop("game_id", "gameday")
     assert bag(statuses) == rows(
-        ("a", 2, midnight - tick, "doubtful "), ("b", 2, earliest + tick, None), ("c", 0, None, None)
+        ("a", 2, midnight - tick, "doubtful "),
+        ("b", 2, earliest + tick, None),
+        ("c", 0, None, None),
     )
 
 
 def test_ids_link_only_within_their_system_and_never_when_empty(frame):
     register = frame(
         "registry_id bigint, player_id string, ref_id string, media_id bigint",
-        *[(5, "p", None, None), (3, "p", "r", None), (9, "", "r", 7), (4, "other", "", 7)],
-        *[(1, "r", "7", None), (2, "", "", None), (6, None, None, None)],
+        (5, "p", None, None), (3, "p", "r", None), (9, "", "r", 7), (4, "other", "", 7),
+        (1, "r", "7", None), (2, "", "", None), (6, None, None, None),
     )
     assert bag(group_identities(register)) == rows(
         *((entry, 3, 4, 2) for entry in (5, 3, 9, 4)), (1, 1, 1, 1), (2, 2, 1, 0), (6, 6, 1, 0)
@@ -162,11 +171,11 @@ def test_components_agree_with_a_search_on_a_long_chain_a_hub_and_noise(frame, e
         *zip(chain, chain[1:], strict=False),
         *((2**62, leaf) for leaf in range(1000, 2000)),
         *((chance.randrange(3000, 4000), chance.randrange(3000, 4000)) for _ in range(600)),
-        *[(5000, 5000), (5001, 5002), (5002, 5001)],
+        (5000, 5000), (5001, 5002), (5002, 5001),
     ]
     chance.shuffle(edges)
-    components = connected_components(frame("a bigint, b bigint", *edges, (None, 1)), edges_per_merge)
-    assert bag(components) == rows(*roots_by_search(edges))
+    graph = frame("a bigint, b bigint", *edges, (None, 1))
+    assert bag(connected_components(graph, edges_per_merge)) == rows(*roots_by_search(edges))
 
 
 def test_no_edges_give_no_components(frame):
@@ -197,8 +206,8 @@ def assert_ratings_solve_their_equations(result, schedules, weight):
 @pytest.mark.parametrize(("weight", "per_task"), [(0.8, 100), (0.1, 1)], ids=["tasks", "joins"])
 def test_ratings_agree_with_an_exact_solution(frame, weight, per_task):
     schedules = [
-        *[(1, "A", "B", 30, 0), (1, "A", "B", 3, 10), (1, "B", "C", 7, 7), (1, "a", "D", 1, 0)],
-        *[(1, "A", "A", 9, 0), (1, "C", "E", None, 3), (2, "A", "B", 0, 14)],
+        (1, "A", "B", 30, 0), (1, "A", "B", 3, 10), (1, "B", "C", 7, 7), (1, "a", "D", 1, 0),
+        (1, "A", "A", 9, 0), (1, "C", "E", None, 3), (2, "A", "B", 0, 14),
     ]
     result = ratings.rate_teams(frame(SCHEDULES, *schedules), weight, per_task)
     assert_ratings_solve_their_equations(result, schedules, weight)
@@ -208,7 +217,8 @@ def test_the_delivered_ratings_agree_with_an_exact_solution(spark):
     data_dir = delivered("sf0.01")
     names = [column.split()[0] for column in SCHEDULES.split(", ")]
     schedules = read_table(spark, data_dir, "schedules").select(names).collect()
-    assert_ratings_solve_their_equations(ratings.team_strength_ratings(spark, data_dir), schedules, 0.8)
+    result = ratings.team_strength_ratings(spark, data_dir)
+    assert_ratings_solve_their_equations(result, schedules, 0.8)
 
 
 def test_no_games_give_no_ratings(frame):

@@ -25,10 +25,10 @@ def lines(frame):
 def test_only_exactly_one_valid_object_is_good(lines):
     good = ["{}", ' \t{"a": 1}\r\n', '{"a":{"k":1,"k":2}}', '{"end":0}', '{"":""}', '{"a":"]"}']
     bad = [
-        *(None, "", " ", "null", "[]", '[{"a":1}]', '"text"', "12", "upstream timed out"),
-        *('{"a":1', '{"a":"cut', '{"a":1} x', '{"a":1}]', '{"a":1}{"a":2}', '{"a":1},{"a":2}'),
-        *('{"a":1},{"end":0}]', "{'a':1}", "{a:1}", '{"a":1,}', '{"a":01}', '{"a":1.}'),
-        *('{"a":NaN}', '{"a":Infinity}', '{"a":"\t"}', '{"a":"\\x"}', '{"a":1}//', "﻿{}"),
+        None, "", " ", "null", "[]", '[{"a":1}]', '"text"', "12", "upstream timed out",
+        '{"a":1', '{"a":"cut', '{"a":1} x', '{"a":1}]', '{"a":1}{"a":2}', '{"a":1},{"a":2}',
+        '{"a":1},{"end":0}]', "{'a':1}", "{a:1}", '{"a":1,}', '{"a":01}', '{"a":1.}',
+        '{"a":NaN}', '{"a":Infinity}', '{"a":"\t"}', '{"a":"\\x"}', '{"a":1}//', "\ufeff{}",
     ]
     assert {payload for (payload,) in bag(good_lines(lines(good + bad)), "payload")} == set(good)
 

@@ -138,6 +138,16 @@ def test_files_that_were_in_the_folder_before_are_left_alone(table, frame):
     assert notes.read_text() == "keep"
 
 
+def test_a_definition_cannot_point_outside_its_table(spark, lake, table, frame):
+    table.replace(frame("id int", (1,)))
+    folder = Folder(spark, table.location)
+    # The tampered definition is made up for the test.
+    tampered = folder.read_text("definition-000001.json").replace('"data-', '"../data-')
+    folder.add_text("definition-000002.json", tampered)
+    with pytest.raises(ValueError, match="not a data folder"):
+        table.read()
+
+
 def test_a_snapshot_cannot_be_overwritten_by_a_load_of_seasons(table, frame):
     season = stamp_rows(frame("id int, season int", (1, 1999)), T1)
     table.replace(season)

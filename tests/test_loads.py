@@ -26,8 +26,8 @@ def test_a_backfill_keeps_repeats_and_leaves_a_rename_as_two_columns(table, fram
     source = TableSource(
         frame(
             "season int, lane string, location string, never double",
-            *[(1998, "x", None, 1.0), (1999, "left", None, None), (1999, "left", None, None)],
-            *[(2001, None, "right", None), (2002, "x", None, 1.0)],
+            (1998, "x", None, 1.0), (1999, "left", None, None), (1999, "left", None, None),
+            (2001, None, "right", None), (2002, "x", None, 1.0),
         )
     )
     backfill(source, table, range(1999, 2002), T1)

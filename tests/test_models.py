@@ -87,17 +87,21 @@ def test_point_forecasts_beat_the_mean_on_later_seasons(spark, scale):
 def test_later_results_never_influence_win_probabilities(frame):
     chance = random.Random(1)
     leads = [chance.randint(-14, 14) for _ in range(300)]
-    past = [(f"g{n}", "H", "A", 50 + lead, chance.randint(40, 60), 0.0) for n, lead in enumerate(leads)]
+    past = [
+        (f"g{n}", "H", "A", 50 + lead, chance.randint(40, 60), 0.0) for n, lead in enumerate(leads)
+    ]
     plays = frame(
         PLAYS,
         *((f"g{n}", 1, 2000, "H", "run", lead, 600, 50.0) for n, lead in enumerate(leads)),
-        *[("new", 1, 2020, "H", "run", 14, 60, 50.0), ("new", 1, 2020, "H", "run", 13, 60, 50.0)],
-        *[("new", 2, 2020, "A", "pass", -(2**31), -5, INF), ("new", 3, 2020, "A", "run", None, None, NAN)],
-        *[("new", 4, 2020, "X", "run", 0, 60, 50.0), ("tie", 1, 2020, "H", "run", 0, 60, 50.0)],
+        ("new", 1, 2020, "H", "run", 14, 60, 50.0), ("new", 1, 2020, "H", "run", 13, 60, 50.0),
+        ("new", 2, 2020, "A", "pass", -(2**31), -5, INF),
+        ("new", 3, 2020, "A", "run", None, None, NAN),
+        ("new", 4, 2020, "X", "run", 0, 60, 50.0), ("tie", 1, 2020, "H", "run", 0, 60, 50.0),
     )
 
     def predictions(home_score):
-        games = frame(GAMES, *past, ("new", "H", "A", home_score, 10, NAN), ("tie", "H", "A", 3, 3, 0.0))
+        later = [("new", "H", "A", home_score, 10, NAN), ("tie", "H", "A", 3, 3, 0.0)]
+        games = frame(GAMES, *past, *later)
         return [p for _, p in sorted(bag(predict_wins(plays, games), "play_id", "win_probability"))]
 
     ahead, behind, unknown = predictions(home_score=30)
@@ -119,11 +123,12 @@ def test_throws_with_missing_inputs_are_estimated_and_measurements_stay_apart(fr
 
 
 def test_a_forecast_never_sees_its_own_week_or_a_later_one(frame):
-    past = [(f"p{n}", 2000, week, "WR", float(n + week % 2)) for n in range(20) for week in range(9)]
+    past = [(f"p{n}", 2000, week, "WR", n + week % 2.0) for n in range(20) for week in range(9)]
 
     def forecasts(second_week):
         later = [("new", 2020, 1, None, 5.0), ("new", 2020, 2, "wr", second_week)]
-        weeks = frame(WEEKS, *past, *later, ("new", 2020, 3, None, 5.0), ("new", 2020, 4, "WR", NAN))
+        later += [("new", 2020, 3, None, 5.0), ("new", 2020, 4, "WR", NAN)]
+        weeks = frame(WEEKS, *past, *later)
         return [p for _, p in sorted(bag(forecast_points(weeks), "week", "predicted_points"))]
 
     quiet, big = forecasts(5.0), forecasts(30.0)
@@ -134,7 +139,8 @@ def test_without_examples_every_row_still_gets_a_number(frame):
     plays = frame(PLAYS, ("g", 1, 2020, "H", "run", 7, 60, 50.0))
     scored = predict_wins(plays, frame(GAMES, ("g", "H", "A", 7, 0, 0.0)))
     assert bag(scored, "won", "win_probability") == rows((True, 0.5))
-    assert bag(forecast_points(frame(WEEKS, ("a", 2020, 1, "QB", 9.0))), "predicted_points") == rows((0.0,))
+    weeks = frame(WEEKS, ("a", 2020, 1, "QB", 9.0))
+    assert bag(forecast_points(weeks), "predicted_points") == rows((0.0,))
 
 
 def test_a_single_example_gives_finite_predictions(frame):
@@ -143,5 +149,5 @@ def test_a_single_example_gives_finite_predictions(frame):
     scoreless = frame(WEEKS, ("a", 2000, 1, "QB", 0.0), ("a", 2020, 1, "QB", 9.0))
     assert bag(forecast_points(scoreless), "predicted_points") == rows((0.0,))
     plays = frame(PLAYS, *(("g", 1, season, "H", "run", 7, 60, 50.0) for season in (2000, 2020)))
-    ((chance,),) = bag(predict_wins(plays, frame(GAMES, ("g", "H", "A", 7, 0, 0.0))), "win_probability")
-    assert 0.5 <= chance <= 1
+    scored = predict_wins(plays, frame(GAMES, ("g", "H", "A", 7, 0, 0.0)))
+    assert 0.5 <= scored.first().win_probability <= 1

@@ -32,7 +32,7 @@ def verbose(spark):
 
 
 def test_a_large_backfill_is_one_scan_without_a_shuffle_or_python(verbose, table, monkeypatch):
-    monkeypatch.setattr(loads, "SMALL_LOAD_ROWS", 0)
+    monkeypatch.setattr(loads, "SMALL_SEASON_ROWS", 0)
     source = delivered_datasets(verbose, delivered("sf0.001"))["pbp_data"].source
     batches = source.batches(DEFAULT_SEASONS)
     plan = physical_plan(loads.rows_to_store(source, batches, table.schema(), T1))

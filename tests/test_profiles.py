@@ -50,18 +50,19 @@ def assert_quantiles_are_close(profile, table, names):
 def test_distinct_counts_include_empty_text_and_survive_an_empty_season(frame):
     table = frame(
         "season int, id string",
-        *[(1, None), (2, ""), (2, ""), (3, None)],
+        (1, None), (2, ""), (2, ""), (3, None),
         *((4, f"a{n}") for n in range(40_000)),
         *((5, f"a{n // 2}") for n in range(40_000, 140_000)),
     ).repartition(7)
-    assert_distinct_counts_are_close(profiles.estimate_distinct_values(table, ["id"]), table, ["id"])
+    profile = profiles.estimate_distinct_values(table, ["id"])
+    assert_distinct_counts_are_close(profile, table, ["id"])
 
 
 def test_quantiles_ignore_broken_values_and_withstand_a_hot_one(frame):
     chance = random.Random(7)
     table = frame(
         "season int, x double",
-        *[(1, None), (1, NAN), (2, INF), (2, -3.0), (2, -INF)],
+        (1, None), (1, NAN), (2, INF), (2, -3.0), (2, -INF),
         *((3, chance.choice([0.0, chance.expovariate(1), chance.random()])) for _ in range(90_000)),
     ).repartition(40)
     assert_quantiles_are_close(profiles.estimate_quantiles(table, ["x"]), table, ["x"])
@@ -87,7 +88,7 @@ def test_floats_are_counted_by_kind_and_summarized_where_finite(frame):
     table = frame(
         "season int, x double, other int",
         *((1, x, 0) for x in (None, NAN, INF, -INF, 1.0, 3.0, 5.0)),
-        *[(2, 4.0, 0), (3, NAN, 0)],
+        (2, 4.0, 0), (3, NAN, 0),
     )
     assert bag(profiles.profile_floats(table)) == rows(
         (1, "x", 1, 1, 2, 3, 1.0, 5.0, 3.0, 2.0),

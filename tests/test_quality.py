@@ -43,9 +43,9 @@ def test_each_bad_line_gets_the_first_reason_that_applies(feed):
 
 def test_downloads_are_compared_by_the_last_line_of_each_key(feed):
     lines = [
-        *[(1, "same", "3,-110"), (2, "same", "9,9"), (2, "same", "3.0,-110")],
-        *[(1, "blank", "NA,"), (2, "blank", ",NA"), (1, "gone", ","), (2, "new", "1,1")],
-        *[(1, "moved", "1.5,100"), (2, "moved", "1.5,NA"), (2, "NA", "1,1"), (2, "bad", "x,1")],
+        (1, "same", "3,-110"), (2, "same", "9,9"), (2, "same", "3.0,-110"),
+        (1, "blank", "NA,"), (2, "blank", ",NA"), (1, "gone", ","), (2, "new", "1,1"),
+        (1, "moved", "1.5,100"), (2, "moved", "1.5,NA"), (2, "NA", "1,1"), (2, "bad", "x,1"),
     ]
     spreads = feed(CSV_FEED, *(("sc_lines", n, f"{g},2020,1,VOR,B,{rest}") for n, g, rest in lines))
     assert bag(feeds.compare_spread_downloads(spreads).drop("side", "book")) == rows(
@@ -58,7 +58,7 @@ def test_downloads_are_compared_by_the_last_line_of_each_key(feed):
 def test_a_column_is_new_only_once_and_never_in_the_first_season(frame):
     games = frame(
         "season int, early int, late double, never int",
-        *[(1, 1, None, None), (3, None, NAN, None), (4, None, None, None), (5, 1, 1.0, None)],
+        (1, 1, None, None), (3, None, NAN, None), (4, None, None, None), (5, 1, 1.0, None),
     )
     assert bag(schema_drift.find_new_columns({"games": games})) == rows(
         ("games", "late", 3, "double")
@@ -82,8 +82,8 @@ def test_type_drift_says_what_converts_rounds_or_fails(feed):
     lines = feed(
         JSON_FEED,
         ("d", 1, '{"w":1,"blank":null,"flag":true}'),
-        *[("d", 2, '{"w":1.5,"blank":7,"flag":null}'), ("d", 2, '{"w":2.0}')],
-        *[("d", 3, '{"w":"9","flag":1}'), ("d", 3, '{"w":0.5}')],
+        ("d", 2, '{"w":1.5,"blank":7,"flag":null}'), ("d", 2, '{"w":2.0}'),
+        ("d", 3, '{"w":"9","flag":1}'), ("d", 3, '{"w":0.5}'),
     )
     assert bag(schema_drift.find_type_drift(lines).drop("dataset")) == rows(
         (2, "w", "bigint", "double", "converts", 2, 1),
@@ -115,7 +115,7 @@ def test_the_two_delivered_renames_are_found_and_nothing_else(spark):
 def test_coverage_tells_a_late_start_from_a_gap(frame):
     datasets = {"games": frame("season int", (0,), (2,), (2,)), "none": frame("season int")}
     assert bag(audits.find_season_gaps(datasets, [1, 2, 3])) == rows(
-        *[("games", 1, 0, "not_started"), ("games", 2, 2, "present"), ("games", 3, 0, "gap")],
+        ("games", 1, 0, "not_started"), ("games", 2, 2, "present"), ("games", 3, 0, "gap"),
         *(("none", season, 0, "not_started") for season in (1, 2, 3)),
     )
 
@@ -123,9 +123,9 @@ def test_coverage_tells_a_late_start_from_a_gap(frame):
 def test_repeated_keys_conflict_only_if_their_rows_differ(frame):
     reports = frame(
         "season int, id string, week int, x double, note string",
-        *[(1, None, 1, 1.0, "a"), (1, "", 1, 2.0, "b"), (1, "a", None, 3.0, "c")],
-        *[(1, "copy", 1, NAN, None), (1, "copy", 1, None, None), (1, "copy", 2, 1.0, None)],
-        *[(1, "amended", 1, 1.0, None), (1, "amended", 1, 1.0, ""), (2, "copy", 1, 1.0, None)],
+        (1, None, 1, 1.0, "a"), (1, "", 1, 2.0, "b"), (1, "a", None, 3.0, "c"),
+        (1, "copy", 1, NAN, None), (1, "copy", 1, None, None), (1, "copy", 2, 1.0, None),
+        (1, "amended", 1, 1.0, None), (1, "amended", 1, 1.0, ""), (2, "copy", 1, 1.0, None),
     )
     assert bag(audits.count_repeated_keys(reports, ["id", "week"])) == rows(
         (1, 8, 3, 3, 2, 1), (2, 1, 0, 1, 0, 0)
@@ -136,7 +136,7 @@ def test_orphans_match_exactly_and_null_is_none(frame):
     tables = {
         "plays": frame(
             "season int, team string",
-            *[(1, "VOR"), (1, "vor"), (3, "vor"), (2, ""), (2, None), (2, "P1")],
+            (1, "VOR"), (1, "vor"), (3, "vor"), (2, ""), (2, None), (2, "P1"),
         ),
         "teams": frame("code string, coach string", ("VOR", "P1"), ("VOR", None), (None, None)),
     }
@@ -149,12 +149,12 @@ def test_orphans_match_exactly_and_null_is_none(frame):
 def test_each_game_gets_the_first_status_that_applies(frame):
     schedules = frame(
         "game_id string, home_score int, away_score int",
-        *[("ok", 7, 0), ("not_played", 7, None), ("no_plays", 7, 0), ("score_mismatch", 7, 0)],
+        ("ok", 7, 0), ("not_played", 7, None), ("no_plays", 7, 0), ("score_mismatch", 7, 0),
     )
     plays = frame(
         "game_id string, play_id bigint, total_home_score int, total_away_score int",
-        *[("ok", 1, 0, 0), ("ok", 2, 7, None), ("ok", 2, 7, None), ("not_played", 1, 7, 0)],
-        *[("score_mismatch", 1, 7, None), ("unscheduled", 1, None, None)],
+        ("ok", 1, 0, 0), ("ok", 2, 7, None), ("ok", 2, 7, None), ("not_played", 1, 7, 0),
+        ("score_mismatch", 1, 7, None), ("unscheduled", 1, None, None),
     )
     counts = {"ok": 2, "not_played": 1, "no_plays": 0, "score_mismatch": 1, "unscheduled": 1}
     assert bag(audits.check_games(schedules, plays), "game_id", "status", "n_plays") == rows(
@@ -164,15 +164,16 @@ def test_each_game_gets_the_first_status_that_applies(frame):
 
 def test_rushing_totals_count_an_amended_carry_once(frame):
     plays = frame(
-        "game_id string, play_id int, play_type string, rusher_player_id string, yards_gained double",
-        *[("g", 1, "run", "agrees", 5.0), ("g", 1, "run", "agrees", 3.0)],
-        *[("g", 2, "run", "agrees", -INF), ("g", 3, "pass", "agrees", 9.0)],
-        *[("g", 4, "run", "UNKNOWN", NAN), ("g", 5, "run", None, 1.0)],
+        "game_id string, play_id int, play_type string, rusher_player_id string, "
+        "yards_gained double",
+        ("g", 1, "run", "agrees", 5.0), ("g", 1, "run", "agrees", 3.0),
+        ("g", 2, "run", "agrees", -INF), ("g", 3, "pass", "agrees", 9.0),
+        ("g", 4, "run", "UNKNOWN", NAN), ("g", 5, "run", None, 1.0),
     )
     weekly = frame(
         "game_id string, player_id string, carries int, rushing_yards double",
-        *[("g", "agrees", 2, 3.0005), ("g", "agrees", None, NAN), ("g", "idle", None, None)],
-        *[("g", "invented", 0, 4.0), (None, "gameless", 1, 1.0)],
+        ("g", "agrees", 2, 3.0005), ("g", "agrees", None, NAN), ("g", "idle", None, None),
+        ("g", "invented", 0, 4.0), (None, "gameless", 1, 1.0),
     )
     assert bag(reconcile.compare_rushing(plays, weekly)) == rows(
         ("g", "UNKNOWN", 1, 0, 0.0, 0.0), ("g", "invented", 0, 0, 0.0, 4.0)
@@ -187,10 +188,12 @@ def test_season_totals_are_checked_against_the_best_row_of_each_week(frame):
     weeks = [("ok", 1, 5.0), ("ok", 1, 4.0), ("ok", 2, 1.0), ("off", 1, 1.0), ("new", 1, NAN)]
     totals = [("ok", 0, 6.0), ("off", 0, 2.0), ("old", 0, None)]
     weekly, seasonal = (
-        frame(columns, *((player, 1, "REG", week, yards, INF, None) for player, week, yards in side))
+        frame(columns, *((who, 1, "REG", week, yards, INF, None) for who, week, yards in side))
         for side in (weeks, totals)
     )
     problems = reconcile.compare_season_yards(seasonal, weekly).drop("season", "season_type")
     assert bag(problems) == rows(
-        ("off", 1.0, 2.0, "differs"), ("new", 0.0, None, "no_seasonal"), ("old", None, 0.0, "no_weekly")
+        ("off", 1.0, 2.0, "differs"),
+        ("new", 0.0, None, "no_seasonal"),
+        ("old", None, 0.0, "no_weekly"),
     )

@@ -66,9 +66,7 @@ def test_a_resumed_run_loads_only_what_the_stopped_one_did_not(spark, frame, tar
 
 
 def test_skipped_datasets_are_not_read(lake, datasets):
-    skipped = [
-        Dataset(mode.value, mode.value, mode, TableSource(unreadable)) for mode in Mode
-    ]
+    skipped = [Dataset(mode.value, mode.value, mode, TableSource(unreadable)) for mode in Mode]
     run_loader(lake, [*skipped, *datasets], exclude="snapshot", seasons=(), namespace="other")
     assert [table.name for table in lake.tables("other")] == ["ids", "teams"]
 
@@ -95,7 +93,8 @@ def test_mistakes_in_the_choice_are_errors(datasets):
 
 
 def test_options_apply_per_dataset(lake, frame):
-    source = TableSource(frame("season int, level string, x double", (1999, "a", 0.5), (1999, "b", 1.0)))
+    ratings = frame("season int, level string, x double", (1999, "a", 0.5), (1999, "b", 1.0))
+    source = TableSource(ratings)
     plain = Dataset("plain", "plain", Mode.PERIODIC, source)
     narrow = Dataset("narrow", "narrow", Mode.PERIODIC, source, Variant(level="a"), downcast=True)
     run_loader(lake, [plain, narrow])

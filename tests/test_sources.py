@@ -12,8 +12,8 @@ from seasonlake.sources.variants import Variant
 from tests.support import INF, NAN, bag, rows, seasons_of
 
 AWKWARD_TEXTS = [
-    *(None, "", " ", '""', '"', "NA", "null", "\\N", "#comment", "a,b", 'say "hi"', "back\\"),
-    *(" \n", "two\nlines", "dos\r\nlines", "bare\rreturn", "\ttab ", "é and é 😀"),
+    None, "", " ", '""', '"', "NA", "null", "\\N", "#comment", "a,b", 'say "hi"', "back\\",
+    " \n", "two\nlines", "dos\r\nlines", "bare\rreturn", "\ttab ", "é and e\u0301 😀",
 ]
 
 
@@ -27,7 +27,8 @@ def test_the_file_format_changes_nothing(spark, frame, tmp_path, file_format):
         (None,) * 6,
     )
     write_files(original, f"{tmp_path}/files", file_format)
-    assert bag(read_files(spark, f"{tmp_path}/files", file_format, original.schema)) == bag(original)
+    read_back = read_files(spark, f"{tmp_path}/files", file_format, original.schema)
+    assert bag(read_back) == bag(original)
 
 
 @pytest.mark.parametrize(("file_format", "content"), [("csv", "id\nseven\n"), ("json", '{"id":')])
@@ -102,7 +103,7 @@ def test_a_missing_season_folder_is_an_error_unless_skipped(spark, frame, tmp_pa
 def test_options_match_exactly_and_unset_ones_restrict_nothing(frame, variant, kept):
     weekly = frame(
         "id int, season_type string, position string",
-        *[(1, "REG", "WR"), (2, "POST", "WR"), (3, "REG", "wr")],
-        *[(4, "REG", "WR "), (5, "REG", None), (6, None, "TE")],
+        (1, "REG", "WR"), (2, "POST", "WR"), (3, "REG", "wr"),
+        (4, "REG", "WR "), (5, "REG", None), (6, None, "TE"),
     )
     assert sorted(bag(variant.select(weekly), "id")) == [(n,) for n in kept]

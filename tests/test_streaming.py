@@ -94,7 +94,9 @@ def test_a_late_report_is_counted_but_does_not_become_the_status(table, deliver,
     deliver_and_crash(start, columns, ("a", today, "out "), ("b", long_ago, "Out"))
     deliver(start, columns, ("a", long_ago, "zzz"), ("", today, "Out"), ("c", None, "Probable"))
     assert bag(table.read().drop(PART)) == rows(
-        ("a", 3, long_ago, today, "out "), ("b", 2, long_ago, today, None), ("c", 1, today, today, "Out")
+        ("a", 3, long_ago, today, "out "),
+        ("b", 2, long_ago, today, None),
+        ("c", 1, today, today, "Out"),
     )
 
 

@@ -130,7 +130,7 @@ def test_the_order_of_deliveries_does_not_change_a_merge(lake, frame):
         ("a", 2020, 1, monday, "Out", "Full", "Knee"),
         ("a", 2020, 1, None, "Out", "Full", "Knee"),
         ("b", 2020, 1, monday, "Questionable", "Full", "Knee"),
-        ("b", 2021, 1, None, None, "Full", "￿"),
+        ("b", 2021, 1, None, None, "Full", "\uffff"),
         ("", 2020, 1, friday, "Out", None, None),
         (None, 2020, 1, friday, "Out", None, None),
     ]
@@ -143,9 +143,10 @@ def test_the_order_of_deliveries_does_not_change_a_merge(lake, frame):
 
 def test_a_merge_rewrites_only_touched_partitions_and_takes_new_columns(table, frame):
     merge = {"key": ["part", "id"], "rank_by": ["version"], "partition_by": "part"}
-    upsert(table, frame("part int, id int, version int", (1, 1, 1), (2, 1, 1), (None, 1, 5)), **merge)
+    columns = "part int, id int, version int"
+    upsert(table, frame(columns, (1, 1, 1), (2, 1, 1), (None, 1, 5)), **merge)
     untouched = {path for path in data_files(table) if path.parent.name == "part=1"}
-    delivery = frame("part int, id int, version int", (2, 1, 2), (None, 2, 1))
+    delivery = frame(columns, (2, 1, 2), (None, 2, 1))
     upsert(table, delivery.withColumn("note", F.lit("new")), **merge)
     assert untouched < data_files(table)
     assert bag(table.read()) == rows(
