@@ -12,7 +12,7 @@ Any other pair, such as text or a boolean into a number, is refused before a row
 
 from pyspark.sql import types as T
 
-from seasonlake.functions.names import quoted, text_literal, type_sql
+from seasonlake.functions.names import text_literal, type_sql
 
 FLOATS = (T.FloatType, T.DoubleType)
 NESTED = (T.ArrayType, T.MapType, T.StructType)
@@ -36,13 +36,17 @@ def can_convert(offered: T.DataType, stored: T.DataType) -> bool:
     )
 
 
-def convert(name: str, offered: T.DataType, stored: T.DataType) -> str:
-    """The column ``name`` in the type ``stored``, for a pair that :func:`can_convert` allows."""
+def convert(value: str, offered: T.DataType, stored: T.DataType, name: str) -> str:
+    """``value`` in the type ``stored``, for a pair of types that :func:`can_convert` allows.
+
+    ``name`` is the column to blame when a value turns out not to fit.
+    """
     if same_type(offered, stored):
-        return quoted(name)
+        return value
     if isinstance(offered, T.NullType):
         return typed_null(stored)
-    value = nan_as_null(quoted(name)) if isinstance(offered, FLOATS) else quoted(name)
+    if isinstance(offered, FLOATS):
+        value = nan_as_null(value)
     if isinstance(stored, T.StringType):
         return as_text(value, offered)
     if isinstance(stored, _TIMES):

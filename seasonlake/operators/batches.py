@@ -59,8 +59,11 @@ def cast_to_schema(rows: DataFrame, table: T.StructType) -> DataFrame:
     names = stored_names(rows.columns, table)
     if names != rows.columns:
         rows = rows.toDF(*names)
-    drifted = [field for field in rows.schema if not same_type(field.dataType, stored[field.name])]
-    converted = {f.name: convert(f.name, f.dataType, stored[f.name]) for f in drifted}
+    converted = {
+        field.name: convert(quoted(field.name), field.dataType, stored[field.name], field.name)
+        for field in rows.schema
+        if not same_type(field.dataType, stored[field.name])
+    }
     return _with_columns(rows, converted)
 
 

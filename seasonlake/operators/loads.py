@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seasonlake.conventions import SEASON, STAMP
+from seasonlake.conventions import SEASON
 from seasonlake.errors import IncompatibleBatch
-from seasonlake.operators.batches import nans_to_nulls, stamp_rows, union_keeping_first_types
-from seasonlake.operators.schema import evolve
+from seasonlake.operators.batches import nans_to_nulls, stamp_rows
+from seasonlake.operators.schema import evolve, without_stamp
 from seasonlake.sinks.base import Table
-from seasonlake.sources.base import Batch, Source, read_batches, read_season
+from seasonlake.sources.base import Batch, Source, read_season
 
 logger = logging.getLogger(__name__)
 
@@ -38,7 +38,7 @@ def stage_season(
 ) -> Table:
     """Replace the staging table of ``table`` with one season, to be inspected, and return it."""
     staging = table.staging()
-    replace_snapshot(shape(read_season(source, season)), staging, run_time)
+    replace_snapshot(shape(read_season(source, season, table.schema())), staging, run_time)
     return staging
 
 
@@ -88,7 +88,7 @@ def screen_batches(
     accepted, refused = [], {}
     for batch in batches:
         try:
-            stored = evolve(stored, T.StructType([f for f in batch.schema if f.name != STAMP]))
+            stored = evolve(stored, without_stamp(batch.schema))
         except IncompatibleBatch as refusal:
             refusal.add_note(f"The batch is season {batch.season}.")
             refused[batch.season] = refusal
@@ -140,8 +140,8 @@ def rows_to_store(
     A large load goes from scan to file without a shuffle, so one huge season is written by as
     many tasks as read it.
     """
-    frames = [stamp_rows(shape(frame), run_time) for frame in read_batches(source, batches)]
-    rows = nans_to_nulls(union_keeping_first_types(frames, stored))
+    converted = source.read_batches(batches, without_stamp(stored))
+    rows = nans_to_nulls(stamp_rows(shape(converted), run_time))
     if len(batches) > 1 and max(batch.n_rows for batch in batches) <= SMALL_SEASON_ROWS:
         n_tasks = min(len(batches), rows.sparkSession.sparkContext.defaultParallelism)
         return rows.repartitionById(n_tasks, F.col(SEASON).cast("int"))

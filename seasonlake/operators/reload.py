@@ -11,10 +11,11 @@ from seasonlake.conventions import SEASON, STAMP
 from seasonlake.functions.values import fingerprint
 from seasonlake.operators.batches import filter_seasons, nans_to_nulls, union_keeping_first_types
 from seasonlake.operators.loads import rows_to_store
+from seasonlake.operators.schema import without_stamp
 from seasonlake.sinks.lake import LakeTable
-from seasonlake.sources.base import Batch, Source, read_batches
+from seasonlake.sources.base import Batch, Source
 
-_SIDE = "_is_stored"
+_IS_STORED = "_is_stored"
 
 
 class SeasonSync(NamedTuple):
@@ -47,8 +48,13 @@ def sync_seasons(
     """
     seasons = set(seasons)
     batches = source.batches(seasons)
-    stored = [filter_seasons(table.read(), seasons)] if table.exists() else []
-    report = _compare(stored, read_batches(source, batches))
+    sides = []
+    if table.exists():
+        sides.append(filter_seasons(table.read(), seasons).withColumn(_IS_STORED, F.lit(True)))
+    if batches:
+        offered = source.read_batches(batches, without_stamp(table.schema()))
+        sides.append(offered.withColumn(_IS_STORED, F.lit(False)))
+    report = _compare(sides) if sides else []
     changed = {line.season for line in report if line.action != "unchanged"}
     _swap_in(source, [b for b in batches if b.season in changed], table, changed, run_time)
     return report
@@ -69,26 +75,21 @@ def _swap_in(
             table.remove_load(load.run_time, load.season)
 
 
-def _compare(stored: list[DataFrame], offered: list[DataFrame]) -> list[SeasonSync]:
+def _compare(sides: Sequence[DataFrame]) -> list[SeasonSync]:
     """Compare each season as a bag of rows, in one pass that shuffles only a few sums.
 
     Every row adds its 128-bit digest to its season, with the sign of its side. The totals cancel
     out if both sides hold the same rows equally often, in whatever order.
     """
-    sides = [frame.withColumn(_SIDE, F.lit(True)) for frame in stored]
-    sides += [frame.withColumn(_SIDE, F.lit(False)) for frame in offered]
-    if not sides:
-        return []
     rows = nans_to_nulls(union_keeping_first_types([side.drop(STAMP) for side in sides]))
-    digests = rows.select(
-        SEASON, _SIDE, fingerprint([name for name in rows.columns if name != _SIDE]).alias("digest")
-    )
-    sign = F.when(F.col(_SIDE), 1).otherwise(-1)
+    content = [name for name in rows.columns if name != _IS_STORED]
+    digests = rows.select(SEASON, _IS_STORED, fingerprint(content).alias("digest"))
+    sign = F.when(F.col(_IS_STORED), 1).otherwise(-1)
     high = F.sum(sign * F.col("digest.high").cast("decimal(20)"))
     low = F.sum(sign * F.col("digest.low").cast("decimal(20)"))
     totals = digests.groupBy(SEASON).agg(
-        F.count_if(_SIDE).alias("n_stored"),
-        F.count_if(~F.col(_SIDE)).alias("n_offered"),
+        F.count_if(_IS_STORED).alias("n_stored"),
+        F.count_if(~F.col(_IS_STORED)).alias("n_offered"),
         ((high == 0) & (low == 0)).alias("cancels"),
     )
     action = (

@@ -8,6 +8,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import types as T
 
+from seasonlake.conventions import STAMP
 from seasonlake.errors import IncompatibleBatch
 from seasonlake.functions.casts import can_convert
 
@@ -56,3 +57,8 @@ def evolve(table: T.StructType, batch: T.StructType) -> T.StructType:
     """The schema of ``table`` once it has taken ``batch``; raises if it cannot take it."""
     check_types(table, batch)
     return T.StructType([*table, *new_columns(table, batch)])
+
+
+def without_stamp(schema: T.StructType) -> T.StructType:
+    """The columns whose values come from a source. A run overwrites the stamp in any case."""
+    return T.StructType([field for field in schema if field.name != STAMP])

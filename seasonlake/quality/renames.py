@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seasonlake.functions.names import column
-from seasonlake.operators.batches import align_to_schema, union_all
+from seasonlake.operators.batches import union_all
 from seasonlake.plans.presets import JSON_DATASETS, delivered_datasets
 from seasonlake.session import cut_lineage, metadata_frame
-from seasonlake.sources.base import Batch, Source, read_batches
+from seasonlake.sources.base import Batch, Source, column_names
 
 # Values weigh most, as a rename can change the name beyond recognition but keeps the content.
 VALUE_WEIGHT, NAME_WEIGHT, TYPE_WEIGHT = 0.6, 0.25, 0.15
@@ -90,12 +90,8 @@ def _value_overlaps(
     if not names:
         columns = "old_column string, new_column string, value_overlap double"
         return metadata_frame(spark, [], columns)
-    texts = T.StructType([T.StructField(name, T.StringType()) for name in names])
-    narrowed = [
-        Batch(b.season, T.StructType([f for f in b.schema if f.name in names]), b.n_rows)
-        for b in batches
-    ]
-    rows = union_all(align_to_schema(frame, texts) for frame in read_batches(source, narrowed))
+    texts = T.StructType([T.StructField(name, T.StringType()) for name in column_names(batches)])
+    rows = source.read_batches(batches, texts)
     cells = rows.unpivot([], list(map(column, names)), "name", "value").dropna()
     counts = cut_lineage(cells.groupBy("name", "value").agg(F.count("*").alias("n")))
     totals = counts.groupBy("name").agg(F.sum("n").alias("total"))

@@ -29,32 +29,25 @@ class Source(Protocol):
     def batches(self, seasons: Iterable[int] | None = None) -> list[Batch]:
         """Describe the seasons that have rows, or those among ``seasons``, in ascending order."""
 
-    def read_seasons(self, seasons: Sequence[int], schema: T.StructType) -> DataFrame:
-        """The rows of ``seasons`` with the columns of ``schema``; null where a season lacks one."""
+    def read_batches(self, batches: Sequence[Batch], table: T.StructType) -> DataFrame:
+        """The rows of ``batches``, with every column that any of them has.
 
+        A column has its type in ``table``, or else the type of the first batch that has it.
+        """
 
-def read_season(source: Source, season: int) -> DataFrame:
-    """Exactly one season, with its own columns. Without rows it has only the season column."""
-    if batches := source.batches([season]):
-        return source.read_seasons([season], batches[0].schema)
-    return metadata_frame(SparkSession.active(), [], f"{SEASON} int")
 
+def read_season(source: Source, season: int, table: T.StructType | None = None) -> DataFrame:
+    """Exactly one season, with its own columns. Without rows it has only the season column.
 
-def read_batches(source: Source, batches: Sequence[Batch]) -> list[DataFrame]:
-    """The rows of ``batches``, in order, in as few scans as their types allow.
-
-    Neighbouring seasons share a scan until a column changes its type. Columns that merely appear
-    or vanish do not end a scan, because they read null in the seasons that lack them.
+    A column of untyped nulls takes its type from ``table``, or else is text.
     """
-    scans: list[tuple[list[int], dict[str, T.DataType]]] = []
-    for batch in batches:
-        types = {field.name: field.dataType for field in batch.schema}
-        if not scans or any(scans[-1][1].get(name, t) != t for name, t in types.items()):
-            scans.append(([], {}))
-        seasons, columns = scans[-1]
-        seasons.append(batch.season)
-        columns.update(types)
-    return [
-        source.read_seasons(seasons, T.StructType([T.StructField(*c) for c in columns.items()]))
-        for seasons, columns in scans
-    ]
+    batches = source.batches([season])
+    if not batches:
+        return metadata_frame(SparkSession.active(), [], f"{SEASON} int")
+    untyped = {field.name for field in batches[0].schema if field.dataType == T.NullType()}
+    return source.read_batches(batches, T.StructType([f for f in table or [] if f.name in untyped]))
+
+
+def column_names(batches: Sequence[Batch]) -> list[str]:
+    """The columns of all ``batches``, in the order in which they first appear."""
+    return list(dict.fromkeys(name for batch in batches for name in batch.schema.names))

@@ -5,7 +5,7 @@ Lines that are not exactly one JSON object are skipped; the quarantine job repor
 """
 
 from collections.abc import Callable, Iterable, Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import groupby
 
 from pyspark.sql import DataFrame, Row
@@ -14,13 +14,11 @@ from pyspark.sql import types as T
 
 from seasonlake.conventions import SEASON
 from seasonlake.functions import json_lines
+from seasonlake.functions.casts import convert
 from seasonlake.functions.names import quoted
-from seasonlake.operators.batches import (
-    filter_seasons,
-    spread_over_cores,
-    union_keeping_first_types,
-)
-from seasonlake.sources.base import Batch, read_batches
+from seasonlake.operators.batches import cast_to_schema, filter_seasons, spread_over_cores
+from seasonlake.operators.schema import evolve, stored_names
+from seasonlake.sources.base import Batch, column_names
 
 MAX_SEASON_MEMBERS = 100_000
 """More pairs of season and member name than this mean that the feed uses data as names."""
@@ -44,14 +42,22 @@ class JsonFeed:
         return self._given if isinstance(self._given, DataFrame) else self._given()
 
     def read(self) -> DataFrame:
-        frames = read_batches(self, self.batches())
-        return union_keeping_first_types(frames or [read_members(self._lines, T.StructType())])
+        return self.read_batches(self.batches(), T.StructType())
 
     def batches(self, seasons: Iterable[int] | None = None) -> list[Batch]:
         return _describe_seasons(filter_seasons(self._lines, seasons))
 
-    def read_seasons(self, seasons: Sequence[int], schema: T.StructType) -> DataFrame:
-        return read_members(filter_seasons(self._lines, seasons), schema)
+    def read_batches(self, batches: Sequence[Batch], table: T.StructType) -> DataFrame:
+        """One scan reads all seasons: each line's season decides how its members are converted."""
+        table = reduce(evolve, (batch.schema for batch in batches), table)
+        names = [name for name in column_names(batches) if name != SEASON]
+        lines = filter_seasons(self._lines, [batch.season for batch in batches])
+        rows, tokens = _tokens(lines, names, keep=[SEASON])
+        values = [
+            _stored_member(token, name, batches, table[stored_name])
+            for token, name, stored_name in zip(tokens, names, stored_names(names, table))
+        ]
+        return cast_to_schema(rows.selectExpr(SEASON, *values), table)
 
 
 def dataset_lines(feed: DataFrame, dataset: str) -> DataFrame:
@@ -82,13 +88,12 @@ def read_members(
 
     A member that is absent, null or not of its column's type reads null.
     """
-    fields = [field for field in schema if field.name not in keep]
-    tokens = [f"{json_lines.member_token('members', f.name)} AS _{i}" for i, f in enumerate(fields)]
+    rows, tokens = _tokens(lines, schema.names, keep)
     values = [
-        f"{json_lines.token_value(f'_{i}', field.dataType)} AS {quoted(field.name)}"
-        for i, field in enumerate(fields)
+        f"{json_lines.token_value(token, field.dataType)} AS {quoted(field.name)}"
+        for token, field in zip(tokens, schema)
     ]
-    return good_lines(lines).selectExpr(*keep, *tokens).selectExpr(*keep, *values)
+    return rows.selectExpr(*keep, *values)
 
 
 def profile_members(lines: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -114,6 +119,29 @@ def profile_members(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     return entries.groupBy(*by, "key").agg(*map(F.expr, statistics)).drop("key")
 
 
+def _tokens(
+    lines: DataFrame, names: Sequence[str], keep: Sequence[str]
+) -> tuple[DataFrame, list[str]]:
+    """The good lines with a column for the token of each named member, and those columns."""
+    columns = [f"_token_{i}" for i in range(len(names))]
+    tokens = [f"{json_lines.member_token('members', n)} AS {c}" for n, c in zip(names, columns)]
+    return good_lines(lines).selectExpr(*keep, *tokens), columns
+
+
+def _stored_member(token: str, name: str, batches: Sequence[Batch], stored: T.StructField) -> str:
+    """The member ``name``, read in the type that it has in the line's season and then converted."""
+    seasons_by_type: dict[T.DataType, list[str]] = {}
+    for batch in batches:
+        if name in batch.schema.names:
+            seasons_by_type.setdefault(batch.schema[name].dataType, []).append(str(batch.season))
+    cases = [
+        f"WHEN {SEASON} IN ({', '.join(seasons)}) "
+        f"THEN {convert(json_lines.token_value(token, own), own, stored.dataType, name)}"
+        for own, seasons in seasons_by_type.items()
+    ]
+    return f"CASE {' '.join(cases)} END AS {quoted(stored.name)}"
+
+
 def _describe_seasons(lines: DataFrame) -> list[Batch]:
     in_order = profile_members(lines, [SEASON]).orderBy(SEASON, "position", "column_name")
     found = in_order.take(MAX_SEASON_MEMBERS + 1)

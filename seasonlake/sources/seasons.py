@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from seasonlake.conventions import SEASON
 from seasonlake.folders import Folder
-from seasonlake.operators.batches import align_to_schema, union_all, union_keeping_first_types
+from seasonlake.operators.batches import union_all, union_keeping_first_types
 from seasonlake.sources.base import Batch
 from seasonlake.sources.files import read_files
 
@@ -48,8 +48,8 @@ class SeasonSource:
             for season, n_rows in sorted(rows.groupBy(SEASON).count().collect())
         ]
 
-    def read_seasons(self, seasons: Sequence[int], schema: T.StructType) -> DataFrame:
-        return union_all(align_to_schema(self._fetch(season), schema) for season in seasons)
+    def read_batches(self, batches: Sequence[Batch], table: T.StructType) -> DataFrame:
+        return union_keeping_first_types([self._fetch(batch.season) for batch in batches], table)
 
 
 def season_folders(

@@ -9,8 +9,8 @@ from pyspark.sql import types as T
 
 from seasonlake.conventions import SEASON
 from seasonlake.functions.names import quoted
-from seasonlake.operators.batches import filter_seasons
-from seasonlake.sources.base import Batch
+from seasonlake.operators.batches import cast_to_schema, filter_seasons
+from seasonlake.sources.base import Batch, column_names
 
 
 class TableSource:
@@ -38,8 +38,9 @@ class TableSource:
             for season, n_rows, n_values in sorted(one_row_per_season)
         ]
 
-    def read_seasons(self, seasons: Sequence[int], schema: T.StructType) -> DataFrame:
-        return filter_seasons(self._rows, seasons).selectExpr(*map(quoted, schema.names))
+    def read_batches(self, batches: Sequence[Batch], table: T.StructType) -> DataFrame:
+        rows = filter_seasons(self._rows, [batch.season for batch in batches])
+        return cast_to_schema(rows.selectExpr(*map(quoted, column_names(batches))), table)
 
 
 def count_values_by_season(rows: DataFrame) -> DataFrame:

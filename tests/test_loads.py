@@ -75,6 +75,23 @@ def test_a_json_member_that_is_null_for_a_season_fits_a_numeric_column(table, fr
     feed = JsonFeed(frame("season int, payload string", *enumerate(payloads)))
     backfill(feed, table, range(3), T1)
     assert bag(table.read(), "w", "club") == rows((1, None), (None, "7"), (2, "8"))
+    append_season(feed, table, 1, T2)
+    assert table.read().count() == 4
+
+
+def test_a_json_number_stays_exact_or_fails_the_load(table, frame):
+    payloads = ['{"id":9007199254740993}', '{"id":2.0}', '{"id":1e30}']
+    feed = JsonFeed(frame("season int, payload string", *enumerate(payloads)))
+    with pytest.raises(Exception, match="column 'id' of type bigint cannot hold"):
+        backfill(feed, table, range(3), T1)
+    assert bag(table.read(), "id") == rows((9007199254740993,), (2,))
+
+
+def test_a_stamp_of_any_type_in_the_source_is_overwritten(table, frame):
+    source = TableSource(frame("season int, id int, _date_loaded string", (1, 1, "yesterday")))
+    for run_time in (T1, T2):
+        backfill(source, table, [1], run_time)
+    assert bag(table.read()) == rows((1, 1, T1), (1, 1, T2))
 
 
 def test_staging_holds_one_season_and_touches_no_target(table, frame):

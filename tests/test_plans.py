@@ -31,9 +31,10 @@ def verbose(spark):
     return isolated_session(spark, {"spark.sql.maxMetadataStringLength": "10000"})
 
 
-def test_a_large_backfill_is_one_scan_without_a_shuffle_or_python(verbose, table, monkeypatch):
+@pytest.mark.parametrize("key", ["pbp_data", "depth_charts"])
+def test_a_large_backfill_is_one_scan_without_a_shuffle_or_python(verbose, table, monkeypatch, key):
     monkeypatch.setattr(loads, "SMALL_SEASON_ROWS", 0)
-    source = delivered_datasets(verbose, delivered("sf0.001"))["pbp_data"].source
+    source = delivered_datasets(verbose, delivered("sf0.001"))[key].source
     batches = source.batches(DEFAULT_SEASONS)
     plan = physical_plan(loads.rows_to_store(source, batches, table.schema(), T1))
     assert plan.count("FileScan") == 1

@@ -4,7 +4,7 @@ from datetime import UTC, date, datetime
 
 import pytest
 
-from seasonlake.sources.base import read_batches, read_season
+from seasonlake.sources.base import read_season
 from seasonlake.sources.files import FILE_FORMATS, read_files, write_files
 from seasonlake.sources.seasons import season_folders
 from seasonlake.sources.tables import TableSource
@@ -60,7 +60,7 @@ def test_a_season_of_a_table_lacks_the_columns_without_values(frame):
     assert read_season(source, 2000).isEmpty()
 
 
-def test_seasons_share_a_scan_until_a_type_changes(frame):
+def test_batches_are_read_in_the_types_of_the_table_or_else_their_first(frame):
     source = seasons_of(
         {
             1: frame("a int", (1,)),
@@ -68,9 +68,10 @@ def test_seasons_share_a_scan_until_a_type_changes(frame):
             3: frame("a double", (3.5,)),
         }
     )
-    first, second = read_batches(source, source.batches())
-    assert bag(first, "season", "a", "b") == rows((1, 1, None), (2, 2, "x"))
-    assert bag(second, "season", "a") == rows((3, 3.5))
+    first_types = source.read_batches(source.batches(), frame("other int").schema)
+    assert bag(first_types) == rows((1, 1, None), (2, 2, "x"), (4, 3, None))
+    as_text = source.read_batches(source.batches(), frame("a string").schema)
+    assert bag(as_text, "a") == rows(("1",), ("2",), ("3.5",))
 
 
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
