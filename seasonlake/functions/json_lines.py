@@ -9,6 +9,8 @@ every JSON string before parsing:
   reaches it as the second value, the line was exactly one value.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import types as T
 
 from seasonlake.functions.casts import as_text, number_if_it_fits
@@ -69,29 +71,53 @@ def inferred_type(token: str) -> str:
         ELSE 'string' END"""
 
 
+def has_fraction(token: str) -> str:
+    """Whether ``token`` is a number that is not whole."""
+    return f"({_is_number(token)} AND {_as_double(token)} != rint({_as_double(token)}))"
+
+
 def token_value(token: str, data_type: T.DataType) -> str:
     """``token`` as a value of ``data_type``, or null if that type cannot hold it."""
-    # The parser writes a number beyond the range of doubles as "Infinity", with the quotes.
-    number = f"""IF({_is_number(token)}, TRY_CAST(replace({token}, '"') AS double), NULL)"""
     match data_type:
         case T.NullType():
             return "NULL"
         case T.BooleanType():
             return f"CASE {token} WHEN 'true' THEN true WHEN 'false' THEN false END"
         case T.DoubleType():
-            return number
+            return _as_double(token)
         case T.LongType():
-            whole = number_if_it_fits(number, T.DoubleType(), data_type)
-            return f"coalesce({_if_written_whole(token)}, IF({number} % 1 = 0, {whole}, NULL))"
+            return f"coalesce(TRY_CAST({token} AS bigint), {_rarely(_whole_double, token)})"
         case T.StringType():
-            return f"""CASE
-                WHEN startswith({token}, '{_MARK}') THEN substr({token}, 2)
-                WHEN NOT {_is_number(token)} THEN {_replace_mark(token, _MARK, "")}
-                WHEN contains({token}, '.') THEN {as_text(f"double({token})", T.DoubleType())}
-                ELSE {token} END"""
+            other = _rarely(_other_as_text, token)
+            return f"IF(startswith({token}, '{_MARK}'), substr({token}, 2), {other})"
     raise ValueError(f"a JSON member cannot be read as {data_type.simpleString()}")
 
 
+def _rarely(read: Callable[[str], str], token: str) -> str:
+    """``read(token)`` inside a lambda, which Spark interprets rather than compiles.
+
+    Compiled for every member, the rare cases make one method too large for the JVM to optimize.
+    """
+    return f"IF({token} IS NULL, NULL, get(transform(array({token}), t -> {read('t')}), 0))"
+
+
+def _as_double(token: str) -> str:
+    # The parser writes a number beyond the range of doubles as "Infinity", with the quotes.
+    return f"""TRY_CAST(replace({token}, '"') AS double)"""
+
+
+def _whole_double(token: str) -> str:
+    whole = number_if_it_fits(_as_double(token), T.DoubleType(), T.LongType())
+    return f"IF({has_fraction(token)}, NULL, {whole})"
+
+
+def _other_as_text(token: str) -> str:
+    return f"""CASE
+        WHEN NOT {_is_number(token)} THEN {_replace_mark(token, _MARK, "")}
+        WHEN contains({token}, '.') THEN {as_text(_as_double(token), T.DoubleType())}
+        ELSE replace({token}, '"') END"""
+
+
 def _replace_mark(json_text: str, old: str, new: str) -> str:
     string = text_literal('"' + old + _REST_OF_STRING)
     return f"""regexp_replace({json_text}, {string}, '"{new}$1')"""

@@ -308,7 +308,4 @@ SELECT 2 AS fetch_no, * FROM {csv_records("win_totals", 2)}
 UNION ALL BY NAME SELECT 1 AS fetch_no, * FROM {csv_records("win_totals", 1)}
 """
 
-RATINGS_OF_BOTH_FREQUENCIES = """
-SELECT * FROM qbr WHERE frequency = 'weekly'
-UNION ALL BY NAME SELECT * EXCLUDE (game_week, game_id) FROM qbr WHERE frequency = 'season'
-"""
+SEASON_TOTALS_AND_WEEKS = "SELECT * FROM seasonal_data UNION ALL BY NAME SELECT * FROM weekly_data"

@@ -21,7 +21,6 @@ from seasonlake.plans.run import run_loader
 from seasonlake.sinks.lake import private_lake
 from seasonlake.sources.csv_feed import CURRENT_FETCH, EARLIER_FETCH, layout_of, read_download
 from seasonlake.sources.files import read_table
-from seasonlake.sources.variants import Variant
 
 COMPACT_PLAY_COLUMNS = (
     "game_id string, play_id int, season smallint, down string, yards_gained smallint, "
@@ -97,18 +96,18 @@ def write_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the ratings by season, which have no week or game, to the ratings by week."""
-    ratings, table = read_table(spark, data_dir, "qbr"), private_lake(spark).table("qbr")
-    table.append(Variant(frequency="weekly").select(ratings))
-    table.append(Variant(frequency="season").select(ratings).drop("game_week", "game_id"))
+    """Keep both downloads of the win totals in one table. The later one lacks a column."""
+    feed, table = read_table(spark, data_dir, "csv_feed"), private_lake(spark).table("win_totals")
+    for fetch_no in (EARLIER_FETCH, CURRENT_FETCH):
+        table.append(read_download(feed, "win_totals", fetch_no, keep=["fetch_no"]))
     return table.read()
 
 
 def append_evolving(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep both downloads of the win totals in one table, which widens for the second to come."""
-    feed, table = read_table(spark, data_dir, "csv_feed"), private_lake(spark).table("win_totals")
-    for fetch_no in (CURRENT_FETCH, EARLIER_FETCH):
-        table.append(read_download(feed, "win_totals", fetch_no, keep=["fetch_no"]))
+    """Append the weekly statistics to the season totals, whose table widens to take them."""
+    table = private_lake(spark).table("statistics")
+    for name in ("seasonal_data", "weekly_data"):
+        table.append(read_table(spark, data_dir, name))
     return table.read()
 
 

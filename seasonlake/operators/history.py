@@ -37,6 +37,7 @@ def read_pinned(table: Table) -> DataFrame:
 
 def roll_back(table: LakeTable, run_time: datetime) -> list[int]:
     """Delete the rows stamped ``run_time``, and return the seasons that had such rows."""
+    table.recover()
     seasons = [load.season for load in table.loads() if load.run_time == run_time]
     if seasons:
         table.remove_load(run_time)

@@ -1,7 +1,7 @@
 """The two ways in which a dataset is loaded: replaced whole, or appended season by season."""
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -17,43 +17,32 @@ from seasonlake.sources.base import Batch, Source, read_season
 
 logger = logging.getLogger(__name__)
 
-Shape = Callable[[DataFrame], DataFrame]
-"""A dataset's own step between source and table, such as choosing a variant."""
-
 SMALL_SEASON_ROWS = 50_000
 """If no season has more rows than this, a load is shuffled so that each becomes a single file."""
 
 
-def _unchanged(rows: DataFrame) -> DataFrame:
-    return rows
-
-
 def replace_snapshot(rows: DataFrame, table: Table, run_time: datetime) -> None:
     """Make the stamped ``rows`` all that ``table`` holds. If they fail, it stays as it was."""
     table.replace(nans_to_nulls(stamp_rows(rows, run_time)))
 
 
-def stage_season(
-    source: Source, table: Table, season: int, run_time: datetime, shape: Shape = _unchanged
-) -> Table:
+def stage_season(source: Source, table: Table, season: int, run_time: datetime) -> Table:
     """Replace the staging table of ``table`` with one season, to be inspected, and return it."""
     staging = table.staging()
-    replace_snapshot(shape(read_season(source, season, table.schema())), staging, run_time)
+    replace_snapshot(read_season(source, season, table.schema()), staging, run_time)
     return staging
 
 
-def append_season(
-    source: Source, table: Table, season: int, run_time: datetime, shape: Shape = _unchanged
-) -> None:
+def append_season(source: Source, table: Table, season: int, run_time: datetime) -> None:
     """Append one season by way of the staging table, where it stays for later inspection.
 
     The first season of a table has nothing to be compared with, so it skips staging.
     """
     if table.exists():
-        stage_season(source, table, season, run_time, shape)
+        stage_season(source, table, season, run_time)
         table.append_staged()
     else:
-        backfill(source, table, [season], run_time, shape)
+        backfill(source, table, [season], run_time)
 
 
 def backfill(
@@ -61,21 +50,22 @@ def backfill(
     table: Table,
     seasons: Iterable[int],
     run_time: datetime,
-    shape: Shape = _unchanged,
     seasons_per_commit: int | None = None,
 ) -> list[Batch]:
     """Append ``seasons`` to ``table``, creating and widening it, and return their batches.
 
     The result is that of appending one season after the other in ascending order: the table has
-    every column seen, each in its first type, and an error leaves exactly the seasons before the
-    failing one stored. The cost is one pass to learn the seasons' columns and one to write them.
+    every column seen, each in its first type, and a season that is refused or fails to be written
+    leaves exactly those before it stored. A source that cannot even be described stores nothing.
+
+    The cost is one pass to learn the seasons' columns and one to write them.
     ``seasons_per_commit`` splits that write, to bound the work that a stopped job can lose.
     """
     batches = source.batches(seasons)
     accepted, refused = screen_batches(table.schema(), batches)
     if refused:
         accepted = [batch for batch in accepted if batch.season < min(refused)]
-    append_batches(source, table, accepted, run_time, shape, seasons_per_commit)
+    append_batches(source, table, accepted, run_time, seasons_per_commit)
     if refused:
         raise refused[min(refused)]
     return batches
@@ -102,7 +92,6 @@ def append_batches(
     table: Table,
     batches: Sequence[Batch],
     run_time: datetime,
-    shape: Shape = _unchanged,
     seasons_per_commit: int | None = None,
 ) -> None:
     """Append ``batches``, several in one write.
@@ -113,7 +102,7 @@ def append_batches(
 
     def commit(together: Sequence[Batch]) -> None:
         try:
-            table.add_load(rows_to_store(source, together, table.schema(), run_time, shape))
+            table.add_load(rows_to_store(source, together, table.schema(), run_time))
             return
         except Exception:
             if len(together) == 1:
@@ -129,11 +118,7 @@ def append_batches(
 
 
 def rows_to_store(
-    source: Source,
-    batches: Sequence[Batch],
-    stored: T.StructType,
-    run_time: datetime,
-    shape: Shape = _unchanged,
+    source: Source, batches: Sequence[Batch], stored: T.StructType, run_time: datetime
 ) -> DataFrame:
     """The stamped rows of ``batches`` in the types of a table with the columns ``stored``.
 
@@ -141,7 +126,7 @@ def rows_to_store(
     many tasks as read it.
     """
     converted = source.read_batches(batches, without_stamp(stored))
-    rows = nans_to_nulls(stamp_rows(shape(converted), run_time))
+    rows = nans_to_nulls(stamp_rows(converted, run_time))
     if len(batches) > 1 and max(batch.n_rows for batch in batches) <= SMALL_SEASON_ROWS:
         n_tasks = min(len(batches), rows.sparkSession.sparkContext.defaultParallelism)
         return rows.repartitionById(n_tasks, F.col(SEASON).cast("int"))

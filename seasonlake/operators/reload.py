@@ -4,7 +4,6 @@ from collections.abc import Iterable, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seasonlake.conventions import SEASON, STAMP
@@ -12,6 +11,7 @@ from seasonlake.functions.values import fingerprint
 from seasonlake.operators.batches import filter_seasons, nans_to_nulls, union_keeping_first_types
 from seasonlake.operators.loads import rows_to_store
 from seasonlake.operators.schema import without_stamp
+from seasonlake.sinks.base import Table
 from seasonlake.sinks.lake import LakeTable
 from seasonlake.sources.base import Batch, Source
 
@@ -36,9 +36,16 @@ def replace_seasons(
     season has two loads; :func:`~seasonlake.operators.history.read_latest_loads` shows only one.
     """
     seasons = set(seasons)
+    table.recover()
     _swap_in(source, source.batches(seasons), table, seasons, run_time)
 
 
+def compare_seasons(source: Source, table: Table, seasons: Iterable[int]) -> list[SeasonSync]:
+    """What :func:`sync_seasons` would do. After a load, this verifies that it stored everything."""
+    seasons = set(seasons)
+    return _compare(source, source.batches(seasons), table, seasons)
+
+
 def sync_seasons(
     source: Source, table: LakeTable, seasons: Iterable[int], run_time: datetime
 ) -> list[SeasonSync]:
@@ -48,13 +55,8 @@ def sync_seasons(
     """
     seasons = set(seasons)
     batches = source.batches(seasons)
-    sides = []
-    if table.exists():
-        sides.append(filter_seasons(table.read(), seasons).withColumn(_IS_STORED, F.lit(True)))
-    if batches:
-        offered = source.read_batches(batches, without_stamp(table.schema()))
-        sides.append(offered.withColumn(_IS_STORED, F.lit(False)))
-    report = _compare(sides) if sides else []
+    table.recover()
+    report = _compare(source, batches, table, seasons)
     changed = {line.season for line in report if line.action != "unchanged"}
     _swap_in(source, [b for b in batches if b.season in changed], table, changed, run_time)
     return report
@@ -75,12 +77,22 @@ def _swap_in(
             table.remove_load(load.run_time, load.season)
 
 
-def _compare(sides: Sequence[DataFrame]) -> list[SeasonSync]:
+def _compare(
+    source: Source, batches: Sequence[Batch], table: Table, seasons: set[int]
+) -> list[SeasonSync]:
     """Compare each season as a bag of rows, in one pass that shuffles only a few sums.
 
     Every row adds its 128-bit digest to its season, with the sign of its side. The totals cancel
     out if both sides hold the same rows equally often, in whatever order.
     """
+    sides = []
+    if table.exists():
+        sides.append(filter_seasons(table.read(), seasons).withColumn(_IS_STORED, F.lit(True)))
+    if batches:
+        offered = source.read_batches(batches, without_stamp(table.schema()))
+        sides.append(offered.withColumn(_IS_STORED, F.lit(False)))
+    if not sides:
+        return []
     rows = nans_to_nulls(union_keeping_first_types([side.drop(STAMP) for side in sides]))
     content = [name for name in rows.columns if name != _IS_STORED]
     digests = rows.select(SEASON, _IS_STORED, fingerprint(content).alias("digest"))

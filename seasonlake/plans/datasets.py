@@ -1,12 +1,14 @@
 """The declaration of a dataset."""
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from seasonlake.operators.batches import narrow_floats
-from seasonlake.sources.base import Source
+from seasonlake.sources.base import Batch, Source
 from seasonlake.sources.variants import Variant
 
 
@@ -22,7 +24,10 @@ class Mode(StrEnum):
 
 @dataclass(frozen=True)
 class Dataset:
-    """Where a dataset's rows come from, and how they get into which table."""
+    """Where a dataset's rows come from, and how they get into which table.
+
+    A dataset can stand in for a source: it gives its source's rows with its options applied.
+    """
 
     key: str
     table: str
@@ -32,7 +37,19 @@ class Dataset:
     downcast: bool = False
     """Whether to store 64-bit floats in 32 bits."""
 
-    def shape(self, rows: DataFrame) -> DataFrame:
-        """Apply the dataset's options to rows of its source."""
+    def __post_init__(self):
+        object.__setattr__(self, "mode", Mode(self.mode))
+
+    def read(self) -> DataFrame:
+        return self._with_options(self.source.read())
+
+    def batches(self, seasons: Iterable[int] | None = None) -> list[Batch]:
+        """The source's batches, whose columns and row counts cover all variants."""
+        return self.source.batches(seasons)
+
+    def read_batches(self, batches: Sequence[Batch], table: T.StructType) -> DataFrame:
+        return self._with_options(self.source.read_batches(batches, table))
+
+    def _with_options(self, rows: DataFrame) -> DataFrame:
         chosen = self.variant.select(rows)
         return narrow_floats(chosen) if self.downcast else chosen

@@ -52,11 +52,9 @@ def run_loader(
         try:
             if dataset.mode is Mode.PERIODIC:
                 if missing := set(seasons) - _seasons_stored_since(table, resume_from):
-                    backfill(
-                        dataset.source, table, missing, run_time, dataset.shape, seasons_per_commit
-                    )
+                    backfill(dataset, table, missing, run_time, seasons_per_commit)
             elif not _refreshed_since(table, resume_from):
-                replace_snapshot(dataset.shape(dataset.source.read()), table, run_time)
+                replace_snapshot(dataset.read(), table, run_time)
         except Exception as error:
             raise RunStopped(dataset.key, resume_from or run_time) from error
     return run_time
@@ -104,6 +102,7 @@ def _as_set(keys: Keys) -> set[str]:
 def _seasons_stored_since(table: Table, time: datetime | None) -> set[int]:
     if time is None:
         return set()
+    table.recover()
     return {load.season for load in table.loads() if load.run_time >= time}
 
 

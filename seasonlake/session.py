@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Wide tables give generated methods beyond the size that the JVM compiles; have them split.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Unlike the legacy 96-bit encoding, this one has statistics that filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

@@ -38,6 +38,9 @@ class Table(Protocol):
     def loads(self) -> list[Load]:
         """Which runs have stored which seasons in this periodic table, oldest first."""
 
+    def recover(self) -> None:
+        """Make visible what a stopped writer had stored in full but not yet announced."""
+
     def staging(self) -> Table:
         """The table of the same name in the staging namespace."""
 

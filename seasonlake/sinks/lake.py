@@ -25,9 +25,10 @@ from datetime import UTC, datetime
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seasonlake.conventions import DEFAULT_NAMESPACE, SEASON, STAGING_SUFFIX, STAMP
+from seasonlake.conventions import DEFAULT_NAMESPACE, DELIVERY, SEASON, STAGING_SUFFIX, STAMP
 from seasonlake.folders import Folder
 from seasonlake.functions.names import quoted, text_literal
 from seasonlake.operators.batches import align_to_schema, cast_to_schema
@@ -39,6 +40,7 @@ BY_LOAD = (STAMP, SEASON)
 """The partition columns of a periodic table."""
 
 _DEFINITION_PROPERTY = "seasonlake.definition"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -125,14 +127,16 @@ class LakeTable:
         if not self.exists():
             return []
         self._require_layout(BY_LOAD)
-        # A writer may have stopped after publishing a partition and before registering it.
-        self._refresh()
         found = []
         for (path,) in self._spark.sql(f"SHOW PARTITIONS {self.catalog_name}").collect():
             stamp, season = (unquote(part.partition("=")[2]) for part in path.split("/"))
             found.append(Load(datetime.fromisoformat(stamp).replace(tzinfo=UTC), int(season)))
         return sorted(found)
 
+    def recover(self) -> None:
+        if self.exists():
+            self._refresh()
+
     def staging(self) -> LakeTable:
         return self.lake.table(self.name, self.namespace + STAGING_SUFFIX)
 
@@ -188,14 +192,23 @@ class LakeTable:
         The table is created or widened as needed. Tasks write to a folder of this job alone, so
         a failed or repeated task adds nothing, and writing the same rows again changes nothing.
         """
-        if self.exists():
-            self._require_layout(partition_by)
-        if not partition_by:
-            raise ValueError("name at least one partition column")
-        writer = _writer(self._make_room(rows, partition_by), partition_by)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self._data_path())
+        self._write_partitions(rows, partition_by)
         self._refresh()
 
+    def put_delivery(self, rows: DataFrame, number: int) -> None:
+        """Store one delivery of a stream in partitions of its own, replacing an earlier try.
+
+        Only these partitions are registered, so the cost does not grow with the stream's age.
+        """
+        numbered = rows.withColumn(DELIVERY, F.lit(number).cast("bigint"))
+        self._write_partitions(numbered, (DELIVERY, SEASON))
+        written = Folder(self._spark, f"{self._data_path()}/{DELIVERY}={number:d}").names()
+        seasons = [name.partition("=")[2] for name in written if name.startswith(f"{SEASON}=")]
+        values = ["NULL" if season == _NULL_FOLDER else int(season) for season in seasons]
+        partitions = [f"PARTITION ({DELIVERY} = {number:d}, {SEASON} = {v})" for v in values]
+        if partitions:
+            self._alter(f"ADD IF NOT EXISTS {' '.join(partitions)}")
+
     def add_load(self, rows: DataFrame) -> None:
         """A season that comes again with the same stamp is a retry, and replaces its first try."""
         self.put_partitions(rows, BY_LOAD)
@@ -222,6 +235,14 @@ class LakeTable:
             session.sql(f"ALTER TABLE {self.catalog_name} DROP IF EXISTS {partition}")
         self._spark.catalog.refreshTable(self.catalog_name)
 
+    def _write_partitions(self, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        if not partition_by:
+            raise ValueError("name at least one partition column")
+        if self.exists():
+            self._require_layout(partition_by)
+        writer = _writer(self._make_room(rows, partition_by), partition_by)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self._data_path())
+
     def _make_room(self, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
         """Create or widen the table for ``rows``, and give them its columns and types."""
         if self.exists():

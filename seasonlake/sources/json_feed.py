@@ -106,13 +106,12 @@ def profile_members(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     objects = good_lines(spread_over_cores(lines))
     entries = objects.selectExpr(*by, "posexplode_outer(members) AS (place, key, token)")
-    number = json_lines.token_value("token", T.DoubleType())
     statistics = [
         f"{json_lines.member_name('key')} AS column_name",
         f"{json_lines.inferred_type('token')} AS data_type",
         "count(*) AS n_present",
         "count(token) AS n_filled",
-        f"count_if({number} != rint({number})) AS n_fractions",
+        f"count_if({json_lines.has_fraction('token')}) AS n_fractions",
         "min(place) AS position",
         "count_if(coalesce(place, 0) = 0) AS n_lines_opened",
     ]

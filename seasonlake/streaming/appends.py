@@ -5,7 +5,6 @@ noting that it did, the restart writes the same partitions again rather than a s
 """
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +19,6 @@ from seasonlake.sinks.lake import LakeTable
 from seasonlake.sources.json_feed import JsonFeed
 from seasonlake.streaming.deliveries import start_stream
 
-DELIVERY = "_delivery"
-"""The column that holds the number of the delivery which brought a row."""
-
 
 def append_rows(
     stream: DataFrame, table: LakeTable, run_time: datetime, every: str | None = None
@@ -30,7 +26,7 @@ def append_rows(
     """Append every row, stamped, however old its season and however often it came before."""
 
     def store(rows: DataFrame, number: int) -> None:
-        _put_delivery(table, rows.hint("rebalance", SEASON), number)
+        table.put_delivery(rows.hint("rebalance", SEASON), number)
 
     return start_stream(nans_to_nulls(stamp_rows(stream, run_time)), table, store, every=every)
 
@@ -46,7 +42,7 @@ def append_distinct_rows(
     floats = [field for field in stream.schema if isinstance(field.dataType, FLOATS)]
     one_zero = {f.name: column(f.name) + F.lit(0).cast(f.dataType) for f in floats}
     unseen = nans_to_nulls(stream).withColumns(one_zero).dropDuplicates()
-    return start_stream(unseen, table, partial(_put_delivery, table), every=every)
+    return start_stream(unseen, table, table.put_delivery, every=every)
 
 
 def append_json_lines(
@@ -57,11 +53,6 @@ def append_json_lines(
     def store(delivered: DataFrame, number: int) -> None:
         feed = JsonFeed(delivered)
         if batches := feed.batches():
-            _put_delivery(table, rows_to_store(feed, batches, table.schema(), run_time), number)
+            table.put_delivery(rows_to_store(feed, batches, table.schema(), run_time), number)
 
     return start_stream(lines, table, store, every=every)
-
-
-def _put_delivery(table: LakeTable, rows: DataFrame, number: int) -> None:
-    numbered = rows.withColumn(DELIVERY, F.lit(number).cast("bigint"))
-    table.put_partitions(numbered, [DELIVERY, SEASON])

@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from seasonlake.models import expected_sql
 from seasonlake.models.air_yards import estimate_air_yards, impute_air_yards_model
 from seasonlake.models.fantasy_points import forecast_points, next_game_points_model
 from seasonlake.models.win_probability import predict_wins, win_probability_model
@@ -26,15 +27,6 @@ THROWS = (
 )
 WEEKS = "player_id string, season int, week int, position string, fantasy_points double"
 
-DISTINCT_THROWS = """
-SELECT game_id, play_id, season, max(air_yards) FILTER (isfinite(air_yards)) AS air_yards
-FROM pbp_data WHERE play_type = 'pass' AND receiver_player_id IS NOT NULL GROUP BY ALL
-"""
-DISTINCT_WEEKS = """
-SELECT player_id, season, week, max(fantasy_points) AS fantasy_points
-FROM weekly_data WHERE isfinite(fantasy_points) GROUP BY ALL
-"""
-
 at_both_scales = pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 
 
@@ -45,8 +37,8 @@ def squared_error(scored, actual, predicted):
     return mean
 
 
-def error_against_the_mean(scored, actual, predicted, examples, data_dir):
-    mean = run_sql(f"SELECT avg({actual}) FROM ({examples}) WHERE season < 2020", data_dir)[0][0]
+def error_against_the_mean(scored, actual, predicted, mean_sql, data_dir):
+    mean = run_sql(mean_sql, data_dir)[0][0]
     baseline = squared_error(scored, actual, F.lit(mean.as_py()))
     return math.sqrt(squared_error(scored, actual, F.col(predicted)) / baseline)
 
@@ -54,13 +46,7 @@ def error_against_the_mean(scored, actual, predicted, examples, data_dir):
 @at_both_scales
 def test_win_probabilities_hold_on_later_seasons(spark, scale):
     scored = win_probability_model(spark, delivered(scale))
-    usable_plays = """
-        SELECT DISTINCT game_id, play_id, posteam,
-               (posteam = s.home_team) = (home_score > away_score) AS won
-        FROM pbp_data p JOIN schedules s USING (game_id)
-        WHERE p.season >= 2020 AND play_type IN ('pass', 'run') AND home_score <> away_score
-          AND (posteam = s.home_team) <> (posteam = s.away_team)"""
-    assert_matches_sql(scored.drop("win_probability"), usable_plays, delivered(scale))
+    assert_matches_sql(scored.drop("win_probability"), expected_sql.SCORED_PLAYS, delivered(scale))
     assert squared_error(scored, "won", F.col("win_probability")) <= 0.21
 
 
@@ -68,20 +54,19 @@ def test_win_probabilities_hold_on_later_seasons(spark, scale):
 def test_air_yard_estimates_beat_the_mean_on_later_seasons(spark, scale):
     data_dir = delivered(scale)
     scored = impute_air_yards_model(spark, data_dir)
-    not_trained_on = f"FROM ({DISTINCT_THROWS}) WHERE season >= 2020 OR air_yards IS NULL"
-    assert_matches_sql(scored.drop("predicted_air_yards"), not_trained_on, data_dir)
-    names = ("air_yards", "predicted_air_yards")
-    assert error_against_the_mean(scored, *names, DISTINCT_THROWS, data_dir) <= 0.9
+    assert_matches_sql(scored.drop("predicted_air_yards"), expected_sql.ESTIMATED_THROWS, data_dir)
+    mean = expected_sql.MEAN_TRAINING_AIR_YARDS
+    assert error_against_the_mean(scored, "air_yards", "predicted_air_yards", mean, data_dir) <= 0.9
 
 
 @at_both_scales
 def test_point_forecasts_beat_the_mean_on_later_seasons(spark, scale):
     data_dir = delivered(scale)
     scored = next_game_points_model(spark, data_dir)
-    later_weeks = f"FROM ({DISTINCT_WEEKS}) WHERE season >= 2020"
-    assert_matches_sql(scored.drop("predicted_points"), later_weeks, data_dir)
-    names = ("fantasy_points", "predicted_points")
-    assert error_against_the_mean(scored, *names, DISTINCT_WEEKS, data_dir) <= 0.95
+    assert_matches_sql(scored.drop("predicted_points"), expected_sql.FORECAST_APPEARANCES, data_dir)
+    mean = expected_sql.MEAN_TRAINING_POINTS
+    ratio = error_against_the_mean(scored, "fantasy_points", "predicted_points", mean, data_dir)
+    assert ratio <= 0.95
 
 
 def test_later_results_never_influence_win_probabilities(frame):

@@ -16,8 +16,10 @@ from seasonlake import (
     run_loader,
 )
 from seasonlake.cli import main
+from seasonlake.operators.reload import compare_seasons
 from seasonlake.operators.reports import count_by_run
 from seasonlake.plans.run import choose_datasets
+from seasonlake.sinks.lake import private_lake
 from seasonlake.sources.files import write_files
 from tests.support import T1, T2, T3, bag, breaking, delivered, rows, seasons_of
 
@@ -100,6 +102,21 @@ def test_options_apply_per_dataset(lake, frame):
     run_loader(lake, [plain, narrow])
     stored = [lake.table(name).read().select("x") for name in ("plain", "narrow")]
     assert [(x.dtypes[0][1], x.count()) for x in stored] == [("double", 2), ("float", 1)]
+    assert compare_seasons(narrow, lake.table("narrow"), [1999]) == [(1999, 1, 1, "unchanged")]
+
+
+def test_a_mode_may_be_given_by_name_but_not_misspelled():
+    assert Dataset("games", "games", "periodic", TableSource(unreadable)).mode is Mode.PERIODIC
+    with pytest.raises(ValueError, match="yearly"):
+        Dataset("games", "games", "yearly", TableSource(unreadable))
+
+
+def test_a_resumed_run_sees_seasons_that_the_catalog_never_heard_of(spark, lake, datasets):
+    run_loader(lake, datasets, pick="games", seasons=[1998], run_time=T1)
+    other_catalog = private_lake(spark, lake.root)
+    run_loader(other_catalog, datasets, pick="games", seasons=[1999], run_time=T2)
+    run_loader(lake, datasets, pick="games", run_time=T3, resume_from=T2)
+    assert lake.table("games").loads() == [(T1, 1998), (T2, 1999), (T3, 2024)]
 
 
 def test_the_presets_read_nothing_until_they_are_loaded(spark):

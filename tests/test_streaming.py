@@ -5,13 +5,9 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from seasonlake.conventions import DELIVERY
 from seasonlake.sinks.lake import LakeTable
-from seasonlake.streaming.appends import (
-    DELIVERY,
-    append_distinct_rows,
-    append_json_lines,
-    append_rows,
-)
+from seasonlake.streaming.appends import append_distinct_rows, append_json_lines, append_rows
 from seasonlake.streaming.deliveries import watch_folder
 from seasonlake.streaming.summaries import PART, count_daily_plays, track_injury_status
 from tests.support import NAN, T1, T2, bag, rows
@@ -33,15 +29,18 @@ def deliver(spark, frame, tmp_path):
 @pytest.fixture
 def deliver_and_crash(deliver, monkeypatch):
     """Like ``deliver``, but the stream dies after storing the rows and before noting that."""
-    put_partitions = LakeTable.put_partitions
 
-    def put_and_die(*args):
-        put_partitions(*args)
-        raise OSError("the stream was killed")
+    def then_die(put):
+        def put_and_die(*args):
+            put(*args)
+            raise OSError("the stream was killed")
+
+        return put_and_die
 
     def land_and_crash(*args):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="killed"):
-            patch.setattr(LakeTable, "put_partitions", put_and_die)
+            for name in ("put_partitions", "put_delivery"):
+                patch.setattr(LakeTable, name, then_die(getattr(LakeTable, name)))
             deliver(*args)
 
     return land_and_crash
@@ -51,9 +50,10 @@ def test_rows_are_appended_once_despite_a_crash(table, deliver, deliver_and_cras
     columns = "season int, x double"
     deliver(lambda s: append_rows(s, table, T1), columns, (2000, NAN), (2000, NAN))
     deliver_and_crash(lambda s: append_rows(s, table, T1), columns, (2001, 1.0))
-    deliver(lambda s: append_rows(s, table, T2), columns, (2000, 2.0))
+    assert table.read().count() == 3
+    deliver(lambda s: append_rows(s, table, T2), columns, (2000, 2.0), (None, 3.0))
     assert bag(table.read().drop(DELIVERY)) == rows(
-        (2000, None, T1), (2000, None, T1), (2001, 1.0, T2), (2000, 2.0, T2)
+        (2000, None, T1), (2000, None, T1), (2001, 1.0, T2), (2000, 2.0, T2), (None, 3.0, T2)
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from seasonlake.operators import reports
 from seasonlake.operators.history import read_latest_loads, read_pinned, roll_back
 from seasonlake.operators.loads import backfill, replace_snapshot, stage_season
-from seasonlake.operators.reload import replace_seasons, sync_seasons
+from seasonlake.operators.reload import compare_seasons, replace_seasons, sync_seasons
 from seasonlake.operators.rewrite import compact, merge_columns
 from seasonlake.operators.upsert import merge_injury_reports, upsert
 from seasonlake.sinks.lake import private_lake
@@ -89,8 +89,9 @@ def test_a_sync_compares_converted_values_and_notices_new_columns(table, frame):
     seasons = {1: frame("w bigint", (1,)), 2: frame("w double", (2.5,))}
     sync_seasons(seasons_of(seasons), table, [1, 2], T1)
     seasons[1] = frame("w bigint, added string", (1, "x"))
-    report = sync_seasons(seasons_of(seasons), table, [1, 2], T2)
-    assert [line.action for line in report] == ["replaced", "unchanged"]
+    preview = compare_seasons(seasons_of(seasons), table, [1, 2])
+    assert [line.action for line in preview] == ["replaced", "unchanged"]
+    assert sync_seasons(seasons_of(seasons), table, [1, 2], T2) == preview
 
 
 def test_compaction_keeps_amended_rows_and_the_latest_stamp(table, frame):
