@@ -1,22 +1,23 @@
 """Connected components, for records that are tied together by chains of shared ids.
 
-This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and
-Beyond" (2014). The number of passes grows with the logarithm of a chain's length, and the number
-of edges never grows. After each pass every task also merges what it can see in its own share of
-the edges, which saves most of the passes.
+This is the randomised contraction of Bögeholz, Brand and Todor, "In-database connected component
+analysis" (2020). In each pass every node joins the first of its neighbours in a random order,
+and only the edges between the resulting groups go on. The graph shrinks by a constant factor
+whatever its shape, so all passes together cost little more than the first. Before each pass every
+task also merges what it can see in its own share of the edges, which saves most of the passes.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasonlake.operators.joins import look_up
 from seasonlake.session import cut_lineage
 
-EDGES_PER_MERGE = 4_000_000
+EDGES_PER_MERGE = 2_000_000
 """How many edges a task holds in memory at a time."""
 
 
@@ -25,28 +26,52 @@ def connected_components(edges: DataFrame, edges_per_merge: int = EDGES_PER_MERG
 
     The root is a component's least node. It has no row of its own.
     """
-    one, other = (F.col(name).cast("bigint") for name in edges.columns)
-    edges = edges.where(one != other).select(
-        F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
-    )
+    contractions: list[DataFrame] = []
     while True:
-        edges = cut_lineage(_merge_within_tasks(edges, edges_per_merge))
-        if _is_settled(edges):
-            return edges
-        edges = _small_star(_large_star(edges))
+        seed = len(contractions)
+        stars = cut_lineage(_merge_within_tasks(edges, seed, edges_per_merge))
+        if _is_settled(stars):
+            return _expand(stars, contractions) if contractions else stars
+        contractions.append(cut_lineage(_choose_leaders(stars, seed)))
+        edges = _edges_between_leaders(stars, contractions[-1])
+
+
+def _rank(name: str, seed: int) -> Column:
+    """A node's place in the order of one pass, which no other node shares.
+
+    The first pass goes by id, which settles most components. Later ones go by a hash, so that no
+    arrangement of ids can slow them down.
+    """
+    return F.xxhash64(F.lit(seed), F.col(name)) if seed else F.col(name)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Point each node's greater neighbours at the least node that it knows."""
-    least = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return look_up(edges, least, ["root"]).select("node", F.coalesce("least", "root").alias("root"))
+def _expand(stars: DataFrame, contractions: list[DataFrame]) -> DataFrame:
+    """Trace every original node through its leaders to a star, and root that at its least node."""
+    members = stars
+    for leaders in reversed(contractions):
+        traced = look_up(leaders, members.toDF("leader", "star"), ["leader"])
+        members = traced.select("node", F.coalesce("star", "leader").alias("star"))
+    members = cut_lineage(members)
+    roots = members.groupBy("star").agg(F.min("node").alias("root"))
+    return look_up(members, roots, ["star"]).where("node != root").select("node", "root")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Point each node, and its lesser neighbours, at the least of those."""
-    least = edges.groupBy("node").agg(F.min("root").alias("least"))
-    neighbours = look_up(edges, least, ["node"], "inner").where(F.col("root") != F.col("least"))
-    return least.union(neighbours.select("root", "least")).toDF("node", "root").distinct()
+def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with its ``leader``: the first in rank among itself and its neighbours."""
+    candidates = edges.selectExpr(
+        "stack(4, node, root, root, node, node, node, root, root) AS (node, candidate)"
+    )
+    first = F.min_by("candidate", _rank("candidate", seed))
+    return candidates.groupBy("node").agg(first.alias("leader"))
+
+
+def _edges_between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    return (
+        edges.transform(look_up, leaders.toDF("node", "a"), ["node"])
+        .transform(look_up, leaders.toDF("root", "b"), ["root"])
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        .distinct()
+    )
 
 
 def _is_settled(edges: DataFrame) -> bool:
@@ -56,14 +81,15 @@ def _is_settled(edges: DataFrame) -> bool:
     return roles.where(F.col("points") & (F.col("n") > 1)).isEmpty()
 
 
-def _merge_within_tasks(edges: DataFrame, edges_per_merge: int) -> DataFrame:
-    """Replace each bounded share of the edges with stars that connect the same nodes."""
+def _merge_within_tasks(edges: DataFrame, seed: int, edges_per_merge: int) -> DataFrame:
+    """Replace each bounded share of the edges with stars, each around its first node in rank."""
+
+    def stars(share: pa.Table) -> pa.RecordBatch:
+        def both_ends(prefix: str) -> np.ndarray:
+            return np.concatenate([share[prefix + end].to_numpy() for end in "ab"])
 
-    def stars(share: list[pa.RecordBatch]) -> pa.RecordBatch:
-        table = pa.Table.from_batches(share)
-        ends = np.concatenate([table["node"].to_numpy(), table["root"].to_numpy()])
-        nodes, positions = np.unique(ends, return_inverse=True)
-        left, right = np.split(positions, 2)
+        _, firsts, places = np.unique(both_ends("rank_"), return_index=True, return_inverse=True)
+        nodes, (left, right) = both_ends("")[firsts], np.split(places, 2)
         root = np.arange(len(nodes))
         while len(left):
             np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
@@ -75,14 +101,16 @@ def _merge_within_tasks(edges: DataFrame, edges_per_merge: int) -> DataFrame:
         return pa.record_batch({"node": nodes[is_leaf], "root": nodes[root][is_leaf]})
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        share, size = [], 0
+        held = []
         for batch in batches:
-            share.append(batch)
-            size += batch.num_rows
-            if size >= edges_per_merge:
-                yield stars(share)
-                share, size = [], 0
-        if share:
-            yield stars(share)
-
-    return edges.hint("rebalance", "node").mapInArrow(merge, "node bigint, root bigint")
+            waiting = pa.Table.from_batches([*held, batch])
+            while len(waiting) > edges_per_merge:
+                yield stars(waiting[:edges_per_merge])
+                waiting = waiting[edges_per_merge:]
+            held = waiting.to_batches()
+        if held:
+            yield stars(pa.Table.from_batches(held))
+
+    links = edges.toDF("a", "b").selectExpr("bigint(a)", "bigint(b)").where("a != b")
+    ranked = links.hint("rebalance", "b").withColumns({f"rank_{e}": _rank(e, seed) for e in "ab"})
+    return ranked.mapInArrow(merge, "node bigint, root bigint")

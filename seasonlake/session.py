@@ -55,9 +55,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="seasonlake-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="seasonlake-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -67,9 +66,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` now and keep it in the shared folder, where it outlives any executor."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute ``frame`` now and keep it in the shared folder, where it outlives any executor.
+
+    A Parquet table is read much faster than a checkpoint, and tells the planner its true size.
+    """
+    path = scratch_folder(frame.sparkSession, "step")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def metadata_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
