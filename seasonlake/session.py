@@ -65,13 +65,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(frame: DataFrame) -> DataFrame:
+def cut_lineage(frame: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``frame`` now and keep it in the shared folder, where it outlives any executor.
 
     A Parquet table is read much faster than a checkpoint, and tells the planner its true size.
+    Partition columns come last in the result.
     """
     path = scratch_folder(frame.sparkSession, "step")
-    frame.write.parquet(path)
+    frame.write.partitionBy(*partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -16,6 +16,7 @@ persistent catalog find the table again, with all its added columns, from the ro
 from __future__ import annotations
 
 import dataclasses
+import hashlib
 import json
 import re
 import uuid
@@ -39,7 +40,8 @@ from seasonlake.sinks.base import Load
 BY_LOAD = (STAMP, SEASON)
 """The partition columns of a periodic table."""
 
-_DEFINITION_PROPERTY = "seasonlake.definition"
+_HOME_PROPERTY = "seasonlake.home"
+_NUMBER_PROPERTY = "seasonlake.definition"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -106,6 +108,8 @@ class LakeTable:
         self._catalog_namespace = quoted(lake.catalog_prefix + namespace)
         self._registered: _Definition | None = None
         self.location = self._folder.uri
+        # A digest, since Spark redacts a property that has a word like "url" or "token" in it.
+        self._home = hashlib.sha256(self.location.encode()).hexdigest()
         self.catalog_name = f"{self._catalog_namespace}.{quoted(name)}"
 
     def exists(self) -> bool:
@@ -161,7 +165,7 @@ class LakeTable:
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write ``rows`` to a new folder and only then point the table at it.
 
-        No file is moved, which matters on object stores, and ``rows`` may read this very table.
+        The old folder is left as it is, so ``rows`` may read this very table.
         """
         rows = cast_to_schema(rows, T.StructType())
         data_folder = _new_data_folder()
@@ -172,13 +176,18 @@ class LakeTable:
         """Add and return the columns of ``batch`` that the table lacks. No row is rewritten."""
         current = self._definition()
         added = new_columns(current.schema, batch)
-        if added:
-            wider = T.StructType([*current.schema, *added])
-            definition = dataclasses.replace(current, number=current.number + 1, schema=wider)
-            self._folder.add_text(definition.file_name, definition.to_json())
-            self._alter(f"ADD COLUMNS ({_columns_ddl(added)})")
-            self._alter(f"SET {self._properties(definition)}")
-            self._registered = definition
+        if not added:
+            return []
+        if len(self._spark.table(self.catalog_name).schema) != len(current.schema):
+            # An earlier widening was cut short between the catalog and the definition.
+            self._register(current)
+        wider = T.StructType([*current.schema, *added])
+        definition = dataclasses.replace(current, number=current.number + 1, schema=wider)
+        # The catalog goes first, or a reader would take it to be lagging and rebuild its entry.
+        self._alter(f"ADD COLUMNS ({_columns_ddl(added)})")
+        self._alter(f"SET {self._properties(definition)}")
+        self._folder.add_text(definition.file_name, definition.to_json())
+        self._registered = definition
         return added
 
     def append(self, rows: DataFrame) -> None:
@@ -275,31 +284,25 @@ class LakeTable:
             return None
         if self._registered is None or self._registered.file_name != saved[-1]:
             definition = _Definition.from_json(self._folder.read_text(saved[-1]))
-            if self._definition_in_catalog() != definition.file_name:
+            if self._number_in_catalog() < definition.number:
                 self._register(definition)
             self._registered = definition
         return self._registered
 
-    def _definition_in_catalog(self) -> str | None:
-        """The definition that the catalog's entry was made from. Others' tables are refused."""
+    def _number_in_catalog(self) -> int:
+        """Which definition the catalog's entry was made from, or 0. Others' tables are refused."""
         if not self._spark.catalog.tableExists(self.catalog_name):
-            return None
+            return 0
         properties = dict(self._spark.sql(f"SHOW TBLPROPERTIES {self.catalog_name}").collect())
-        location, _, file_name = properties.get(_DEFINITION_PROPERTY, "").rpartition("/")
-        if location != self.location:
+        if properties.get(_HOME_PROPERTY) != self._home:
             raise ValueError(f"{self.catalog_name} is taken by a table outside this lake")
-        return file_name
+        return int(properties[_NUMBER_PROPERTY])
 
     def _define(self, data_folder: str, schema: T.StructType, partition_by: Sequence[str]) -> None:
         previous = self._find()
-        if previous is None:
-            self._definition_in_catalog()
-        definition = _Definition(
-            previous.number + 1 if previous else 1,
-            data_folder,
-            evolve(T.StructType(), schema),
-            tuple(partition_by),
-        )
+        number = (previous.number if previous else self._number_in_catalog()) + 1
+        columns = evolve(T.StructType(), schema)
+        definition = _Definition(number, data_folder, columns, tuple(partition_by))
         self._folder.add_text(definition.file_name, definition.to_json())
         self._register(definition)
         self._registered = definition
@@ -332,8 +335,8 @@ class LakeTable:
         self._spark.sql(f"ALTER TABLE {self.catalog_name} {change}")
 
     def _properties(self, definition: _Definition) -> str:
-        path = text_literal(f"{self.location}/{definition.file_name}")
-        return f"TBLPROPERTIES ('{_DEFINITION_PROPERTY}' = {path})"
+        home = f"'{_HOME_PROPERTY}' = '{self._home}'"
+        return f"TBLPROPERTIES ({home}, '{_NUMBER_PROPERTY}' = '{definition.number:d}')"
 
 
 def _is_plain_name(name: str) -> bool:

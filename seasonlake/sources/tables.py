@@ -10,7 +10,8 @@ from pyspark.sql import types as T
 from seasonlake.conventions import SEASON
 from seasonlake.functions.names import quoted
 from seasonlake.operators.batches import cast_to_schema, filter_seasons
-from seasonlake.sources.base import Batch, column_names
+from seasonlake.session import cut_lineage
+from seasonlake.sources.base import Batch, Source, column_names
 
 
 class TableSource:
@@ -43,6 +44,14 @@ class TableSource:
         return cast_to_schema(rows.selectExpr(*map(quoted, column_names(batches))), table)
 
 
+def split_by_season(source: Source) -> TableSource:
+    """A copy of ``source`` in the shared folder, from which a season is read without the others.
+
+    This pays when an unpartitioned table is committed season by season, as into a database.
+    """
+    return TableSource(lambda: cut_lineage(source.read(), SEASON))
+
+
 def count_values_by_season(rows: DataFrame) -> DataFrame:
     """Per season, ``n_rows`` and ``n_values``: each column's non-null count, in column order."""
     counts = ", ".join(f"count({quoted(name)})" for name in rows.columns)

@@ -90,6 +90,38 @@ def test_a_catalog_that_lags_behind_the_lake_catches_up(spark, lake, table, fram
     assert bag(table.read()) == rows(("x",))
 
 
+def test_a_table_is_recognized_under_a_path_that_spark_would_redact(spark, frame, tmp_path):
+    lake = private_lake(spark, str(tmp_path / "hourly-tokens"))
+    lake.table("games").replace(frame("id int", (1,)))
+    assert bag(lake.table("games").read()) == rows((1,))
+
+
+def test_a_reader_does_not_disturb_a_table_that_is_being_widened(lake, table, frame, monkeypatch):
+    table.append(frame("id int", (1,)))
+    add_text, counts = Folder.add_text, []
+
+    def add_between_reads(*args):
+        counts.append(lake.table("games").read().count())
+        add_text(*args)
+        counts.append(lake.table("games").read().count())
+
+    monkeypatch.setattr(Folder, "add_text", add_between_reads)
+    table.append(frame("id int, added int", (2, 0)))
+    assert (counts, bag(table.read())) == ([1, 1], rows((1, None), (2, 0)))
+
+
+def test_a_widening_that_was_cut_short_does_not_fix_a_type(table, frame, monkeypatch):
+    def die(*_):
+        raise OSError("the writer was killed")
+
+    table.append(frame("id int", (1,)))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "add_text", die)
+        table.append(frame("id int, added int", (2, 0)))
+    table.append(frame("id int, added string", (2, "x")))
+    assert bag(table.read()) == rows((1, None), (2, "x"))
+
+
 def test_stamps_do_not_depend_on_the_time_zone_of_a_session(spark, lake):
     in_a_gap_of_new_york_time = datetime(2025, 3, 9, 2, 30, 0, 120000, tzinfo=UTC)
     new_york = isolated_session(spark, {"spark.sql.session.timeZone": "America/New_York"})
