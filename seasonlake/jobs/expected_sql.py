@@ -280,7 +280,8 @@ SELECT * FROM weekly_data WHERE false UNION ALL BY NAME SELECT * EXCLUDE (games)
 """
 
 COMPACT_PLAYS = f"""
-SELECT game_id, play_id::INT AS play_id, season::SMALLINT AS season, down::INT::VARCHAR AS down,
+SELECT game_id, play_id::INT AS play_id, season::SMALLINT AS season,
+       if(down % 1 = 0, down::BIGINT::VARCHAR, down::VARCHAR) AS down,
        round_even(yards_gained, 0)::SMALLINT AS yards_gained, epa::FLOAT AS epa,
        round_even(time_to_throw, 0)::INT AS time_to_throw, time_of_day::DATE AS time_of_day
 FROM {without_nans("pbp_data")}

@@ -68,8 +68,9 @@ def dataset_lines(feed: DataFrame, dataset: str) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``is_object``, and for lines where it is true the map ``members``."""
     # Spark would repeat a projected parse in every filter on it; a generator runs it once.
-    once = lines.selectExpr("*", f"explode(array({json_lines.parse_line('payload')})) AS parsed")
-    return once.selectExpr(
+    once = f"explode(array({json_lines.parse_line('payload')})) AS parsed"
+    parsed = spread_over_cores(lines).selectExpr("*", once)
+    return parsed.selectExpr(
         "* EXCEPT (parsed)",
         f"{json_lines.is_object('parsed')} AS is_object",
         f"{json_lines.members('parsed')} AS members",
@@ -104,8 +105,7 @@ def profile_members(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     the earliest ``position`` that it takes in a line. Objects without members give a row with a
     null name, so that ``n_lines_opened``, the lines that start with a member, sums to all lines.
     """
-    objects = good_lines(spread_over_cores(lines))
-    entries = objects.selectExpr(*by, "posexplode_outer(members) AS (place, key, token)")
+    entries = good_lines(lines).selectExpr(*by, "posexplode_outer(members) AS (place, key, token)")
     statistics = [
         f"{json_lines.member_name('key')} AS column_name",
         f"{json_lines.inferred_type('token')} AS data_type",

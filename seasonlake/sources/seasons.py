@@ -19,7 +19,7 @@ class SeasonSource:
     """Rows from ``fetch(season)``, for the seasons that ``available()`` lists.
 
     Asking for another season is an error, unless ``skip_missing`` makes it a season without rows.
-    Each season is fetched once, and gets a season column if it has none.
+    Each season is fetched once, and its rows get its number in the season column.
     """
 
     def __init__(

@@ -33,7 +33,9 @@ def verbose(spark):
 
 @pytest.mark.parametrize("key", ["pbp_data", "depth_charts"])
 def test_a_large_backfill_is_one_scan_without_a_shuffle_or_python(verbose, table, monkeypatch, key):
+    # Large means that the seasons have many rows and the files have many splits.
     monkeypatch.setattr(loads, "SMALL_SEASON_ROWS", 0)
+    verbose.conf.set("spark.sql.files.maxPartitionBytes", 100)
     source = delivered_datasets(verbose, delivered("sf0.001"))[key].source
     batches = source.batches(DEFAULT_SEASONS)
     plan = physical_plan(loads.rows_to_store(source, batches, table.schema(), T1))
