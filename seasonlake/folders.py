@@ -15,13 +15,17 @@ class Folder:
         self._path = self._files.makeQualified(given)
         self.uri: str = self._path.toString()
 
+    def exists(self) -> bool:
+        """Whether there is anything at the folder's path."""
+        return self._files.exists(self._path)
+
     def make(self) -> None:
         """Create the folder if it does not exist."""
         self._files.mkdirs(self._path)
 
     def names(self) -> list[str]:
         """The names of the folder's entries, in order; none if the folder does not exist."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 

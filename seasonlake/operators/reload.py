@@ -19,7 +19,11 @@ _IS_STORED = "_is_stored"
 
 
 class SeasonSync(NamedTuple):
-    """How a season compared with its source, and what that called for."""
+    """How a season compared with its source, and what that called for.
+
+    The action is 'added', 'replaced' or 'unchanged'. A stored season that the source lacks is
+    'kept', or 'removed' on request.
+    """
 
     season: int
     n_stored: int
@@ -28,16 +32,24 @@ class SeasonSync(NamedTuple):
 
 
 def replace_seasons(
-    source: Source, table: LakeTable, seasons: Iterable[int], run_time: datetime
+    source: Source,
+    table: LakeTable,
+    seasons: Iterable[int],
+    run_time: datetime,
+    remove_missing: bool = False,
 ) -> None:
     """Make each of ``seasons`` hold exactly the source's rows, and leave the other seasons.
 
     The new rows are stored before the old ones go, so a failure loses nothing. For that moment a
     season has two loads; :func:`~seasonlake.operators.history.read_latest_loads` shows only one.
+    A source without rows for a season is more often broken than right, so such a season stays
+    unless ``remove_missing`` is set.
     """
     seasons = set(seasons)
+    batches = source.batches(seasons)
     table.recover()
-    _swap_in(source, source.batches(seasons), table, seasons, run_time)
+    replaced = seasons if remove_missing else {batch.season for batch in batches}
+    _swap_in(source, batches, table, replaced, run_time)
 
 
 def compare_seasons(source: Source, table: Table, seasons: Iterable[int]) -> list[SeasonSync]:
@@ -47,17 +59,21 @@ def compare_seasons(source: Source, table: Table, seasons: Iterable[int]) -> lis
 
 
 def sync_seasons(
-    source: Source, table: LakeTable, seasons: Iterable[int], run_time: datetime
+    source: Source,
+    table: LakeTable,
+    seasons: Iterable[int],
+    run_time: datetime,
+    remove_missing: bool = False,
 ) -> list[SeasonSync]:
-    """Reload those of ``seasons`` whose stored rows differ from the source's in any way.
-
-    The action is 'added', 'replaced', 'unchanged', or 'removed' if the source has lost the season.
-    """
+    """Like :func:`replace_seasons`, but only where the stored rows differ from the source's."""
     seasons = set(seasons)
     batches = source.batches(seasons)
     table.recover()
-    report = _compare(source, batches, table, seasons)
-    changed = {line.season for line in report if line.action != "unchanged"}
+    report = [
+        line._replace(action="removed") if remove_missing and line.action == "kept" else line
+        for line in _compare(source, batches, table, seasons)
+    ]
+    changed = {line.season for line in report if line.action not in ("unchanged", "kept")}
     _swap_in(source, [b for b in batches if b.season in changed], table, changed, run_time)
     return report
 
@@ -106,7 +122,7 @@ def _compare(
     )
     action = (
         F.when(F.col("n_stored") == 0, "added")
-        .when(F.col("n_offered") == 0, "removed")
+        .when(F.col("n_offered") == 0, "kept")
         .when(F.col("cancels") & (F.col("n_stored") == F.col("n_offered")), "unchanged")
         .otherwise("replaced")
     )

@@ -1,13 +1,16 @@
 """Finding renames, which a table that only gains columns stores as two half-filled ones."""
 
 from collections.abc import Sequence
+from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seasonlake.functions.names import column
+from seasonlake.functions.names import quoted, text_literal
 from seasonlake.operators.batches import union_all
+from seasonlake.operators.schema import stored_names
 from seasonlake.plans.presets import JSON_DATASETS, delivered_datasets
 from seasonlake.session import cut_lineage, metadata_frame
 from seasonlake.sources.base import Batch, Source, column_names
@@ -19,6 +22,12 @@ MIN_SCORE = 0.4
 _PAIR = ["old_column", "new_column"]
 
 
+class _Change(NamedTuple):
+    season: int
+    name: str
+    data_type: str
+
+
 def suggest_renames(spark: SparkSession, source: Source) -> DataFrame:
     """Score each column that vanished for good against those that first appeared right after.
 
@@ -31,7 +40,7 @@ def suggest_renames(spark: SparkSession, source: Source) -> DataFrame:
     old = metadata_frame(spark, vanished, "season int, old_column string, old_type string")
     new = metadata_frame(spark, appeared, "season int, new_column string, new_type string")
     overlaps = _value_overlaps(
-        spark, source, batches, [name for _, name, _ in vanished], [name for _, name, _ in appeared]
+        spark, source, batches, [c.name for c in vanished], [c.name for c in appeared]
     )
 
     longer_name = F.greatest(F.length("old_column"), F.length("new_column"))
@@ -63,19 +72,20 @@ def suggest_column_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _turnover(batches: Sequence[Batch]) -> tuple[list[tuple], list[tuple]]:
-    """Season, name and type of the columns that left and came, in seasons that saw both."""
-    left, came = {}, {}
-    for batch, following in zip(batches, [*batches[1:], None], strict=False):
-        for field in batch.schema:
-            described = (field.name, field.dataType.simpleString())
-            came.setdefault(field.name, (batch.season, *described))
-            left[field.name] = (following and following.season, *described)
-    seasons = {event[0] for event in left.values()} & {event[0] for event in came.values()}
-    return (
-        [event for event in left.values() if event[0] in seasons],
-        [event for event in came.values() if event[0] in seasons],
-    )
+def _turnover(batches: Sequence[Batch]) -> tuple[list[_Change], list[_Change]]:
+    """The columns that left for good and those that first came, in the seasons that saw both."""
+    left: dict[str, _Change] = {}
+    came: list[_Change] = []
+    for earlier, later in pairwise(batches):
+        for field in earlier.schema:
+            if field.name not in later.schema.names:
+                left[field.name] = _Change(later.season, field.name, field.dataType.simpleString())
+        for field in later.schema:
+            has_returned = left.pop(field.name, None) is not None
+            if field.name not in earlier.schema.names and not has_returned:
+                came.append(_Change(later.season, field.name, field.dataType.simpleString()))
+    both = {change.season for change in left.values()} & {change.season for change in came}
+    return [c for c in left.values() if c.season in both], [c for c in came if c.season in both]
 
 
 def _value_overlaps(
@@ -86,13 +96,16 @@ def _value_overlaps(
     new_names: list[str],
 ) -> DataFrame:
     """Intersect the columns' histograms. They meet by value, one row per column and value."""
-    names = [*old_names, *new_names]
+    names = sorted({*old_names, *new_names})
     if not names:
         columns = "old_column string, new_column string, value_overlap double"
         return metadata_frame(spark, [], columns)
-    texts = T.StructType([T.StructField(name, T.StringType()) for name in column_names(batches)])
+    all_names = column_names(batches)
+    stored = dict(zip(all_names, stored_names(all_names, T.StructType()), strict=True))
+    texts = T.StructType([T.StructField(name, T.StringType()) for name in stored.values()])
+    pairs = ", ".join(f"{text_literal(name)}, {quoted(stored[name])}" for name in names)
     rows = source.read_batches(batches, texts)
-    cells = rows.unpivot([], list(map(column, names)), "name", "value").dropna()
+    cells = rows.selectExpr(f"stack({len(names)}, {pairs}) AS (name, value)").dropna()
     counts = cut_lineage(cells.groupBy("name", "value").agg(F.count("*").alias("n")))
     totals = counts.groupBy("name").agg(F.sum("n").alias("total"))
     # The totals have one row per column.

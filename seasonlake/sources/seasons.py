@@ -62,7 +62,10 @@ def season_folders(
     """
 
     def available() -> list[int]:
-        found = (re.fullmatch(rf"{SEASON}=(\d+)", name) for name in Folder(spark, root).names())
+        folder = Folder(spark, root)
+        if not folder.exists():
+            raise FileNotFoundError(f"nothing has been landed at {folder.uri}")
+        found = (re.fullmatch(rf"{SEASON}=(\d+)", name) for name in folder.names())
         return [int(match[1]) for match in found if match]
 
     def fetch(season: int) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 
 from seasonlake.quality import audits, feeds, reconcile, schema_drift
 from seasonlake.quality.renames import suggest_column_renames, suggest_renames
+from seasonlake.sources.json_feed import JsonFeed
 from seasonlake.sources.tables import TableSource
 from tests.support import INF, NAN, bag, delivered, rows
 
@@ -105,6 +106,15 @@ def test_values_outweigh_names_in_finding_a_rename(spark, frame):
     assert suggest_renames(spark, TableSource(frame(columns, *old))).isEmpty()
 
 
+def test_renames_may_change_only_case_and_follow_each_other(spark, feed):
+    payloads = ['{"team":"VOR","away":1}', '{"Team":"VOR"}', '{"club":"VOR","away":1}']
+    lines = feed(JSON_FEED, *(("d", season, text) for season, text in enumerate(payloads)))
+    pairs = suggest_renames(spark, JsonFeed(lines))
+    assert bag(pairs, "old_column", "new_column", "value_overlap", "suggested") == rows(
+        ("team", "Team", 1.0, True), ("Team", "club", 1.0, True)
+    )
+
+
 def test_the_two_delivered_renames_are_found_and_nothing_else(spark):
     suggested = suggest_column_renames(spark, delivered("sf0.01")).where("suggested")
     assert bag(suggested, "dataset", "old_column", "new_column") == rows(

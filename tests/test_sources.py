@@ -90,6 +90,8 @@ def test_a_missing_season_folder_is_an_error_unless_skipped(spark, frame, tmp_pa
     lenient = season_folders(spark, str(tmp_path), skip_missing=True)
     assert [batch.season for batch in lenient.batches([1999, 2000])] == [1999]
     assert read_season(lenient, 2000).isEmpty()
+    with pytest.raises(FileNotFoundError, match="typo"):
+        season_folders(spark, f"{tmp_path}/typo", skip_missing=True).batches([1999])
 
 
 @pytest.mark.parametrize(

@@ -54,11 +54,18 @@ def test_replacing_a_season_can_be_repeated(table, source):
     for run_time in (T1, T2):
         backfill(source((1, 10), (2, 20), (3, 30)), table, [1, 2, 3], run_time)
     for _ in range(2):
-        replace_seasons(source((1, 11), (2, 21)), table, [2, 3], T3)
+        replace_seasons(source((1, 11), (2, 21)), table, [2, 3], T3, remove_missing=True)
     assert bag(table.read()) == rows((1, 10, T1), (1, 10, T2), (2, 21, T3))
     assert len(data_files(table)) == 3
 
 
+def test_an_empty_source_removes_nothing_unless_asked_to(table, source):
+    backfill(source((1, 10)), table, [1], T1)
+    replace_seasons(source(), table, [1], T2)
+    assert sync_seasons(source(), table, [1], T2) == [(1, 1, 0, "kept")]
+    assert bag(table.read()) == rows((1, 10, T1))
+
+
 def test_a_failed_reload_keeps_the_season(spark, table, source):
     backfill(source((1, 10)), table, [1], T1)
     with pytest.raises(Exception, match="the source broke"):
@@ -74,7 +81,7 @@ def test_a_sync_finds_differences_that_row_counts_hide(table, frame):
     backfill(TableSource(frame(columns, *stored, (4, "p", "p", None))), table, range(9), T1)
     current = TableSource(frame(columns, *offered, (5, "p", "p", None)))
 
-    assert sync_seasons(current, table, range(9), T2) == [
+    assert sync_seasons(current, table, range(9), T2, remove_missing=True) == [
         (1, 2, 2, "unchanged"),
         (2, 1, 1, "replaced"),
         (3, 3, 3, "replaced"),
