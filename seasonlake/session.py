@@ -38,9 +38,8 @@ def isolated_session(
 ) -> SparkSession:
     """A session like ``spark`` but for ``settings``, so that the caller's own stay as they are."""
     session = spark.newSession()
-    inherited = session.conf.getAll
     for key, value in {**spark.conf.getAll, **(settings or {})}.items():
-        if inherited.get(key) != value:
+        if session.conf.get(key, None) != value:
             session.conf.set(key, value)
     return session
 

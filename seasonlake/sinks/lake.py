@@ -23,6 +23,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -44,6 +45,13 @@ _HOME_PROPERTY = "seasonlake.home"
 _NUMBER_PROPERTY = "seasonlake.definition"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+_PARTITION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.sources.partitionOverwriteMode": "static",
+    # These statistics would have each append list every file of the table.
+    "spark.sql.hive.gatherFastStats": "false",
+}
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -64,6 +72,11 @@ class Lake:
         names = filter(_is_plain_name, Folder(self.spark, f"{self.root}/{namespace}").names())
         return [table for name in names if (table := self.table(name, namespace)).exists()]
 
+    @cached_property
+    def partition_session(self) -> SparkSession:
+        """The session for statements on partitions, which the caller's settings must not sway."""
+        return isolated_session(self.spark, _PARTITION_SETTINGS)
+
 
 def private_lake(spark: SparkSession, root: str | None = None) -> Lake:
     """A lake under catalog names of its own: the one at ``root``, or a new one in shared space."""
@@ -232,13 +245,8 @@ class LakeTable:
         which_season = SEASON if season is None else f"{SEASON} = {season:d}"
         partition = f"PARTITION ({STAMP} = '{stamp}', {which_season})"
         nulls = ", ".join(["NULL"] * (len(self.schema()) - (1 if season is None else 2)))
-        session = isolated_session(
-            self._spark,
-            {
-                "spark.sql.session.timeZone": "UTC",
-                "spark.sql.sources.partitionOverwriteMode": "static",
-            },
-        )
+        session = self.lake.partition_session
+        session.catalog.refreshTable(self.catalog_name)
         session.sql(f"INSERT OVERWRITE {self.catalog_name} {partition} SELECT {nulls} WHERE false")
         if season is not None:
             session.sql(f"ALTER TABLE {self.catalog_name} DROP IF EXISTS {partition}")
@@ -321,15 +329,14 @@ class LakeTable:
             f"LOCATION {data_path} {self._properties(definition)}"
         )
         if partitions:
-            sql(f"ALTER TABLE {draft} RECOVER PARTITIONS")
+            self.lake.partition_session.sql(f"ALTER TABLE {draft} RECOVER PARTITIONS")
         sql(f"DROP TABLE IF EXISTS {self.catalog_name}")
         sql(f"ALTER TABLE {draft} RENAME TO {self.catalog_name}")
 
     def _refresh(self) -> None:
         if self.partition_columns():
-            self._alter("RECOVER PARTITIONS")
-        else:
-            self._spark.catalog.refreshTable(self.catalog_name)
+            self.lake.partition_session.sql(f"ALTER TABLE {self.catalog_name} RECOVER PARTITIONS")
+        self._spark.catalog.refreshTable(self.catalog_name)
 
     def _alter(self, change: str) -> None:
         self._spark.sql(f"ALTER TABLE {self.catalog_name} {change}")

@@ -12,6 +12,7 @@ from seasonlake.operators.loads import backfill, replace_snapshot, stage_season
 from seasonlake.operators.reload import compare_seasons, replace_seasons, sync_seasons
 from seasonlake.operators.rewrite import compact, merge_columns
 from seasonlake.operators.upsert import merge_injury_reports, upsert
+from seasonlake.session import isolated_session
 from seasonlake.sinks.lake import private_lake
 from seasonlake.sources.tables import TableSource
 from tests.support import NAN, T1, T2, T3, bag, breaking, data_files, rows, seasons_of
@@ -50,6 +51,17 @@ def test_rolling_back_deletes_one_run_and_touches_no_other_file(spark, lake, tab
         assert bag(reader.read()) == rows((1, 10, T1), (2, 20, T1), (1, 10, T3))
 
 
+def test_rolling_back_works_after_widening_and_whatever_the_session_prefers(spark, lake, frame):
+    dynamic = isolated_session(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"})
+    table = private_lake(dynamic, lake.root).table("games")
+    backfill(seasons_of({1: frame("id int", (1,))}), table, [1], T1)
+    for run_time, name in ((T2, "a"), (T3, "b")):
+        backfill(seasons_of({1: frame(f"{name} int", (0,))}), table, [1], run_time)
+        roll_back(table, run_time)
+    assert bag(table.read()) == rows((1, 1, T1, None, None))
+    assert dynamic.conf.get("spark.sql.sources.partitionOverwriteMode") == "dynamic"
+
+
 def test_replacing_a_season_can_be_repeated(table, source):
     for run_time in (T1, T2):
         backfill(source((1, 10), (2, 20), (3, 30)), table, [1, 2, 3], run_time)
