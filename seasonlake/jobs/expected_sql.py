@@ -236,6 +236,11 @@ SELECT season, column_name, n_rows, n_filled, n_filled / n_rows AS fill_rate
 FROM {filled_columns(without_nans("pbp_data"), IN_RANGE)}
 """
 
+VERIFIED_WEEKLY_SEASONS = f"""
+SELECT season, count(*) AS n_source, count(*) AS n_stored, true AS identical
+FROM weekly_data WHERE {IN_RANGE} GROUP BY season
+"""
+
 WHOLE_SEASONS_SEEN = f"""
 SELECT season, count(*) AS n_rows, count(*) AS fewest_seen, count(*) AS most_seen,
        true AS always_whole

@@ -1,4 +1,4 @@
-"""Looking at the play table while it is loaded, and afterwards."""
+"""Looking at a table while it is loaded, and afterwards."""
 
 from concurrent.futures import ThreadPoolExecutor, wait
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from seasonlake.conventions import DEFAULT_SEASONS, SEASON
 from seasonlake.jobs.common import FIRST_RUN, read_columns, source_and_new_table
 from seasonlake.operators.loads import backfill
+from seasonlake.operators.reload import compare_seasons
 from seasonlake.operators.reports import column_fill
 from seasonlake.session import isolated_session, metadata_frame
 
@@ -28,6 +29,21 @@ def column_fill_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill.withColumn("fill_rate", F.col("n_filled") / F.col("n_rows"))
 
 
+def verify_stored_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the weekly statistics, then check that each stored season equals the source's.
+
+    The check covers every value of every row, so it also catches damage that keeps the row count.
+    """
+    source, table = source_and_new_table(spark, data_dir, "weekly_data")
+    backfill(source, table, DEFAULT_SEASONS, FIRST_RUN)
+    report = [
+        (line.season, line.n_offered, line.n_stored, line.action == "unchanged")
+        for line in compare_seasons(source, table, DEFAULT_SEASONS)
+    ]
+    columns = f"{SEASON} int, n_source bigint, n_stored bigint, identical boolean"
+    return metadata_frame(spark, report, columns)
+
+
 def read_during_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the plays per season over and over, as an analyst, while a backfill appends them.
 
