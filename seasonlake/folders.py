@@ -1,4 +1,4 @@
-"""Listing folders and keeping small text files on any file system that Spark can write to."""
+"""Listing folders and keeping small files on any file system that Spark can write to."""
 
 import uuid
 
@@ -37,14 +37,18 @@ class Folder:
         finally:
             stream.close()
 
-    def add_text(self, name: str, text: str) -> None:
+    def add_file(self, name: str, content: bytes) -> None:
         """Add the file ``name``, which appears with all of its content or not at all."""
-        draft = self._path_of(self._path, f".{uuid.uuid4().hex}.draft")
-        final = self._path_of(self._path, name)
-        stream = self._files.create(draft, False)
+        draft = f".{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._path_of(self._path, draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise FileExistsError(f"{self.uri}/{name} was added by another writer")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give the entry ``name`` a name that is not taken."""
+        old, new = self._path_of(self._path, name), self._path_of(self._path, new_name)
+        if self._files.exists(new) or not self._files.rename(old, new):
+            raise FileExistsError(f"{self.uri}/{new_name} was added by another writer")

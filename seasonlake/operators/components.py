@@ -36,6 +36,18 @@ def connected_components(edges: DataFrame, edges_per_merge: int = EDGES_PER_MERG
         edges = _edges_between_leaders(stars, contractions[-1])
 
 
+def local_roots(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For a task's share of the edges, over nodes numbered from 0, the least node each reaches."""
+    root = np.arange(n_nodes)
+    while len(left):
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(root[root], root):
+            root = root[root]
+        apart = root[left] != root[right]
+        left, right = root[left[apart]], root[right[apart]]
+    return root
+
+
 def _rank(name: str, seed: int) -> Column:
     """A node's place in the order of one pass, which no other node shares.
 
@@ -90,13 +102,7 @@ def _merge_within_tasks(edges: DataFrame, seed: int, edges_per_merge: int) -> Da
 
         _, firsts, places = np.unique(both_ends("rank_"), return_index=True, return_inverse=True)
         nodes, (left, right) = both_ends("")[firsts], np.split(places, 2)
-        root = np.arange(len(nodes))
-        while len(left):
-            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-            while not np.array_equal(root[root], root):
-                root = root[root]
-            apart = root[left] != root[right]
-            left, right = root[left[apart]], root[right[apart]]
+        root = local_roots(len(nodes), left, right)
         is_leaf = nodes != nodes[root]
         return pa.record_batch({"node": nodes[is_leaf], "root": nodes[root][is_leaf]})
 

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -50,13 +51,16 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session, where one machine is the whole cluster, may leave it unset.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="seasonlake-"))
-        folder = context.getCheckpointDir()
-    return folder.rstrip("/")
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return "file:" + tempfile.mkdtemp(prefix="seasonlake-")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

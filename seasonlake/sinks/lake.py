@@ -199,7 +199,7 @@ class LakeTable:
         # The catalog goes first, or a reader would take it to be lagging and rebuild its entry.
         self._alter(f"ADD COLUMNS ({_columns_ddl(added)})")
         self._alter(f"SET {self._properties(definition)}")
-        self._folder.add_text(definition.file_name, definition.to_json())
+        self._folder.add_file(definition.file_name, definition.to_json().encode())
         self._registered = definition
         return added
 
@@ -311,7 +311,7 @@ class LakeTable:
         number = (previous.number if previous else self._number_in_catalog()) + 1
         columns = evolve(T.StructType(), schema)
         definition = _Definition(number, data_folder, columns, tuple(partition_by))
-        self._folder.add_text(definition.file_name, definition.to_json())
+        self._folder.add_file(definition.file_name, definition.to_json().encode())
         self._register(definition)
         self._registered = definition
 

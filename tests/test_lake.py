@@ -98,14 +98,14 @@ def test_a_table_is_recognized_under_a_path_that_spark_would_redact(spark, frame
 
 def test_a_reader_does_not_disturb_a_table_that_is_being_widened(lake, table, frame, monkeypatch):
     table.append(frame("id int", (1,)))
-    add_text, counts = Folder.add_text, []
+    add_file, counts = Folder.add_file, []
 
     def add_between_reads(*args):
         counts.append(lake.table("games").read().count())
-        add_text(*args)
+        add_file(*args)
         counts.append(lake.table("games").read().count())
 
-    monkeypatch.setattr(Folder, "add_text", add_between_reads)
+    monkeypatch.setattr(Folder, "add_file", add_between_reads)
     table.append(frame("id int, added int", (2, 0)))
     assert (counts, bag(table.read())) == ([1, 1], rows((1, None), (2, 0)))
 
@@ -116,7 +116,7 @@ def test_a_widening_that_was_cut_short_does_not_fix_a_type(table, frame, monkeyp
 
     table.append(frame("id int", (1,)))
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Folder, "add_text", die)
+        patch.setattr(Folder, "add_file", die)
         table.append(frame("id int, added int", (2, 0)))
     table.append(frame("id int, added string", (2, "x")))
     assert bag(table.read()) == rows((1, None), (2, "x"))
@@ -175,7 +175,7 @@ def test_a_definition_cannot_point_outside_its_table(spark, lake, table, frame):
     folder = Folder(spark, table.location)
     # The tampered definition is made up for the test.
     tampered = folder.read_text("definition-000001.json").replace('"data-', '"../data-')
-    folder.add_text("definition-000002.json", tampered)
+    folder.add_file("definition-000002.json", tampered.encode())
     with pytest.raises(ValueError, match="not a data folder"):
         table.read()
 
@@ -203,7 +203,7 @@ def test_only_existing_tables_are_listed(spark, lake, frame):
 
 def test_a_second_writer_cannot_overwrite_a_definition(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
-    folder.add_text("definition", "ø")
+    folder.add_file("definition", "ø".encode())
     with pytest.raises(FileExistsError):
-        folder.add_text("definition", "other")
+        folder.add_file("definition", b"other")
     assert folder.read_text("definition") == "ø"
