@@ -7,43 +7,37 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonlake.operators.joins import look_up
-from seasonlake.session import cut_lineage
 from seasonlake.sources.files import read_table
 
 OPPONENT_WEIGHT = 0.8
 TOLERANCE = 1e-6
 
-MAX_MATCHUPS_PER_TASK = 250_000
-"""Enough for a league of 500 teams in which all meet all."""
-
 _RATINGS = "season int, team string, n_games bigint, mean_margin double, rating double"
 
 
-def rate_teams(
-    schedules: DataFrame,
-    opponent_weight: float = OPPONENT_WEIGHT,
-    max_matchups_per_task: int = MAX_MATCHUPS_PER_TASK,
-) -> DataFrame:
+def rate_teams(schedules: DataFrame, opponent_weight: float = OPPONENT_WEIGHT) -> DataFrame:
     """Rate every team in every season, by repeating the definition until it holds.
 
     The games are first summed per pair of teams that met. What remains depends on the size of
-    the league and not on the number of games, so a task can solve a season. Should a season have
-    too many such matchups for that, the same steps run as joins.
+    the league and not on the number of games, so a task can solve a season.
     """
     if not 0 < opponent_weight < 1:
         raise ValueError("the ratings converge only for an opponent weight between 0 and 1")
-    matchups = cut_lineage(_matchups(schedules))
-    per_season = matchups.groupBy("season").agg(
-        F.count("*").alias("size"), F.max(F.abs("margin") / F.col("n_games")).alias("widest")
-    )
-    largest_season, widest_margin = per_season.agg(F.max("size"), F.max("widest")).first()
 
-    # No rating exceeds this bound, and each step shrinks the error by the opponents' weight.
-    bound = max(widest_margin or 0, 1) / (1 - opponent_weight)
-    n_steps = math.ceil(math.log(TOLERANCE / bound, opponent_weight))
-    fits = (largest_season or 0) <= max_matchups_per_task
-    return (_solve_in_tasks if fits else _solve_by_joins)(matchups, opponent_weight, n_steps)
+    def solve_season(season: pd.DataFrame) -> pd.DataFrame:
+        teams = season.groupby(["season", "team"], as_index=False)[["n_games", "margin"]].sum()
+        teams["mean_margin"] = teams.pop("margin") / teams["n_games"]
+        codes = pd.Index(teams["team"])
+        team, opponent = codes.get_indexer(season["team"]), codes.get_indexer(season["opponent"])
+        weight = opponent_weight * season["n_games"].to_numpy() / teams["n_games"].to_numpy()[team]
+        rating = margin = teams["mean_margin"].to_numpy()
+        # No rating exceeds this bound, and each step shrinks the error by the opponents' weight.
+        bound = max(np.abs(margin).max(), 1) / (1 - opponent_weight)
+        for _ in range(math.ceil(math.log(TOLERANCE / bound, opponent_weight))):
+            rating = margin + np.bincount(team, weight * rating[opponent])
+        return teams.assign(rating=rating)
+
+    return _matchups(schedules).groupBy("season").applyInPandas(solve_season, _RATINGS)
 
 
 def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,35 +56,3 @@ def _matchups(schedules: DataFrame) -> DataFrame:
     return sides.groupBy("season", "team", "opponent").agg(
         F.count("*").alias("n_games"), F.sum("margin").alias("margin")
     )
-
-
-def _solve_in_tasks(matchups: DataFrame, opponent_weight: float, n_steps: int) -> DataFrame:
-    def solve_season(season: pd.DataFrame) -> pd.DataFrame:
-        teams = season.groupby(["season", "team"], as_index=False)[["n_games", "margin"]].sum()
-        teams["mean_margin"] = teams.pop("margin") / teams["n_games"]
-        codes = pd.Index(teams["team"])
-        team, opponent = codes.get_indexer(season["team"]), codes.get_indexer(season["opponent"])
-        weight = opponent_weight * season["n_games"].to_numpy() / teams["n_games"].to_numpy()[team]
-        rating = margin = teams["mean_margin"].to_numpy()
-        for _ in range(n_steps):
-            rating = margin + np.bincount(team, weight * rating[opponent])
-        return teams.assign(rating=rating)
-
-    return matchups.groupBy("season").applyInPandas(solve_season, _RATINGS)
-
-
-def _solve_by_joins(matchups: DataFrame, opponent_weight: float, n_steps: int) -> DataFrame:
-    def step(rated_matchups: DataFrame) -> DataFrame:
-        mean_margin = F.sum("margin") / F.sum("n_games")
-        opposition = F.sum(F.col("n_games") * F.col("rating")) / F.sum("n_games")
-        return rated_matchups.groupBy("season", "team").agg(
-            F.sum("n_games").alias("n_games"),
-            mean_margin.alias("mean_margin"),
-            (mean_margin + opponent_weight * opposition).alias("rating"),
-        )
-
-    ratings = step(matchups.withColumn("rating", F.lit(0.0)))
-    for _ in range(n_steps):
-        opponents = cut_lineage(ratings.select("season", F.col("team").alias("opponent"), "rating"))
-        ratings = step(look_up(matchups, opponents, ["season", "opponent"]))
-    return ratings

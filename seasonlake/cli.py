@@ -17,6 +17,7 @@ from seasonlake.sinks.base import Target
 from seasonlake.sinks.database import Database
 from seasonlake.sinks.lake import Lake
 from seasonlake.sources.files import FILE_FORMATS
+from seasonlake.sources.text_files import NULL_MARKER
 
 logger = logging.getLogger("seasonlake")
 
@@ -32,7 +33,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     spark = SparkSession.getActiveSession() or build_session()
     if args.folders:
-        registry = folder_datasets(spark, args.source, args.folders)
+        declared = dict(args.column_types)
+        registry = folder_datasets(spark, args.source, args.folders, declared, args.null_marker)
     else:
         registry = delivered_datasets(spark, args.source)
     datasets = choose_datasets(registry.values(), args.pick or ALL, args.exclude)
@@ -77,6 +79,9 @@ def _parser() -> argparse.ArgumentParser:
 
     add("--source", required=True, help="where the datasets have been landed")
     add("--folders", choices=FILE_FORMATS, help="each dataset is a folder of files in this format")
+    pairs = {"nargs": 2, "action": "append", "default": [], "metavar": ("KEY", "COLUMNS")}
+    add("--column-types", help="declare types in CSV or JSON, as in: injuries 'week int'", **pairs)
+    add("--null-marker", default=NULL_MARKER, help="a null field in CSV; default: %(default)s")
     target = parser.add_mutually_exclusive_group(required=True)
     target.add_argument("--lake", help="load into Parquet tables below this folder")
     target.add_argument("--jdbc-url", help="load into this database")

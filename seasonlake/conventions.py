@@ -6,8 +6,8 @@ SEASON = "season"
 STAMP = "_date_loaded"
 """The column that holds the start time of the run that wrote a row."""
 
-DELIVERY = "_delivery"
-"""In a table that a stream fills, the column with the number of the delivery that brought a row."""
+WRITE = "_write"
+"""The partition column of a lake table that names the append or delivery which brought a row."""
 
 DEFAULT_NAMESPACE = "lake"
 STAGING_SUFFIX = "_staging"

@@ -23,3 +23,7 @@ class RunStopped(RuntimeError):
         self.dataset = dataset
         self.run_time = run_time
         super().__init__(f"the run of {run_time.isoformat()} stopped at dataset {dataset!r}")
+
+
+class WriteFailed(RuntimeError):
+    """A task failed while it read or wrote rows. None of the rows has reached their table."""

@@ -1,20 +1,26 @@
 """Listing folders and keeping small files on any file system that Spark can write to."""
 
+import re
 import uuid
+from typing import Self
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on HDFS, an object store or a local disk. Nothing here overwrites or deletes."""
+    """A folder on HDFS, an object store or a local disk. Nothing here overwrites."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_of = spark._jvm.org.apache.hadoop.fs.Path
+        self._spark, self._path_of = spark, spark._jvm.org.apache.hadoop.fs.Path
         given = self._path_of(path)
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(given)
         self.uri: str = self._path.toString()
 
+    def child(self, name: str) -> Self:
+        """The folder ``name`` below this one."""
+        return type(self)(self._spark, f"{self.uri}/{name}")
+
     def exists(self) -> bool:
         """Whether there is anything at the folder's path."""
         return self._files.exists(self._path)
@@ -29,6 +35,19 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths below the folder that match the glob ``pattern``, in order."""
+        if not pattern:
+            return []
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri)
+        found = self._files.globStatus(self._path_of(f"{literal}/{pattern}")) or []
+        depth = pattern.count("/") + 1
+        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
+
+    def delete(self) -> None:
+        """Remove the folder with all in it. This is only for one that the same process made."""
+        self._files.delete(self._path, True)
+
     def read_text(self, name: str) -> str:
         """The content of the file ``name``."""
         stream = self._files.open(self._path_of(self._path, name))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from seasonlake.conventions import STAMP
+from seasonlake.functions.casts import typed_null
 from seasonlake.functions.names import quoted
 from seasonlake.plans.presets import delivered_datasets
 from seasonlake.sinks.base import Table
@@ -39,14 +40,10 @@ def read_columns(
 ) -> DataFrame:
     """A ``view`` of ``table`` with exactly ``columns``, whichever seasons it happens to hold.
 
-    A column that no batch has brought reads null, and a table that none has created is empty.
+    A stored column keeps its stored type. One that no batch has brought reads null, in the type
+    given here, and a table that no batch has created is empty.
     """
     stored = table.schema().names
     rows = view(table) if stored else spark.range(0)
-    values = [quoted(field.name) if field.name in stored else "NULL" for field in columns]
-    return rows.selectExpr(
-        *(
-            f"CAST({value} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
-            for value, field in zip(values, columns, strict=True)
-        )
-    )
+    values = [quoted(f.name) if f.name in stored else typed_null(f.dataType) for f in columns]
+    return rows.selectExpr(*values).toDF(*columns.names)

@@ -1,9 +1,10 @@
 """What the ready-made loads must return, stated in DuckDB SQL over the delivered tables."""
 
-from seasonlake.plans.presets import FOOTBALL, JSON_DATASETS
-from seasonlake.sources.csv_feed import LAYOUTS
 from seasonlake.sources.expected_sql import (
+    FOOTBALL,
+    JSON_DATASETS,
     JSON_OBJECTS,
+    LAYOUTS,
     MEMBER_PROFILE,
     csv_records,
     filled_columns,
@@ -39,11 +40,11 @@ def _source_rows(key: str) -> str:
     return csv_records(key) if key in LAYOUTS else key
 
 
-def _dataset_report(key: str, table: str, mode: str) -> str:
+def _dataset_report(key: str, table: str, mode: str, stamp: str = FIRST_RUN) -> str:
     season = "NULL::INTEGER" if key in ("draft_values", "team_desc", "player_ids") else "season"
     return f"""
 SELECT '{key}' AS dataset, '{table}' AS table_name, '{mode}' AS mode, count(*) AS n_rows,
-       min({season}) AS first_season, max({season}) AS last_season, max({FIRST_RUN}) AS _date_loaded
+       min({season}) AS first_season, max({season}) AS last_season, max({stamp}) AS _date_loaded
 FROM {_source_rows(key)} WHERE {IN_RANGE if mode == "periodic" else "true"}"""
 
 
@@ -105,7 +106,10 @@ ORIGINAL_AND_ARCHIVED_TOTALS = " UNION ALL ".join(
 )
 
 DEFAULT_RUN_REPORT = " UNION ALL ".join(_dataset_report(*dataset) for dataset in FOOTBALL)
-SNAPSHOT_RUN_REPORT = " UNION ALL ".join(_dataset_report(*dataset) for dataset in _SNAPSHOTS)
+YEARLY_UPDATE_REPORT = " UNION ALL ".join(
+    _dataset_report(key, table, mode, later_from(2024) if mode == "periodic" else SECOND_RUN)
+    for key, table, mode in FOOTBALL
+)
 
 SNAPSHOT_TABLE_SIZES = " UNION ALL ".join(
     f"""
@@ -243,7 +247,7 @@ FROM weekly_data WHERE {IN_RANGE} GROUP BY season
 
 WHOLE_SEASONS_SEEN = f"""
 SELECT season, count(*) AS n_rows, count(*) AS fewest_seen, count(*) AS most_seen,
-       true AS always_whole
+       true AS always_whole, true AS hidden_in_mid_write, true AS seen_after_commit
 FROM pbp_data WHERE {IN_RANGE} GROUP BY season
 """
 
@@ -254,7 +258,6 @@ WEEKLY_IN_RANGE = f"SELECT * FROM weekly_data WHERE {IN_RANGE}"
 STAMPED_SNAP_COUNTS = f"SELECT *, {FIRST_RUN} AS _date_loaded FROM snap_counts"
 RATINGS_WITHOUT_NANS = f"SELECT * FROM {without_nans('qbr')}"
 SCHEDULES_AS_SNAPSHOT = loaded("schedules", stamp=SECOND_RUN, where="true")
-TWO_INJURY_SEASONS = loaded("injuries", stamp=later_from(2012), where="season IN (2009, 2012)")
 
 REGISTER_WITH_JSON_ALIASES = f"""
 SELECT * REPLACE (to_json(aliases)::VARCHAR AS aliases) FROM {without_nans("player_ids")}
@@ -285,10 +288,12 @@ SELECT * FROM weekly_data WHERE false UNION ALL BY NAME SELECT * EXCLUDE (games)
 """
 
 COMPACT_PLAYS = f"""
-SELECT game_id, play_id::INT AS play_id, season::SMALLINT AS season,
-       if(down % 1 = 0, down::BIGINT::VARCHAR, down::VARCHAR) AS down,
-       round_even(yards_gained, 0)::SMALLINT AS yards_gained, epa::FLOAT AS epa,
-       round_even(time_to_throw, 0)::INT AS time_to_throw, time_of_day::DATE AS time_of_day
+SELECT * REPLACE (
+    play_id::INT AS play_id, season::SMALLINT AS season,
+    if(down % 1 = 0, down::BIGINT::VARCHAR, down::VARCHAR) AS down,
+    round_even(yards_gained, 0)::SMALLINT AS yards_gained, epa::FLOAT AS epa,
+    round_even(time_to_throw, 0)::INT AS time_to_throw, time_of_day::DATE AS time_of_day
+)
 FROM {without_nans("pbp_data")}
 """
 
@@ -304,7 +309,7 @@ NEW_DEPTH_CHART_COLUMNS = f"""
 WITH members AS (SELECT * FROM {MEMBER_PROFILE} WHERE dataset = 'depth_charts')
 SELECT dataset AS table_name, column_name, data_type FROM members
 WHERE season = 2024
-  AND column_name NOT IN (SELECT column_name FROM members WHERE season BETWEEN 1999 AND 2017)
+  AND column_name NOT IN (SELECT column_name FROM members WHERE season BETWEEN 1999 AND 2023)
 """
 
 WIDENED_WIN_TOTALS = f"SELECT *, NULL::VARCHAR AS source_note FROM {csv_records('win_totals')}"

@@ -1,5 +1,6 @@
 """Looking at a table while it is loaded, and afterwards."""
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark import inheritable_thread_target
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 
 from seasonlake.conventions import DEFAULT_SEASONS, SEASON
 from seasonlake.jobs.common import FIRST_RUN, read_columns, source_and_new_table
-from seasonlake.operators.loads import backfill
+from seasonlake.operators.loads import backfill, rows_to_store
 from seasonlake.operators.reload import compare_seasons
 from seasonlake.operators.reports import column_fill
 from seasonlake.session import isolated_session, metadata_frame
+from seasonlake.sinks.lake import BY_LOAD
 
 SEASONS_PER_COMMIT = 9
 SECONDS_BETWEEN_READS = 0.25
@@ -47,35 +49,45 @@ def verify_stored_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_during_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the plays per season over and over, as an analyst, while a backfill appends them.
 
-    The analyst has a session of their own and uses plain SQL. One row per season: ``n_rows`` in
-    the source, the fewest and the most rows that any query saw once the season had appeared, and
-    ``always_whole``, which says that no query caught the season half written.
+    The analyst has a session of their own and uses plain SQL. Each write waits to be published
+    until a query has run with its files on disk, and the next waits for another query.
+
+    One row per season: ``n_rows`` in the source; the fewest and the most rows that any query saw
+    once it had appeared; ``always_whole``, that none caught it half written; ``hidden_in_mid_write``,
+    that the query before its commit did not see it; and ``seen_after_commit``, that the one before
+    the next write did.
     """
     source, table = source_and_new_table(spark, data_dir, "pbp_data")
     analyst = isolated_session(spark)
     question = f"SELECT {SEASON}, count(*) FROM {table.catalog_name} GROUP BY {SEASON}"
-    counts_seen: dict[int, set[int]] = {}
-
-    @inheritable_thread_target(spark)
-    def load():
-        return backfill(
-            source, table, DEFAULT_SEASONS, FIRST_RUN, seasons_per_commit=SEASONS_PER_COMMIT
-        )
-
-    with ThreadPoolExecutor(max_workers=1) as pool:
-        loading, finished = pool.submit(load), False
-        while not finished:
-            finished = bool(wait([loading], SECONDS_BETWEEN_READS).done)
-            if analyst.catalog.tableExists(table.catalog_name):
-                for season, n_rows in analyst.sql(question).collect():
-                    counts_seen.setdefault(season, set()).add(n_rows)
+    answers: list[dict[int, int]] = []
+
+    def watch(step: Callable, *arguments):
+        """Run ``step`` in another thread, and ask again and again until once after its end."""
+        with ThreadPoolExecutor(max_workers=1) as pool:
+            running, finished = pool.submit(inheritable_thread_target(spark)(step), *arguments), False
+            while not finished:
+                finished = bool(wait([running], SECONDS_BETWEEN_READS).done)
+                exists = analyst.catalog.tableExists(table.catalog_name)
+                answers.append(dict(analyst.sql(question).collect() if exists else []))
+        return running.result()
+
+    batches, timing = source.batches(DEFAULT_SEASONS), []
+    for start in range(0, len(batches), SEASONS_PER_COMMIT):
+        together = batches[start : start + SEASONS_PER_COMMIT]
+        rows = rows_to_store(source, together, table.schema(), FIRST_RUN)
+        draft, before_commit = watch(table.prepare, rows, BY_LOAD), answers[-1]
+        watch(table.publish, draft)
+        timing += [(b.season not in before_commit, b.season in answers[-1]) for b in together]
 
     report = []
-    for batch in loading.result():
-        seen = counts_seen.get(batch.season, {0})
-        report.append((batch.season, batch.n_rows, min(seen), max(seen), seen == {batch.n_rows}))
+    for batch, flags in zip(batches, timing, strict=True):
+        seen = {answer[batch.season] for answer in answers if batch.season in answer} or {0}
+        is_whole = seen == {batch.n_rows}
+        report.append((batch.season, batch.n_rows, min(seen), max(seen), is_whole, *flags))
     return metadata_frame(
         spark,
         report,
-        f"{SEASON} int, n_rows bigint, fewest_seen bigint, most_seen bigint, always_whole boolean",
+        f"{SEASON} int, n_rows bigint, fewest_seen bigint, most_seen bigint, always_whole boolean, "
+        "hidden_in_mid_write boolean, seen_after_commit boolean",
     )

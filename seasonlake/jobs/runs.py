@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seasonlake.conventions import SEASON, STAMP
+from seasonlake.conventions import DEFAULT_SEASONS, SEASON, STAMP
 from seasonlake.jobs.common import FIRST_RUN, SECOND_RUN, read_columns
 from seasonlake.operators.batches import union_all
 from seasonlake.operators.reports import count_by_run, describe_tables, summarize_tables
@@ -20,6 +20,17 @@ def load_all_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_datasets(lake, datasets)
 
 
+def load_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A year in the life of a lake: all 19 datasets until 2023, then all again for 2024.
+
+    The second run replaces each snapshot, and stages and appends a season of each other dataset.
+    """
+    datasets, lake = delivered_datasets(spark, data_dir).values(), private_lake(spark)
+    run_loader(lake, datasets, seasons=DEFAULT_SEASONS[:-1], run_time=FIRST_RUN)
+    run_loader(lake, datasets, seasons=DEFAULT_SEASONS[-1:], run_time=SECOND_RUN)
+    return report_datasets(lake, datasets)
+
+
 def load_picked_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the scouts their own namespace with the injuries of 2016 to 2022, counted by season.
 

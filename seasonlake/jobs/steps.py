@@ -5,6 +5,7 @@ import dataclasses
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from seasonlake.conventions import DEFAULT_SEASONS
 from seasonlake.jobs.common import (
     FIRST_RUN,
     SECOND_RUN,
@@ -21,6 +22,7 @@ from seasonlake.plans.run import run_loader
 from seasonlake.sinks.lake import private_lake
 from seasonlake.sources.csv_feed import CURRENT_FETCH, EARLIER_FETCH, layout_of, read_download
 from seasonlake.sources.files import read_table
+from seasonlake.sources.tables import split_by_season
 
 COMPACT_PLAY_COLUMNS = (
     "game_id string, play_id int, season smallint, down string, yards_gained smallint, "
@@ -50,9 +52,9 @@ def align_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cast_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The plays converted for a table with narrower types: rounded, never truncated."""
+    """The plays converted for a table with some narrower types: rounded, never truncated."""
     plays = read_table(spark, data_dir, "pbp_data")
-    return batches.align_to_schema(plays, T.StructType.fromDDL(COMPACT_PLAY_COLUMNS))
+    return batches.cast_to_schema(plays, T.StructType.fromDDL(COMPACT_PLAY_COLUMNS))
 
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,9 +65,9 @@ def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns that the staged depth charts of 2024 would add to those stored until 2017."""
+    """The columns that the staged depth charts of 2024 would add to all earlier seasons."""
     source, table = source_and_new_table(spark, data_dir, "depth_charts")
-    backfill(source, table, range(1999, 2018), FIRST_RUN)
+    backfill(source, table, DEFAULT_SEASONS[:-1], FIRST_RUN)
     stage_season(source, table, 2024, SECOND_RUN)
     return staged_new_columns(spark, [table])
 
@@ -112,10 +114,11 @@ def append_evolving(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def create_or_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two yearly updates of the injuries: 2009 creates the table, and 2012 is staged and added."""
+    """The injuries year by year: the first creates the table, and each later one is staged."""
     source, table = source_and_new_table(spark, data_dir, "injuries")
-    append_season(source, table, 2009, FIRST_RUN)
-    append_season(source, table, 2012, SECOND_RUN)
+    by_season = split_by_season(source)
+    for batch in by_season.batches(DEFAULT_SEASONS):
+        append_season(by_season, table, batch.season, FIRST_RUN)
     return read_columns(spark, table, stamped_columns(source))
 
 

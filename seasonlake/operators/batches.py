@@ -50,15 +50,19 @@ def narrow_floats(rows: DataFrame) -> DataFrame:
     return cast_to_schema(rows, T.StructType([T.StructField(n, T.FloatType()) for n in doubles]))
 
 
+def with_stored_names(rows: DataFrame, table: T.StructType) -> DataFrame:
+    """Give each column the name that it has, or would get, in ``table``."""
+    names = stored_names(rows.columns, table)
+    return rows if names == rows.columns else rows.toDF(*names)
+
+
 def cast_to_schema(rows: DataFrame, table: T.StructType) -> DataFrame:
     """Give each column the name and type that it has, or would get, in ``table``.
 
     Raises :class:`~seasonlake.errors.IncompatibleBatch` at once if a type does not convert.
     """
     stored = {field.name: field.dataType for field in evolve(table, rows.schema)}
-    names = stored_names(rows.columns, table)
-    if names != rows.columns:
-        rows = rows.toDF(*names)
+    rows = with_stored_names(rows, table)
     converted = {
         field.name: convert(quoted(field.name), field.dataType, stored[field.name], field.name)
         for field in rows.schema
@@ -96,12 +100,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def spread_over_cores(rows: DataFrame) -> DataFrame:
-    """Ahead of costly parsing, split a scan that is too small to give every core a task."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
-
-
 def _with_columns(rows: DataFrame, changed: dict[str, str]) -> DataFrame:
     """Replace columns by SQL expressions, all in one projection."""
     if not changed:

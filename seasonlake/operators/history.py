@@ -18,7 +18,8 @@ def read_loads(table: Table, loads: Iterable[Load]) -> DataFrame:
     """The rows of ``loads``. No file of any other load is opened."""
     epoch, microsecond = datetime.fromtimestamp(0, UTC), timedelta(microseconds=1)
     wanted = [f"{(load.run_time - epoch) // microsecond}/{load.season}" for load in loads]
-    return table.read().where(F.concat_ws("/", F.unix_micros(STAMP), SEASON).isin(wanted))
+    season = F.coalesce(F.col(SEASON).cast("string"), F.lit(str(None)))
+    return table.read().where(F.concat_ws("/", F.unix_micros(STAMP), season).isin(wanted))
 
 
 def read_latest_loads(table: Table) -> DataFrame:
@@ -36,7 +37,12 @@ def read_pinned(table: Table) -> DataFrame:
 
 
 def roll_back(table: LakeTable, run_time: datetime) -> list[int]:
-    """Delete the rows stamped ``run_time``, and return the seasons that had such rows."""
+    """Remove the rows stamped ``run_time``, and return the seasons that had such rows.
+
+    A run that a compaction has merged with others is refused, as its rows stand for theirs too.
+    """
+    if run_time in table.merged_runs():
+        raise ValueError(f"a compaction has merged the run of {run_time.isoformat()} with others")
     table.recover()
     seasons = [load.season for load in table.loads() if load.run_time == run_time]
     if seasons:

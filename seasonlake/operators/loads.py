@@ -5,25 +5,21 @@ from collections.abc import Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seasonlake.conventions import SEASON
-from seasonlake.errors import IncompatibleBatch
-from seasonlake.operators.batches import nans_to_nulls, stamp_rows
+from seasonlake.errors import IncompatibleBatch, WriteFailed
+from seasonlake.operators.batches import nans_to_nulls, stamp_rows, with_stored_names
 from seasonlake.operators.schema import evolve, without_stamp
 from seasonlake.sinks.base import Table
 from seasonlake.sources.base import Batch, Source, read_season
 
 logger = logging.getLogger(__name__)
 
-SMALL_SEASON_ROWS = 50_000
-"""If no season has more rows than this, a load is shuffled so that each becomes a single file."""
-
 
 def replace_snapshot(rows: DataFrame, table: Table, run_time: datetime) -> None:
     """Make the stamped ``rows`` all that ``table`` holds. If they fail, it stays as it was."""
-    table.replace(nans_to_nulls(stamp_rows(rows, run_time)))
+    table.replace(nans_to_nulls(stamp_rows(with_stored_names(rows, T.StructType()), run_time)))
 
 
 def stage_season(source: Source, table: Table, season: int, run_time: datetime) -> Table:
@@ -38,11 +34,10 @@ def append_season(source: Source, table: Table, season: int, run_time: datetime)
 
     The first season of a table has nothing to be compared with, so it skips staging.
     """
-    if table.exists():
-        stage_season(source, table, season, run_time)
-        table.append_staged()
-    else:
+    if not table.exists():
         backfill(source, table, [season], run_time)
+    elif not stage_season(source, table, season, run_time).read().isEmpty():
+        table.append_staged()
 
 
 def backfill(
@@ -51,22 +46,38 @@ def backfill(
     seasons: Iterable[int],
     run_time: datetime,
     seasons_per_commit: int | None = None,
+    stage_last: bool = False,
+    resume_from: datetime | None = None,
 ) -> list[Batch]:
     """Append ``seasons`` to ``table``, creating and widening it, and return their batches.
 
     The result is that of appending one season after the other in ascending order: the table has
     every column seen, each in its first type, and a season that is refused or fails to be written
-    leaves exactly those before it stored. A source that cannot even be described stores nothing.
+    leaves exactly the rows and columns of those before it. A source that cannot even be described
+    stores nothing.
+
+    A season that the table holds is appended again, even under the same time. To retry a backfill,
+    pass its time as ``resume_from``: the seasons stored since then are left out.
 
     The cost is one pass to learn the seasons' columns and one to write them.
-    ``seasons_per_commit`` splits that write, to bound the work that a stopped job can lose.
+    ``seasons_per_commit`` splits that write, to bound the work that a stopped job can lose. With
+    ``stage_last``, the last season, or else the one that is refused, is left in the staging table.
     """
-    batches = source.batches(seasons)
+    seasons = set(seasons)
+    if resume_from:
+        table.recover()
+        seasons -= {load.season for load in table.loads() if load.run_time >= resume_from}
+    batches = source.batches(seasons, table.schema()) if seasons else []
     accepted, refused = screen_batches(table.schema(), batches)
     if refused:
         accepted = [batch for batch in accepted if batch.season < min(refused)]
+    staged = accepted.pop() if stage_last and accepted and not refused else None
     append_batches(source, table, accepted, run_time, seasons_per_commit)
+    if staged:
+        append_season(source, table, staged.season, run_time)
     if refused:
+        if stage_last:
+            stage_season(source, table, min(refused), run_time)
         raise refused[min(refused)]
     return batches
 
@@ -96,19 +107,20 @@ def append_batches(
 ) -> None:
     """Append ``batches``, several in one write.
 
-    When such a write fails, its halves are tried in order. That stores everything before the
-    season at fault, and raises that season's error, without slowing down the runs that succeed.
+    When a task of such a write fails, the halves are tried in order. That stores everything before
+    the season at fault, and raises that season's error, without slowing down the runs that succeed.
     """
 
     def commit(together: Sequence[Batch]) -> None:
         try:
             table.add_load(rows_to_store(source, together, table.schema(), run_time))
             return
-        except Exception:
+        except WriteFailed as failure:
             if len(together) == 1:
                 raise
-        first, last, half = together[0].season, together[-1].season, len(together) // 2
-        logger.warning("%s: seasons %d to %d failed; trying each half", table.name, first, last)
+            first, last = together[0].season, together[-1].season
+            logger.warning("%s: halving seasons %d to %d: %s", table.name, first, last, failure)
+        half = len(together) // 2
         commit(together[:half])
         commit(together[half:])
 
@@ -122,12 +134,7 @@ def rows_to_store(
 ) -> DataFrame:
     """The stamped rows of ``batches`` in the types of a table with the columns ``stored``.
 
-    A large load goes from scan to file without a shuffle, so one huge season is written by as
-    many tasks as read it.
+    The rebalance gathers a small season into one file and splits a huge one over many tasks.
     """
     converted = source.read_batches(batches, without_stamp(stored))
-    rows = nans_to_nulls(stamp_rows(converted, run_time))
-    if len(batches) > 1 and max(batch.n_rows for batch in batches) <= SMALL_SEASON_ROWS:
-        n_tasks = min(len(batches), rows.sparkSession.sparkContext.defaultParallelism)
-        return rows.repartitionById(n_tasks, F.col(SEASON).cast("int"))
-    return rows
+    return nans_to_nulls(stamp_rows(converted, run_time)).hint("rebalance", SEASON)

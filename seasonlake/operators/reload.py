@@ -86,11 +86,12 @@ def _swap_in(
     run_time: datetime,
 ) -> None:
     if batches:
-        table.add_load(rows_to_store(source, batches, table.schema(), run_time))
-    fresh = {(run_time, batch.season) for batch in batches}
+        rows = rows_to_store(source, batches, table.schema(), run_time)
+        table.add_load(rows, in_place_of=lambda load: load.season in seasons)
+        return
     for load in table.loads():
-        if load.season in seasons and load not in fresh:
-            table.remove_load(load.run_time, load.season)
+        if load.season in seasons:
+            table.remove_load(*load)
 
 
 def _compare(

@@ -1,4 +1,4 @@
-"""Reports on what the stored tables hold."""
+"""Reports on what the stored tables hold. Columns go by the exact names of their sources."""
 
 from collections.abc import Sequence
 
@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from seasonlake.conventions import SEASON, STAMP
 from seasonlake.functions.names import quoted, text_literal
 from seasonlake.operators.batches import union_all
-from seasonlake.operators.schema import new_columns
+from seasonlake.operators.schema import new_columns, source_name
 from seasonlake.session import metadata_frame
 from seasonlake.sinks.base import Table
 
@@ -18,14 +18,18 @@ _COLUMN_LIST = "table_name string, column_name string, data_type string"
 
 def describe_tables(spark: SparkSession, tables: Sequence[Table]) -> DataFrame:
     """One row per table and stored column, with its type. No data file is opened."""
-    rows = [(t.name, f.name, f.dataType.simpleString()) for t in tables for f in t.schema()]
+    rows = [
+        (table.name, source_name(field.name), field.dataType.simpleString())
+        for table in tables
+        for field in table.schema()
+    ]
     return metadata_frame(spark, rows, _COLUMN_LIST)
 
 
 def staged_new_columns(spark: SparkSession, tables: Sequence[Table]) -> DataFrame:
     """One row per column that appending its staged batch would add to a table."""
     rows = [
-        (table.name, field.name, field.dataType.simpleString())
+        (table.name, source_name(field.name), field.dataType.simpleString())
         for table in tables
         for field in new_columns(table.schema(), table.staging().schema())
     ]
@@ -77,7 +81,10 @@ def column_fill(rows: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -
     and only the totals are turned into rows.
     """
     present = set(rows.columns)
-    pairs = [f"{text_literal(n)}, {f'count({quoted(n)})' if n in present else '0L'}" for n in names]
+    pairs = [
+        f"{text_literal(source_name(n))}, {f'count({quoted(n)})' if n in present else '0L'}"
+        for n in names
+    ]
     counts = F.expr(f"map({', '.join(pairs)})").cast(T.MapType(T.StringType(), T.LongType()))
     totals = rows.groupBy(*by).agg(F.count("*").alias("n_rows"), counts.alias("counts"))
     filled = totals.select(*by, "n_rows", F.explode("counts").alias("column_name", "n_filled"))

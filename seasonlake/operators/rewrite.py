@@ -1,5 +1,8 @@
 """Repairs that rewrite a table. The old rows stay in force until the new ones are complete."""
 
+from collections import Counter
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,20 +18,30 @@ def compact(table: LakeTable) -> None:
 
     Copies of a row collapse before the shuffle, however many there are. The rebalance then cuts
     every partition into files of an even size, splitting those that are too large for one task.
+    Runs that shared a season can no longer be rolled back afterwards.
     """
     if not table.exists():
         return
+    table.recover()
     rows = table.read()
     content = [column(name) for name in rows.columns if name != STAMP]
     distinct = rows.groupBy(*content).agg(F.max(STAMP).alias(STAMP))
     layout = table.partition_columns()
-    table.replace(distinct.select(*map(column, rows.columns)).hint("rebalance", *layout), layout)
+    evenly = distinct.select(*map(column, rows.columns)).hint("rebalance", *layout)
+    table.rewrite(evenly, _runs_sharing_a_season(table) if STAMP in layout else ())
 
 
 def merge_columns(table: LakeTable, old: str, new: str) -> None:
     """Fold the column ``old`` into ``new``, after a rename has left both half filled."""
     if old in table.schema().names:
-        table.replace(_fold_column(table.read(), old, new), table.partition_columns())
+        table.recover()
+        table.rewrite(_fold_column(table.read(), old, new))
+
+
+def _runs_sharing_a_season(table: LakeTable) -> set[datetime]:
+    loads = table.loads()
+    n_runs = Counter(load.season for load in loads)
+    return {load.run_time for load in loads if n_runs[load.season] > 1}
 
 
 def _fold_column(rows: DataFrame, old: str, new: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import types as T
 
-from seasonlake.conventions import STAMP
+from seasonlake.conventions import STAMP, WRITE
 from seasonlake.errors import IncompatibleBatch
 from seasonlake.functions.casts import can_convert
 
@@ -17,15 +17,27 @@ def stored_names(names: Iterable[str], table: T.StructType) -> list[str]:
     """The names under which a batch's columns are stored in ``table``.
 
     Names are case-sensitive, but Spark's catalog is not. So the first spelling keeps its name,
-    and one that differs only in case gets a suffix that follows from its exact spelling.
+    and one that differs only in case gets a suffix that follows from its exact spelling. So does a
+    name that the lake uses itself, or in which Spark SQL would see a variable.
     """
-    spellings = {name.lower(): name for name in table.names}
-    return [
-        name
-        if spellings.setdefault(name.lower(), name) == name
-        else f"{name}_{zlib.crc32(name.encode()):08x}"
-        for name in names
-    ]
+    stored = {source_name(name): name for name in table.names}
+    spellings = {STAMP: STAMP, **{name.lower(): name for name in table.names}, WRITE: None}
+
+    def new(name: str) -> str:
+        is_free = "${" not in name and spellings.setdefault(name.lower(), name) == name
+        return name if is_free else _escaped(name)
+
+    return [stored.get(name) or new(name) for name in map(source_name, names)]
+
+
+def source_name(stored: str) -> str:
+    """The exact name that a stored column had in its source. The suffix vouches for it."""
+    stem = stored.rpartition("_")[0]
+    return next((n for n in (stem, stem.replace("$_{", "${")) if _escaped(n) == stored), stored)
+
+
+def _escaped(name: str) -> str:
+    return name.replace("${", "$_{") + f"_{zlib.crc32(name.encode()):08x}"
 
 
 def new_columns(table: T.StructType, batch: T.StructType) -> list[T.StructField]:

@@ -34,11 +34,13 @@ def upsert(
 ) -> None:
     """Merge ``delivery`` into ``table``: insert new keys, and keep the higher version of others.
 
-    Only the partitions that the delivery touches are read and rewritten. ``partition_by`` must be
-    a column with few values that follow from the key. Merging a delivery again changes nothing.
+    Only the partitions that the delivery touches are read, and written anew beside the old ones.
+    ``partition_by`` must follow from the key. Its values are gathered, as the catalog needs each of
+    them anyway. Merging a delivery again changes nothing, also after a stop at any point.
     """
     versions = delivery
     if table.exists():
+        table.recover()
         partition = column(partition_by)
         touched = [value for (value,) in delivery.select(partition).distinct().collect()]
         is_touched = partition.isin([value for value in touched if value is not None])

@@ -5,10 +5,13 @@ from dataclasses import dataclass
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from seasonlake.conventions import SEASON
 from seasonlake.operators.batches import narrow_floats
-from seasonlake.sources.base import Batch, Source
+from seasonlake.operators.schema import evolve
+from seasonlake.sources.base import Batch, Source, column_names
 from seasonlake.sources.variants import Variant
 
 
@@ -43,9 +46,18 @@ class Dataset:
     def read(self) -> DataFrame:
         return self._with_options(self.source.read())
 
-    def batches(self, seasons: Iterable[int] | None = None) -> list[Batch]:
-        """The source's batches, whose columns and row counts cover all variants."""
-        return self.source.batches(seasons)
+    def batches(
+        self, seasons: Iterable[int] | None = None, table: T.StructType | None = None
+    ) -> list[Batch]:
+        """The source's batches that have rows of the variant, with the number of those rows."""
+        batches = self.source.batches(seasons, table)
+        if not batches or self.variant == Variant():
+            return batches
+        # Text takes any value, so no drift between the seasons can get in the way of counting.
+        as_text = T.StructType([T.StructField(n, T.StringType()) for n in column_names(batches)])
+        rows = self.source.read_batches(batches, evolve(T.StructType(), as_text))
+        counts = dict(self.variant.select(rows).groupBy(F.col(SEASON).cast("int")).count().collect())
+        return [Batch(b.season, b.schema, counts[b.season]) for b in batches if b.season in counts]
 
     def read_batches(self, batches: Sequence[Batch], table: T.StructType) -> DataFrame:
         return self._with_options(self.source.read_batches(batches, table))

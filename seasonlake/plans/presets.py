@@ -1,6 +1,6 @@
 """The 19 American-football datasets, and the two layouts in which they can be landed."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from seasonlake.sources.files import read_files, read_table
 from seasonlake.sources.json_feed import JsonFeed, dataset_lines
 from seasonlake.sources.seasons import season_folders
 from seasonlake.sources.tables import TableSource
+from seasonlake.sources.text_files import NULL_MARKER, TextFiles
 from seasonlake.sources.variants import Variant
 
 # Each dataset's key, target table and mode, in the order in which a run loads them.
@@ -43,6 +44,9 @@ QBR_VARIANTS = {
     "qbr_college": Variant(level="college", frequency="weekly"),
 }
 
+# Codes that are text, even in a season in which all of them look like numbers.
+CODE_COLUMNS = "game_id string, player_id string, ref_id string, jersey_number string"
+
 JSON_DATASETS = ("seasonal_rosters", "depth_charts")
 PERIODIC_TABLES = tuple(
     key for key, _, mode in FOOTBALL if mode is Mode.PERIODIC and key not in JSON_DATASETS
@@ -71,18 +75,26 @@ def delivered_datasets(spark: SparkSession, data_dir: str) -> dict[str, Dataset]
 
 
 def folder_datasets(
-    spark: SparkSession, root: str, file_format: str = "parquet"
+    spark: SparkSession,
+    root: str,
+    file_format: str = "parquet",
+    column_types: Mapping[str, str] | None = None,
+    null_marker: str | None = NULL_MARKER,
 ) -> dict[str, Dataset]:
     """The datasets by key, read from the files in ``<root>/<key>/``, or in ``<root>/qbr/``.
 
-    A periodic dataset has a subfolder ``season=<year>`` for each season that exists.
+    A periodic dataset has a subfolder ``season=<year>`` for each season that exists. For CSV and
+    JSON files, ``column_types`` can declare types by key, like ``{"injuries": "week int"}``.
     """
 
     def source_of(key: str, mode: Mode) -> Source:
         folder = f"{root.rstrip('/')}/{_landed_name(key)}"
+        declared = ", ".join(filter(None, [CODE_COLUMNS, (column_types or {}).get(key)]))
+        options = {"column_types": declared, "null_marker": null_marker}
         if mode is Mode.PERIODIC:
-            return season_folders(spark, folder, file_format, skip_missing=True)
-        return TableSource(lambda: read_files(spark, folder, file_format))
+            return season_folders(spark, folder, file_format, skip_missing=True, **options)
+        read = read_files if file_format == "parquet" else TextFiles(file_format, **options).read
+        return TableSource(lambda: read(spark, folder))
 
     return _football_datasets(source_of)
 

@@ -38,9 +38,11 @@ def run_loader(
     """Load the picked ``datasets`` into ``target`` and return the time stamped on their rows.
 
     Snapshots are replaced and periodic tables get ``seasons`` appended, even seasons that they
-    hold already. The first error ends the run with :class:`RunStopped`, and what was loaded until
-    then stays. To finish such a run, pass its time as ``resume_from``: every snapshot and season
-    stored at or after that time is then left alone.
+    hold already. The update of an existing table leaves its last season in the staging table.
+
+    The first error ends the run with :class:`RunStopped`, and what was loaded until then stays. To
+    finish such a run, pass its time as ``resume_from``: every snapshot and season stored at or
+    after that time is then left alone.
     """
     run_time = run_time or datetime.now(UTC)
     if any(time and time.utcoffset() is None for time in (run_time, resume_from)):
@@ -51,8 +53,8 @@ def run_loader(
         table = target.table(dataset.table, namespace)
         try:
             if dataset.mode is Mode.PERIODIC:
-                if missing := set(seasons) - _seasons_stored_since(table, resume_from):
-                    backfill(dataset, table, missing, run_time, seasons_per_commit)
+                update = {"stage_last": table.exists(), "resume_from": resume_from}
+                backfill(dataset, table, seasons, run_time, seasons_per_commit, **update)
             elif not _refreshed_since(table, resume_from):
                 replace_snapshot(dataset.read(), table, run_time)
         except Exception as error:
@@ -99,13 +101,6 @@ def _as_set(keys: Keys) -> set[str]:
     return {keys} if isinstance(keys, str) else set(keys)
 
 
-def _seasons_stored_since(table: Table, time: datetime | None) -> set[int]:
-    if time is None:
-        return set()
-    table.recover()
-    return {load.season for load in table.loads() if load.run_time >= time}
-
-
 def _refreshed_since(table: Table, time: datetime | None) -> bool:
     if time is None or not table.exists():
         return False

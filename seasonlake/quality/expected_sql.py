@@ -1,19 +1,38 @@
 """What the checks must return, stated in DuckDB SQL over the delivered tables."""
 
-from seasonlake.plans.presets import JSON_DATASETS, PERIODIC_TABLES
-from seasonlake.quality.audits import LINKS, NATURAL_KEYS
-from seasonlake.quality.profiles import PLAY_CODES, PLAY_KEYS
-from seasonlake.sources.csv_feed import LAYOUTS
 from seasonlake.sources.expected_sql import (
     IS_JSON_OBJECT,
+    JSON_DATASETS,
     JSON_OBJECTS,
+    LAYOUTS,
     MEMBER_PROFILE,
+    PERIODIC_TABLES,
     checked_csv_lines,
     csv_records,
     filled_columns,
     without_nans,
 )
 
+# What the checks have to cover, stated apart from their code so that a slip there fails a test.
+NATURAL_KEYS = {
+    "pbp_data": ("game_id", "play_id"),
+    **dict.fromkeys(("weekly_data", "weekly_rosters", "injuries"), ("player_id", "week")),
+    "snap_counts": ("game_id", "ref_id"),
+}
+LINKS = (
+    ("pbp_data", "game_id", "schedules", "game_id"),
+    ("pbp_data", "posteam", "team_desc", "team_abbr"),
+    ("pbp_data", "passer_player_id", "player_ids", "player_id"),
+    ("pbp_data", "rusher_player_id", "player_ids", "player_id"),
+    ("pbp_data", "receiver_player_id", "player_ids", "player_id"),
+    ("weekly_data", "player_id", "player_ids", "player_id"),
+    ("weekly_rosters", "team", "team_desc", "team_abbr"),
+    ("snap_counts", "game_id", "schedules", "game_id"),
+    ("snap_counts", "ref_id", "player_ids", "ref_id"),
+)
+PLAY_KEYS = ("game_id", "posteam", "passer_player_id", "rusher_player_id", "receiver_player_id")
+PLAY_CODES = ("play_type", "season_type", "posteam", "shotgun", "run_location")
+
 _BAD_CSV_LINES = " UNION ALL ".join(
     f"""SELECT 'csv_feed', line_id, dataset, reason, payload
     FROM {checked_csv_lines(dataset, fetch_no, which)} WHERE reason IS NOT NULL"""

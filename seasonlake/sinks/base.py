@@ -13,10 +13,10 @@ from seasonlake.conventions import DEFAULT_NAMESPACE
 
 
 class Load(NamedTuple):
-    """One season as one run stored it in a periodic table."""
+    """One season as one run stored it in a periodic table. A stream's rows may lack a season."""
 
     run_time: datetime
-    season: int
+    season: int | None
 
 
 class Table(Protocol):

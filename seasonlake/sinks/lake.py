@@ -3,11 +3,12 @@
 ::
 
     <root>/<namespace>/<table>/definition-000001.json
-    <root>/<namespace>/<table>/data-<id>/_date_loaded=<run time>/season=<season>/*.parquet
+    <root>/<namespace>/<table>/data-<id>/_write=<id>/_date_loaded=<time>/season=<season>/*.parquet
 
-A periodic table has one partition for each season of each run. Spark publishes a partition by
-renaming one finished folder, so readers see a season whole or not at all, and finding the latest
-load or undoing a run needs no scan.
+Rows are first written beside their table. Only when they are complete does the table gain their
+columns, and then the rows themselves, by the rename of one folder. Readers thus see a season whole
+or not at all, and finding the latest load or undoing a run needs no scan. Backfills and streams
+share this layout, and so can share a table.
 
 The definition repeats what the catalog knows about the table. It lets a session without a
 persistent catalog find the table again, with all its added columns, from the root alone.
@@ -16,40 +17,37 @@ persistent catalog find the table again, with all its added columns, from the ro
 from __future__ import annotations
 
 import dataclasses
-import hashlib
-import json
 import re
-import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+import zlib
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import cached_property
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from seasonlake.conventions import DEFAULT_NAMESPACE, DELIVERY, SEASON, STAGING_SUFFIX, STAMP
+from seasonlake.conventions import DEFAULT_NAMESPACE, SEASON, STAGING_SUFFIX, STAMP, WRITE
 from seasonlake.folders import Folder
-from seasonlake.functions.names import quoted, text_literal
-from seasonlake.operators.batches import align_to_schema, cast_to_schema
-from seasonlake.operators.schema import check_types, evolve, new_columns
+from seasonlake.functions.names import quoted
+from seasonlake.operators.batches import cast_to_schema
+from seasonlake.operators.schema import evolve, new_columns
 from seasonlake.session import isolated_session, scratch_folder
+from seasonlake.sinks import writes
 from seasonlake.sinks.base import Load
+from seasonlake.sinks.catalog import CatalogEntry, Definition, is_data_folder
+from seasonlake.sinks.writes import Draft, new_id
 
-BY_LOAD = (STAMP, SEASON)
+BY_LOAD = (WRITE, STAMP, SEASON)
 """The partition columns of a periodic table."""
 
-_HOME_PROPERTY = "seasonlake.home"
-_NUMBER_PROPERTY = "seasonlake.definition"
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+BY_WRITE = (WRITE,)
+"""The partition column of a table that only keeps its writes apart."""
 
 _PARTITION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.sources.partitionOverwriteMode": "static",
     # These statistics would have each append list every file of the table.
-    "spark.sql.hive.gatherFastStats": "false",
+    "spark.sql.statistics.size.autoUpdate.enabled": "false",
 }
 
 
@@ -58,19 +56,23 @@ class Lake:
     """The tables below ``root``.
 
     Analysts query them as ``<catalog_prefix><namespace>.<table>``. The prefix lets several
-    lakes, such as ``dev_`` and ``prod_``, share one catalog.
+    lakes, such as ``dev_`` and ``prod_``, share one catalog. A namespace that the catalog cannot
+    spell, such as ``nfl-2024``, is known there by the name in its tables' ``catalog_name``.
     """
 
     spark: SparkSession
     root: str
     catalog_prefix: str = ""
+    own_partitions: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
+    """The folders that this very object has written, which are the only ones it ever deletes."""
 
     def table(self, name: str, namespace: str = DEFAULT_NAMESPACE) -> LakeTable:
         return LakeTable(self, namespace, name)
 
     def tables(self, namespace: str = DEFAULT_NAMESPACE) -> list[LakeTable]:
-        names = filter(_is_plain_name, Folder(self.spark, f"{self.root}/{namespace}").names())
-        return [table for name in names if (table := self.table(name, namespace)).exists()]
+        names = Folder(self.spark, f"{self.root}/{_plain_spelling(namespace)}").names()
+        found = (self.table(name, namespace) for name in names if _is_plain_name(name))
+        return [table for table in found if table.exists()]
 
     @cached_property
     def partition_session(self) -> SparkSession:
@@ -80,30 +82,7 @@ class Lake:
 
 def private_lake(spark: SparkSession, root: str | None = None) -> Lake:
     """A lake under catalog names of its own: the one at ``root``, or a new one in shared space."""
-    return Lake(spark, root or scratch_folder(spark, "lake"), f"p{uuid.uuid4().hex[:12]}_")
-
-
-@dataclass(frozen=True)
-class _Definition:
-    number: int
-    data_folder: str
-    schema: T.StructType
-    partition_by: tuple[str, ...]
-
-    @property
-    def file_name(self) -> str:
-        return f"definition-{self.number:06d}.json"
-
-    def to_json(self) -> str:
-        return json.dumps({**vars(self), "schema": self.schema.jsonValue()}, indent=1)
-
-    @classmethod
-    def from_json(cls, text: str) -> _Definition:
-        saved = json.loads(text)
-        if not _is_data_folder(saved["data_folder"]):
-            raise ValueError(f"{saved['data_folder']!r} is not a data folder of this lake")
-        schema = T.StructType.fromJson(saved["schema"])
-        return cls(saved["number"], saved["data_folder"], schema, tuple(saved["partition_by"]))
+    return Lake(spark, root or scratch_folder(spark, "lake"), f"p{new_id()}_")
 
 
 class LakeTable:
@@ -112,18 +91,17 @@ class LakeTable:
     seasons_per_commit = None
 
     def __init__(self, lake: Lake, namespace: str, name: str):
-        for part in (namespace, name):
-            if not _is_plain_name(part):
-                raise ValueError(f"{part!r} is not made of lower-case letters, digits and '_'")
+        if not _is_plain_name(name):
+            raise ValueError(f"{name!r} is not made of lower-case letters, digits and '_'")
         self.lake, self.namespace, self.name = lake, namespace, name
-        self._spark = lake.spark
-        self._folder = Folder(lake.spark, f"{lake.root}/{namespace}/{name}")
-        self._catalog_namespace = quoted(lake.catalog_prefix + namespace)
-        self._registered: _Definition | None = None
+        self._spark, plain = lake.spark, _plain_spelling(namespace)
+        self._folder = Folder(lake.spark, f"{lake.root}/{plain}/{name}")
         self.location = self._folder.uri
-        # A digest, since Spark redacts a property that has a word like "url" or "token" in it.
-        self._home = hashlib.sha256(self.location.encode()).hexdigest()
-        self.catalog_name = f"{self._catalog_namespace}.{quoted(name)}"
+        self._entry = CatalogEntry(
+            lake.spark, lake.partition_session, lake.catalog_prefix + plain, name, self.location
+        )
+        self.catalog_name = self._entry.name
+        self._registered: Definition | None = None
 
     def exists(self) -> bool:
         return self._find() is not None
@@ -133,8 +111,8 @@ class LakeTable:
         return definition.schema if definition else T.StructType()
 
     def partition_columns(self) -> tuple[str, ...]:
-        """The columns by which the table's files are laid out."""
-        return self._definition().partition_by
+        """The columns by which the files of each write are laid out."""
+        return tuple(name for name in self._definition().partition_by if name != WRITE)
 
     def read(self) -> DataFrame:
         in_order_of_arrival = map(quoted, self._definition().schema.names)
@@ -144,46 +122,63 @@ class LakeTable:
         if not self.exists():
             return []
         self._require_layout(BY_LOAD)
-        found = []
-        for (path,) in self._spark.sql(f"SHOW PARTITIONS {self.catalog_name}").collect():
-            stamp, season = (unquote(part.partition("=")[2]) for part in path.split("/"))
-            found.append(Load(datetime.fromisoformat(stamp).replace(tzinfo=UTC), int(season)))
-        return sorted(found)
+        found = set(map(_load_of, self._entry.partitions()))
+        return sorted(found, key=lambda load: (load.run_time, load.season is None, load.season))
+
+    def merged_runs(self) -> set[datetime]:
+        """The runs whose rows a compaction has merged with those of other runs."""
+        definition = self._find()
+        return set(map(datetime.fromisoformat, definition.merged_runs if definition else ()))
 
     def recover(self) -> None:
-        if self.exists():
-            self._refresh()
+        if definition := self._find():
+            retired = writes.retired_partitions(self._data(definition))
+            self._entry.switch_partitions(definition, self._live_partitions(definition), retired)
 
     def staging(self) -> LakeTable:
         return self.lake.table(self.name, self.namespace + STAGING_SUFFIX)
 
     def superseded_folders(self) -> list[str]:
-        """The data folders that the table no longer uses.
+        """The folders of replaced rows and of failed writes, which the table does not use.
 
-        :meth:`replace` leaves them so that running queries can finish. A retention job may
-        expire them while the table has no writer.
+        They are left so that running queries can finish. A retention job may expire them while
+        the table has no writer.
         """
-        current = self._definition().data_folder
-        unused = [n for n in self._folder.names() if _is_data_folder(n) and n != current]
-        return [f"{self.location}/{name}" for name in unused]
+        definition = self._definition()
+        data, names = self._data(definition), set(self._folder.names()) - {definition.data_folder}
+        unused = [name for name in names if is_data_folder(name.replace("draft-", "data-"))]
+        written = writes.written_partitions(data, definition.partition_by)
+        retired = writes.retired_partitions(data).intersection(written)
+        unused += [f"{definition.data_folder}/{path}" for path in retired]
+        return sorted(f"{self.location}/{path}" for path in unused)
 
     def create(self, schema: T.StructType, partition_by: Sequence[str] = ()) -> None:
         """Create the table without rows."""
         if self.exists():
             raise ValueError(f"{self.catalog_name} exists already")
-        data_folder = _new_data_folder()
-        Folder(self._spark, f"{self.location}/{data_folder}").make()
+        data_folder = f"data-{new_id()}"
+        self._folder.child(data_folder).make()
         self._define(data_folder, schema, partition_by)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def replace(
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        merged_runs: Iterable[datetime] = (),
+    ) -> None:
         """Write ``rows`` to a new folder and only then point the table at it.
 
-        The old folder is left as it is, so ``rows`` may read this very table.
+        The old folder is left as it is, so ``rows`` may read this very table. A snapshot that
+        keeps its columns is never absent from the catalog.
         """
-        rows = cast_to_schema(rows, T.StructType())
-        data_folder = _new_data_folder()
-        _writer(rows, partition_by).save(f"{self.location}/{data_folder}")
-        self._define(data_folder, rows.schema, partition_by)
+        rows, data_folder = cast_to_schema(rows, T.StructType()), f"data-{new_id()}"
+        write = f"/{WRITE}={new_id()}" if WRITE in partition_by else ""
+        writes.write_parquet(rows, f"{self.location}/{data_folder}{write}", partition_by)
+        self._define(data_folder, rows.schema, partition_by, merged_runs)
+
+    def rewrite(self, rows: DataFrame, merged_runs: Iterable[datetime] = ()) -> None:
+        """:meth:`replace`, keeping the layout and adding to the record of merged runs."""
+        self.replace(rows, self._definition().partition_by, self.merged_runs().union(merged_runs))
 
     def widen(self, batch: T.StructType) -> list[T.StructField]:
         """Add and return the columns of ``batch`` that the table lacks. No row is rewritten."""
@@ -191,177 +186,170 @@ class LakeTable:
         added = new_columns(current.schema, batch)
         if not added:
             return []
-        if len(self._spark.table(self.catalog_name).schema) != len(current.schema):
+        if set(self._spark.table(self.catalog_name).columns) - {WRITE, *current.schema.names}:
             # An earlier widening was cut short between the catalog and the definition.
-            self._register(current)
+            self._entry.rebuild(current, self._live_partitions(current))
         wider = T.StructType([*current.schema, *added])
         definition = dataclasses.replace(current, number=current.number + 1, schema=wider)
         # The catalog goes first, or a reader would take it to be lagging and rebuild its entry.
-        self._alter(f"ADD COLUMNS ({_columns_ddl(added)})")
-        self._alter(f"SET {self._properties(definition)}")
+        self._entry.add_columns(definition, added)
         self._folder.add_file(definition.file_name, definition.to_json().encode())
         self._registered = definition
         return added
 
-    def append(self, rows: DataFrame) -> None:
-        rows = self._make_room(rows, partition_by=())
-        _writer(rows, self.partition_columns()).mode("append").save(self._data_path())
-        self._refresh()
+    def prepare(self, rows: DataFrame, partition_by: Sequence[str]) -> Draft:
+        """Write ``rows`` in the table's types, without changing the table in any way."""
+        if self.exists():
+            self._require_layout(partition_by)
+        rows, name = cast_to_schema(rows, self.schema()), f"draft-{new_id()}"
+        writes.write_parquet(rows, f"{self.location}/{name}", partition_by)
+        return Draft(name, rows.schema, tuple(partition_by))
 
-    def put_partitions(self, rows: DataFrame, partition_by: Sequence[str]) -> None:
-        """Make ``rows`` the content of the partitions they fall into, and leave the others.
+    def publish(self, draft: Draft, retiring: Sequence[str] = (), write: str | None = None) -> None:
+        """Create or widen the table for ``draft``, and add it in place of the paths ``retiring``.
 
-        The table is created or widened as needed. Tasks write to a folder of this job alone, so
-        a failed or repeated task adds nothing, and writing the same rows again changes nothing.
+        Only the draft's own partitions are registered, so the table's age costs nothing.
         """
-        self._write_partitions(rows, partition_by)
-        self._refresh()
+        if self.exists():
+            self.widen(draft.schema)
+        else:
+            self.create(draft.schema, draft.partition_by)
+        definition, drafted, added = self._definition(), self._folder.child(draft.name), []
+        if draft.partition_by:
+            data, write = self._data(definition), write or new_id()
+            writes.note_retired(drafted, retiring)
+            self._folder.rename(draft.name, f"{definition.data_folder}/{WRITE}={write}")
+            added = writes.written_partitions(data, draft.partition_by, write)
+            self.lake.own_partitions.update(f"{data.uri}/{path}" for path in added)
+        else:
+            for file in drafted.matching("*.parquet"):
+                self._folder.rename(f"{draft.name}/{file}", f"{definition.data_folder}/{file}")
+        self._entry.switch_partitions(definition, added, retiring)
 
-    def put_delivery(self, rows: DataFrame, number: int) -> None:
-        """Store one delivery of a stream in partitions of its own, replacing an earlier try.
+    def append(self, rows: DataFrame) -> None:
+        definition = self._find()
+        self.publish(self.prepare(rows, definition.partition_by if definition else ()))
 
-        Only these partitions are registered, so the cost does not grow with the stream's age.
-        """
-        numbered = rows.withColumn(DELIVERY, F.lit(number).cast("bigint"))
-        self._write_partitions(numbered, (DELIVERY, SEASON))
-        written = Folder(self._spark, f"{self._data_path()}/{DELIVERY}={number:d}").names()
-        seasons = [name.partition("=")[2] for name in written if name.startswith(f"{SEASON}=")]
-        values = ["NULL" if season == _NULL_FOLDER else int(season) for season in seasons]
-        partitions = [f"PARTITION ({DELIVERY} = {number:d}, {SEASON} = {v})" for v in values]
-        if partitions:
-            self._alter(f"ADD IF NOT EXISTS {' '.join(partitions)}")
-
-    def add_load(self, rows: DataFrame) -> None:
-        """A season that comes again with the same stamp is a retry, and replaces its first try."""
-        self.put_partitions(rows, BY_LOAD)
+    def add_load(self, rows: DataFrame, in_place_of: Callable[[Load], bool] | None = None) -> None:
+        """The stored loads that ``in_place_of`` accepts end as the new ones begin."""
+        draft = self.prepare(rows, BY_LOAD)
+        self.publish(draft, self._partitions_of(in_place_of) if in_place_of else ())
 
     def append_staged(self) -> None:
         self.add_load(self.staging().read())
 
-    def remove_load(self, run_time: datetime, season: int | None = None) -> None:
-        """Remove the rows that one run stored: those of ``season``, or else all of them."""
-        self._require_layout(BY_LOAD)
-        stamp = run_time.astimezone(UTC).strftime("%Y-%m-%d %H:%M:%S.%f").rstrip("0").rstrip(".")
-        which_season = SEASON if season is None else f"{SEASON} = {season:d}"
-        partition = f"PARTITION ({STAMP} = '{stamp}', {which_season})"
-        nulls = ", ".join(["NULL"] * (len(self.schema()) - (1 if season is None else 2)))
-        session = self.lake.partition_session
-        session.catalog.refreshTable(self.catalog_name)
-        session.sql(f"INSERT OVERWRITE {self.catalog_name} {partition} SELECT {nulls} WHERE false")
-        if season is not None:
-            session.sql(f"ALTER TABLE {self.catalog_name} DROP IF EXISTS {partition}")
-        self._spark.catalog.refreshTable(self.catalog_name)
-
-    def _write_partitions(self, rows: DataFrame, partition_by: Sequence[str]) -> None:
+    def put_partitions(self, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        """Make ``rows`` the content of the partitions they fall into, and leave the others.
+
+        The new files go beside the old, so ``rows`` may read those, and a stop loses nothing.
+        """
         if not partition_by:
             raise ValueError("name at least one partition column")
-        if self.exists():
-            self._require_layout(partition_by)
-        writer = _writer(self._make_room(rows, partition_by), partition_by)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self._data_path())
-
-    def _make_room(self, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-        """Create or widen the table for ``rows``, and give them its columns and types."""
-        if self.exists():
-            check_types(self.schema(), rows.schema)
-            self.widen(rows.schema)
+        draft = self.prepare(rows, (WRITE, *partition_by))
+        filled = set(writes.written_partitions(self._folder.child(draft.name), partition_by))
+        stored = self._live_partitions(self._find())
+        self.publish(draft, [path for path in stored if path.partition("/")[2] in filled])
+
+    def put_delivery(
+        self, rows: DataFrame, number: int, partition_by: Sequence[str] = BY_LOAD
+    ) -> None:
+        """Store one delivery of a stream, unless an earlier try has stored it."""
+        write = f"delivery-{number:d}"
+        if self._folder.matching(f"data-*/{WRITE}={write}"):
+            # A stateful stream saves its state only if its rows are computed.
+            rows.write.format("noop").mode("append").save()
+            self.recover()
         else:
-            self.create(rows.schema, partition_by)
-        return align_to_schema(rows, self.schema())
+            self.publish(self.prepare(rows, partition_by), write=write)
+
+    def remove_load(self, run_time: datetime, season: int | None = None) -> None:
+        """Remove the rows that one run stored: those of ``season``, or else all of them.
+
+        Files that this :class:`Lake` wrote are deleted. Those of an earlier process only leave the
+        table, and :meth:`superseded_folders` lists them.
+        """
+        definition, nothing = self._definition(), f"draft-{new_id()}"
+        self._require_layout(BY_LOAD)
+        paths = self._partitions_of(lambda load: load[0] == run_time and season in (None, load[1]))
+        if paths:
+            self.publish(Draft(nothing, T.StructType(), BY_LOAD), paths)
+        folders = (f"{self.location}/{definition.data_folder}/{path}" for path in paths)
+        for own in self.lake.own_partitions.intersection(folders):
+            Folder(self._spark, own).delete()
+
+    def _partitions_of(self, is_wanted: Callable[[Load], bool]) -> list[str]:
+        return [path for path in self._live_partitions(self._find()) if is_wanted(_load_of(path))]
+
+    def _live_partitions(self, definition: Definition | None) -> list[str]:
+        if definition is None or not definition.partition_by:
+            return []
+        data = self._data(definition)
+        written = writes.written_partitions(data, definition.partition_by)
+        return sorted(set(written) - writes.retired_partitions(data))
 
     def _require_layout(self, partition_by: Sequence[str]) -> None:
-        if self.partition_columns() != tuple(partition_by):
+        if (layout := self._definition().partition_by) != tuple(partition_by):
             raise ValueError(
-                f"{self.catalog_name} is partitioned by {self.partition_columns()}, "
+                f"{self.catalog_name} is partitioned by {layout}, "
                 f"but this operation needs {tuple(partition_by)}"
             )
 
-    def _data_path(self) -> str:
-        return f"{self.location}/{self._definition().data_folder}"
+    def _data(self, definition: Definition) -> Folder:
+        return self._folder.child(definition.data_folder)
 
-    def _definition(self) -> _Definition:
+    def _definition(self) -> Definition:
         definition = self._find()
         if definition is None:
             raise LookupError(f"there is no table at {self.location}")
         return definition
 
-    def _find(self) -> _Definition | None:
+    def _find(self) -> Definition | None:
         """The newest definition, with the catalog brought up to date if it lags behind."""
         saved = [name for name in self._folder.names() if name.startswith("definition-")]
         if not saved:
             return None
         if self._registered is None or self._registered.file_name != saved[-1]:
-            definition = _Definition.from_json(self._folder.read_text(saved[-1]))
-            if self._number_in_catalog() < definition.number:
+            definition = Definition.from_json(self._folder.read_text(saved[-1]))
+            if self._entry.number() < definition.number:
                 self._register(definition)
             self._registered = definition
         return self._registered
 
-    def _number_in_catalog(self) -> int:
-        """Which definition the catalog's entry was made from, or 0. Others' tables are refused."""
-        if not self._spark.catalog.tableExists(self.catalog_name):
-            return 0
-        properties = dict(self._spark.sql(f"SHOW TBLPROPERTIES {self.catalog_name}").collect())
-        if properties.get(_HOME_PROPERTY) != self._home:
-            raise ValueError(f"{self.catalog_name} is taken by a table outside this lake")
-        return int(properties[_NUMBER_PROPERTY])
-
-    def _define(self, data_folder: str, schema: T.StructType, partition_by: Sequence[str]) -> None:
+    def _define(
+        self,
+        data_folder: str,
+        schema: T.StructType,
+        partition_by: Sequence[str],
+        merged_runs: Iterable[datetime] = (),
+    ) -> None:
+        if partition_by and partition_by[0] != WRITE:
+            raise ValueError(f"the first partition column must be {WRITE}")
         previous = self._find()
-        number = (previous.number if previous else self._number_in_catalog()) + 1
+        number = (previous.number if previous else self._entry.number()) + 1
         columns = evolve(T.StructType(), schema)
-        definition = _Definition(number, data_folder, columns, tuple(partition_by))
+        merged = tuple(sorted(time.isoformat() for time in merged_runs))
+        definition = Definition(number, data_folder, columns, tuple(partition_by), merged)
         self._folder.add_file(definition.file_name, definition.to_json().encode())
         self._register(definition)
         self._registered = definition
 
-    def _register(self, definition: _Definition) -> None:
-        """Build the catalog entry under another name first, so that it never looks half filled."""
-        sql = self._spark.sql
-        draft = f"{self._catalog_namespace}.{quoted(f'{self.name}_{uuid.uuid4().hex[:8]}')}"
-        namespace_path = text_literal(self.location.rpartition("/")[0])
-        data_path = text_literal(f"{self.location}/{definition.data_folder}")
-        partitions = ", ".join(map(quoted, definition.partition_by))
-        sql(f"CREATE NAMESPACE IF NOT EXISTS {self._catalog_namespace} LOCATION {namespace_path}")
-        sql(
-            f"CREATE TABLE {draft} ({_columns_ddl(definition.schema.fields)}) USING parquet "
-            f"OPTIONS (timeZone 'UTC') {f'PARTITIONED BY ({partitions})' if partitions else ''} "
-            f"LOCATION {data_path} {self._properties(definition)}"
-        )
-        if partitions:
-            self.lake.partition_session.sql(f"ALTER TABLE {draft} RECOVER PARTITIONS")
-        sql(f"DROP TABLE IF EXISTS {self.catalog_name}")
-        sql(f"ALTER TABLE {draft} RENAME TO {self.catalog_name}")
-
-    def _refresh(self) -> None:
-        if self.partition_columns():
-            self.lake.partition_session.sql(f"ALTER TABLE {self.catalog_name} RECOVER PARTITIONS")
-        self._spark.catalog.refreshTable(self.catalog_name)
+    def _register(self, definition: Definition) -> None:
+        if not self._entry.repoint(definition):
+            self._entry.rebuild(definition, self._live_partitions(definition))
 
-    def _alter(self, change: str) -> None:
-        self._spark.sql(f"ALTER TABLE {self.catalog_name} {change}")
 
-    def _properties(self, definition: _Definition) -> str:
-        home = f"'{_HOME_PROPERTY}' = '{self._home}'"
-        return f"TBLPROPERTIES ({home}, '{_NUMBER_PROPERTY}' = '{definition.number:d}')"
+def _load_of(path: str) -> Load:
+    values = writes.partition_values(path)
+    season = None if values[SEASON] is None else int(values[SEASON])
+    return Load(datetime.fromisoformat(values[STAMP]).replace(tzinfo=UTC), season)
 
 
 def _is_plain_name(name: str) -> bool:
     return re.fullmatch(r"[a-z][a-z0-9_]*", name) is not None
 
 
-def _new_data_folder() -> str:
-    return f"data-{uuid.uuid4().hex[:12]}"
-
-
-def _is_data_folder(name: str) -> bool:
-    return re.fullmatch(r"data-[0-9a-f]{12}", name) is not None
-
-
-def _columns_ddl(fields: Sequence[T.StructField]) -> str:
-    return T.StructType(list(fields)).toDDL()
-
-
-def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    # The zone is that of the stamps in folder names, which must not depend on the session's.
-    return rows.write.format("parquet").option("timeZone", "UTC").partitionBy(*partition_by)
+def _plain_spelling(namespace: str) -> str:
+    """A name for ``namespace`` that suits both the catalog and any file system."""
+    if _is_plain_name(namespace):
+        return namespace
+    return f"{re.sub('[^a-z0-9]', '_', namespace.lower())}_{zlib.crc32(namespace.encode()):08x}"

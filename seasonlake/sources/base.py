@@ -26,8 +26,13 @@ class Source(Protocol):
     def read(self) -> DataFrame:
         """The whole dataset."""
 
-    def batches(self, seasons: Iterable[int] | None = None) -> list[Batch]:
-        """Describe the seasons that have rows, or those among ``seasons``, in ascending order."""
+    def batches(
+        self, seasons: Iterable[int] | None = None, table: T.StructType | None = None
+    ) -> list[Batch]:
+        """Describe the seasons that have rows, or those among ``seasons``, in ascending order.
+
+        A batch may list a column that ``table`` has in the same type, even if the season lacks it.
+        """
 
     def read_batches(self, batches: Sequence[Batch], table: T.StructType) -> DataFrame:
         """The rows of ``batches``, with every column that any of them has.

@@ -1,6 +1,37 @@
-"""The sources stated in DuckDB SQL, from which the expected results of the jobs are built."""
+"""The sources stated in DuckDB SQL, from which the expected results of the jobs are built.
 
-from seasonlake.sources.csv_feed import CURRENT_FETCH, FETCH_LAYOUTS, LAYOUTS
+The datasets are listed here a second time on purpose: a slip in the loader's lists must fail a test.
+"""
+
+JSON_DATASETS = ("seasonal_rosters", "depth_charts")
+PERIODIC_TABLES = (
+    "pbp_data weekly_data seasonal_data weekly_rosters schedules injuries snap_counts".split()
+)
+
+# The fields of each CSV dataset in order. They are text unless marked.
+LAYOUTS = {
+    "win_totals": "market_id season:int team book win_line:double over_odds:int under_odds:int",
+    "sc_lines": "game_id season:int week:int side book spread:double odds:int",
+    "officials": "game_id season:int off_pos official_id official_name",
+    "draft_picks": "season:int draft_round:int pick:int team player_id player_name position college",
+    "draft_values": "chart pick:int pick_value:double",
+    "combine_data": (
+        "season:int ref_id player_name position school ht wt:int forty:double bench:int "
+        "vertical:double"
+    ),
+}
+
+_OTHER_SNAPSHOTS = ("team_desc", "player_ids", "qbr_nfl", "qbr_college")
+
+# Each dataset's key, target table and mode.
+FOOTBALL = [
+    (key, "teams" if key == "team_desc" else key.removesuffix("_data"), mode)
+    for mode, keys in (
+        ("periodic", (*PERIODIC_TABLES, *JSON_DATASETS)),
+        ("snapshot", (*LAYOUTS, *_OTHER_SNAPSHOTS)),
+    )
+    for key in keys
+]
 
 IS_JSON_OBJECT = "coalesce(json_type(TRY_CAST(payload AS JSON)) = 'OBJECT', false)"
 
@@ -60,10 +91,11 @@ def without_nans(table: str) -> str:
     return f"(SELECT * REPLACE ({replaced}) FROM {table})" if floats else table
 
 
-def csv_fields(dataset: str, fetch_no: int = CURRENT_FETCH) -> dict[str, str]:
+def csv_fields(dataset: str, fetch_no: int = 2) -> dict[str, str]:
     """The names and types of a download's fields."""
-    layout = FETCH_LAYOUTS.get((dataset, fetch_no), LAYOUTS[dataset])
-    return dict(field.split() for field in layout.split(", "))
+    dropped = " source_note" if (dataset, fetch_no) == ("win_totals", 1) else ""
+    fields = (field.partition(":") for field in (LAYOUTS[dataset] + dropped).split())
+    return {name: kind or "string" for name, _, kind in fields}
 
 
 def checked_csv_lines(dataset: str, fetch_no: int, which_fetches: str) -> str:
@@ -91,7 +123,7 @@ FROM (SELECT line_id, dataset, payload, {texts}
 )"""
 
 
-def csv_records(dataset: str, fetch_no: int = CURRENT_FETCH, keep: str = "") -> str:
+def csv_records(dataset: str, fetch_no: int = 2, keep: str = "") -> str:
     """The typed records of one download, after the line's columns listed in ``keep``."""
     fields = csv_fields(dataset, fetch_no)
     typed = ", ".join(f"TRY_CAST({name} AS {kind}) AS {name}" for name, kind in fields.items())

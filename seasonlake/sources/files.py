@@ -2,10 +2,10 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 
-_MICROSECONDS = {
+MICROSECONDS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
@@ -18,8 +18,8 @@ _RFC_4180 = {
 
 _WRITE_OPTIONS = {
     "parquet": {},
-    "csv": {**_RFC_4180, **_MICROSECONDS},
-    "json": _MICROSECONDS,
+    "csv": {**_RFC_4180, **MICROSECONDS},
+    "json": MICROSECONDS,
 }
 _READ_OPTIONS = {
     "parquet": {},
@@ -51,18 +51,19 @@ def read_files(
     file_format: str = "parquet",
     schema: T.StructType | None = None,
 ) -> DataFrame:
-    """Read the files at ``path``. Without a ``schema``, CSV and JSON cost a pass to infer one."""
+    """Read the files at ``path``. Without a ``schema``, every column of a CSV file is text."""
     reader = spark.read.format(file_format).options(**read_options(file_format))
-    if schema is not None:
-        reader = reader.schema(schema)
-    elif file_format == "csv":
-        reader = reader.option("inferSchema", "true")
-    return reader.load(path)
+    return reader.load(path, schema=schema)
+
+
+def file_writer(rows: DataFrame, file_format: str = "parquet") -> DataFrameWriter:
+    """A writer from whose files :func:`read_files` gives ``rows`` back, given their schema."""
+    return rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
 
 
 def write_files(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
-    """Export ``rows`` to the new folder ``path`` so that :func:`read_files` gives them back."""
-    rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format]).save(path)
+    """Export ``rows`` to the new folder ``path``."""
+    file_writer(rows, file_format).save(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

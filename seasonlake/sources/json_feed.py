@@ -4,9 +4,9 @@ A feed has one row per line, with its ``dataset``, its ``season`` and its text i
 Lines that are not exactly one JSON object are skipped; the quarantine job reports them.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property, reduce
-from itertools import groupby
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -16,13 +16,10 @@ from seasonlake.conventions import SEASON
 from seasonlake.functions import json_lines
 from seasonlake.functions.casts import convert
 from seasonlake.functions.names import quoted
-from seasonlake.operators.batches import cast_to_schema, filter_seasons, spread_over_cores
+from seasonlake.operators.batches import cast_to_schema, filter_seasons
 from seasonlake.operators.schema import evolve, stored_names
 from seasonlake.sources.base import Batch, column_names
 
-MAX_SEASON_MEMBERS = 100_000
-"""More pairs of season and member name than this mean that the feed uses data as names."""
-
 _TYPES = {
     "bigint": T.LongType(),
     "double": T.DoubleType(),
@@ -44,7 +41,9 @@ class JsonFeed:
     def read(self) -> DataFrame:
         return self.read_batches(self.batches(), T.StructType())
 
-    def batches(self, seasons: Iterable[int] | None = None) -> list[Batch]:
+    def batches(
+        self, seasons: Iterable[int] | None = None, table: T.StructType | None = None
+    ) -> list[Batch]:
         return _describe_seasons(filter_seasons(self._lines, seasons))
 
     def read_batches(self, batches: Sequence[Batch], table: T.StructType) -> DataFrame:
@@ -69,7 +68,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``is_object``, and for lines where it is true the map ``members``."""
     # Spark would repeat a projected parse in every filter on it; a generator runs it once.
     once = f"explode(array({json_lines.parse_line('payload')})) AS parsed"
-    parsed = spread_over_cores(lines).selectExpr("*", once)
+    parsed = lines.selectExpr("*", once)
     return parsed.selectExpr(
         "* EXCEPT (parsed)",
         f"{json_lines.is_object('parsed')} AS is_object",
@@ -142,19 +141,22 @@ def _stored_member(token: str, name: str, batches: Sequence[Batch], stored: T.St
 
 
 def _describe_seasons(lines: DataFrame) -> list[Batch]:
-    in_order = profile_members(lines, [SEASON]).orderBy(SEASON, "position", "column_name")
-    found = in_order.take(MAX_SEASON_MEMBERS + 1)
-    if len(found) > MAX_SEASON_MEMBERS:
-        raise ValueError("the feed has too many different member names to be a table")
-    return [_batch(season, list(rows)) for season, rows in groupby(found, lambda row: row[SEASON])]
+    """Only the schema is gathered: a row for each member name, with its facts per season."""
+    facts = F.struct(SEASON, "position", "data_type", "n_filled", "n_lines_opened")
+    members = profile_members(lines, [SEASON]).groupBy("column_name").agg(F.collect_list(facts))
+    by_season: dict[int, dict[str | None, Row]] = defaultdict(dict)
+    for name, seasons in members.collect():
+        for member in seasons:
+            by_season[member[SEASON]][name] = member
+    return [_batch(season, by_season[season]) for season in sorted(by_season)]
 
 
-def _batch(season: int, profile: list[Row]) -> Batch:
+def _batch(season: int, members: dict[str | None, Row]) -> Batch:
     """A member without any value stays untyped, so that it fits whatever type the table has."""
+    named = [(m.position, name, m) for name, m in members.items() if name not in (None, SEASON)]
     fields = [
-        T.StructField(row.column_name, _TYPES[row.data_type] if row.n_filled else T.NullType())
-        for row in profile
-        if row.column_name not in (None, SEASON)
+        T.StructField(name, _TYPES[member.data_type] if member.n_filled else T.NullType())
+        for _, name, member in sorted(named)
     ]
     schema = T.StructType([T.StructField(SEASON, T.IntegerType()), *fields])
-    return Batch(season, schema, sum(row.n_lines_opened for row in profile))
+    return Batch(season, schema, sum(member.n_lines_opened for member in members.values()))

@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Callable, Iterable, Sequence
-from functools import cache
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +10,12 @@ from pyspark.sql import types as T
 
 from seasonlake.conventions import SEASON
 from seasonlake.folders import Folder
+from seasonlake.functions.names import quoted
 from seasonlake.operators.batches import union_all, union_keeping_first_types
+from seasonlake.operators.schema import evolve
 from seasonlake.sources.base import Batch
 from seasonlake.sources.files import read_files
+from seasonlake.sources.text_files import NULL_MARKER, TextFiles
 
 
 class SeasonSource:
@@ -35,30 +38,72 @@ class SeasonSource:
     def read(self) -> DataFrame:
         return union_keeping_first_types([self._fetch(s) for s in sorted(self._available())])
 
-    def batches(self, seasons: Iterable[int] | None = None) -> list[Batch]:
+    def batches(
+        self, seasons: Iterable[int] | None = None, table: T.StructType | None = None
+    ) -> list[Batch]:
         available = set(self._available())
         wanted = available if seasons is None else set(seasons)
         if wanted - available and not self._skip_missing:
             raise LookupError(f"the source lacks the seasons {sorted(wanted - available)}")
-        if not wanted & available:
-            return []
-        rows = union_all(self._fetch(season).select(SEASON) for season in wanted & available)
+        return self._describe(sorted(wanted & available)) if wanted & available else []
+
+    def read_batches(self, batches: Sequence[Batch], table: T.StructType) -> DataFrame:
+        return union_keeping_first_types([self._fetch(batch.season) for batch in batches], table)
+
+    def _describe(self, seasons: list[int]) -> list[Batch]:
+        rows = union_all(self._fetch(season).select(SEASON) for season in seasons)
         return [
             Batch(season, self._fetch(season).schema, n_rows)
             for season, n_rows in sorted(rows.groupBy(SEASON).count().collect())
         ]
 
+
+class _TextSeasons(SeasonSource):
+    """Seasons fetched as raw rows of ``files``. One pass over all of them learns each one's types."""
+
+    def __init__(self, files: TextFiles, *arguments):
+        super().__init__(*arguments)
+        self._files = files
+
+    def read(self) -> DataFrame:
+        return self.read_batches(self.batches(), T.StructType())
+
     def read_batches(self, batches: Sequence[Batch], table: T.StructType) -> DataFrame:
-        return union_keeping_first_types([self._fetch(batch.season) for batch in batches], table)
+        """What is stored as text is not parsed first, so that ``1.50`` stays as it was written."""
+        final = reduce(evolve, (batch.schema for batch in batches), table)
+        texts = {field.name: field for field in final if field.dataType == T.StringType()}
+        schemas = [T.StructType([texts.get(f.name, f) for f in batch.schema]) for batch in batches]
+        frames = map(self._files.typed, (self._fetch(batch.season) for batch in batches), schemas)
+        return union_keeping_first_types(list(frames), table)
+
+    def _describe(self, seasons: list[int]) -> list[Batch]:
+        files = self._files
+        frames = [
+            raw.select(SEASON, *map(quoted, files.open_columns(raw)))
+            for raw in map(self._fetch, seasons)
+        ]
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+        names = rows.columns[1:]
+        facts = rows.groupBy(SEASON).agg(F.count("*"), *(F.expr(files.types_found(n)) for n in names))
+        return [
+            Batch(season, files.schema_of(self._fetch(season), dict(zip(names, found))), n_rows)
+            for season, n_rows, *found in sorted(facts.collect())
+        ]
 
 
 def season_folders(
-    spark: SparkSession, root: str, file_format: str = "parquet", skip_missing: bool = False
+    spark: SparkSession,
+    root: str,
+    file_format: str = "parquet",
+    skip_missing: bool = False,
+    column_types: str = "",
+    null_marker: str | None = NULL_MARKER,
 ) -> SeasonSource:
     """The dataset landed as ``<root>/season=1999/``, ``<root>/season=2000/`` and so on.
 
     Each folder is read by itself: reading ``root`` at once would drop the columns of later
-    seasons, or fail where a type has changed. Folders of other seasons are never listed.
+    seasons, or fail where a type has changed. Folders of other seasons are never listed. The last
+    two options are those of :class:`~seasonlake.sources.text_files.TextFiles`.
     """
 
     def available() -> list[int]:
@@ -68,7 +113,10 @@ def season_folders(
         found = (re.fullmatch(rf"{SEASON}=(\d+)", name) for name in folder.names())
         return [int(match[1]) for match in found if match]
 
-    def fetch(season: int) -> DataFrame:
-        return read_files(spark, f"{root}/{SEASON}={season}", file_format)
+    def fetch_with(read: Callable[[SparkSession, str], DataFrame]) -> Callable[[int], DataFrame]:
+        return lambda season: read(spark, f"{root}/{SEASON}={season}")
 
-    return SeasonSource(fetch, available, skip_missing)
+    if file_format == "parquet":
+        return SeasonSource(fetch_with(read_files), available, skip_missing)
+    files = TextFiles(file_format, column_types, null_marker)
+    return _TextSeasons(files, fetch_with(files.read_raw), available, skip_missing)

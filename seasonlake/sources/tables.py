@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
+from itertools import compress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import types as T
 
 from seasonlake.conventions import SEASON
 from seasonlake.functions.names import quoted
-from seasonlake.operators.batches import cast_to_schema, filter_seasons
+from seasonlake.operators.batches import cast_to_schema, filter_seasons, with_stored_names
 from seasonlake.session import cut_lineage
 from seasonlake.sources.base import Batch, Source, column_names
 
@@ -26,17 +27,27 @@ class TableSource:
 
     @cached_property
     def _rows(self) -> DataFrame:
-        return self._given if isinstance(self._given, DataFrame) else self._given()
+        rows = self._given if isinstance(self._given, DataFrame) else self._given()
+        return with_stored_names(rows, T.StructType())
 
     def read(self) -> DataFrame:
         return self._rows
 
-    def batches(self, seasons: Iterable[int] | None = None) -> list[Batch]:
+    def batches(
+        self, seasons: Iterable[int] | None = None, table: T.StructType | None = None
+    ) -> list[Batch]:
+        """Only the columns that ``table`` lacks, or has in another type, are read."""
         fields = self._rows.schema.fields
-        one_row_per_season = count_values_by_season(filter_seasons(self._rows, seasons)).collect()
+        settled = {(field.name, field.dataType) for field in table or []}
+        tests = [
+            "true" if (f.name, f.dataType) in settled else f"count({quoted(f.name)}) > 0"
+            for f in fields
+        ]
+        by_season = filter_seasons(self._rows, seasons).groupBy(SEASON)
+        facts = by_season.agg(F.count("*"), F.expr(f"array({', '.join(tests)}) AS present"))
         return [
-            Batch(season, T.StructType([f for f, n in zip(fields, n_values) if n]), n_rows)
-            for season, n_rows, n_values in sorted(one_row_per_season)
+            Batch(season, T.StructType(list(compress(fields, present))), n_rows)
+            for season, n_rows, present in sorted(facts.collect())
         ]
 
     def read_batches(self, batches: Sequence[Batch], table: T.StructType) -> DataFrame:
@@ -50,11 +61,3 @@ def split_by_season(source: Source) -> TableSource:
     This pays when an unpartitioned table is committed season by season, as into a database.
     """
     return TableSource(lambda: cut_lineage(source.read(), SEASON))
-
-
-def count_values_by_season(rows: DataFrame) -> DataFrame:
-    """Per season, ``n_rows`` and ``n_values``: each column's non-null count, in column order."""
-    counts = ", ".join(f"count({quoted(name)})" for name in rows.columns)
-    return rows.groupBy(SEASON).agg(
-        F.count("*").alias("n_rows"), F.expr(f"array({counts})").alias("n_values")
-    )

@@ -1,21 +1,24 @@
 """Streams that append to a table exactly once.
 
-Each delivery is stored in partitions of its own. If a stream stops between storing a delivery and
-noting that it did, the restart writes the same partitions again rather than a second copy.
+Each delivery is one write, named by its number. If a stream stops between storing a delivery and
+noting that it did, the restart finds that write and adds no second copy. The table has the layout of
+any periodic table, so a stream can continue a backfill.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from seasonlake.conventions import SEASON
+from seasonlake.conventions import SEASON, STAMP, WRITE
 from seasonlake.functions.casts import FLOATS
 from seasonlake.functions.names import column
-from seasonlake.operators.batches import nans_to_nulls, stamp_rows
+from seasonlake.operators.batches import nans_to_nulls, stamp_rows, with_stored_names
 from seasonlake.operators.loads import rows_to_store
 from seasonlake.sinks.lake import LakeTable
+from seasonlake.sources.files import MICROSECONDS
 from seasonlake.sources.json_feed import JsonFeed
 from seasonlake.streaming.deliveries import start_stream
 
@@ -28,21 +31,20 @@ def append_rows(
     def store(rows: DataFrame, number: int) -> None:
         table.put_delivery(rows.hint("rebalance", SEASON), number)
 
-    return start_stream(nans_to_nulls(stamp_rows(stream, run_time)), table, store, every=every)
+    return start_stream(stamp_rows(_storable(stream), run_time), table, store, every=every)
 
 
 def append_distinct_rows(
-    stream: DataFrame, table: LakeTable, every: str | None = None
+    stream: DataFrame, table: LakeTable, run_time: datetime, every: str | None = None
 ) -> StreamingQuery:
-    """Append each row unless an equal one came before, in this start or in any earlier one.
+    """Append each row unless the stream had an equal one before, in this start or an earlier one.
 
-    The rows seen are looked up in the stream's state, so the table is never read back.
+    The stream's state holds the SHA-256 of each row seen, so the table is never read back.
     """
-    # The state compares bytes, by which -0.0 is not 0.0. Adding zero gives both the same bytes.
-    floats = [field for field in stream.schema if isinstance(field.dataType, FLOATS)]
-    one_zero = {f.name: column(f.name) + F.lit(0).cast(f.dataType) for f in floats}
-    unseen = nans_to_nulls(stream).withColumns(one_zero).dropDuplicates()
-    return start_stream(unseen, table, table.put_delivery, every=every)
+    rows = _storable(stream).drop(STAMP)
+    # No stored column has the name of the lake's own, so the digest can borrow it.
+    unseen = rows.withColumn(WRITE, _digest(rows.schema)).dropDuplicates([WRITE]).drop(WRITE)
+    return append_rows(unseen, table, run_time, every)
 
 
 def append_json_lines(
@@ -56,3 +58,17 @@ def append_json_lines(
             table.put_delivery(rows_to_store(feed, batches, table.schema(), run_time), number)
 
     return start_stream(lines, table, store, every=every)
+
+
+def _storable(stream: DataFrame) -> DataFrame:
+    return nans_to_nulls(with_stored_names(stream, T.StructType()))
+
+
+def _digest(schema: T.StructType) -> Column:
+    # Adding zero makes -0.0 the 0.0 that it equals.
+    values = [
+        (column(f.name) + 0 if isinstance(f.dataType, FLOATS) else column(f.name)).alias(f.name)
+        for f in sorted(schema, key=lambda field: field.name)
+    ]
+    as_json = F.to_json(F.struct(*values), {**MICROSECONDS, "timeZone": "UTC"})
+    return F.unhex(F.sha2(as_json, 256))

@@ -25,15 +25,12 @@ def watch_folder(
     schema: T.StructType,
     file_format: str = "parquet",
     files_per_delivery: int | None = None,
-    state_partitions: int | None = None,
 ) -> DataFrame:
     """The rows of the files that land in ``folder``, oldest file first.
 
-    A stream's first start fixes its ``state_partitions`` for good. The default is one per core.
+    The session's shuffle partitions at a stream's first start fix those of its state for good.
     """
-    partitions = str(state_partitions or spark.sparkContext.defaultParallelism)
-    settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": partitions}
-    session = isolated_session(spark, settings)
+    session = isolated_session(spark, STATE_SETTINGS)
     reader = session.readStream.format(file_format).options(**read_options(file_format))
     if files_per_delivery:
         reader = reader.option("maxFilesPerTrigger", files_per_delivery)

@@ -1,30 +1,54 @@
 """Tables of running totals that follow a stream.
 
-Spark keeps the totals as state and hands over only the keys that a delivery changed. Each total
-includes a count, which only grows, so merging by the highest count is safe to repeat.
+Spark keeps the totals as state and hands over only the keys that a delivery changed. Just these are
+appended, so a delivery costs what it changes and touches no stored file. Each total includes a
+count, which only grows, so the current version of a key is the one with the highest count.
 """
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from seasonlake.operators.upsert import upsert
-from seasonlake.sinks.lake import LakeTable
+from seasonlake.operators.upsert import highest_versions
+from seasonlake.sinks.lake import BY_WRITE, LakeTable
 from seasonlake.streaming.deliveries import start_stream
 
-PART = "_part"
-"""The partition column of a summary table. A delivery rewrites only the parts that it touches."""
+
+@dataclass(frozen=True)
+class Totals:
+    """A kind of summary table: versions of each ``key``, ordered by the column ``count``."""
+
+    key: tuple[str, ...]
+    count: str
+
+    def follow(self, totals: DataFrame, table: LakeTable, every: str | None) -> StreamingQuery:
+        """Append the changes of the streaming aggregate ``totals`` to ``table``."""
+
+        def store(changed: DataFrame, number: int) -> None:
+            table.put_delivery(changed.hint("rebalance"), number, BY_WRITE)
+
+        return start_stream(totals, table, store, "update", every)
+
+    def read(self, table: LakeTable) -> DataFrame:
+        """The current version of each key."""
+        return highest_versions(table.read(), self.key, [self.count])
+
+    def compact(self, table: LakeTable) -> None:
+        """Keep only the current versions. Run this while the stream is stopped."""
+        table.recover()
+        table.rewrite(self.read(table))
+
+
+INJURY_STATUS = Totals(("player_id",), "n_reports")
+DAILY_PLAYS = Totals(("play_day", "posteam"), "n_rows")
 
 
 def track_injury_status(
-    reports: DataFrame, table: LakeTable, n_parts: int = 8, every: str | None = None
+    reports: DataFrame, table: LakeTable, every: str | None = None
 ) -> StreamingQuery:
-    """Keep one row per player with the newest report's status, in whatever order reports come.
-
-    Players are spread over ``n_parts`` partitions; the number must stay the same for a table.
-    """
+    """Keep ``INJURY_STATUS``: each player's newest status, in whatever order reports come."""
     newest = F.max(F.struct("date_modified", "report_status"))
     status = (
         reports.where(F.col("date_modified").isNotNull() & (F.col("player_id") != ""))
@@ -35,15 +59,14 @@ def track_injury_status(
             newest["date_modified"].alias("last_reported"),
             newest["report_status"].alias("report_status"),
         )
-        .withColumn(PART, F.pmod(F.xxhash64("player_id"), F.lit(n_parts)))
     )
-    return _keep_totals(status, table, ["player_id"], "n_reports", every)
+    return INJURY_STATUS.follow(status, table, every)
 
 
 def count_daily_plays(
     plays: DataFrame, table: LakeTable, every: str | None = None
 ) -> StreamingQuery:
-    """Keep counts per day of play and team with the ball. A late row updates its own day."""
+    """Keep ``DAILY_PLAYS``: counts per day and team with the ball. A late row updates its day."""
     counts = (
         plays.where(F.col("time_of_day").isNotNull() & (F.col("posteam") != ""))
         .groupBy(F.to_date("time_of_day").alias("play_day"), "posteam")
@@ -53,21 +76,5 @@ def count_daily_plays(
             F.count_if(F.isnull("yards_gained") | F.isnan("yards_gained")).alias("n_missing_yards"),
             F.max("time_of_day").alias("last_play_at"),
         )
-        .withColumn(PART, F.year("play_day"))
     )
-    return _keep_totals(counts, table, ["play_day", "posteam"], "n_rows", every)
-
-
-def _keep_totals(
-    totals: DataFrame, table: LakeTable, key: Sequence[str], count: str, every: str | None
-) -> StreamingQuery:
-    def store(changed: DataFrame, _: int) -> None:
-        # The merge reads the changes twice, and the state must be updated only once. The shuffle
-        # sheds the sort order of the state, with which Spark 4.1 fails to reuse a cached frame.
-        changed = changed.repartition(*key).persist()
-        try:
-            upsert(table, changed, key, rank_by=[count], partition_by=PART)
-        finally:
-            changed.unpersist()
-
-    return start_stream(totals, table, store, "update", every)
+    return DAILY_PLAYS.follow(counts, table, every)

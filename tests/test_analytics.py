@@ -203,13 +203,13 @@ def assert_ratings_solve_their_equations(result, schedules, weight):
         assert found[key] == pytest.approx(expected, abs=ratings.TOLERANCE)
 
 
-@pytest.mark.parametrize(("weight", "per_task"), [(0.8, 100), (0.1, 1)], ids=["tasks", "joins"])
-def test_ratings_agree_with_an_exact_solution(frame, weight, per_task):
+@pytest.mark.parametrize("weight", [0.8, 0.1])
+def test_ratings_agree_with_an_exact_solution(frame, weight):
     schedules = [
         (1, "A", "B", 30, 0), (1, "A", "B", 3, 10), (1, "B", "C", 7, 7), (1, "a", "D", 1, 0),
         (1, "A", "A", 9, 0), (1, "C", "E", None, 3), (2, "A", "B", 0, 14),
     ]
-    result = ratings.rate_teams(frame(SCHEDULES, *schedules), weight, per_task)
+    result = ratings.rate_teams(frame(SCHEDULES, *schedules), weight)
     assert_ratings_solve_their_equations(result, schedules, weight)
 
 

@@ -6,7 +6,6 @@ import random
 import pytest
 from pyspark.sql import types as T
 
-from seasonlake.sources import json_feed
 from seasonlake.sources.json_feed import JsonFeed, good_lines, profile_members, read_members
 from tests.support import INF, bag, rows
 
@@ -99,10 +98,10 @@ def test_members_that_differ_only_in_case_are_both_kept(lines):
     assert bag(members) == rows((0, "a", "b", 9))
 
 
-def test_a_feed_that_uses_data_as_names_is_refused(lines, monkeypatch):
-    monkeypatch.setattr(json_feed, "MAX_SEASON_MEMBERS", 5)
-    with pytest.raises(ValueError, match="too many different member names"):
-        JsonFeed(lines([f'{{"player {n}":1}}' for n in range(6)])).batches()
+def test_many_members_in_many_seasons_are_all_described(lines):
+    payloads = [json.dumps({f"m{n + i}": 1 for i in range(100)}) for n in range(0, 4000, 100)]
+    batches = JsonFeed(lines(*[payloads] * 26)).batches()
+    assert [(len(batch.schema), batch.n_rows) for batch in batches] == [(4001, 40)] * 26
 
 
 def describe_by_hand(payload):

@@ -4,13 +4,14 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from seasonlake.errors import IncompatibleBatch
 from seasonlake.folders import Folder
 from seasonlake.operators.batches import stamp_rows
 from seasonlake.session import isolated_session, metadata_frame
-from seasonlake.sinks.lake import Lake, private_lake
+from seasonlake.sinks.lake import BY_LOAD, Lake, private_lake
 from tests.support import T1, T2, bag, breaking, data_files, rows
 
 
@@ -67,7 +68,7 @@ def test_untyped_nulls_become_text_and_fit_any_column(table, frame):
 
 def test_awkward_names_and_paths_survive(spark, frame, tmp_path):
     names = ["desc", "a b", "x.y", "back`tick", "it's", "a,b", "ø=1"]
-    root = str(tmp_path / "the team's lake")
+    root = str(tmp_path / "the team's 100% lake")
     table = private_lake(spark, root).table("games")
     table.add_load(stamp_rows(frame("season int, id int", (1999, 0)), T1))
     wide = spark.range(1).select(F.lit(2000).alias("season"), *(F.lit(n).alias(n) for n in names))
@@ -136,11 +137,8 @@ def test_stamps_do_not_depend_on_the_time_zone_of_a_session(spark, lake):
 
 def test_files_left_by_a_killed_writer_never_become_rows(spark, lake, table, frame):
     table.add_load(stamp_rows(frame("id int, season int", (1, 1999)), T1))
-    (stored,) = data_files(table)
-    for leftover in (".spark-staging-1", "_temporary/0/task_202501010000_0001_m_000000"):
-        folder = stored.parents[2] / leftover / stored.parents[1].name / "season=2000"
-        folder.mkdir(parents=True)
-        (folder / stored.name).write_bytes(stored.read_bytes())
+    never_published = table.prepare(stamp_rows(frame("x int, season int", (9, 2000)), T1), BY_LOAD)
+    assert table.superseded_folders() == [f"{table.location}/{never_published.name}"]
     restarted = private_lake(spark, lake.root).table("games")
     restarted.add_load(stamp_rows(frame("id int, season int", (2, 2000)), T2))
     assert bag(restarted.read()) == rows((1, 1999, T1), (2, 2000, T2))
@@ -207,3 +205,37 @@ def test_a_second_writer_cannot_overwrite_a_definition(spark, tmp_path):
     with pytest.raises(FileExistsError):
         folder.add_file("definition", b"other")
     assert folder.read_text("definition") == "ø"
+
+
+@pytest.fixture
+def statements(monkeypatch):
+    """The SQL statements that any session runs."""
+    run, seen = SparkSession.sql, []
+    monkeypatch.setattr(SparkSession, "sql", lambda s, text: seen.append(text) or run(s, text))
+    return seen
+
+
+def test_a_refresh_with_the_same_columns_never_hides_the_table(table, frame, statements):
+    table.replace(frame("id int", (1,)))
+    statements.clear()
+    table.replace(frame("id int", (2,)))
+    assert not any("DROP" in text or "RENAME" in text for text in statements)
+    assert bag(table.read()) == rows((2,))
+
+
+def test_an_append_registers_only_its_own_partitions(table, frame, statements):
+    table.add_load(stamp_rows(frame("id int, season int", (1, 1999), (2, 2000)), T1))
+    statements.clear()
+    table.add_load(stamp_rows(frame("id int, season int", (3, 2001)), T2))
+    assert [text.count("PARTITION") for text in statements] == [1]
+    assert table.read().count() == 3
+
+
+def test_any_namespace_will_do_and_stays_inside_the_lake(lake, frame):
+    names = ["lake", "Lake", "nfl-2024", "nfl_2024", "../ø", "2024"]
+    for name in names:
+        lake.table("games", name).replace(frame("name string", (name,)))
+    for name in names:
+        (table,) = lake.tables(name)
+        assert bag(table.read()) == rows((name,))
+    assert len(list(Path(lake.root).iterdir())) == len(names)

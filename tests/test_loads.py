@@ -6,8 +6,9 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from seasonlake.errors import IncompatibleBatch
+from seasonlake.errors import IncompatibleBatch, WriteFailed
 from seasonlake.operators.loads import append_season, backfill, replace_snapshot, stage_season
+from seasonlake.sinks.catalog import CatalogEntry
 from seasonlake.sinks.lake import private_lake
 from seasonlake.sources.json_feed import JsonFeed
 from seasonlake.sources.tables import TableSource
@@ -45,11 +46,37 @@ def test_seasons_without_rows_create_no_table(table, frame):
     assert not table.exists()
 
 
-def test_a_rerun_appends_again_but_a_retry_does_not(table, frame):
-    source = seasons_of({1999: frame("id int", (1,))})
-    for run_time in (T1, T2, T2):
-        backfill(source, table, [1999], run_time)
-    assert bag(table.read()) == rows((1, 1999, T1), (1, 1999, T2))
+def test_a_season_is_appended_again_unless_the_call_says_that_it_is_a_retry(table, frame):
+    for value in (1, 2):
+        append_season(seasons_of({1999: frame("id int", (value,))}), table, 1999, T1)
+    source = seasons_of({1999: frame("id int", (3,)), 2000: frame("id int", (4,))})
+    backfill(source, table, [1999, 2000], T1, resume_from=T1)
+    assert bag(table.read()) == rows((1, 1999, T1), (2, 1999, T1), (4, 2000, T1))
+    assert table.loads() == [(T1, 1999), (T1, 2000)]
+
+
+def test_a_failed_season_adds_no_column_and_may_return_with_another_type(spark, table, frame, caplog):
+    frames = {1: frame("id bigint", (1,)), 3: frame("later int", (3,))}
+    with pytest.raises(WriteFailed):
+        backfill(seasons_of(frames | {2: breaking(spark, "note")}), table, [1, 2, 3], T1)
+    assert table.schema().names == ["id", "season", "_date_loaded"]
+    assert "the source broke" in caplog.text
+
+    repaired = seasons_of(frames | {2: frame("note string", ("x",))})
+    backfill(repaired, table, [1, 2, 3], T2, resume_from=T1)
+    assert bag(table.read(), "note", "later") == rows((None, None), ("x", None), (None, 3))
+
+
+def test_only_a_failed_task_has_the_halves_written_again(table, frame, monkeypatch):
+    def die(*_):
+        raise OSError("the catalog is down")
+
+    source = seasons_of({season: frame("id int", (season,)) for season in (1, 2)})
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(CatalogEntry, "switch_partitions", die)
+        backfill(source, table, [1, 2], T1)
+    backfill(source, table, [1, 2], T2, resume_from=T1)
+    assert bag(table.read()) == rows((1, 1, T1), (2, 2, T1)) and len(data_files(table)) == 2
 
 
 @pytest.mark.parametrize("seasons_per_commit", [None, 1, 2])

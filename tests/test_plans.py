@@ -1,6 +1,7 @@
 """The properties of the physical plans on which behaviour at scale depends."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -18,7 +19,9 @@ from seasonlake.quality.feeds import snapshot_changes
 from seasonlake.quality.profiles import approx_frequent_values, value_drift_by_season
 from seasonlake.quality.schema_drift import infer_batch_schemas
 from seasonlake.session import isolated_session, shared_folder
-from tests.support import T1, T2, delivered, physical_plan, seasons_of
+from seasonlake.sinks.lake import private_lake
+from seasonlake.sources.tables import TableSource
+from tests.support import T1, T2, breaking, data_files, delivered, physical_plan, seasons_of
 
 
 def final_plan(frame):
@@ -32,16 +35,30 @@ def verbose(spark):
 
 
 @pytest.mark.parametrize("key", ["pbp_data", "depth_charts"])
-def test_a_large_backfill_is_one_scan_without_a_shuffle_or_python(verbose, table, monkeypatch, key):
-    # Large means that the seasons have many rows and the files have many splits.
-    monkeypatch.setattr(loads, "SMALL_SEASON_ROWS", 0)
-    verbose.conf.set("spark.sql.files.maxPartitionBytes", 100)
+def test_a_backfill_is_one_scan_and_one_rebalance_without_python(verbose, table, key):
     source = delivered_datasets(verbose, delivered("sf0.001"))[key].source
     batches = source.batches(DEFAULT_SEASONS)
     plan = physical_plan(loads.rows_to_store(source, batches, table.schema(), T1))
     assert plan.count("FileScan") == 1
     assert re.search(r"PushedFilters: \[[^\]]*season", plan)
-    assert "Exchange" not in plan and "Python" not in plan
+    assert plan.count("Exchange") == plan.count("REBALANCE") == 1 and "Python" not in plan
+
+
+def test_small_seasons_become_one_file_each_and_a_hot_one_is_split(spark, lake):
+    session = isolated_session(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"})
+    interleaved = session.range(600_000, numPartitions=40).selectExpr(
+        "int(IF(id % 3 > 0, 0, id % 26)) AS season", "xxhash64(id) AS noise"
+    )
+    table = private_lake(session, lake.root).table("games")
+    loads.backfill(TableSource(interleaved), table, range(26), T1)
+    files = Counter(path.parent.name for path in data_files(table))
+    assert 2 < files.pop("season=0") < 20 and list(files.values()) == [1] * 25
+
+
+def test_describing_an_update_reads_no_column_that_the_table_has(spark):
+    rows = breaking(spark).selectExpr("1 AS season", "id", "'x' AS added")
+    (batch,) = TableSource(rows).batches([1], rows.drop("added").schema)
+    assert (batch.schema.names, batch.n_rows) == (["season", "id", "added"], 100)
 
 
 def test_variant_options_and_columns_reach_the_scan(verbose):
@@ -103,7 +120,12 @@ def test_counts_and_their_totals_share_one_scan(spark, job):
     assert final_plan(job(spark, delivered("sf0.001"))).count("FileScan") == 1
 
 
-def test_a_cluster_never_falls_back_on_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_on_a_local_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_finding_the_shared_folder_leaves_the_checkpoint_folder_alone(spark):
+    assert shared_folder(spark) and spark.sparkContext.getCheckpointDir() is None

@@ -155,3 +155,28 @@ def test_the_command_line_loads_a_database(database, monkeypatch):
 def test_the_command_line_says_how_to_resume(lake, tmp_path, caplog):
     assert main(["--source", str(tmp_path / "nothing"), "--lake", lake.root]) == 1
     assert "--resume-from" in caplog.text and "pbp_data" in caplog.text
+
+
+def test_an_update_leaves_its_last_season_in_staging(target, datasets):
+    run_loader(target, datasets, pick="games", seasons=[1998], run_time=T1)
+    run_loader(target, datasets, pick="games", run_time=T2)
+    table = target.table("games")
+    assert bag(table.staging().read()) == rows((2024, 3, T2))
+    assert bag(table.read()) == rows((1998, 1, T1), (1999, 2, T2), (2024, 3, T2))
+
+
+def test_csv_folders_keep_their_values_through_the_command_line(lake, tmp_path):
+    landed = {
+        "schedules/season=2020": "gametime,wind,week\n17:00,4,1\n",
+        "schedules/season=2021": "gametime,wind,week\n13:00,-,2\n",
+        "player_ids": "ref_id,zip,draft_year\n71,0071,2001\n",
+    }
+    for folder, content in landed.items():
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / "part.csv").write_text(content)
+    where = ["--source", str(tmp_path), "--lake", lake.root, "--catalog-prefix", lake.catalog_prefix]
+    how = ["--folders", "csv", "--null-marker", "-", "--column-types", "schedules", "week string"]
+    assert main([*where, *how, "--pick", "schedules", "player_ids"]) == 0
+    games = lake.table("schedules").read()
+    assert bag(games, "gametime", "wind", "week") == rows(("17:00", 4, "1"), ("13:00", None, "2"))
+    assert bag(lake.table("player_ids").read().drop("_date_loaded")) == rows(("71", "0071", 2001))

@@ -4,12 +4,13 @@ from datetime import UTC, date, datetime
 
 import pytest
 
+from seasonlake.operators.loads import backfill
 from seasonlake.sources.base import read_season
 from seasonlake.sources.files import FILE_FORMATS, read_files, write_files
 from seasonlake.sources.seasons import season_folders
 from seasonlake.sources.tables import TableSource
 from seasonlake.sources.variants import Variant
-from tests.support import INF, NAN, bag, rows, seasons_of
+from tests.support import INF, NAN, T1, bag, rows, seasons_of
 
 AWKWARD_TEXTS = [
     None, "", " ", '""', '"', "NA", "null", "\\N", "#comment", "a,b", 'say "hi"', "back\\",
@@ -110,3 +111,62 @@ def test_options_match_exactly_and_unset_ones_restrict_nothing(frame, variant, k
         (4, "REG", "WR "), (5, "REG", None), (6, None, "TE"),
     )
     assert sorted(bag(variant.select(weekly), "id")) == [(n,) for n in kept]
+
+
+@pytest.fixture
+def landed(spark, tmp_path):
+    """Makes a source whose seasons, from 0 on, are files with the given contents."""
+
+    def land(file_format, *contents, **options):
+        for season, content in enumerate(contents):
+            (tmp_path / f"season={season}").mkdir()
+            (tmp_path / f"season={season}" / "part").write_text(content)
+        return season_folders(spark, str(tmp_path), file_format, **options)
+
+    return land
+
+
+def test_a_csv_column_is_typed_only_if_no_value_changes(landed):
+    columns = {
+        "clock string": ("17:00", "09:30"),
+        "jersey string": ("01", "12"),
+        "signed string": ("+1", "2"),
+        "code string": ("1e5", "2"),
+        "huge string": ("12345678901234567890", "1"),
+        "no_day string": ("2023-02-30", "2023-02-01"),
+        "whole bigint": ("-3", "NA"),
+        "fraction double": ("1", "2.5e-1"),
+        "flag boolean": ("True", "false"),
+        "day date": ("2020-09-13", ""),
+        "at timestamp_ntz": ("2020-09-13 17:00:00", "2020-09-13T17:00:00.5"),
+    }
+    header = [column.split()[0] for column in columns]
+    read = landed("csv", "\n".join(map(",".join, [header, *zip(*columns.values())]))).read()
+    assert [" ".join(column) for column in read.drop("season").dtypes] == [*columns]
+    assert bag(read, "clock", "jersey", "whole", "fraction") == rows(
+        ("17:00", "01", -3, 1.0), ("09:30", "12", None, 0.25)
+    )
+
+
+@pytest.mark.parametrize(
+    "files",
+    [
+        ("csv", "id,wind\n0,4.5\n", "id,wind\n1,\n", "id,wind\n2,NA\n"),
+        ("json", '{"id":0,"wind":4.5}', '{"id":1,"wind":null}', '{"id":2}'),
+    ],
+    ids=["csv", "json"],
+)
+def test_a_season_without_values_fits_a_numeric_column(landed, table, files):
+    backfill(landed(*files), table, range(3), T1, seasons_per_commit=2)
+    assert bag(table.read(), "id", "wind") == rows((0, 4.5), (1, None), (2, None))
+
+
+def test_csv_numbers_enter_a_text_column_as_they_were_written(landed):
+    assert bag(landed("csv", "line\neven\n", "line\n1.50\n").read(), "line") == rows(("even",), ("1.50",))
+
+
+def test_a_value_that_breaks_its_declared_type_fails_the_read(landed):
+    source = landed("csv", "week\n01\n", "week\nbye\n", column_types="week int, absent date")
+    assert bag(read_season(source, 0)) == rows((1, 0))
+    with pytest.raises(Exception, match="column 'week' of type int cannot hold bye"):
+        source.read().collect()

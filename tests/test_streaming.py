@@ -5,12 +5,24 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from seasonlake.conventions import DELIVERY
+from seasonlake.conventions import STAMP
+from seasonlake.operators.history import read_pinned, roll_back
+from seasonlake.operators.loads import backfill
+from seasonlake.operators.reports import column_fill
+from seasonlake.operators.rewrite import compact
+from seasonlake.session import isolated_session
 from seasonlake.sinks.lake import LakeTable
 from seasonlake.streaming.appends import append_distinct_rows, append_json_lines, append_rows
 from seasonlake.streaming.deliveries import watch_folder
-from seasonlake.streaming.summaries import PART, count_daily_plays, track_injury_status
-from tests.support import NAN, T1, T2, bag, rows
+from seasonlake.streaming.summaries import (
+    DAILY_PLAYS,
+    INJURY_STATUS,
+    count_daily_plays,
+    track_injury_status,
+)
+from tests.support import NAN, T1, T2, T3, bag, data_files, rows, seasons_of
+
+REPORTS = "player_id string, date_modified timestamp_ntz, report_status string"
 
 
 @pytest.fixture
@@ -39,8 +51,7 @@ def deliver_and_crash(deliver, monkeypatch):
 
     def land_and_crash(*args):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="killed"):
-            for name in ("put_partitions", "put_delivery"):
-                patch.setattr(LakeTable, name, then_die(getattr(LakeTable, name)))
+            patch.setattr(LakeTable, "put_delivery", then_die(LakeTable.put_delivery))
             deliver(*args)
 
     return land_and_crash
@@ -52,19 +63,19 @@ def test_rows_are_appended_once_despite_a_crash(table, deliver, deliver_and_cras
     deliver_and_crash(lambda s: append_rows(s, table, T1), columns, (2001, 1.0))
     assert table.read().count() == 3
     deliver(lambda s: append_rows(s, table, T2), columns, (2000, 2.0), (None, 3.0))
-    assert bag(table.read().drop(DELIVERY)) == rows(
-        (2000, None, T1), (2000, None, T1), (2001, 1.0, T2), (2000, 2.0, T2), (None, 3.0, T2)
+    assert bag(read_pinned(table)) == bag(table.read()) == rows(
+        (2000, None, T1), (2000, None, T1), (2001, 1.0, T1), (2000, 2.0, T2), (None, 3.0, T2)
     )
 
 
 def test_repeats_are_dropped_across_restarts(table, deliver, deliver_and_crash):
     def start(stream):
-        return append_distinct_rows(stream, table)
+        return append_distinct_rows(stream, table, T1)
 
     columns = "season int, id string, x double"
     deliver_and_crash(start, columns, (1, None, NAN), (1, "a", 0.5), (1, "a", 0.5), (1, "z", 0.0))
     deliver(start, columns, (1, None, None), (1, "a", 0.5), (1, "A", 0.5), (1, "z", -0.0))
-    assert bag(table.read().drop(DELIVERY)) == rows(
+    assert bag(table.read().drop(STAMP)) == rows(
         (1, None, None), (1, "a", 0.5), (1, "A", 0.5), (1, "z", 0.0)
     )
 
@@ -88,12 +99,11 @@ def test_a_late_report_is_counted_but_does_not_become_the_status(table, deliver,
     def start(stream):
         return track_injury_status(stream, table)
 
-    columns = "player_id string, date_modified timestamp_ntz, report_status string"
-    long_ago, today = datetime(2009, 9, 1), datetime(2024, 9, 1)
+    columns, long_ago, today = REPORTS, datetime(2009, 9, 1), datetime(2024, 9, 1)
     deliver(start, columns, ("a", today, "Out"), ("b", today, None), ("c", today, "Out"))
     deliver_and_crash(start, columns, ("a", today, "out "), ("b", long_ago, "Out"))
     deliver(start, columns, ("a", long_ago, "zzz"), ("", today, "Out"), ("c", None, "Probable"))
-    assert bag(table.read().drop(PART)) == rows(
+    assert bag(INJURY_STATUS.read(table)) == rows(
         ("a", 3, long_ago, today, "out "),
         ("b", 2, long_ago, today, None),
         ("c", 1, today, today, "Out"),
@@ -110,6 +120,49 @@ def test_daily_counts_are_updated_after_each_delivery(table, deliver):
     deliver(start, columns, (night, "VOR", 1, NAN), (newest, "VOR", 0, 1.0), (None, "VOR", 1, 1.0))
     assert bag(table.read(), "n_rows") == rows((1,), (1,))
     deliver(start, columns, (noon, "VOR", None, None), (noon, "", 1, 1.0))
-    assert bag(table.read().drop(PART)) == rows(
+    assert bag(DAILY_PLAYS.read(table)) == rows(
         (date(2003, 9, 7), "VOR", 2, 1, 2, night), (date(2024, 1, 1), "VOR", 1, 0, 0, newest)
     )
+
+
+def test_one_table_is_backfilled_streamed_into_rolled_back_and_compacted(table, frame, deliver):
+    columns = "id int, season int"
+    backfill(seasons_of({1: frame("id int", (10,))}), table, [1], T1)
+    deliver(lambda s: append_rows(s, table, T2), columns, (11, 1), (20, 2))
+    for _ in range(2):
+        deliver(lambda s: append_rows(s, table, T3), columns, (21, 2))
+    backfill(seasons_of({3: frame("id int", (30,))}), table, [3], T3)
+    assert roll_back(table, T2) == [1, 2] and table.read().count() == 4
+    compact(table)
+    assert bag(table.read()) == rows((10, 1, T1), (21, 2, T3), (30, 3, T3))
+
+
+def test_a_small_delivery_leaves_the_other_players_files_alone(table, deliver):
+    def start(stream):
+        return track_injury_status(stream, table)
+
+    deliver(start, REPORTS, *((f"p{n}", datetime(2024, 9, 1), "Out") for n in range(2000)))
+    files = data_files(table)
+    deliver(start, REPORTS, *((f"p{n}", datetime(2024, 9, 2), "Fit") for n in range(40)))
+    assert files < data_files(table) and table.read().count() == 2040
+    INJURY_STATUS.compact(table)
+    assert bag(table.read(), "n_reports", "report_status") == {(1, "Out"): 1960, (2, "Fit"): 40}
+
+
+def test_members_of_any_name_are_stored_and_reported_under_it(table, deliver):
+    def start(stream):
+        return append_json_lines(stream, table, T1)
+
+    lines = "season int, payload string"
+    deliver(start, lines, (1, '{"team":"a","Team":"b","_delivery":"c","${x}":1,"_write":2}'))
+    deliver(start, lines, (2, '{"Team":"d","${x}":2.5,"_DATE_LOADED":"e"}'))
+    members = [name for name in table.schema().names if name not in ("season", STAMP)]
+    assert bag(column_fill(table.read(), members), "column_name", "n_filled") == rows(
+        ("team", 1), ("Team", 2), ("_delivery", 1), ("${x}", 2), ("_write", 1), ("_DATE_LOADED", 1)
+    )
+
+
+def test_the_state_has_the_partitions_that_the_session_asks_for(spark, frame, tmp_path):
+    session = isolated_session(spark, {"spark.sql.shuffle.partitions": "37"})
+    stream = watch_folder(session, str(tmp_path), frame("id int").schema)
+    assert stream.sparkSession.conf.get("spark.sql.shuffle.partitions") == "37"

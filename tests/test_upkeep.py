@@ -6,6 +6,8 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
+from seasonlake import Dataset, Mode, Variant
+from seasonlake.folders import Folder
 from seasonlake.operators import reports
 from seasonlake.operators.history import read_latest_loads, read_pinned, roll_back
 from seasonlake.operators.loads import backfill, replace_snapshot, stage_season
@@ -13,7 +15,8 @@ from seasonlake.operators.reload import compare_seasons, replace_seasons, sync_s
 from seasonlake.operators.rewrite import compact, merge_columns
 from seasonlake.operators.upsert import merge_injury_reports, upsert
 from seasonlake.session import isolated_session
-from seasonlake.sinks.lake import private_lake
+from seasonlake.sinks.catalog import CatalogEntry
+from seasonlake.sinks.lake import LakeTable, private_lake
 from seasonlake.sources.tables import TableSource
 from tests.support import NAN, T1, T2, T3, bag, breaking, data_files, rows, seasons_of
 
@@ -51,6 +54,61 @@ def test_rolling_back_deletes_one_run_and_touches_no_other_file(spark, lake, tab
         assert bag(reader.read()) == rows((1, 10, T1), (2, 20, T1), (1, 10, T3))
 
 
+def test_rolling_back_an_earlier_process_deletes_nothing_but_lists_its_files(spark, lake, table, source):
+    for run_time in (T1, T2):
+        backfill(source((1, 10)), table, [1], run_time)
+    files, later = data_files(table), private_lake(spark, lake.root).table("games")
+    roll_back(later, T2)
+    table.recover()
+    assert bag(later.read()) == bag(table.read()) == rows((1, 10, T1))
+    assert data_files(table) == files and len(later.superseded_folders()) == 1
+
+
+def test_a_run_that_a_compaction_merged_cannot_be_rolled_back(spark, lake, table, source):
+    for season, run_time in ((1, T1), (1, T2), (2, T3)):
+        backfill(source((1, 10), (2, 20)), table, [season], run_time)
+    compact(table)
+    merge_columns(table, old="id", new="game")
+    later = private_lake(spark, lake.root).table("games")
+    with pytest.raises(ValueError, match="compaction"):
+        roll_back(later, T2)
+    assert roll_back(later, T3) == [2]
+    assert bag(later.read()) == rows((1, 10, T2))
+
+
+def test_a_season_with_only_other_variants_replaces_nothing(table, frame):
+    def professionals(level):
+        ratings = TableSource(frame("season int, level string", (1, level)))
+        return Dataset("ratings", "ratings", Mode.PERIODIC, ratings, Variant(level="nfl"))
+
+    backfill(professionals("nfl"), table, [1], T1)
+    replace_seasons(professionals("college"), table, [1], T2)
+    assert bag(table.read()) == rows((1, "nfl", T1))
+
+
+@pytest.mark.parametrize("step", [(Folder, "rename"), (CatalogEntry, "switch_partitions")])
+def test_a_merge_that_stops_in_its_commit_loses_no_key(spark, lake, table, frame, monkeypatch, step):
+    def die(*_):
+        raise OSError("the writer was killed")
+
+    def publish_and_die(*arguments):
+        patch.setattr(*step, die)
+        publish(*arguments)
+
+    merge = {"key": ["part", "id"], "rank_by": ["version"], "partition_by": "part"}
+    columns, publish = "part int, id int, version int", LakeTable.publish
+    before, after = rows((1, 1, 1), (1, 2, 1)), rows((1, 1, 2), (1, 2, 1))
+    upsert(table, frame(columns, *before), **merge)
+    files = data_files(table)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(LakeTable, "publish", publish_and_die)
+        upsert(table, frame(columns, (1, 1, 2)), **merge)
+    assert files < data_files(table) and bag(table.read()) == before
+    assert bag(private_lake(spark, lake.root).table("games").read()) in (before, after)
+    upsert(table, frame(columns, (1, 1, 2)), **merge)
+    assert bag(table.read()) == after
+
+
 def test_rolling_back_works_after_widening_and_whatever_the_session_prefers(spark, lake, frame):
     dynamic = isolated_session(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     table = private_lake(dynamic, lake.root).table("games")
