@@ -52,8 +52,8 @@ def align_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cast_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The plays converted for a table with some narrower types: rounded, never truncated."""
-    plays = read_table(spark, data_dir, "pbp_data")
+    """The plays converted for a table with some narrower types: rounded, and null for NaN."""
+    plays = batches.nans_to_nulls(read_table(spark, data_dir, "pbp_data"))
     return batches.cast_to_schema(plays, T.StructType.fromDDL(COMPACT_PLAY_COLUMNS))
 
 
