@@ -38,11 +38,12 @@ def test_odd_rows(texts):
     docs = with_clashing_columns(texts(*ODD_TEXTS, (None, ""), (7, LONG_TEXT + "!")))
     assert bag(find_copies(docs), *VERDICT) == rows(
         *((1, 1, 3, True), (2, 1, 3, False), (None, 1, 3, False), (None, None, 1, True)),
+        (3, 3, 1, True),
         *((4, 4, 2, True), (4, 4, 2, True), (5, 5, 1, True), (6, 6, 1, True), (7, 7, 1, True)),
     )
     kept = drop_copies(docs)
     assert kept.dtypes == docs.dtypes
-    assert bag(kept, "doc_id", "hash") == rows(*((i, "hash") for i in (1, 4, None, 5, 6, 7)))
+    assert bag(kept, "doc_id", "hash") == rows(*((i, "hash") for i in (1, 3, 4, None, 5, 6, 7)))
 
 
 def test_an_empty_table(texts):
