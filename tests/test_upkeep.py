@@ -126,7 +126,8 @@ def test_replacing_a_season_can_be_repeated(table, source):
     for _ in range(2):
         replace_seasons(source((1, 11), (2, 21)), table, [2, 3], T3, remove_missing=True)
     assert bag(table.read()) == rows((1, 10, T1), (1, 10, T2), (2, 21, T3))
-    assert len(data_files(table)) == 3
+    unused = tuple(folder.removeprefix("file:") + "/" for folder in table.superseded_folders())
+    assert sum(not str(file).startswith(unused) for file in data_files(table)) == 3
 
 
 def test_an_empty_source_removes_nothing_unless_asked_to(table, source):
