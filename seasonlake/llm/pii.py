@@ -108,7 +108,8 @@ def _read(texts: pa.Array) -> _Reading:
     plain = keys[~is_node]
     is_common = np.isin(keys[nodes], plain[pc.is_in(plain, pa.array(keys[nodes]))])
     is_linked = _is_distinctive(symbols[nodes]) & ~is_common
-    families = _edges(nodes, owners[nodes], keys[nodes], spellings[nodes], is_linked)
+    settings = spellings.take(nodes[:, None] + np.arange(-2, 3), mode="clip")
+    families = _edges(nodes, owners[nodes], keys[nodes], spellings[nodes], settings, is_linked)
     graph = skip_chain.Graph(_features(words, symbols, nodes, families[0], is_common), families)
     return _Reading(data, offsets, words, matches, nodes, matched[nodes] >= 0, graph)
 
@@ -155,13 +156,19 @@ def _edges(
     owners: np.ndarray,
     keys: np.ndarray,
     spellings: np.ndarray,
+    settings: np.ndarray,
     is_linked: np.ndarray,
 ) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Three families: neighbours, and distant successive mentions in the same or another case."""
+    """Three families: neighbours, and distant successive mentions in the same or another case.
+
+    Mentions amid the same tokens, their ``settings``, are not linked. They hold the same evidence,
+    and the loops of a repeated line would count it over and over.
+    """
     lefts = np.flatnonzero((np.diff(nodes) == 1) & (np.diff(owners) == 0))
     mentions = np.flatnonzero(is_linked)
     mentions = mentions[np.argsort(keys[mentions], kind="stable")]
     follows = (np.diff(keys[mentions]) == 0) & (np.diff(nodes[mentions]) > WINDOW)
+    follows &= np.diff(settings[mentions], axis=0).any(axis=1)
     earlier, later = mentions[:-1][follows], mentions[1:][follows]
     same = spellings[earlier] == spellings[later]
     return [(lefts, lefts + 1), (earlier[same], later[same]), (earlier[~same], later[~same])]
@@ -177,8 +184,11 @@ def _features(
     """The symbols around each node, each with whether a space precedes it, and three flags.
 
     The flags tell whether the chain goes on to either side, and whether the document also has the
-    word as a plain lower-case one.
+    word as a plain lower-case one. Only numbers show their length: that of a word says nothing
+    about its label, and the field would fit it as noise.
     """
+    is_word = (symbols < tokens.N_SHAPES) & (symbols // tokens.SHAPE_LENGTHS != tokens.DIGITS)
+    symbols = symbols - is_word * (symbols % tokens.SHAPE_LENGTHS)
     ends = words.starts + pc.binary_length(words.values).to_numpy()
     spaced = 2 * symbols + (words.starts != np.roll(ends, 1))
     spaced[words.bounds[words.bounds < len(spaced)]] |= 1

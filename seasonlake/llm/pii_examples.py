@@ -33,10 +33,14 @@ _INTRODUCTIONS = (
     "my name is {full}",
     "{user_first}.{user_last}@{host}",
     "{user_first}_{user_last}@{host}",
-    "{mailbox}",
+    *("{mailbox}", "{mailbox} {word}", "{mailbox} {word} {third}"),
 )
 _NUMBERS = ("{phone}: {number}", "{phone}. {number}", "{phone} {number}", "{number_with_area}")
-_THINGS = ("{thing}", "{thing} {other}", "{thing} {other} {third}", "{thing} {other}.")
+_THINGS = (
+    *("{thing}", "{thing} {other}", "{thing} {other} {third}", "{thing} {other}."),
+    *("{acronym} {thing}", "{thing}-{other}", "{thing}: {other}", "({thing} {figure})"),
+    *(" ".join(["{thing}"] * 6), "{thing} | {other} | {third}"),
+)
 _DECOYS = ("{figure}", "{figure}", "{cue}", "{desk}@{host}", "{desk}.{serial}@{host}")
 _KINDS = {
     **dict.fromkeys(("first", "last", "full", "user_first", "user_last"), "name"),
@@ -59,7 +63,9 @@ def plant(passage: str, rng: random.Random) -> tuple[str, list[Span]]:
     parts = [[(word, None)] for word in passage.split(" ")]
     for phrase in _phrases(rng):
         ending = rng.choice(("", "", "", ",", ".", f". {_word(rng).title()}", "\n"))
-        parts.insert(rng.randint(0, len(parts)), [*phrase, (ending, None)])
+        # Phrases often open or close the text, or the field would see too few of them there.
+        place = rng.choices((0, len(parts), rng.randint(0, len(parts))), (1, 1, 18))[0]
+        parts.insert(place, [*phrase, (ending, None)])
 
     text, spans = bytearray(), []
     for part in parts:
@@ -79,7 +85,8 @@ def _phrases(rng: random.Random) -> Iterator[list[tuple[str, str | None]]]:
     mentions = rng.choices(known or ("{first}", "{last}", "{full}"), k=rng.randint(0, 4))
     thing = _word(rng)
     things = {"thing": thing.title(), "other": _word(rng).title(), "desk": thing}
-    decoys = [rng.choice(_THINGS)] * rng.choice((1, 1, 2, 3, 12)) + rng.choices(_DECOYS, k=4)
+    repeated = [rng.choice(_THINGS)] * rng.choice((1, 1, 2, 3, 12))
+    decoys = [*repeated, rng.choice(_THINGS), *rng.choices(_DECOYS, k=4)]
     for template in (introduction, *mentions, rng.choice(_NUMBERS), *decoys):
         values = {**person, **things, **_fillers(rng)}
         yield [
@@ -108,7 +115,9 @@ def _fillers(rng: random.Random) -> dict[str, str]:
         **{role: rng.choice(words).title() for role, words in CUES.items()},
         "phone": rng.choice((str.title, str.lower))(rng.choice(CUES["phone"])),
         "cue": f"{rng.choice(rng.choice([*CUES.values()]))} {_word(rng)}",
+        "word": _word(rng),
         "third": _word(rng).title(),
+        "acronym": _word(rng, 2, 5).upper(),
         "host": f"{_word(rng)}{rng.choice(('', '7', '.example'))}.{_word(rng, 2, 3)}",
         "serial": _number(rng, ("#", "##")),
         "number": _number(rng, _PHONE_FORMS),

@@ -70,7 +70,7 @@ def fit(
     n_labels: int,
     n_features: int,
     steps: int = 120,
-    penalty: float = 0.1,
+    penalty: float = 0.25,
 ) -> Field:
     """The field under which ``labels`` are most likely, with an L2 ``penalty``, found by Adam."""
     field = Field(
