@@ -173,7 +173,7 @@ def train(
 
 
 def perplexities(docs: DataFrame, model: LanguageModel, lane_bytes: int = 256 << 20) -> DataFrame:
-    """Each ``doc_id`` that has tokens, with ``n_tokens`` and their ``perplexity``.
+    """Each ``doc_id`` whose text is not blank, with ``n_tokens`` and their ``perplexity``.
 
     Rows that share an id are scored as one document. The corpus is dealt to one lane for each
     ``lane_bytes`` of text, and every lane meets its own copy of the shards. That bounds the work of
@@ -186,7 +186,8 @@ def perplexities(docs: DataFrame, model: LanguageModel, lane_bytes: int = 256 <<
     def answer(messages: pa.Table, counts: pa.Table) -> pa.Table:
         return _score_shard(messages, counts, order, smoothing)
 
-    asked = map_texts(docs, partial(model.layout.deal, n_lanes), _MESSAGE)
+    worded = docs.where(F.col("text").rlike(r"\S"))
+    asked = map_texts(worded, partial(model.layout.deal, n_lanes), _MESSAGE)
     copies = model.counts.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
     answers = (
         asked.groupBy("shard", "lane")
