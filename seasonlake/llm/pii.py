@@ -110,7 +110,7 @@ def _read(texts: pa.Array) -> _Reading:
     is_linked = _is_distinctive(symbols[nodes]) & ~is_common
     settings = spellings.take(nodes[:, None] + np.arange(-2, 3), mode="clip")
     families = _edges(nodes, owners[nodes], keys[nodes], spellings[nodes], settings, is_linked)
-    graph = skip_chain.Graph(_features(words, symbols, nodes, families[0], is_common), families)
+    graph = skip_chain.Graph(_features(words, symbols, nodes, families, is_common), families)
     return _Reading(data, offsets, words, matches, nodes, matched[nodes] >= 0, graph)
 
 
@@ -159,7 +159,7 @@ def _edges(
     settings: np.ndarray,
     is_linked: np.ndarray,
 ) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Three families: neighbours, and distant successive mentions in the same or another case.
+    """Three families: neighbours, and successive mentions in the same or another case.
 
     Mentions amid the same tokens, their ``settings``, are not linked. They hold the same evidence,
     and the loops of a repeated line would count it over and over.
@@ -167,7 +167,7 @@ def _edges(
     lefts = np.flatnonzero((np.diff(nodes) == 1) & (np.diff(owners) == 0))
     mentions = np.flatnonzero(is_linked)
     mentions = mentions[np.argsort(keys[mentions], kind="stable")]
-    follows = (np.diff(keys[mentions]) == 0) & (np.diff(nodes[mentions]) > WINDOW)
+    follows = (np.diff(keys[mentions]) == 0) & (np.diff(nodes[mentions]) > 1)
     follows &= np.diff(settings[mentions], axis=0).any(axis=1)
     earlier, later = mentions[:-1][follows], mentions[1:][follows]
     same = spellings[earlier] == spellings[later]
@@ -178,14 +178,14 @@ def _features(
     words: tokens.Tokens,
     symbols: np.ndarray,
     nodes: np.ndarray,
-    neighbours: tuple[np.ndarray, np.ndarray],
+    families: list[tuple[np.ndarray, np.ndarray]],
     is_common: np.ndarray,
 ) -> np.ndarray:
-    """The symbols around each node, each with whether a space precedes it, and three flags.
+    """The symbols around each node with whether a space precedes them, its cue, and four flags.
 
-    The flags tell whether the chain goes on to either side, and whether the document also has the
-    word as a plain lower-case one. Only numbers show their length: that of a word says nothing
-    about its label, and the field would fit it as noise.
+    The flags tell whether the chain goes on to either side, whether the node has a skip edge, and
+    whether the document also has the word as a plain lower-case one. Only numbers show their
+    length: that of a word says nothing about its label, and the field would fit it as noise.
     """
     is_word = (symbols < tokens.N_SHAPES) & (symbols // tokens.SHAPE_LENGTHS != tokens.DIGITS)
     symbols = symbols - is_word * (symbols % tokens.SHAPE_LENGTHS)
@@ -198,12 +198,32 @@ def _features(
     seen = np.where(inside, spaced[around * inside], 2 * _SYMBOL["beyond the text"])
 
     flags = 4 * is_common.astype(np.int64)
-    flags[neighbours[0]] += 1
-    flags[neighbours[1]] += 2
-    features = np.vstack([seen, flags])
+    (lefts, rights), *skips = families
+    flags[lefts] |= 1
+    flags[rights] |= 2
+    for ends in skips:
+        flags[np.concatenate(ends)] |= 8
+    features = np.vstack([seen, _introductions(seen[WINDOW::-1] // 2), flags])
     return features + _TEMPLATE_SIZE * np.arange(len(features))[:, None]
 
 
+def _introductions(backwards: np.ndarray) -> np.ndarray:
+    """A number for the cue before a node's run of capitalised words and its place in that run.
+
+    ``backwards`` holds the symbol of each node and of the tokens before it, nearest first. A cue
+    counts only if at most a mark, or the verb of "name is", parts it from the run. The features of
+    single tokens cannot express that, and would take any capital near a cue for a name.
+    """
+    roles = [_SYMBOL[role] for role in ("title", "greeting", "naming")]
+    place = np.cumprod(backwards[:-2] // tokens.SHAPE_LENGTHS == tokens.TITLE, axis=0).sum(axis=0)
+    near, far = np.take_along_axis(backwards, np.array([place, place + 1]), axis=0)
+    is_bridge = np.isin(near, [_SYMBOL[mark] for mark in ".,:"])
+    is_bridge |= (far == _SYMBOL["naming"]) & (near == _SYMBOL["being"])
+    cue = np.where(is_bridge, far, near)
+    role = np.select([cue == role for role in roles], range(1, len(roles) + 1))
+    return (role * WINDOW + place) * 2 + (is_bridge & (role > 0))
+
+
 def _tag_slice(field: skip_chain.Field, docs: pa.RecordBatch) -> pa.RecordBatch:
     reading = _read(docs["text"])
     graph, words, nodes = reading.graph, reading.words, reading.nodes

@@ -15,6 +15,7 @@ CUES = {
     "title": "mr mrs ms dr prof herr frau monsieur madame mme señor señora sr sra".split(),
     "greeting": "dear lieber liebe estimado estimada sincerely regards".split(),
     "naming": "name nom nombre author autor auteur".split(),
+    "being": "is ist est es".split(),
     "phone": "phone tel telephone telefon teléfono téléphone mobile fax call".split(),
     "at": ["at"],
     "dot": ["dot"],
