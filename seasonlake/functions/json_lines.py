@@ -61,7 +61,7 @@ def inferred_type(token: str) -> str:
     kinds = f"""bit_or(CASE
         WHEN {token} IS NULL THEN 0
         WHEN {token} IN ('true', 'false') THEN {_BOOLEAN}
-        WHEN NOT {_is_number(token)} THEN {_OTHER}
+        WHEN NOT {is_number(token)} THEN {_OTHER}
         WHEN {_if_written_whole(token)} IS NOT NULL THEN {_WHOLE}
         ELSE {_FRACTION} END)"""
     return f"""CASE
@@ -71,9 +71,14 @@ def inferred_type(token: str) -> str:
         ELSE 'string' END"""
 
 
+def is_number(token: str) -> str:
+    """Whether ``token`` is a number; null if it is null."""
+    return f"(left({token}, 1) NOT IN ('{_MARK}', '{{', '[', 't', 'f'))"
+
+
 def has_fraction(token: str) -> str:
     """Whether ``token`` is a number that is not whole."""
-    return f"({_is_number(token)} AND {_as_double(token)} != rint({_as_double(token)}))"
+    return f"({is_number(token)} AND {_as_double(token)} != rint({_as_double(token)}))"
 
 
 def token_value(token: str, data_type: T.DataType) -> str:
@@ -113,7 +118,7 @@ def _whole_double(token: str) -> str:
 
 def _other_as_text(token: str) -> str:
     return f"""CASE
-        WHEN NOT {_is_number(token)} THEN {_replace_mark(token, _MARK, "")}
+        WHEN NOT {is_number(token)} THEN {_replace_mark(token, _MARK, "")}
         WHEN contains({token}, '.') THEN {as_text(_as_double(token), T.DoubleType())}
         ELSE replace({token}, '"') END"""
 
@@ -123,11 +128,7 @@ def _replace_mark(json_text: str, old: str, new: str) -> str:
     return f"""regexp_replace({json_text}, {string}, '"{new}$1')"""
 
 
-def _is_number(token: str) -> str:
-    return f"(left({token}, 1) NOT IN ('{_MARK}', '{{', '[', 't', 'f'))"
-
-
 def _if_written_whole(token: str) -> str:
     # The parser writes every number that had a point or an exponent with a point.
-    is_whole = f"{_is_number(token)} AND NOT contains({token}, '.')"
+    is_whole = f"{is_number(token)} AND NOT contains({token}, '.')"
     return f"IF({is_whole}, TRY_CAST({token} AS bigint), NULL)"

@@ -111,6 +111,33 @@ YEARLY_UPDATE_REPORT = " UNION ALL ".join(
     for key, table, mode in FOOTBALL
 )
 
+
+def _updated_tables(key: str, table: str, mode: str) -> str:
+    rows, stamp = _source_rows(key), later_from(2023)
+    if mode == "snapshot":
+        return f"""
+SELECT 'lake' AS schema_name, table_name, _date_loaded, n_rows, first_season, last_season,
+       (SELECT count(*) FROM (DESCRIBE SELECT * FROM {rows}))::INT AS n_columns
+FROM ({_dataset_report(key, table, mode, SECOND_RUN)}) WHERE n_rows > 0"""
+    columns = f"SELECT season, column_name FROM {filled_columns(key, IN_RANGE)} WHERE n_filled > 0"
+    if key in JSON_DATASETS:
+        columns = f"""SELECT season, unnest(['season', column_name]) AS column_name
+                      FROM {MEMBER_PROFILE} WHERE dataset = '{key}' AND {IN_RANGE}"""
+    return f"""(
+WITH batches AS (SELECT season, count(*) AS n FROM {rows} WHERE {IN_RANGE} GROUP BY season),
+present AS ({columns})
+SELECT 'lake' AS schema_name, '{table}' AS table_name, {stamp} AS _date_loaded,
+       sum(n)::BIGINT AS n_rows, min(season) AS first_season, max(season) AS last_season,
+       (SELECT count(DISTINCT column_name) FROM present)::INT AS n_columns
+FROM batches GROUP BY _date_loaded
+UNION ALL
+SELECT 'lake_staging', '{table}', {stamp}, n, season, season, count(DISTINCT column_name)::INT
+FROM batches JOIN present USING (season)
+WHERE season = (SELECT max(season) FROM batches HAVING count(*) > 1) GROUP BY season, n)"""
+
+
+TABLES_AFTER_UPDATE = " UNION ALL ".join(_updated_tables(*dataset) for dataset in FOOTBALL)
+
 SNAPSHOT_TABLE_SIZES = " UNION ALL ".join(
     f"""
 SELECT '{table}' AS table_name, count(*) AS n_rows,

@@ -4,10 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seasonlake.conventions import DEFAULT_SEASONS, SEASON, STAMP
+from seasonlake.conventions import DEFAULT_NAMESPACE, DEFAULT_SEASONS, SEASON, STAGING_SUFFIX, STAMP
 from seasonlake.jobs.common import FIRST_RUN, SECOND_RUN, read_columns
 from seasonlake.operators.batches import union_all
-from seasonlake.operators.reports import count_by_run, describe_tables, summarize_tables
+from seasonlake.operators.reports import (
+    count_by_run,
+    describe_tables,
+    summarize_runs,
+    summarize_tables,
+)
 from seasonlake.plans.presets import delivered_datasets
 from seasonlake.plans.run import report_datasets, run_loader
 from seasonlake.sinks.lake import private_lake
@@ -31,6 +36,20 @@ def load_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_datasets(lake, datasets)
 
 
+def update_filled_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a lake until 2022, catch up on two seasons, and show what each run left in each table.
+
+    The report covers the staging namespace too, where each dataset's last batch can be inspected.
+    """
+    datasets, lake = delivered_datasets(spark, data_dir).values(), private_lake(spark)
+    run_loader(lake, datasets, seasons=DEFAULT_SEASONS[:-2], run_time=FIRST_RUN, stage_first_load=True)
+    run_loader(lake, datasets, seasons=DEFAULT_SEASONS[-2:], run_time=SECOND_RUN)
+    return union_all(
+        summarize_runs(spark, lake.tables(name)).select(F.lit(name).alias("schema_name"), "*")
+        for name in (DEFAULT_NAMESPACE, DEFAULT_NAMESPACE + STAGING_SUFFIX)
+    ).drop("n_values")
+
+
 def load_picked_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the scouts their own namespace with the injuries of 2016 to 2022, counted by season.
 

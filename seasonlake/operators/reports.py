@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from seasonlake.conventions import SEASON, STAMP
 from seasonlake.functions.names import quoted, text_literal
 from seasonlake.operators.batches import union_all
-from seasonlake.operators.schema import new_columns, source_name
+from seasonlake.operators.schema import new_columns, source_name, without_stamp
 from seasonlake.session import metadata_frame
 from seasonlake.sinks.base import Table
 
@@ -60,6 +60,35 @@ def count_by_run(spark: SparkSession, tables: Sequence[Table]) -> DataFrame:
     return by_run.agg(F.sum("n_rows").alias("n_rows"))
 
 
+def summarize_runs(spark: SparkSession, tables: Sequence[Table]) -> DataFrame:
+    """One row per ``table_name`` and stamp: its rows, their span of seasons and non-null values.
+
+    ``n_values`` and the table's ``n_columns`` leave out the stamp. The values are read only if
+    ``n_values`` is used.
+    """
+    columns = f"table_name string, {STAMP} timestamp, {SEASON} int, n_columns int, n_values int"
+    labelled = [metadata_frame(spark, [], columns)]
+    for table in tables:
+        if names := without_stamp(table.schema()).names:
+            filled = ", ".join(f"nvl2({quoted(name)}, true, NULL)" for name in names)
+            labelled.append(
+                table.read().selectExpr(
+                    f"{text_literal(table.name)} AS table_name",
+                    STAMP,
+                    f"TRY_CAST({SEASON if SEASON in names else 'NULL'} AS int) AS {SEASON}",
+                    f"{len(names)} AS n_columns",
+                    f"size(array_compact(array({filled}))) AS n_values",
+                )
+            )
+    return union_all(labelled).groupBy("table_name", STAMP).agg(
+        F.count("*").alias("n_rows"),
+        F.min(SEASON).alias("first_season"),
+        F.max(SEASON).alias("last_season"),
+        F.max("n_columns").alias("n_columns"),
+        F.sum("n_values").alias("n_values"),
+    )
+
+
 def summarize_tables(spark: SparkSession, tables: Sequence[Table]) -> DataFrame:
     """One row per table, even an empty one: its size, its span of seasons and its latest stamp."""
     widths = [(table.name, len(table.schema())) for table in tables]

@@ -34,11 +34,13 @@ def run_loader(
     run_time: datetime | None = None,
     resume_from: datetime | None = None,
     seasons_per_commit: int | None = None,
+    stage_first_load: bool = False,
 ) -> datetime:
     """Load the picked ``datasets`` into ``target`` and return the time stamped on their rows.
 
     Snapshots are replaced and periodic tables get ``seasons`` appended, even seasons that they
     hold already. The update of an existing table leaves its last season in the staging table.
+    With ``stage_first_load``, so does the load of several seasons into a new table.
 
     The first error ends the run with :class:`RunStopped`, and what was loaded until then stays. To
     finish such a run, pass its time as ``resume_from``: every snapshot and season stored at or
@@ -53,7 +55,8 @@ def run_loader(
         table = target.table(dataset.table, namespace)
         try:
             if dataset.mode is Mode.PERIODIC:
-                update = {"stage_last": table.exists(), "resume_from": resume_from}
+                stage_last = stage_first_load or table.exists()
+                update = {"stage_last": stage_last, "resume_from": resume_from}
                 backfill(dataset, table, seasons, run_time, seasons_per_commit, **update)
             elif not _refreshed_since(table, resume_from):
                 replace_snapshot(dataset.read(), table, run_time)

@@ -5,7 +5,7 @@ Lines that are not exactly one JSON object are skipped; the quarantine job repor
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, Row
@@ -29,10 +29,13 @@ _TYPES = {
 
 
 class JsonFeed:
-    """The source for one dataset's lines, given as a DataFrame or a function that makes one."""
+    """The source for one dataset's lines, given as a DataFrame or a function that makes one.
 
-    def __init__(self, lines: DataFrame | Callable[[], DataFrame]):
-        self._given = lines
+    A row has its line's season and the line's columns in ``keep``, not any members of those names.
+    """
+
+    def __init__(self, lines: DataFrame | Callable[[], DataFrame], keep: Sequence[str] = ()):
+        self._given, self._keep = lines, keep
 
     @cached_property
     def _lines(self) -> DataFrame:
@@ -44,19 +47,22 @@ class JsonFeed:
     def batches(
         self, seasons: Iterable[int] | None = None, table: T.StructType | None = None
     ) -> list[Batch]:
-        return _describe_seasons(filter_seasons(self._lines, seasons))
+        kept = [self._lines.schema[name] for name in self._keep]
+        own = T.StructType([T.StructField(SEASON, T.IntegerType()), *kept])
+        return _describe_seasons(filter_seasons(self._lines, seasons), own)
 
     def read_batches(self, batches: Sequence[Batch], table: T.StructType) -> DataFrame:
         """One scan reads all seasons: each line's season decides how its members are converted."""
         table = reduce(evolve, (batch.schema for batch in batches), table)
-        names = [name for name in column_names(batches) if name != SEASON]
+        own = [SEASON, *self._keep]
+        names = [name for name in column_names(batches) if name not in own]
         lines = filter_seasons(self._lines, [batch.season for batch in batches])
-        rows, tokens = _tokens(lines, names, keep=[SEASON])
+        rows, tokens = _tokens(lines, names, keep=own)
         values = [
             _stored_member(token, name, batches, table[stored_name])
             for token, name, stored_name in zip(tokens, names, stored_names(names, table))
         ]
-        return cast_to_schema(rows.selectExpr(SEASON, *values), table)
+        return cast_to_schema(rows.selectExpr(*own, *values), table)
 
 
 def dataset_lines(feed: DataFrame, dataset: str) -> DataFrame:
@@ -76,6 +82,21 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def check_lines(lines: DataFrame, numbers: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Add the first ``reason`` for which a line is damaged, or null.
+
+    It is ``empty``, ``not_object``, or ``bad_number`` if a member that ``numbers`` lists for the
+    line's dataset holds anything but a number or null. Digits in quotes are text.
+    """
+    reason = F.when(F.expr("coalesce(payload, '') = ''"), "empty")
+    reason = reason.when(~F.col("is_object"), "not_object")
+    for dataset, names in numbers.items():
+        for name in names:
+            is_number = F.expr(json_lines.is_number(json_lines.member_token("members", name)))
+            reason = reason.when((F.col("dataset") == dataset) & ~is_number, "bad_number")
+    return parse_lines(lines).withColumn("reason", reason).drop("is_object", "members")
+
+
 def good_lines(lines: DataFrame) -> DataFrame:
     """The lines that are one JSON object, with its ``members``."""
     return parse_lines(lines).where("is_object").drop("is_object")
@@ -140,7 +161,7 @@ def _stored_member(token: str, name: str, batches: Sequence[Batch], stored: T.St
     return f"CASE {' '.join(cases)} END AS {quoted(stored.name)}"
 
 
-def _describe_seasons(lines: DataFrame) -> list[Batch]:
+def _describe_seasons(lines: DataFrame, own: T.StructType) -> list[Batch]:
     """Only the schema is gathered: a row for each member name, with its facts per season."""
     facts = F.struct(SEASON, "position", "data_type", "n_filled", "n_lines_opened")
     members = profile_members(lines, [SEASON]).groupBy("column_name").agg(F.collect_list(facts))
@@ -148,15 +169,15 @@ def _describe_seasons(lines: DataFrame) -> list[Batch]:
     for name, seasons in members.collect():
         for member in seasons:
             by_season[member[SEASON]][name] = member
-    return [_batch(season, by_season[season]) for season in sorted(by_season)]
+    return [_batch(season, by_season[season], own) for season in sorted(by_season)]
 
 
-def _batch(season: int, members: dict[str | None, Row]) -> Batch:
+def _batch(season: int, members: dict[str | None, Row], own: T.StructType) -> Batch:
     """A member without any value stays untyped, so that it fits whatever type the table has."""
-    named = [(m.position, name, m) for name, m in members.items() if name not in (None, SEASON)]
+    named = [(m.position, n, m) for n, m in members.items() if n not in (None, *own.names)]
     fields = [
         T.StructField(name, _TYPES[member.data_type] if member.n_filled else T.NullType())
         for _, name, member in sorted(named)
     ]
-    schema = T.StructType([T.StructField(SEASON, T.IntegerType()), *fields])
+    schema = T.StructType([*own, *fields])
     return Batch(season, schema, sum(member.n_lines_opened for member in members.values()))

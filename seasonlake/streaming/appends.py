@@ -5,6 +5,7 @@ noting that it did, the restart finds that write and adds no second copy. The ta
 any periodic table, so a stream can continue a backfill.
 """
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -17,9 +18,10 @@ from seasonlake.functions.casts import FLOATS
 from seasonlake.functions.names import column
 from seasonlake.operators.batches import nans_to_nulls, stamp_rows, with_stored_names
 from seasonlake.operators.loads import rows_to_store
+from seasonlake.session import cut_lineage
 from seasonlake.sinks.lake import LakeTable
 from seasonlake.sources.files import MICROSECONDS
-from seasonlake.sources.json_feed import JsonFeed
+from seasonlake.sources.json_feed import JsonFeed, check_lines, dataset_lines
 from seasonlake.streaming.deliveries import start_stream
 
 
@@ -53,13 +55,45 @@ def append_json_lines(
     """Append the objects of a JSON feed, widening the table whenever a new member appears."""
 
     def store(delivered: DataFrame, number: int) -> None:
-        feed = JsonFeed(delivered)
-        if batches := feed.batches():
-            table.put_delivery(rows_to_store(feed, batches, table.schema(), run_time), number)
+        _put_feed(JsonFeed(delivered), table, number, run_time)
 
     return start_stream(lines, table, store, every=every)
 
 
+def append_or_quarantine(
+    lines: DataFrame,
+    tables: Mapping[str, LakeTable],
+    quarantine: LakeTable,
+    numbers: Mapping[str, Sequence[str]],
+    run_time: datetime,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Append each sound line, with its ``line_id``, to its dataset's table, and set the rest aside.
+
+    The ``quarantine`` gets a line untouched, with the reason of
+    :func:`~seasonlake.sources.json_feed.check_lines`, or ``unknown_dataset`` if ``tables`` has no
+    place for it. Every table knows which deliveries it holds, so after a stop between two tables
+    the restart writes only the missing ones.
+    """
+    unknown = F.when(F.col("dataset").isin(*tables), None).otherwise("unknown_dataset")
+
+    def store(delivered: DataFrame, number: int) -> None:
+        judged = check_lines(delivered, numbers).withColumn("reason", F.coalesce("reason", unknown))
+        checked = cut_lineage(judged)
+        for dataset, table in tables.items():
+            sound = dataset_lines(checked, dataset).where("reason IS NULL")
+            _put_feed(JsonFeed(sound, keep=["line_id"]), table, number, run_time)
+        damaged = stamp_rows(checked.where("reason IS NOT NULL"), run_time)
+        quarantine.put_delivery(damaged.hint("rebalance", SEASON), number)
+
+    return start_stream(lines, quarantine, store, every=every)
+
+
+def _put_feed(feed: JsonFeed, table: LakeTable, number: int, run_time: datetime) -> None:
+    if batches := feed.batches():
+        table.put_delivery(rows_to_store(feed, batches, table.schema(), run_time), number)
+
+
 def _storable(stream: DataFrame) -> DataFrame:
     return nans_to_nulls(with_stored_names(stream, T.StructType()))
 

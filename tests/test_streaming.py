@@ -12,7 +12,12 @@ from seasonlake.operators.reports import column_fill
 from seasonlake.operators.rewrite import compact
 from seasonlake.session import isolated_session
 from seasonlake.sinks.lake import LakeTable
-from seasonlake.streaming.appends import append_distinct_rows, append_json_lines, append_rows
+from seasonlake.streaming.appends import (
+    append_distinct_rows,
+    append_json_lines,
+    append_or_quarantine,
+    append_rows,
+)
 from seasonlake.streaming.deliveries import watch_folder
 from seasonlake.streaming.summaries import (
     DAILY_PLAYS,
@@ -166,3 +171,28 @@ def test_the_state_has_the_partitions_that_the_session_asks_for(spark, frame, tm
     session = isolated_session(spark, {"spark.sql.shuffle.partitions": "37"})
     stream = watch_folder(session, str(tmp_path), frame("id int").schema)
     assert stream.sparkSession.conf.get("spark.sql.shuffle.partitions") == "37"
+
+
+def test_each_line_ends_in_one_table_despite_a_crash_between_them(
+    lake, table, deliver, deliver_and_crash
+):
+    quarantine = lake.table("quarantine")
+
+    def start(lines):
+        return append_or_quarantine(lines, {"games": table}, quarantine, {"games": ["a.b"]}, T1)
+
+    # The damage in these lines is made up for the test.
+    payloads = ['{"a.b": "x", "a.b": 1, "line_id": 9}', "{}", None, "", "[1]", '{"a.b": "2"}']
+    lines = [(number, "games", 2000, payload) for number, payload in enumerate(payloads)]
+    columns = "line_id long, dataset string, season int, payload string"
+    deliver_and_crash(start, columns, *lines)
+    assert not quarantine.exists()
+    deliver(start, columns, (6, "other", 2001, "{}"))
+    assert bag(table.read(), "line_id", "`a.b`") == rows((0, 1), (1, None))
+    assert bag(quarantine.read(), "line_id", "reason", "payload") == rows(
+        (2, "empty", None),
+        (3, "empty", ""),
+        (4, "not_object", "[1]"),
+        (5, "bad_number", '{"a.b": "2"}'),
+        (6, "unknown_dataset", "{}"),
+    )
