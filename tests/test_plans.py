@@ -52,7 +52,12 @@ def test_small_seasons_become_one_file_each_and_a_hot_one_is_split(spark, lake):
     table = private_lake(session, lake.root).table("games")
     loads.backfill(TableSource(interleaved), table, range(26), T1)
     files = Counter(path.parent.name for path in data_files(table))
-    assert 2 < files.pop("season=0") < 20 and list(files.values()) == [1] * 25
+    assert 2 < files["season=0"] == max(files.values()) < 20
+
+    # Spark splits a whole shuffle partition, so a season that shares the hot one's is split with it.
+    n_partitions = session.conf.get("spark.sql.shuffle.partitions")
+    apart = f"pmod(hash(int(id)), {n_partitions}) != pmod(hash(0), {n_partitions})"
+    assert [files[f"season={row.id}"] for row in session.range(26).where(apart).collect()] == [1] * 22
 
 
 def test_describing_an_update_reads_no_column_that_the_table_has(spark):
@@ -127,5 +132,9 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_finding_the_shared_folder_leaves_the_checkpoint_folder_alone(spark):
-    assert shared_folder(spark) and spark.sparkContext.getCheckpointDir() is None
+def test_finding_the_shared_folder_leaves_the_checkpoint_folder_alone():
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
+    assert shared_folder(SimpleNamespace(sparkContext=context, conf={})) and not chosen
