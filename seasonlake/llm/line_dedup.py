@@ -1,9 +1,9 @@
-"""Removing repeated passages by content-defined chunks of lines.
+"""Removing repeated passages by overlapping chunks of lines.
 
-A rolling hash over the hashes of neighbouring lines decides where a chunk ends. The decision rests
-on those few lines alone, so a passage is cut at the same places wherever it stands, and its inner
-chunks are equal in every document. Only chunk hashes are shuffled for the whole corpus; the bytes
-of a chunk are fetched and compared where its hash repeats.
+A chunk begins at every line that is not blank and is as long as the shortest passage worth removing.
+It depends on its own lines alone, so the chunks of a repeated passage cover all of it, whatever
+surrounds it. Only chunk hashes are shuffled for the whole corpus; the bytes of a chunk are fetched
+and compared where its hash repeats.
 """
 
 from dataclasses import dataclass
@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from seasonlake.llm.frames import IdFilter, join_on, packed, unpacked
-from seasonlake.llm.tokens import sums_within, utf8_bytes
+from seasonlake.llm.tokens import utf8_bytes
 from seasonlake.llm.workers import map_texts, whole_text
 from seasonlake.session import cut_lineage
 
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)  # 2 ** 64 over the golden ratio
 _DOCUMENT = ["doc_id", "version"]
 
 
@@ -27,17 +26,16 @@ _DOCUMENT = ["doc_id", "version"]
 class Chunking:
     """How texts are cut. A line ends with its line feed, and a chunk never with half a line."""
 
-    window: int = 2
-    """The lines that the rolling hash covers."""
-    spacing: int = 2
-    """One line in so many is marked. The first of consecutive marked lines ends a chunk."""
     min_lines: int = 2
-    """A chunk with fewer lines that are not blank is never removed."""
+    """The lines of a chunk that are not blank. A passage with fewer is never removed."""
     hash_bits: int = 64
     """The width of a chunk's hash. A narrower one costs time but changes no result."""
 
     def chunks(self, docs: pa.RecordBatch) -> pa.RecordBatch:
-        """The removable chunks of ``docs``, by their place in the text's bytes."""
+        """The chunks of ``docs``, by their place in the text's bytes and lines.
+
+        ``origin`` is the start of the first equal chunk that overlaps this one, or else its own.
+        """
         data, offsets = utf8_bytes(docs["text"])
         is_feed = np.frombuffer(data, np.uint8) == ord("\n")
         edges = np.union1d(np.flatnonzero(is_feed) + 1, offsets)
@@ -45,70 +43,95 @@ class Chunking:
         owners = np.searchsorted(offsets, starts, "right") - 1
         lines = [data[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
 
-        bounds = np.append(0, np.flatnonzero(self._ends_chunk(_hashes(lines), owners)) + 1)
-        is_filled = np.array([bool(line.strip()) for line in lines], bool)
-        removable = sums_within(is_filled, bounds) >= self.min_lines
-        firsts, lasts = bounds[:-1][removable], bounds[1:][removable] - 1
-        hashes = _hashes([data[a:b] for a, b in zip(starts[firsts].tolist(), ends[lasts].tolist())])
+        filled = np.flatnonzero([bool(line.strip()) for line in lines])
+        lasts = filled[self.min_lines - 1 :]
+        firsts = filled[: len(lasts)]
+        in_one_text = owners[firsts] == owners[lasts]
+        firsts, lasts = firsts[in_one_text], lasts[in_one_text]
+        tops = np.searchsorted(owners, owners[firsts])
+        owners, starts, ends = owners[firsts], starts[firsts], ends[lasts]
+        contents = [data[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
+        hashes, origins = _hashes(contents), starts.copy()
+        for back in range(1, self.min_lines):
+            alike = (hashes[back:] == hashes[:-back]) & (owners[back:] == owners[:-back])
+            for earlier in np.flatnonzero(alike).tolist():
+                if contents[earlier] == contents[earlier + back]:
+                    origins[earlier + back] = starts[earlier]
         return pa.record_batch(
             {
-                **{name: docs[name].take(owners[firsts]) for name in _DOCUMENT},
+                **{name: docs[name].take(owners) for name in _DOCUMENT},
                 "hash": (hashes >> 64 - self.hash_bits).view(np.int64),
-                "start": (starts[firsts] - offsets[owners[firsts]]).astype(np.int32),
-                "size": (ends[lasts] - starts[firsts]).astype(np.int32),
-                "lines": (lasts - firsts + 1).astype(np.int32),
+                "start": (starts - offsets[owners]).astype(np.int32),
+                "origin": (origins - offsets[owners]).astype(np.int32),
+                "size": (ends - starts).astype(np.int32),
+                "first_line": (firsts - tops).astype(np.int32),
+                "last_line": (lasts - tops).astype(np.int32),
             }
         )
 
-    def _ends_chunk(self, hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
-        place = np.arange(len(owners)) - np.searchsorted(owners, owners)
-        rolling = np.zeros_like(hashes)
-        for back in reversed(range(self.window)):
-            rolling = (rolling + np.roll(hashes, back) * (place >= back)) * _MULTIPLIER
-        marked = (rolling >> 32) % self.spacing == 0
-        follows_mark = np.roll(marked, 1) & (place > 0)
-        return marked & ~follows_mark | (np.roll(place, -1) == 0)
-
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """``docs`` without repeated chunks, and with ``removed_chunks`` and ``removed_lines``.
 
-    A chunk stays where it first occurs: in the smallest id (null last), and there at the top. It is
-    compared without its last line feed and removed with it. Null and empty texts stay as they are.
+    A chunk first occurs in the smallest id (null last), and there at the top. Each later copy that
+    does not overlap the first loses its lines; an unbroken stretch of lost lines counts as one of
+    ``removed_chunks``. A chunk is compared without its last line feed and removed with it. Null and
+    empty texts stay as they are.
+
     Repeated rows are one document and are all returned alike. An empty table gives an empty result.
     Further columns pass through, unless they are named like the two new ones, which replace them.
     """
     rows = packed(docs).withColumns(
         {"version": F.xxhash64("row.text"), "bytes": whole_text("row.text").cast("binary")}
     )
-    schema = "doc_id long, version long, hash long, start int, size int, lines int"
+    schema = (
+        "doc_id long, version long, hash long, "
+        "start int, origin int, size int, first_line int, last_line int"
+    )
     chunks = cut_lineage(map_texts(docs, chunking.chunks, schema, F.xxhash64("text").alias("version")))
     repeated = chunks.groupBy("hash").count().where("count > 1")
-    suspects = _per_document(join_on(chunks, repeated, ["hash"], "semi"))
-    removals = _per_document(_later_copies(rows, suspects))
+    suspects = cut_lineage(join_on(chunks, repeated, ["hash"], "semi"))
+    later_copies = join_on(suspects, _first_copies(rows, suspects), [*_DOCUMENT, "origin"], "anti")
+    removals = cut_lineage(_stretches(later_copies))
 
     touched, untouched = IdFilter(removals).split(rows.drop("bytes"))
     marked = join_on(touched, removals, _DOCUMENT, "left")
     return _cut_out(marked.unionByName(untouched, allowMissingColumns=True))
 
 
-def _per_document(chunks: DataFrame) -> DataFrame:
-    """Each document with its ``chunks``, from the top."""
-    gathered = F.sort_array(F.collect_set(F.struct("start", "size", "lines", "hash")))
-    return cut_lineage(chunks.groupBy(*_DOCUMENT).agg(gathered.alias("chunks")))
+def _per_document(chunks: DataFrame, *fields: str) -> DataFrame:
+    """Each document with the distinct ``fields`` of its ``chunks``, in their order."""
+    gathered = F.sort_array(F.collect_set(F.struct(*fields)))
+    return chunks.groupBy(*_DOCUMENT).agg(gathered.alias("chunks"))
 
 
-def _later_copies(rows: DataFrame, suspects: DataFrame) -> DataFrame:
-    """The suspect chunks whose very bytes occur at an earlier place."""
-    contents = "transform(chunks, c -> struct(c, substring(bytes, c.start + 1, c.size) AS content))"
-    fetched = cut_lineage(
-        join_on(IdFilter(suspects).split(rows)[0].drop("row"), suspects, _DOCUMENT)
+def _first_copies(rows: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The document and ``origin`` at which the very bytes of each suspect chunk first occur."""
+    wanted = _per_document(suspects, "origin", "size", "hash")
+    each = "transform(chunks, c -> struct(c, substring(text, c.origin + 1, c.size) AS content))"
+    # The lambda binds the bytes, which would otherwise be copied anew for each chunk.
+    contents = f"transform(array(bytes), text -> {each})[0]"
+    place = F.struct(F.isnull("doc_id"), *_DOCUMENT, "c.origin")
+    return (
+        join_on(IdFilter(suspects).split(rows)[0].drop("row"), wanted, _DOCUMENT)
         .select(*_DOCUMENT, F.inline(F.expr(contents)))
-        .select(*_DOCUMENT, "c.*", "content")
+        .groupBy("c.hash", "content")
+        .agg(F.min(place).alias("first"))
+        .select("first.doc_id", "first.version", "first.origin")
+    )
+
+
+def _stretches(chunks: DataFrame) -> DataFrame:
+    """Each document with its ``chunks`` from the top, merged where they overlap or touch."""
+    heads = "filter(chunks, (c, i) -> i = 0 OR get(chunks, i - 1).last_line + 1 < c.first_line)"
+    tails = "filter(chunks, (c, i) -> nvl(c.last_line + 1 < get(chunks, i + 1).first_line, true))"
+    stretch = (
+        "struct(head.start AS start, tail.start + tail.size - head.start AS size, "
+        "tail.last_line - head.first_line + 1 AS lines)"
     )
-    place = F.struct(F.isnull("doc_id"), *_DOCUMENT, "start")
-    firsts = fetched.groupBy("hash", "content").agg(F.min(place).alias("first"))
-    return join_on(fetched, firsts, ["hash", "content"]).where(place != F.col("first"))
+    merged = F.expr(f"zip_with({heads}, {tails}, (head, tail) -> {stretch})")
+    gathered = _per_document(chunks, "start", "size", "first_line", "last_line")
+    return gathered.withColumn("chunks", merged)
 
 
 def _cut_out(rows: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ import random
 import re
 
 import pytest
-from xxhash import xxh3_64_intdigest
 
 from seasonlake.llm import queries
 from seasonlake.llm.line_dedup import Chunking, remove_repeated_chunks
@@ -14,33 +13,22 @@ from tests.support import bag, delivered, rows
 PASSAGE = "".join(f"{prose(seed, 6)}\n" for seed in range(60))
 
 
-def chunks_of(text, chunking):
-    """The chunks of ``text`` as lists of lines, found line by line."""
-    chunk, hashes, was_marked = [], [], False
-    for line in re.findall(r"[^\n]*\n|[^\n]+", text):
-        chunk.append(line)
-        hashes.append(xxh3_64_intdigest(line.removesuffix("\n").encode()))
-        rolling = 0
-        for value in hashes[-chunking.window :]:
-            rolling = (rolling + value) * 0x9E3779B97F4A7C15 % 2**64
-        is_marked = (rolling >> 32) % chunking.spacing == 0
-        if is_marked and not was_marked:
-            yield chunk
-            chunk = []
-        was_marked = is_marked
-    yield chunk
+def chunks_of(lines, chunking):
+    """The first and last line of each chunk, found line by line."""
+    filled = [number for number, line in enumerate(lines) if line.strip()]
+    return zip(filled, filled[chunking.min_lines - 1 :])
 
 
 def cleaned(docs, chunking=Chunking()):
-    seen = set()
+    first_ends = {}
     for doc_id, text in sorted(docs):
-        kept, removed = [], []
-        for chunk in chunks_of(text, chunking):
-            content = "".join(chunk).removesuffix("\n")
-            is_long = sum(bool(line.strip()) for line in chunk) >= chunking.min_lines
-            (removed if is_long and content in seen else kept).append(chunk)
-            seen.add(content)
-        yield doc_id, "".join(map("".join, kept)), len(removed), sum(map(len, removed))
+        lines, removed = re.findall(r"[^\n]*\n|[^\n]+", text), set()
+        for first, last in chunks_of(lines, chunking):
+            content = "".join(lines[first : last + 1]).removesuffix("\n")
+            if first_ends.setdefault(content, (doc_id, last)) < (doc_id, first):
+                removed.update(range(first, last + 1))
+        kept = "".join(line for number, line in enumerate(lines) if number not in removed)
+        yield doc_id, kept, sum(number - 1 not in removed for number in removed), len(removed)
 
 
 def test_the_query_matches_a_pass_in_id_order(spark):
@@ -49,7 +37,7 @@ def test_the_query_matches_a_pass_in_id_order(spark):
     assert bag(result) == rows(*cleaned(docs.collect()))
 
 
-@pytest.mark.parametrize("chunking", [Chunking(hash_bits=2), Chunking(3, 4, 3), Chunking(1, 2, 1)])
+@pytest.mark.parametrize("chunking", [Chunking(hash_bits=2), Chunking(3), Chunking(1)])
 def test_bytes_decide_whatever_the_hash_and_the_chunking(texts, chunking):
     rng, lines = random.Random(2), ["", " ", "a", "é😀", "b\r", "c c", "d", "e"]
     docs = [(i, "\n".join(rng.choices(lines, k=rng.randint(0, 25)))) for i in range(150)]
@@ -68,6 +56,22 @@ def test_a_passage_is_found_however_far_it_is_shifted(texts):
         assert doc.text.startswith(own_lines(doc.doc_id)) and doc.text.endswith(f"of {doc.doc_id}")
 
 
+def test_short_passages_are_removed_whole_amid_other_text(texts):
+    docs, expected = [], []
+    for i, n_lines in enumerate([*range(2, 9)] * 20):
+        passage = "".join(f"{prose(10 * i + n, 26)}\n" for n in range(n_lines))
+        first, above, below = f"top {i}\n{passage}end {i}", f"above {i}\n", f"below {i}"
+        docs += [(i, first), (1000 + i, above + passage + below)]
+        expected += [(i, first, 0, 0), (1000 + i, above + below, 1, n_lines)]
+    assert bag(remove_repeated_chunks(texts(*docs))) == rows(*expected)
+
+
+def test_a_first_copy_and_a_lone_repeated_line_stay(texts):
+    docs = [(1, "a\n" * 7), (2, "b\na\nc"), (3, "d\na\na\na\ne")]
+    expected = [(1, "a\na\n", 1, 5), (2, "b\na\nc", 0, 0), (3, "d\ne", 1, 3)]
+    assert bag(remove_repeated_chunks(texts(*docs))) == rows(*expected)
+
+
 def test_odd_rows(texts):
     copies = [(7, PASSAGE), (7, PASSAGE), (None, PASSAGE), (8, PASSAGE * 1000)]
     result = remove_repeated_chunks(with_clashing_columns(texts(*ODD_TEXTS, *copies)))
