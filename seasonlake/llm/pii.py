@@ -2,8 +2,8 @@
 
 The patterns find ``email``, ``ip``, ``card`` and ``phone``. The field adds what has no checkable
 form: a person's ``name``, a spelled-out ``mailbox`` and a ``telephone`` number without a country
-code. Skip edges tie each mention of a word to the next, so "Dr. Quill" or "ada.quill@example.org"
-makes a bare "Quill" elsewhere in the document a name too.
+code. Skip edges tie all mentions of a word to one hub, so "Dr. Quill" or "ada.quill@example.org"
+makes a bare "Quill" elsewhere in the document a name too, however many there are.
 
 Tokens that can carry no label, such as plain lower-case words, are fixed as outside. That cuts the
 chain at them, so messages pass only over the few others, in texts of any length.
@@ -107,10 +107,12 @@ def _read(texts: pa.Array) -> _Reading:
     nodes = np.flatnonzero(is_node)
     plain = keys[~is_node]
     is_common = np.isin(keys[nodes], plain[pc.is_in(plain, pa.array(keys[nodes]))])
-    is_linked = _is_distinctive(symbols[nodes]) & ~is_common
-    settings = spellings.take(nodes[:, None] + np.arange(-2, 3), mode="clip")
-    families = _edges(nodes, owners[nodes], keys[nodes], spellings[nodes], settings, is_linked)
-    graph = skip_chain.Graph(_features(words, symbols, nodes, families, is_common), families)
+    mentions = np.flatnonzero(_is_distinctive(symbols[nodes]) & ~is_common)
+    same_case = owners[nodes] * len(lowered) + spellings[nodes]
+    hubs = [_hubs(mentions, of_node[mentions]) for of_node in (same_case, keys[nodes])]
+    lefts = np.flatnonzero((np.diff(nodes) == 1) & (np.diff(owners[nodes]) == 0))
+    features = _features(words, symbols, nodes, lefts, is_common)
+    graph = skip_chain.Graph(features, [(lefts, lefts + 1)], hubs)
     return _Reading(data, offsets, words, matches, nodes, matched[nodes] >= 0, graph)
 
 
@@ -151,41 +153,24 @@ def _is_distinctive(symbols: np.ndarray) -> np.ndarray:
     return (symbols < tokens.N_SHAPES) & (symbols % tokens.SHAPE_LENGTHS >= 3)
 
 
-def _edges(
-    nodes: np.ndarray,
-    owners: np.ndarray,
-    keys: np.ndarray,
-    spellings: np.ndarray,
-    settings: np.ndarray,
-    is_linked: np.ndarray,
-) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Three families: neighbours, and successive mentions in the same or another case.
-
-    Mentions amid the same tokens, their ``settings``, are not linked. They hold the same evidence,
-    and the loops of a repeated line would count it over and over.
-    """
-    lefts = np.flatnonzero((np.diff(nodes) == 1) & (np.diff(owners) == 0))
-    mentions = np.flatnonzero(is_linked)
-    mentions = mentions[np.argsort(keys[mentions], kind="stable")]
-    follows = (np.diff(keys[mentions]) == 0) & (np.diff(nodes[mentions]) > 1)
-    follows &= np.diff(settings[mentions], axis=0).any(axis=1)
-    earlier, later = mentions[:-1][follows], mentions[1:][follows]
-    same = spellings[earlier] == spellings[later]
-    return [(lefts, lefts + 1), (earlier[same], later[same]), (earlier[~same], later[~same])]
+def _hubs(mentions: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``mentions`` that share their key with another, key by key, and how many each key has."""
+    _, sizes = np.unique(keys, return_counts=True)
+    return mentions[np.argsort(keys, kind="stable")][np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
 
 
 def _features(
     words: tokens.Tokens,
     symbols: np.ndarray,
     nodes: np.ndarray,
-    families: list[tuple[np.ndarray, np.ndarray]],
+    lefts: np.ndarray,
     is_common: np.ndarray,
 ) -> np.ndarray:
-    """The symbols around each node with whether a space precedes them, its cue, and four flags.
+    """The symbols around each node with whether a space precedes them, its cue, and three flags.
 
-    The flags tell whether the chain goes on to either side, whether the node has a skip edge, and
-    whether the document also has the word as a plain lower-case one. Only numbers show their
-    length: that of a word says nothing about its label, and the field would fit it as noise.
+    The flags tell whether the chain goes on to either side, and whether the document also has the
+    word as a plain lower-case one. Only numbers show their length: that of a word says nothing
+    about its label, and the field would fit it as noise.
     """
     is_word = (symbols < tokens.N_SHAPES) & (symbols // tokens.SHAPE_LENGTHS != tokens.DIGITS)
     symbols = symbols - is_word * (symbols % tokens.SHAPE_LENGTHS)
@@ -198,11 +183,8 @@ def _features(
     seen = np.where(inside, spaced[around * inside], 2 * _SYMBOL["beyond the text"])
 
     flags = 4 * is_common.astype(np.int64)
-    (lefts, rights), *skips = families
     flags[lefts] |= 1
-    flags[rights] |= 2
-    for ends in skips:
-        flags[np.concatenate(ends)] |= 8
+    flags[lefts + 1] |= 2
     features = np.vstack([seen, _introductions(seen[WINDOW::-1] // 2), flags])
     return features + _TEMPLATE_SIZE * np.arange(len(features))[:, None]
 

@@ -1,14 +1,22 @@
 """A skip-chain conditional random field (Sutton and McCallum, 2004) for a task's slice of texts.
 
-Edges come in families, such as neighbours or mentions of one word, and all edges of a family share
-one potential. Skip edges close loops, so marginals come from loopy belief propagation, and training
-follows the gradient that those marginals give. Arrays have the label as their first axis.
+Edges come in families, and all edges of a family share one potential. Marginals come from belief
+propagation, run until the messages settle, and training follows the gradient that they give.
+
+Distant nodes, such as the mentions of one word, meet at a hub. It tells each member how much surer
+of a label its surest member is. That takes one step however many members there are, and equal
+evidence counts once. Label 0 means that nothing is known and is not passed on, so any number of
+members without evidence cannot outvote one that has some. Arrays have the label as their first axis.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
+HUB_TOLERANCE = 0.01
+"""The hubs have settled when no probability that they pass on rises by more than this."""
+
 
 @dataclass(frozen=True)
 class Graph:
@@ -18,46 +26,23 @@ class Graph:
     """For each template and node, the number of the feature that holds."""
     families: list[tuple[np.ndarray, np.ndarray]]
     """Earlier and later ends of edges. In a family, no node is twice on the same end."""
+    hubs: Sequence[tuple[np.ndarray, np.ndarray]] = ()
+    """Per family of hubs, the members of one hub after another, and how many each hub has."""
 
 
 @dataclass(frozen=True)
 class Field:
-    """The ``weights`` by label and feature, and the ``potentials`` by family and two labels."""
+    """The ``weights`` by label and feature, and the ``potentials`` by family and two labels.
+
+    The families of edges come first, then those of hubs.
+    """
 
     weights: np.ndarray
     potentials: np.ndarray
-    sweeps: int = 12
-    """How often all messages are renewed, and so how many edges far evidence travels."""
 
     def marginals(self, graph: Graph) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's distribution, and per family how often each pair of labels is expected."""
-        local = sum(self.weights.take(template, axis=1) for template in graph.features)
-
-        # Each family has two arcs, forward and back: who sends, who receives, and the factor.
-        arcs = [
-            arc
-            for (earlier, later), factor in zip(graph.families, np.exp(self.potentials))
-            for arc in ((earlier, later, factor.T), (later, earlier, factor))
-        ]
-        beliefs, messages = local, [0.0] * len(arcs)
-
-        def outgoing(arc: int) -> np.ndarray:
-            """What the senders believe apart from what their receivers told them."""
-            return _softmax(beliefs.take(arcs[arc][0], axis=1) - messages[arc ^ 1])
-
-        for _ in range(self.sweeps):
-            messages = [np.log(factor @ outgoing(arc)) for arc, (_, _, factor) in enumerate(arcs)]
-            beliefs = local.copy()
-            for (_, receivers, _), message in zip(arcs, messages):
-                for belief, told in zip(beliefs, message):
-                    belief[receivers] += told
-
-        pairs = []
-        for back in range(1, len(arcs), 2):
-            earlier, later, factor = outgoing(back - 1), outgoing(back), arcs[back][2]
-            totals = (earlier * (factor @ later)).sum(axis=0)
-            pairs.append(factor * ((earlier / totals) @ later.T))
-        return _softmax(beliefs), np.array(pairs)
+        """Each node's distribution, and per family of edges the expected count of label pairs."""
+        return _infer(self, graph)[:2]
 
     def label(self, graph: Graph) -> np.ndarray:
         """Each node's most probable label."""
@@ -75,7 +60,7 @@ def fit(
     """The field under which ``labels`` are most likely, with an L2 ``penalty``, found by Adam."""
     field = Field(
         np.zeros((n_labels, n_features), np.float32),
-        np.zeros((len(graph.families), n_labels, n_labels), np.float32),
+        np.zeros((len(graph.families) + len(graph.hubs), n_labels, n_labels), np.float32),
     )
     truth = np.eye(n_labels, dtype=np.float32)[:, labels]
     true_pairs = np.array([truth[:, a] @ truth[:, b].T for a, b in graph.families])
@@ -84,10 +69,11 @@ def fit(
     features, n_templates = graph.features.ravel(), len(graph.features)
 
     for step in range(1, steps + 1):
-        nodes, pairs = field.marginals(graph)
-        excess = np.tile(nodes - truth, n_templates)
-        by_feature = [np.bincount(features, of_label, n_features) for of_label in excess]
-        errors = (np.array(by_feature), pairs - true_pairs)
+        nodes, pairs, heard = _infer(field, graph)
+        excess = nodes - truth
+        by_feature = [np.bincount(features, np.tile(row, n_templates), n_features) for row in excess]
+        by_hub = [news @ excess[:, members].T for news, (members, _) in zip(heard, graph.hubs)]
+        errors = (np.array(by_feature), np.array([*(pairs - true_pairs), *by_hub]))
         rate = 0.3 * (1 - step / (steps + 1)) * np.sqrt(1 - 0.9**step) / (1 - 0.8**step)
         for values, error, (mean, square) in zip(parameters, errors, moments):
             gradient = error + penalty * values
@@ -97,6 +83,86 @@ def fit(
     return field
 
 
+class _Propagation:
+    """The messages along the edges of a graph, and the nodes' ``beliefs`` as logarithms."""
+
+    def __init__(self, field: Field, graph: Graph):
+        self.beliefs = sum(field.weights.take(template, axis=1) for template in graph.features)
+        # Each family has two arcs, forward and back: who sends, who receives, and the factor.
+        self._arcs = [
+            arc
+            for (earlier, later), factor in zip(graph.families, np.exp(field.potentials))
+            for arc in ((earlier, later, factor.T), (later, earlier, factor))
+        ]
+        self._messages = [np.zeros_like(self.beliefs.take(arc[0], axis=1)) for arc in self._arcs]
+
+    def settle(self, moved: np.ndarray) -> None:
+        """Renew the messages of the nodes whose beliefs have ``moved``, until none moves."""
+        tolerance = 1000 * np.finfo(self.beliefs.dtype).eps
+        # Edges without loops settle in at most as many sweeps as there are nodes.
+        for _ in range(len(moved) + 1000):
+            sending, moved = moved, np.zeros_like(moved)
+            for arc, (senders, receivers, factor) in enumerate(self._arcs):
+                edges = np.flatnonzero(sending[senders])
+                message = np.log(factor @ self._outgoing(arc, edges))
+                change = message - self._messages[arc].take(edges, axis=1)
+                self._messages[arc][:, edges] = message
+                self.add(receivers[edges], change)
+                moved[receivers[edges]] |= np.abs(change).max(axis=0) > tolerance
+            if not moved.any():
+                return
+        raise ArithmeticError("the messages around a loop of edges do not settle")
+
+    def add(self, nodes: np.ndarray, scores: np.ndarray) -> None:
+        """Add ``scores`` to the beliefs of distinct ``nodes``."""
+        for belief, score in zip(self.beliefs, scores):
+            belief[nodes] += score
+
+    def pairs(self) -> np.ndarray:
+        """Per family, how often each pair of labels is expected."""
+        pairs = []
+        for back in range(1, len(self._arcs), 2):
+            senders, _, factor = self._arcs[back]
+            edges = np.arange(len(senders))
+            earlier, later = self._outgoing(back - 1, edges), self._outgoing(back, edges)
+            totals = (earlier * (factor @ later)).sum(axis=0)
+            pairs.append(factor * ((earlier / totals) @ later.T))
+        return np.array(pairs)
+
+    def _outgoing(self, arc: int, edges: np.ndarray) -> np.ndarray:
+        """What the senders on ``edges`` believe apart from what their receivers told them."""
+        beliefs = self.beliefs.take(self._arcs[arc][0][edges], axis=1)
+        return _softmax(beliefs - self._messages[arc ^ 1].take(edges, axis=1))
+
+
+def _infer(field: Field, graph: Graph) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The marginals of nodes and pairs, and per family of hubs what each member has heard.
+
+    Edges and hubs take turns until the hubs have no news. What a member has heard is a probability
+    and only rises, so they always come to an end.
+    """
+    edges = _Propagation(field, graph)
+    from_hubs, moved = np.zeros_like(edges.beliefs), np.ones(graph.features.shape[1], bool)
+    heard = [from_hubs.take(members, axis=1) for members, _ in graph.hubs]
+    potentials = field.potentials[len(graph.families) :]
+    while moved.any():
+        edges.settle(moved)
+        unprompted, moved = _softmax(edges.beliefs - from_hubs), np.zeros_like(moved)
+        for (members, sizes), known, potential in zip(graph.hubs, heard, potentials):
+            own = unprompted.take(members, axis=1)
+            surest = np.maximum.reduceat(own, np.cumsum(sizes) - sizes, axis=1)
+            news = surest.repeat(sizes, axis=1) - own - known
+            news *= news > HUB_TOLERANCE
+            news[0] = 0
+            known += news
+            told = np.flatnonzero(news.any(axis=0))
+            scores = potential.T @ news[:, told]
+            edges.add(members[told], scores)
+            from_hubs[:, members[told]] += scores
+            moved[members[told]] = True
+    return _softmax(edges.beliefs), edges.pairs(), heard
+
+
 def _softmax(scores: np.ndarray) -> np.ndarray:
     odds = np.exp(scores - scores.max(axis=0))
     return odds / odds.sum(axis=0)

@@ -100,6 +100,22 @@ def test_skip_edges_carry_a_name_to_distant_mentions_in_its_own_document(field,
     assert found_in(introduced, using=chain_only) == [[("name", "Quill")]]
 
 
+@pytest.mark.parametrize("introduction", ["We thank Dr. Quill for it.", "See ada.quill@example.org"])
+def test_one_introduction_reaches_all_mentions_even_past_a_repeated_line(found_in, introduction):
+    bare = [f"{prose(seed, 7)[:-1]} Quill {prose(500 + seed, 5).lower()}" for seed in range(100)]
+    body = "\n".join([*bare[:50], *["and so we saw Quill go home again"] * 5, *bare[50:]])
+    found = found_in(f"{introduction}\n{body}", body, f"{body}\n{introduction}")
+    names = ["Quill"] * (105 + introduction.count("Quill"))
+    assert [[text for kind, text in spans if kind != "email"] for spans in found] == [names, [], names]
+
+
+def test_evidence_travels_the_whole_length_of_a_chain():
+    model = skip_chain.Field(np.array([[0.0, 0.0], [9.0, 0.0]]), 12 * np.eye(2)[None])
+    nodes = np.arange(200)
+    graph = skip_chain.Graph(np.minimum(nodes, 1)[None], [(nodes[:-1], nodes[1:])])
+    assert model.marginals(graph)[0][1].min() > 0.99
+
+
 def test_a_similar_token_in_an_address_gives_a_name_away(found_in):
     text = f"Write to ada.quill@example.org now. {prose(1)} Then Ada Quill left."
     assert found_in(text) == [[("email", "ada.quill@example.org"), ("name", "Ada Quill")]]
