@@ -28,6 +28,7 @@ from seasonlake.llm.workers import map_texts
 from seasonlake.session import cut_lineage
 
 ID_BITS = 16
+VOCABULARY_SIZE = 16_000
 MAX_REPEATS = 15
 COST_UNIT = 2.0**-20
 """Surprisal is summed in whole multiples of this, so that the order of the sum cannot matter."""
@@ -139,7 +140,7 @@ class Shard:
 
 
 def train(
-    docs: DataFrame, order: int = 3, vocabulary_size: int = 16_000, n_shards: int = 16
+    docs: DataFrame, order: int = 3, vocabulary_size: int = VOCABULARY_SIZE, n_shards: int = 16
 ) -> LanguageModel:
     """Count all n-grams of ``docs``. A task holds one shard, so raise ``n_shards`` with the text.
 
