@@ -64,6 +64,16 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return unpacked(others.unionByName(spared))
 
 
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``ids``. Null counts as an id.
+
+    The filter's false hits are found by their ids alone, so few of the wanted texts are shuffled.
+    """
+    suspects, _ = IdFilter(ids).split(packed(docs))
+    strays = join_on(suspects.select("doc_id"), ids.select("doc_id"), ["doc_id"], "anti")
+    return without_ids(unpacked(suspects), cut_lineage(strays))
+
+
 def running_total(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], part: Column, amount: Column
 ) -> DataFrame:

@@ -1,7 +1,8 @@
 """An interpolated modified Kneser-Ney language model whose counts are sharded across Spark.
 
-The smoothing is that of Chen and Goodman (1998). N-grams are sharded by their second-last token.
-All counts behind the probability of an n-gram, down to its bigram, then lie in one shard; only the
+The smoothing is that of Chen and Goodman (1998). N-grams are sharded by their second-last token, and
+a frequent one is spread over several shards by the token before it. Those shards each get the summed
+counts of its bigrams. All counts behind the probability of an n-gram then lie in one shard; only the
 discounts and the unigram distribution are global, and the vocabulary bounds both. Scoring sends
 each n-gram of the corpus to its shard once, in compressed columns, and sums the answers per text.
 
@@ -10,9 +11,10 @@ its shape: its case and length. The ``k``-th repeat of a token in a row is a tok
 an n-gram cannot otherwise tell a doubled word from an endless run.
 """
 
+import hashlib
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -33,11 +35,24 @@ MAX_REPEATS = 15
 COST_UNIT = 2.0**-20
 """Surprisal is summed in whole multiples of this, so that the order of the sum cannot matter."""
 
+MIN_SHARDS = 16
+SHARD_TOKENS = 1 << 20
+"""By default there is a shard for every so many tokens of the training text."""
+
+LANE_BYTES_PER_SHARD = 32 << 20
+
+_MAX_ID = (1 << ID_BITS) - 1
+_SCATTER = np.uint16(40_503)
 _START = 0
 _FIRST_SHAPE = MAX_REPEATS + 1
 _FIRST_WORD = _FIRST_SHAPE + tokens.N_SHAPES
 
-_MESSAGE = "shard int, lane int, doc_ids array<long>, sizes array<int>, grams array<binary>"
+_COUNTS = "shard int, steps array<binary>, counts array<binary>"
+_SHARED = "shared array<struct<first: int, last: int, bigram: long, n: long>>"
+_SLICE = "slice binary, doc_ids array<long>, sizes array<binary>"
+_MESSAGE = f"shard int, lane int, {_SLICE}, grams array<binary>"
+
+_Level = tuple[int, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -46,7 +61,9 @@ class Layout:
 
     vocabulary: pa.StringArray
     order: int
-    n_shards: int
+    n_shards: int = 1
+    edges: np.ndarray | None = None
+    """The ids laid end to end, each as long as it is frequent. Shards are equal parts of that."""
 
     @property
     def n_ids(self) -> int:
@@ -66,34 +83,67 @@ class Layout:
         ids[repeats] = np.minimum(tokens.places_of(run_lengths) + 1, MAX_REPEATS)
         return ids, words.bounds
 
-    def deal(self, n_lanes: int, docs: pa.RecordBatch) -> pa.RecordBatch:
-        """One message to each shard with its n-grams of ``docs``, and how many each text has."""
-        ids, bounds = self.encode(docs["text"])
+    def count_ids(self, docs: pa.RecordBatch) -> pa.RecordBatch:
+        """How often each id occurs in ``docs``."""
+        counts = np.bincount(self.encode(docs["text"])[0])
+        return pa.record_batch([np.flatnonzero(counts), counts[counts > 0]], ["id", "n"])
+
+    def count_grams(self, docs: pa.RecordBatch) -> pa.RecordBatch:
+        """One message to each shard with its distinct n-grams of ``docs`` and their counts."""
+        messages = [
+            (shard, *_pack_counts(*np.unique(grams, return_counts=True)))
+            for shard, grams, _ in self._by_shard(docs["text"])
+        ]
+        return pa.RecordBatch.from_struct_array(pa.array(messages, _COUNTS_TYPE))
+
+    def deal(self, n_lanes: Sequence[int], docs: pa.RecordBatch) -> pa.RecordBatch:
+        """One message to each shard with its n-grams of ``docs``, and how many each text has.
+
+        Only the first carries the ids of ``docs``. The answers meet again under their digest.
+        """
+        name = hashlib.blake2b(str(docs["doc_id"].to_pylist()).encode(), digest_size=16).digest()
+        messages = []
+        for shard, grams, owners in self._by_shard(docs["text"]):
+            lane, sizes = int(grams.sum()) % n_lanes[shard], np.bincount(owners, minlength=len(docs))
+            doc_ids = None if messages else docs["doc_id"]
+            messages.append((shard, lane, name, doc_ids, _pack(sizes), _pack(grams)))
+        return pa.RecordBatch.from_struct_array(pa.array(messages, _MESSAGE_TYPE))
+
+    def reach(self, bigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first and the last shard that can hold an n-gram which ends in each bigram."""
+        ids = bigrams >> ID_BITS
+        return self._shards(ids, 0), self._shards(ids, _MAX_ID)
+
+    def _shards(self, ids: np.ndarray, lots: np.ndarray | int) -> np.ndarray:
+        places = self.edges[ids] + (np.diff(self.edges)[ids] * lots >> ID_BITS)
+        return (places * self.n_shards // self.edges[-1]).astype(np.uint16)
+
+    def _by_shard(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each shard that has n-grams of ``texts``, with those and the numbers of their texts."""
+        ids, bounds = self.encode(texts)
         padded = np.insert(ids, np.repeat(bounds[:-1], self.order - 1), _START)
         ends = np.flatnonzero(padded != _START)
-        shards = padded[ends - 1] % np.uint16(self.n_shards)
+        columns = np.zeros((len(ends), 64 // ID_BITS), "<u2")
+        for back in range(self.order):
+            columns[:, back] = padded[ends - back]
+        grams, owners = columns.view("<u8").ravel(), tokens.owners_of(np.diff(bounds))
+        shards = self._shards(columns[:, 1], columns[:, 2] * _SCATTER)
         by_shard = np.argsort(shards, kind="stable")
-        owners, compress = tokens.owners_of(np.diff(bounds)), zstandard.ZstdCompressor(1).compress
-
-        messages = []
         for shard, own in enumerate(np.split(by_shard, np.cumsum(np.bincount(shards)))):
             if len(own):
-                sizes = np.bincount(owners[own])
-                grams = padded[ends[own, None] - np.arange(self.order)]
-                planes = [compress(plane.tobytes()) for plane in grams.view(np.uint8).T]
-                doc_ids = docs["doc_id"].take(np.flatnonzero(sizes))
-                lane = int(grams.sum(dtype=np.uint64)) % n_lanes
-                messages.append((shard, lane, doc_ids, sizes[sizes > 0].astype(np.int32), planes))
-        return pa.RecordBatch.from_struct_array(pa.array(messages, _MESSAGE_TYPE))
+                yield shard, grams[own], owners[own]
 
 
+_PLANES = pa.list_(pa.binary())
+_COUNTS_TYPE = pa.struct({"shard": pa.int32(), "steps": _PLANES, "counts": _PLANES})
 _MESSAGE_TYPE = pa.struct(
     {
         "shard": pa.int32(),
         "lane": pa.int32(),
+        "slice": pa.binary(),
         "doc_ids": pa.list_(pa.int64()),
-        "sizes": pa.list_(pa.int32()),
-        "grams": pa.list_(pa.binary()),
+        "sizes": _PLANES,
+        "grams": _PLANES,
     }
 )
 
@@ -108,20 +158,26 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. ``counts`` has a row per shard and is never gathered."""
+    """A trained model.
+
+    ``counts`` is never gathered. It has a row with each shard's own n-grams, and one with the
+    bigrams that it shares. ``loads`` is the number of training tokens that fell to each shard.
+    """
 
     layout: Layout
     counts: DataFrame
     smoothing: Smoothing
+    loads: np.ndarray
 
 
 class Shard:
     """The probabilities of the n-grams that one shard of the counts answers for."""
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int, smoothing: Smoothing):
+    def __init__(self, levels: Sequence[_Level], smoothing: Smoothing):
         self._unigrams, self._levels = smoothing.unigrams, []
-        for n, keys, seen in reversed([*_count_levels(grams, counts, order)][:-1]):
-            contexts, context_of = np.unique(keys >> ID_BITS, return_inverse=True)
+        for n, keys, seen in reversed(levels):
+            contexts, n_followers = np.unique(keys >> ID_BITS, return_counts=True)
+            context_of = tokens.owners_of(n_followers)
             discount = smoothing.discounts[n][np.minimum(seen, 3)]
             totals = np.bincount(context_of, seen)
             # The appended values answer for what is absent, which is looked up at -1.
@@ -140,14 +196,17 @@ class Shard:
 
 
 def train(
-    docs: DataFrame, order: int = 3, vocabulary_size: int = VOCABULARY_SIZE, n_shards: int = 16
+    docs: DataFrame,
+    order: int = 3,
+    vocabulary_size: int = VOCABULARY_SIZE,
+    n_shards: int | None = None,
 ) -> LanguageModel:
-    """Count all n-grams of ``docs``. A task holds one shard, so raise ``n_shards`` with the text.
+    """Count all n-grams of ``docs``. A task holds one shard, so by default they grow in number.
 
     The vocabulary is the most frequent tokens that occur twice or more. Without any text the model
     is the uniform distribution.
     """
-    if not 2 <= order <= 64 // ID_BITS or max(_FIRST_WORD + vocabulary_size, n_shards) >> ID_BITS:
+    if not 2 <= order <= 64 // ID_BITS or max(_FIRST_WORD + vocabulary_size, n_shards or 0) > _MAX_ID:
         raise ValueError("the order must be from 2 to 4, and ids and shards must fit in 16 bits")
     frequent = (
         map_texts(docs, _count_tokens, "token string, n long")
@@ -157,43 +216,63 @@ def train(
         .orderBy(F.desc("n"), "token")
         .limit(vocabulary_size)
     )
-    layout = Layout(pa.array([row.token for row in frequent.collect()], pa.string()), order, n_shards)
+    layout = Layout(pa.array([row.token for row in frequent.collect()], pa.string()), order)
+    frequencies = _totals(map_texts(docs, layout.count_ids, "id long, n long"), layout.n_ids)
+    needed = min(max(math.ceil(frequencies.sum() / SHARD_TOKENS), MIN_SHARDS), _MAX_ID)
+    layout = replace(layout, n_shards=n_shards or needed, edges=tokens.bounds_of(frequencies + 1))
 
-    def count(messages: pa.Table) -> pa.Table:
-        return _count_shard(layout, messages)
+    def count(key: tuple[pa.Scalar], messages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _count_shard(layout, key[0], messages)
 
     shards = cut_lineage(
-        map_texts(docs, partial(layout.deal, 1), _MESSAGE)
+        map_texts(docs, layout.count_grams, _COUNTS)
+        .groupBy("shard")
+        .applyInArrow(count, f"{_COUNTS}, {_SHARED}, tally array<long>, load long")
+    )
+    parts = shards.select(F.inline("shared"))
+    shared = cut_lineage(parts.groupBy("first", "last", "bigram").agg(F.sum("n").alias("n")))
+    places = f"array(bigram & {_MAX_ID}, IF(n <= 4, {layout.n_ids} + n - 1, NULL))"
+    shared_tally = shared.selectExpr(f"explode({places})", "1L AS one").dropna()
+    tallies = shards.select(F.posexplode("tally")).union(shared_tally)
+    handed_back = (
+        shared.withColumn("shard", F.explode(F.sequence("first", "last")))
         .groupBy("shard")
-        .applyInArrow(count, "shard int, steps array<binary>, counts array<binary>, tally array<long>")
+        .agg(F.collect_list(F.struct("bigram", "n")).alias("shared"))
+    )
+    return LanguageModel(
+        layout,
+        shards.select("shard", "steps", "counts").unionByName(handed_back, allowMissingColumns=True),
+        _smoothing(_totals(tallies, layout.n_ids + 4 * (order - 1)), layout),
+        _totals(shards.select("shard", "load"), layout.n_shards),
     )
-    tally = np.zeros(layout.n_ids + 4 * (order - 1), np.int64)
-    for place, total in shards.select(F.posexplode("tally")).groupBy("pos").sum("col").collect():
-        tally[place] = total
-    return LanguageModel(layout, shards.drop("tally"), _smoothing(tally, layout))
 
 
-def perplexities(docs: DataFrame, model: LanguageModel, lane_bytes: int = 256 << 20) -> DataFrame:
+def perplexities(docs: DataFrame, model: LanguageModel, lane_bytes: int | None = None) -> DataFrame:
     """Each ``doc_id`` whose text is not blank, with ``n_tokens`` and their ``perplexity``.
 
     Rows that share an id are scored as one document. The corpus is dealt to one lane for each
-    ``lane_bytes`` of text, and every lane meets its own copy of the shards. That bounds the work of
-    a task even for the shard of the commonest token.
+    ``lane_bytes`` of text, and every lane meets its own copy of the shards. By default a lane grows
+    with the number of shards, so that a larger model is not also copied more often. A shard that is
+    busier than the others gets more lanes, which bounds the work of a task.
     """
+    layout, smoothing = model.layout, model.smoothing
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    n_lanes = math.ceil(n_bytes / lane_bytes)
-    order, smoothing = model.layout.order, model.smoothing
+    usual = n_bytes / (lane_bytes or LANE_BYTES_PER_SHARD * layout.n_shards)
+    n_lanes = [math.ceil(usual * max(load, 1)) for load in model.loads / (model.loads.mean() or 1)]
 
     def answer(messages: pa.Table, counts: pa.Table) -> pa.Table:
-        return _score_shard(messages, counts, order, smoothing)
+        return _score_shard(messages, Shard(_stored_levels(layout, counts), smoothing))
 
     worded = docs.where(F.col("text").rlike(r"\S"))
-    asked = map_texts(worded, partial(model.layout.deal, n_lanes), _MESSAGE)
-    copies = model.counts.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
+    asked = map_texts(worded, partial(layout.deal, n_lanes), _MESSAGE)
+    lanes = f"explode(sequence(0, array({', '.join(map(str, n_lanes))})[shard] - 1))"
+    copies = model.counts.withColumn("lane", F.expr(lanes))
     answers = (
         asked.groupBy("shard", "lane")
         .cogroup(copies.groupBy("shard", "lane"))
-        .applyInArrow(answer, "doc_id long, n_tokens int, cost long")
+        .applyInArrow(answer, f"{_SLICE}, costs array<binary>")
+        .groupBy("slice")
+        .applyInArrow(_sum_answers, "doc_id long, n_tokens long, cost long")
     )
     return answers.groupBy("doc_id").agg(
         F.sum("n_tokens").alias("n_tokens"),
@@ -209,44 +288,88 @@ def _count_tokens(docs: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch(_split(docs["text"]).values.value_counts().flatten(), ["token", "n"])
 
 
-def _count_shard(layout: Layout, messages: pa.Table) -> pa.Table:
-    """A shard's sorted n-grams and their counts, with its part of the tally for the smoothing."""
-    grams = np.concatenate([_unpack(planes) for planes in messages["grams"]])
-    grams, counts = np.unique(grams, return_counts=True)
-    *higher, (_, words, continuations) = _count_levels(grams, counts, layout.order)
-    tally = [np.bincount(words.astype(np.int64), continuations, layout.n_ids).astype(np.int64)]
+def _totals(amounts: DataFrame, size: int) -> np.ndarray:
+    """For each place below ``size`` in the first column, the sum of the second."""
+    totals = np.zeros(size, np.int64)
+    for place, total in amounts.toDF("place", "amount").groupBy("place").sum("amount").collect():
+        totals[place] = total
+    return totals
+
+
+def _count_shard(
+    layout: Layout, shard: pa.Scalar, messages: Iterable[pa.RecordBatch]
+) -> pa.RecordBatch:
+    """A shard's sorted n-grams and their counts, with its part of the tally for the smoothing.
+
+    The tally leaves out the ``shared`` bigrams, whose counts other shards add to.
+    """
+    grams, counts = _sum_counts(messages)
+    *higher, (_, bigrams, seen), _ = _count_levels(grams, counts, layout.order)
+    first, last = (shards.astype(np.int32) for shards in layout.reach(bigrams))
+    own, bigrams = first == last, bigrams.astype(np.int64)
+    shared = pa.record_batch([first, last, bigrams, seen], ["first", "last", "bigram", "n"])
+    tally = [np.bincount(bigrams[own] & _MAX_ID, minlength=layout.n_ids), _counts_of_counts(seen[own])]
     tally += [_counts_of_counts(seen) for _, _, seen in reversed(higher)]
-    return pa.table(
+    steps, packed_counts = _pack_counts(grams, counts)
+    return pa.record_batch(
         {
-            "shard": messages["shard"][:1],
-            "steps": [_pack(np.diff(grams, prepend=np.uint64(0)))],
-            "counts": [_pack(counts)],
+            "shard": pa.array([shard], pa.int32()),
+            "steps": [steps],
+            "counts": [packed_counts],
+            "shared": pa.ListArray.from_arrays([0, np.sum(~own)], shared.filter(~own).to_struct_array()),
             "tally": [np.concatenate(tally)],
+            "load": [counts.sum()],
         }
     )
 
 
-def _score_shard(messages: pa.Table, counts: pa.Table, order: int, smoothing: Smoothing) -> pa.Table:
-    grams, seen = np.empty(0, np.uint64), np.empty(0, np.int64)
-    if len(counts):
-        grams, seen = np.cumsum(_unpack(counts["steps"][0])), _unpack(counts["counts"][0])
-    shard, costs = Shard(grams, seen.astype(np.int64), order, smoothing), []
-    for planes, sizes in zip(messages["grams"], messages["sizes"]):
+def _sum_counts(messages: Iterable[pa.RecordBatch | pa.Table]) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted n-grams of ``messages`` and their total counts, merged as they arrive."""
+    parts, waiting = [(np.empty(0, np.uint64), np.empty(0, np.int64))], 0
+    for batch in messages:
+        for steps, counts in zip(batch["steps"].drop_null(), batch["counts"].drop_null()):
+            if waiting > max(len(parts[0][0]), SHARD_TOKENS):
+                parts, waiting = [_merge(parts)], 0
+            parts.append((np.cumsum(_unpack(steps)), _unpack(counts).view(np.int64)))
+            waiting += len(parts[-1][0])
+    return _merge(parts)
+
+
+def _merge(parts: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = map(np.concatenate, zip(*parts))
+    distinct, sizes = np.unique(keys, return_counts=True)
+    return distinct, tokens.sums_within(counts[np.argsort(keys, kind="stable")], tokens.bounds_of(sizes))
+
+
+def _stored_levels(layout: Layout, counts: pa.Table) -> list[_Level]:
+    """A shard's counts down to its bigrams, of which the shared ones have their sums."""
+    *higher, (_, bigrams, seen), _ = _count_levels(*_sum_counts([counts]), layout.order)
+    own = np.equal(*layout.reach(bigrams))
+    shared, sums = (column.to_numpy() for column in pc.list_flatten(counts["shared"]).flatten())
+    return [*higher, (2, *_merge([(bigrams[own], seen[own]), (shared.astype(np.uint64), sums)]))]
+
+
+def _score_shard(messages: pa.Table, shard: Shard) -> pa.Table:
+    costs = []
+    for planes, sizes in zip(messages["grams"], map(_unpack, messages["sizes"])):
         surprisal = np.rint(np.log(shard.probabilities(_unpack(planes))) / -COST_UNIT)
-        bounds = tokens.bounds_of(sizes.values.to_numpy())
-        costs.append(tokens.sums_within(surprisal.astype(np.int64), bounds))
-    return pa.table(
-        {
-            "doc_id": pc.list_flatten(messages["doc_ids"]),
-            "n_tokens": pc.list_flatten(messages["sizes"]),
-            "cost": pa.chunked_array(costs, pa.int64()),
-        }
-    ).combine_chunks()
+        bounds = tokens.bounds_of(sizes[sizes > 0])
+        costs.append(_pack(tokens.sums_within(surprisal.astype(np.int64), bounds)))
+    answers = messages.select(["slice", "doc_ids", "sizes"])
+    return answers.append_column("costs", pa.array(costs, _PLANES)).combine_chunks()
 
 
-def _count_levels(
-    grams: np.ndarray, counts: np.ndarray, order: int
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _sum_answers(answers: pa.Table) -> pa.Table:
+    """Each text of one slice with what all the shards have answered for it."""
+    doc_ids = answers["doc_ids"].drop_null()[0].values
+    n_tokens, costs = np.zeros((2, len(doc_ids)), np.int64)
+    for sizes, planes in zip(map(_unpack, answers["sizes"]), answers["costs"]):
+        n_tokens += sizes.view(np.int64)
+        costs[sizes > 0] += _unpack(planes).view(np.int64)
+    return pa.table({"doc_id": doc_ids, "n_tokens": n_tokens, "cost": costs})
+
+
+def _count_levels(grams: np.ndarray, counts: np.ndarray, order: int) -> Iterator[_Level]:
     """The highest order with its counts, then each lower one with its distinct left neighbours."""
     yield order, grams, counts
     for n in range(order - 1, 0, -1):
@@ -281,10 +404,17 @@ def _last(grams: np.ndarray, n: int) -> np.ndarray:
     return grams & np.uint64((1 << n * ID_BITS) - 1)
 
 
+def _pack_counts(grams: np.ndarray, counts: np.ndarray) -> tuple[list[bytes], list[bytes]]:
+    """Sorted n-grams as the steps between them, and their counts."""
+    return _pack(np.diff(grams, prepend=np.uint64(0))), _pack(counts)
+
+
 def _pack(numbers: np.ndarray) -> list[bytes]:
-    """``numbers`` as one compressed column for each of their bytes, the lowest first."""
+    """``numbers`` as one compressed column for each byte that they need, the lowest first."""
     planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    return [zstandard.compress(plane.tobytes(), 1) for plane in planes]
+    width = math.ceil(int(numbers.max(initial=1)).bit_length() / 8)
+    compress = zstandard.ZstdCompressor(1).compress
+    return [compress(plane.tobytes()) for plane in planes[:width]]
 
 
 def _unpack(planes: pa.ListScalar) -> np.ndarray:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonlake.llm import kneser_ney
-from seasonlake.llm.frames import IdFilter, join_on, without_ids
+from seasonlake.llm.frames import join_on, with_ids, without_ids
 from seasonlake.session import cut_lineage
 
 BINS_PER_NAT = 256
@@ -23,21 +23,19 @@ BINS_PER_NAT = 256
 LOSS_OF_GOOD_DOCUMENT = 3
 """When a cut-off is chosen, rejecting a good document is as bad as keeping this many bad ones."""
 
-TRAINING_BYTES = 32 << 20
-"""How much trusted text the model is fitted on by default."""
 
+def trusted_text(docs: DataFrame, labels: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """The documents with ``quality`` 1 to train on, whole and however many they are.
 
-def trusted_text(docs: DataFrame, labels: DataFrame, max_bytes: int = TRAINING_BYTES) -> DataFrame:
-    """Whole documents with ``quality`` 1 to train on: all, or a sample of about ``max_bytes``.
-
-    A quarter of the ids is held out for :func:`classify`.
+    A quarter of the ids is held out for :func:`classify`. For a quick trial, ``max_bytes`` asks for
+    a sample of about that size.
     """
     ids = _verdicts(labels).where(F.col("good") & ~_held_out()).select("doc_id")
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    sizes = join_on(texts.select("doc_id", F.octet_length("text").alias("size")), ids, ["doc_id"])
-    share = max_bytes / (sizes.agg(F.sum("size")).first()[0] or 1)
-    chosen = ids.where(_lot("training") < share)
-    return cut_lineage(join_on(IdFilter(chosen).split(texts)[0], chosen, ["doc_id"]))
+    if max_bytes is not None:
+        sizes = join_on(texts.select("doc_id", F.octet_length("text").alias("size")), ids, ["doc_id"])
+        ids = ids.where(_lot("training") < max_bytes / (sizes.agg(F.sum("size")).first()[0] or 1))
+    return with_ids(texts, cut_lineage(ids))
 
 
 def classify(
@@ -74,12 +72,13 @@ def train_and_classify(
     docs: DataFrame,
     labels: DataFrame,
     vocabulary_size: int = kneser_ney.VOCABULARY_SIZE,
-    max_bytes: int = TRAINING_BYTES,
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """:func:`classify` under a model of the corpus's own :func:`trusted_text`.
 
-    The model is fitted on about ``max_bytes`` at most. It knows the ``vocabulary_size`` most
-    frequent tokens, whose ids must fit in 16 bits, and scores any other by its case and length.
+    The model counts all of that text, unless ``max_bytes`` is given. It knows the
+    ``vocabulary_size`` most frequent tokens, whose ids must fit in 16 bits, and scores any other by
+    its case and length.
     """
     model = kneser_ney.train(trusted_text(docs, labels, max_bytes), vocabulary_size=vocabulary_size)
     return classify(docs, model, labels)

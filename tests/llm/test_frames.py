@@ -17,6 +17,14 @@ def test_dropping_ids_is_exact_even_if_the_filter_is_full(spark, monkeypatch, fi
     assert bag(kept) == rows(*((i,) for i in range(1, 1000, 2)))
 
 
+@pytest.mark.parametrize("filter_words", [1, frames.FILTER_WORDS])
+def test_keeping_ids_is_exact_even_if_the_filter_is_full(spark, monkeypatch, filter_words):
+    monkeypatch.setattr(frames, "FILTER_WORDS", filter_words)
+    docs = spark.range(1000).selectExpr("nullif(id, 0) AS doc_id")
+    kept = frames.with_ids(docs, docs.where("doc_id IS NULL OR doc_id % 2 = 0"))
+    assert bag(kept) == rows((None,), *((i,) for i in range(2, 1000, 2)))
+
+
 def test_the_filter_spares_nearly_all_other_rows(spark):
     docs = spark.range(10_000).toDF("doc_id")
     suspects, others = frames.IdFilter(docs.where("doc_id < 1000")).split(docs)
