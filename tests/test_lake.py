@@ -239,3 +239,17 @@ def test_any_namespace_will_do_and_stays_inside_the_lake(lake, frame):
         (table,) = lake.tables(name)
         assert bag(table.read()) == rows((name,))
     assert len(list(Path(lake.root).iterdir())) == len(names)
+
+
+def test_a_task_writes_its_seasons_without_holding_all_its_rows(spark, table, tmp_path):
+    def count_open_files(batches):
+        for batch in batches:
+            n_files = len(list(tmp_path.rglob("*.parquet")))
+            yield batch.append_column("n_files", [n_files] * len(batch))
+
+    plays = spark.range(400_000, numPartitions=1).selectExpr("id", "int(id % 3) AS season")
+    watched = plays.mapInArrow(count_open_files, "id long, season int, n_files long")
+    settings = spark.conf.getAll
+    table.replace(watched, ("_write", "season"))
+    assert bag(table.read().selectExpr("count(*)", "max(n_files)")) == rows((400_000, 3))
+    assert spark.conf.getAll == settings
