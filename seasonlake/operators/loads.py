@@ -16,6 +16,9 @@ from seasonlake.sources.base import Batch, Source, read_season
 
 logger = logging.getLogger(__name__)
 
+FILE_ROWS = range(50_000, 8_000_000)
+"""The numbers of rows that are worth a file of their own, yet not too many for one task."""
+
 
 def replace_snapshot(rows: DataFrame, table: Table, run_time: datetime) -> None:
     """Make the stamped ``rows`` all that ``table`` holds. If they fail, it stays as it was."""
@@ -134,7 +137,16 @@ def rows_to_store(
 ) -> DataFrame:
     """The stamped rows of ``batches`` in the types of a table with the columns ``stored``.
 
-    The rebalance gathers a small season into one file and splits a huge one over many tasks.
+    The rebalance gathers a small season into one file and splits a huge one over many tasks. Rows
+    that fill their files as they are read need no such shuffle.
     """
     converted = source.read_batches(batches, without_stamp(stored))
-    return nans_to_nulls(stamp_rows(converted, run_time)).hint("rebalance", SEASON)
+    rows = nans_to_nulls(stamp_rows(converted, run_time))
+    return rows if _fill_their_files(batches) else rows.hint("rebalance", SEASON)
+
+
+def _fill_their_files(batches: Sequence[Batch]) -> bool:
+    """Whether a file for each reading task and season is large on average, and in none too large."""
+    if not batches or not all(b.n_tasks and b.n_rows < b.n_tasks * FILE_ROWS.stop for b in batches):
+        return False
+    return sum(b.n_rows for b in batches) // sum(b.n_tasks for b in batches) in FILE_ROWS

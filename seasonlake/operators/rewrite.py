@@ -1,7 +1,10 @@
 """Repairs that rewrite a table. The old rows stay in force until the new ones are complete."""
 
+import math
 from collections import Counter
+from collections.abc import Sequence
 from datetime import datetime
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,24 +13,32 @@ from pyspark.sql import types as T
 from seasonlake.conventions import STAMP
 from seasonlake.functions.names import column
 from seasonlake.operators.batches import cast_to_schema
+from seasonlake.session import metadata_frame
 from seasonlake.sinks.lake import LakeTable
+from seasonlake.sinks.writes import new_id
+
+VALUES_PER_TASK = 1 << 24
+"""A task of a compaction compares and writes rows of about so many values in all."""
 
 
 def compact(table: LakeTable) -> None:
     """Store each distinct row once, with the stamp of the latest run that loaded it.
 
-    Copies of a row collapse before the shuffle, however many there are. The rebalance then cuts
-    every partition into files of an even size, splitting those that are too large for one task.
+    One shuffle both brings equal rows together and cuts every partition into files of an even
+    size. Copies so many that they would crowd their task collapse before it.
     Runs that shared a season can no longer be rolled back afterwards.
     """
     if not table.exists():
         return
     table.recover()
-    rows = table.read()
-    content = [column(name) for name in rows.columns if name != STAMP]
-    distinct = rows.groupBy(*content).agg(F.max(STAMP).alias(STAMP))
-    layout = table.partition_columns()
-    evenly = distinct.select(*map(column, rows.columns)).hint("rebalance", *layout)
+    rows, layout, task = table.read(), table.partition_columns(), f"task_{new_id()}"
+    task_rows = math.ceil(VALUES_PER_TASK / len(rows.columns))
+    dealt, n_tasks = _deal(rows, [name for name in layout if name != STAMP], task, task_rows)
+    overfull = dealt.groupBy(task).count().where(F.col("count") > 2 * task_rows)
+    if crowded := [row[task] for row in overfull.collect()]:
+        in_crowd = F.col(task).isin(crowded)
+        dealt = dealt.where(~in_crowd).unionByName(_latest_copies(dealt.where(in_crowd)))
+    evenly = _latest_copies(dealt.repartitionById(n_tasks, task)).select(*map(column, rows.columns))
     table.rewrite(evenly, _runs_sharing_a_season(table) if STAMP in layout else ())
 
 
@@ -38,6 +49,33 @@ def merge_columns(table: LakeTable, old: str, new: str) -> None:
         table.rewrite(_fold_column(table.read(), old, new))
 
 
+def _deal(
+    rows: DataFrame, layout: Sequence[str], task: str, task_rows: int
+) -> tuple[DataFrame, int]:
+    """``rows`` with the column ``task``, which equal rows share, and the number of tasks.
+
+    Each partition of ``layout`` gets tasks of its own, one for every ``task_rows``.
+    """
+    key, first, share = (f"{task}_{name}" for name in ("key", "first", "share"))
+    keyed = rows.withColumn(key, F.xxhash64(F.lit(0), *map(column, layout)))
+    shares = {k: math.ceil(n / task_rows) for k, n in keyed.groupBy(key).count().collect()}
+    places = metadata_frame(
+        rows.sparkSession,
+        zip(shares, accumulate(shares.values(), initial=0), shares.values()),
+        f"{key} bigint, {first} int, {share} int",
+    )
+    # Spark compares maps, but does not hash them.
+    hashed = [f.name for f in rows.schema if f.name != STAMP and "map<" not in f.dataType.simpleString()]
+    lot = F.pmod(F.hash(key, *map(column, hashed)), F.col(share))
+    dealt = keyed.join(F.broadcast(places), key, "left").withColumn(task, F.col(first) + lot)
+    return dealt.drop(key, first, share), max(sum(shares.values()), 1)
+
+
+def _latest_copies(rows: DataFrame) -> DataFrame:
+    content = [column(name) for name in rows.columns if name != STAMP]
+    return rows.groupBy(*content).agg(F.max(STAMP).alias(STAMP))
+
+
 def _runs_sharing_a_season(table: LakeTable) -> set[datetime]:
     loads = table.loads()
     n_runs = Counter(load.season for load in loads)

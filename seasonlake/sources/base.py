@@ -1,7 +1,7 @@
 """What the loader asks of a source."""
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,8 @@ class Batch:
     season: int
     schema: T.StructType
     n_rows: int
+    n_tasks: int | None = field(default=None, compare=False)
+    """How many tasks of a scan meet the season's rows, if the source can tell."""
 
 
 class Source(Protocol):
@@ -49,7 +51,7 @@ def read_season(source: Source, season: int, table: T.StructType | None = None)
     batches = source.batches([season])
     if not batches:
         return metadata_frame(SparkSession.active(), [], f"{SEASON} int")
-    untyped = {field.name for field in batches[0].schema if field.dataType == T.NullType()}
+    untyped = {f.name for f in batches[0].schema if f.dataType == T.NullType()}
     return source.read_batches(batches, T.StructType([f for f in table or [] if f.name in untyped]))
 
 

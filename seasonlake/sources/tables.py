@@ -1,5 +1,6 @@
 """A source that holds all seasons in one table."""
 
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
 from itertools import compress
@@ -43,11 +44,14 @@ class TableSource:
             "true" if (f.name, f.dataType) in settled else f"count({quoted(f.name)}) > 0"
             for f in fields
         ]
-        by_season = filter_seasons(self._rows, seasons).groupBy(SEASON)
-        facts = by_season.agg(F.count("*"), F.expr(f"array({', '.join(tests)}) AS present"))
+        task = f"task_{uuid.uuid4().hex}"
+        rows = filter_seasons(self._rows, seasons).withColumn(task, F.spark_partition_id())
+        facts = rows.groupBy(SEASON).agg(
+            F.count("*"), F.count_distinct(task), F.expr(f"array({', '.join(tests)}) AS present")
+        )
         return [
-            Batch(season, T.StructType(list(compress(fields, present))), n_rows)
-            for season, n_rows, present in sorted(facts.collect())
+            Batch(season, T.StructType(list(compress(fields, present))), n_rows, n_tasks)
+            for season, n_rows, n_tasks, present in sorted(facts.collect())
         ]
 
     def read_batches(self, batches: Sequence[Batch], table: T.StructType) -> DataFrame:

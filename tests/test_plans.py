@@ -60,6 +60,16 @@ def test_small_seasons_become_one_file_each_and_a_hot_one_is_split(spark, lake):
     assert [files[f"season={row.id}"] for row in session.range(26).where(apart).collect()] == [1] * 22
 
 
+def test_seasons_that_fill_their_files_as_read_are_not_shuffled(spark, table):
+    plays = spark.range(600_000, numPartitions=3).selectExpr("int(id div 300000) AS season", "id")
+    source = TableSource(plays)
+    batches = loads.backfill(source, table, range(2), T1)
+    assert "Exchange" not in physical_plan(loads.rows_to_store(source, batches, table.schema(), T1))
+    assert Counter(path.parent.name for path in data_files(table)) == {"season=0": 2, "season=1": 2}
+    assert table.read().count() == 600_000
+    assert plays.exceptAll(table.read().select("season", "id")).isEmpty()
+
+
 def test_describing_an_update_reads_no_column_that_the_table_has(spark):
     rows = breaking(spark).selectExpr("1 AS season", "id", "'x' AS added")
     (batch,) = TableSource(rows).batches([1], rows.drop("added").schema)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from seasonlake import Dataset, Mode, Variant
 from seasonlake.folders import Folder
-from seasonlake.operators import reports
+from seasonlake.operators import reports, rewrite
 from seasonlake.operators.history import read_latest_loads, read_pinned, roll_back
 from seasonlake.operators.loads import backfill, replace_snapshot, stage_season
 from seasonlake.operators.reload import compare_seasons, replace_seasons, sync_seasons
@@ -18,7 +18,7 @@ from seasonlake.session import isolated_session
 from seasonlake.sinks.catalog import CatalogEntry
 from seasonlake.sinks.lake import LakeTable, private_lake
 from seasonlake.sources.tables import TableSource
-from tests.support import NAN, T1, T2, T3, bag, breaking, data_files, rows, seasons_of
+from tests.support import NAN, T1, T2, T3, bag, breaking, data_files, physical_plan, rows, seasons_of
 
 
 @pytest.fixture
@@ -185,6 +185,27 @@ def test_compaction_keeps_amended_rows_and_the_latest_stamp(table, frame):
     assert table.loads() == [(T1, 1), (T2, 1)]
 
 
+def test_compaction_shuffles_the_rows_once(table, source, monkeypatch):
+    for run_time in (T1, T2):
+        backfill(source((1, 10), (1, 10), (2, 20)), table, [1, 2], run_time)
+    written = []
+    monkeypatch.setattr(table, "rewrite", lambda distinct, _: written.append(distinct))
+    compact(table)
+    assert physical_plan(written[0]).count("- Exchange") == 1
+    assert bag(written[0]) == rows((1, 10, T2), (2, 20, T2))
+
+
+def test_compaction_splits_a_large_season_and_collapses_a_crowd_of_copies(spark, table, monkeypatch):
+    monkeypatch.setattr(rewrite, "VALUES_PER_TASK", 500)
+    plays = spark.range(1000).selectExpr(
+        "1 AS season", "least(id, 299) AS id", "map('a', 1) AS tags", "IF(id % 2 = 0, 0D, -0D) AS x"
+    )
+    backfill(TableSource(plays), table, [1], T1)
+    compact(table)
+    assert bag(table.read(), "id") == rows(*((i,) for i in range(300)))
+    assert len(table.read().inputFiles()) == 10
+
+
 def test_merging_columns_prefers_the_new_one_and_converts_the_old(table, frame):
     table.replace(frame("`o.ld` int, new string", (1, None), (2, ""), (None, None)))
     for _ in range(2):
