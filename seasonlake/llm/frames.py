@@ -33,14 +33,14 @@ def unpacked(rows: DataFrame) -> DataFrame:
 
 
 class IdFilter:
-    """A Bloom filter of fixed size over the ``doc_id`` of ``ids``.
+    """A Bloom filter of fixed size over the column ``key`` of ``ids``.
 
     It spares most texts a shuffle when only some documents need a join. It never misses one of its
     ids; the fuller it is, the more other documents take the way through the join too.
     """
 
-    def __init__(self, ids: DataFrame):
-        digest = F.xxhash64(F.col("doc_id").cast("bigint"))
+    def __init__(self, ids: DataFrame, key: str = "doc_id"):
+        digest = F.xxhash64(F.col(key).cast("bigint"))
         self._word = F.pmod(F.shiftright(digest, 12), F.lit(FILTER_WORDS))
         first, second = (
             F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(bits, F.lit(64)))
@@ -74,6 +74,21 @@ def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return without_ids(unpacked(suspects), cut_lineage(strays))
 
 
+def with_times(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """Add ``times``: how often ``ids`` holds the row's ``key``. Null counts as a key.
+
+    Only the filter's false hits and the repeated keys need a join, so few rows are shuffled.
+    """
+    suspects, absent = IdFilter(ids, key).split(rows)
+    tally = ids.groupBy(key).agg(F.count("*").alias("times"))
+    found = join_on(suspects.select(key), tally.where("times = 1"), [key], "anti").distinct()
+    unusual = cut_lineage(join_on(found, tally.where("times > 1"), [key], "left").fillna(0, "times"))
+    doubtful, once = IdFilter(unusual, key).split(suspects)
+    checked = join_on(doubtful, unusual, [key], "left").fillna(1, "times")
+    sure = absent.withColumn("times", F.lit(0)).unionByName(once.withColumn("times", F.lit(1)))
+    return sure.unionByName(checked)
+
+
 def running_total(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], part: Column, amount: Column
 ) -> DataFrame:

@@ -22,10 +22,11 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasonlake.llm import tokens
+from seasonlake.llm.frames import with_times
 from seasonlake.llm.workers import map_texts
 from seasonlake.session import cut_lineage
 
@@ -47,10 +48,15 @@ _START = 0
 _FIRST_SHAPE = MAX_REPEATS + 1
 _FIRST_WORD = _FIRST_SHAPE + tokens.N_SHAPES
 
+# One byte names the band of an id. The first ids, which are the frequent ones, have a band each.
+_SINGLE_IDS = 192
+_BAND_STARTS = np.append(range(_SINGLE_IDS), _SINGLE_IDS + 256 * np.arange(64)).astype("<u2")
+_BAND_OF_ID = (np.searchsorted(_BAND_STARTS, range(_MAX_ID + 1), "right") - 1).astype(np.uint8)
+
 _COUNTS = "shard int, steps array<binary>, counts array<binary>"
 _SHARED = "shared array<struct<first: int, last: int, bigram: long, n: long>>"
 _SLICE = "slice binary, doc_ids array<long>, sizes array<binary>"
-_MESSAGE = f"shard int, lane int, {_SLICE}, grams array<binary>"
+_MESSAGE = f"shard int, lane int, {_SLICE}, times array<binary>, grams array<binary>"
 
 _Level = tuple[int, np.ndarray, np.ndarray]
 
@@ -102,11 +108,12 @@ class Layout:
         Only the first carries the ids of ``docs``. The answers meet again under their digest.
         """
         name = hashlib.blake2b(str(docs["doc_id"].to_pylist()).encode(), digest_size=16).digest()
-        messages = []
+        messages, times = [], _pack(docs["times"].to_numpy())
         for shard, grams, owners in self._by_shard(docs["text"]):
             lane, sizes = int(grams.sum()) % n_lanes[shard], np.bincount(owners, minlength=len(docs))
             doc_ids = None if messages else docs["doc_id"]
-            messages.append((shard, lane, name, doc_ids, _pack(sizes), _pack(grams)))
+            packed = _pack_grams(grams, self.order)
+            messages.append((shard, lane, name, doc_ids, _pack(sizes), times, packed))
         return pa.RecordBatch.from_struct_array(pa.array(messages, _MESSAGE_TYPE))
 
     def reach(self, bigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -143,6 +150,7 @@ _MESSAGE_TYPE = pa.struct(
         "slice": pa.binary(),
         "doc_ids": pa.list_(pa.int64()),
         "sizes": _PLANES,
+        "times": _PLANES,
         "grams": _PLANES,
     }
 )
@@ -162,37 +170,68 @@ class LanguageModel:
 
     ``counts`` is never gathered. It has a row with each shard's own n-grams, and one with the
     bigrams that it shares. ``loads`` is the number of training tokens that fell to each shard.
+    ``digests`` has one for each row that was counted.
     """
 
     layout: Layout
     counts: DataFrame
     smoothing: Smoothing
     loads: np.ndarray
+    digests: DataFrame
+
+
+class _Order:
+    """A shard's counts of the n-grams of one length, and their sums for each context."""
+
+    def __init__(self, n: int, keys: np.ndarray, seen: np.ndarray, discounts: np.ndarray):
+        contexts, n_followers = np.unique(keys >> ID_BITS, return_counts=True)
+        context_of = tokens.owners_of(n_followers)
+        self._n, self._discounts = n, discounts
+        self._keys, self._contexts = pd.Index(keys), pd.Index(contexts)
+        # The appended values answer for what is absent, which is looked up at -1.
+        self.seen = np.append(seen, 0)
+        self.totals = np.append(np.bincount(context_of, seen), 0.0)
+        self.saved = np.append(np.bincount(context_of, self.discount(seen)), 0.0)
+
+    def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the n-grams in which ``grams`` end, and those of their contexts."""
+        asked = _last(grams, self._n)
+        return self._keys.get_indexer(asked), self._contexts.get_indexer(asked >> ID_BITS)
+
+    def discount(self, seen: np.ndarray) -> np.ndarray:
+        return self._discounts[np.minimum(seen, 3)]
 
 
 class Shard:
     """The probabilities of the n-grams that one shard of the counts answers for."""
 
     def __init__(self, levels: Sequence[_Level], smoothing: Smoothing):
-        self._unigrams, self._levels = smoothing.unigrams, []
-        for n, keys, seen in reversed(levels):
-            contexts, n_followers = np.unique(keys >> ID_BITS, return_counts=True)
-            context_of = tokens.owners_of(n_followers)
-            discount = smoothing.discounts[n][np.minimum(seen, 3)]
-            totals = np.bincount(context_of, seen)
-            # The appended values answer for what is absent, which is looked up at -1.
-            direct = np.append((seen - discount) / totals[context_of], 0.0)
-            backoff = np.append(np.bincount(context_of, discount) / totals, 1.0)
-            self._levels.append((n, pd.Index(keys), direct, pd.Index(contexts), backoff))
-
-    def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """For each n-gram, the probability of its last token after the others."""
-        result = self._unigrams[_last(grams, 1)]
-        for n, keys, direct, contexts, backoff in self._levels:
-            asked = _last(grams, n)
-            result *= backoff[contexts.get_indexer(asked >> ID_BITS)]
-            result += direct[keys.get_indexer(asked)]
-        return result
+        self._unigrams = smoothing.unigrams
+        self._orders = [_Order(n, keys, seen, smoothing.discounts[n]) for n, keys, seen in levels]
+
+    def probabilities(self, grams: np.ndarray, owners: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """For each n-gram, the probability of its last token after the others.
+
+        ``owners`` numbers their texts, and ``own`` is what each n-gram has added to the counts.
+        A text is scored without all that its own have added.
+        """
+        result, weight = np.zeros(len(grams)), np.ones(len(grams))
+        for order in self._orders:
+            key, context = order.find(grams)
+            seen, total, saved = order.seen[key], order.totals[context], order.saved[context]
+            if own.any():
+                same_gram, same_context = _number_pairs(owners, key), _number_pairs(owners, context)
+                first = np.diff(np.maximum.accumulate(same_gram), prepend=-1) > 0
+                left = np.maximum(seen - _group_sums(same_gram, own).astype(np.int64), 0)
+                unsaved = order.discount(seen) - order.discount(left)
+                total -= _group_sums(same_context, first * (seen - left))
+                saved -= _group_sums(same_context, first * unsaved)
+                # An n-gram that no other text has is one left neighbour less in the next order.
+                own, seen = first & (seen > 0) & (left == 0), left
+            share = weight / np.maximum(total, 1)
+            result += share * (seen - order.discount(seen))
+            weight = np.where(total > 0, share * saved, weight)
+        return result + weight * self._unigrams[_last(grams, 1)]
 
 
 def train(
@@ -244,16 +283,24 @@ def train(
         shards.select("shard", "steps", "counts").unionByName(handed_back, allowMissingColumns=True),
         _smoothing(_totals(tallies, layout.n_ids + 4 * (order - 1)), layout),
         _totals(shards.select("shard", "load"), layout.n_shards),
+        cut_lineage(docs.select(_digest())),
     )
 
 
-def perplexities(docs: DataFrame, model: LanguageModel, lane_bytes: int | None = None) -> DataFrame:
+def perplexities(
+    docs: DataFrame, model: LanguageModel, lane_bytes: int | None = None, leave_out: bool = False
+) -> DataFrame:
     """Each ``doc_id`` whose text is not blank, with ``n_tokens`` and their ``perplexity``.
 
     Rows that share an id are scored as one document. The corpus is dealt to one lane for each
     ``lane_bytes`` of text, and every lane meets its own copy of the shards. By default a lane grows
     with the number of shards, so that a larger model is not also copied more often. A shard that is
     busier than the others gets more lanes, which bounds the work of a task.
+
+    A model scores its own training text far too well. With ``leave_out``, every shard scores a row
+    that was counted, under the same id and text, without the n-grams that it got from that row. The
+    row keeps its part in what shards have in common: the vocabulary, the discounts, the unigrams
+    and what other shards add to a shared bigram.
     """
     layout, smoothing = model.layout, model.smoothing
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
@@ -263,8 +310,12 @@ def perplexities(docs: DataFrame, model: LanguageModel, lane_bytes: int | None =
     def answer(messages: pa.Table, counts: pa.Table) -> pa.Table:
         return _score_shard(messages, Shard(_stored_levels(layout, counts), smoothing))
 
-    worded = docs.where(F.col("text").rlike(r"\S"))
-    asked = map_texts(worded, partial(layout.deal, n_lanes), _MESSAGE)
+    worded = docs.where(F.col("text").rlike(r"\S")).select("doc_id", "text", _digest())
+    if leave_out:
+        worded = with_times(worded, model.digests, "digest")
+    else:
+        worded = worded.withColumn("times", F.lit(0))
+    asked = map_texts(worded, partial(layout.deal, n_lanes), _MESSAGE, "times")
     lanes = f"explode(sequence(0, array({', '.join(map(str, n_lanes))})[shard] - 1))"
     copies = model.counts.withColumn("lane", F.expr(lanes))
     answers = (
@@ -280,6 +331,20 @@ def perplexities(docs: DataFrame, model: LanguageModel, lane_bytes: int | None =
     )
 
 
+def _digest() -> Column:
+    return F.xxhash64(F.col("doc_id").cast("bigint"), "text").alias("digest")
+
+
+def _number_pairs(owners: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Equal numbers for equal pairs of owner and place, counting up as new pairs appear."""
+    return pd.factorize((owners.astype(np.int64) << 32) + places)[0]
+
+
+def _group_sums(groups: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+    """For each amount, the sum of all in its group."""
+    return np.bincount(groups, amounts)[groups]
+
+
 def _split(texts: pa.Array) -> tokens.Tokens:
     return tokens.split(texts, alone=tokens.PUNCTUATION + b"\n")
 
@@ -351,8 +416,10 @@ def _stored_levels(layout: Layout, counts: pa.Table) -> list[_Level]:
 
 def _score_shard(messages: pa.Table, shard: Shard) -> pa.Table:
     costs = []
-    for planes, sizes in zip(messages["grams"], map(_unpack, messages["sizes"])):
-        surprisal = np.rint(np.log(shard.probabilities(_unpack(planes))) / -COST_UNIT)
+    for packed, *per_text in zip(messages["grams"], messages["sizes"], messages["times"]):
+        grams, (sizes, times) = _unpack_grams(packed), map(_unpack, per_text)
+        owners = tokens.owners_of(sizes.view(np.int64))
+        surprisal = np.rint(np.log(shard.probabilities(grams, owners, times[owners])) / -COST_UNIT)
         bounds = tokens.bounds_of(sizes[sizes > 0])
         costs.append(_pack(tokens.sums_within(surprisal.astype(np.int64), bounds)))
     answers = messages.select(["slice", "doc_ids", "sizes"])
@@ -409,6 +476,30 @@ def _pack_counts(grams: np.ndarray, counts: np.ndarray) -> tuple[list[bytes], li
     return _pack(np.diff(grams, prepend=np.uint64(0))), _pack(counts)
 
 
+def _pack_grams(grams: np.ndarray, order: int) -> list[bytes]:
+    """For each token of ``grams``, the bands of the ids and the two bytes of their places there.
+
+    Most tokens are known by their band alone, so this packs tighter than the bytes of the ids.
+    """
+    planes = []
+    for ids in grams.view("<u2").reshape(len(grams), -1).T[:order]:
+        bands = _BAND_OF_ID[ids]
+        places = (ids - _BAND_STARTS[bands])[bands >= _SINGLE_IDS]
+        planes += [bands, *places.view(np.uint8).reshape(-1, 2).T]
+    compress = zstandard.ZstdCompressor(1).compress
+    return [compress(plane.tobytes()) for plane in planes]
+
+
+def _unpack_grams(packed: pa.ListScalar) -> np.ndarray:
+    planes = [np.frombuffer(zstandard.decompress(plane), np.uint8) for plane in packed.as_py()]
+    columns = np.zeros((len(planes[0]), 64 // ID_BITS), "<u2")
+    for back, (bands, low, high) in enumerate(zip(planes[::3], planes[1::3], planes[2::3])):
+        ids = _BAND_STARTS[bands]
+        ids[bands >= _SINGLE_IDS] += high.astype("<u2") << 8 | low
+        columns[:, back] = ids
+    return columns.view("<u8").ravel()
+
+
 def _pack(numbers: np.ndarray) -> list[bytes]:
     """``numbers`` as one compressed column for each byte that they need, the lowest first."""
     planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T

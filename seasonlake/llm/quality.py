@@ -27,10 +27,9 @@ LOSS_OF_GOOD_DOCUMENT = 3
 def trusted_text(docs: DataFrame, labels: DataFrame, max_bytes: int | None = None) -> DataFrame:
     """The documents with ``quality`` 1 to train on, whole and however many they are.
 
-    A quarter of the ids is held out for :func:`classify`. For a quick trial, ``max_bytes`` asks for
-    a sample of about that size.
+    For a quick trial, ``max_bytes`` asks for a sample of about that size.
     """
-    ids = _verdicts(labels).where(F.col("good") & ~_held_out()).select("doc_id")
+    ids = _verdicts(labels).where("good").select("doc_id")
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     if max_bytes is not None:
         sizes = join_on(texts.select("doc_id", F.octet_length("text").alias("size")), ids, ["doc_id"])
@@ -48,11 +47,13 @@ def classify(
 
     ``quantile`` is the share of the language's documents with a lower perplexity. A document is
     kept if that is below the language's ``cutoff``. Unless ``cutoffs`` names it, this is the
-    highest quantile that errs least on the ``labels`` that :func:`trusted_text` held out. A
-    language without a bad label thus keeps everything.
+    highest quantile that errs least on all ``labels``. A language without a bad label thus keeps
+    everything. A document that the model has counted is scored without its own n-grams, so no
+    label has to be held out.
     """
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("lang").cast("string"))
-    scored = cut_lineage(join_on(rows, kneser_ney.perplexities(docs, model), ["doc_id"], "left"))
+    perplexities = kneser_ney.perplexities(docs, model, leave_out=True)
+    scored = cut_lineage(join_on(rows, perplexities, ["doc_id"], "left"))
     binned = scored.withColumn("bin", F.floor(F.log("perplexity") * BINS_PER_NAT))
     quantiles = _quantiles(join_on(binned, _verdicts(labels), ["doc_id"], "left"))
     cutoff = F.col("cutoff")
@@ -91,8 +92,7 @@ def drop_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def _quantiles(rows: DataFrame) -> DataFrame:
     """For each ``lang`` and ``bin``, its ``quantile`` and the language's best ``cutoff``."""
-    # All bad labels count, but only the held-out quarter of the good ones, each for four.
-    worth = F.when(~F.col("good"), -1).when(F.col("good") & _held_out(), 4 * LOSS_OF_GOOD_DOCUMENT)
+    worth = F.when(~F.col("good"), -1).when(F.col("good"), LOSS_OF_GOOD_DOCUMENT)
     bins = (
         rows.where("bin IS NOT NULL")
         .groupBy("lang", "bin")
@@ -117,10 +117,6 @@ def _verdicts(labels: DataFrame) -> DataFrame:
     return labels.groupBy(F.col("doc_id").cast("bigint").alias("doc_id")).agg(good)
 
 
-def _held_out() -> Column:
-    return _lot("held out") < 0.25
-
-
 def _lot(purpose: str) -> Column:
     """A number from 0 to 1 that depends only on the id and the purpose."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(purpose), "doc_id"), 11) / float(1 << 53)

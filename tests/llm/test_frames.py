@@ -25,6 +25,15 @@ def test_keeping_ids_is_exact_even_if_the_filter_is_full(spark, monkeypatch, fil
     assert bag(kept) == rows((None,), *((i,) for i in range(2, 1000, 2)))
 
 
+@pytest.mark.parametrize("filter_words", [1, frames.FILTER_WORDS])
+def test_counting_keys_is_exact_even_if_the_filter_is_full(spark, monkeypatch, filter_words):
+    monkeypatch.setattr(frames, "FILTER_WORDS", filter_words)
+    keys = spark.range(1000).selectExpr("nullif(id, 0) AS key")
+    ids = keys.where("key IS NULL OR key % 2 = 0").union(keys.where("key % 3 = 0"))
+    expected = [(None, 1), *((i, (i % 2 == 0) + (i % 3 == 0)) for i in range(1, 1000))]
+    assert bag(frames.with_times(keys.union(keys), ids, "key")) == rows(*expected * 2)
+
+
 def test_the_filter_spares_nearly_all_other_rows(spark):
     docs = spark.range(10_000).toDF("doc_id")
     suspects, others = frames.IdFilter(docs.where("doc_id < 1000")).split(docs)
