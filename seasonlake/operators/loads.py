@@ -12,7 +12,7 @@ from seasonlake.errors import IncompatibleBatch, WriteFailed
 from seasonlake.operators.batches import nans_to_nulls, stamp_rows, with_stored_names
 from seasonlake.operators.schema import evolve, without_stamp
 from seasonlake.sinks.base import Table
-from seasonlake.sources.base import Batch, Source, read_season
+from seasonlake.sources.base import Batch, Source, read_batch, read_season
 
 logger = logging.getLogger(__name__)
 
@@ -70,13 +70,18 @@ def backfill(
     if resume_from:
         table.recover()
         seasons -= {load.season for load in table.loads() if load.run_time >= resume_from}
-    batches = source.batches(seasons, table.schema()) if seasons else []
+    # Staging needs a season's own columns. For a lone season, one description serves both ends.
+    only_staged = stage_last and len(seasons) == 1 and table.exists()
+    batches = source.batches(seasons, None if only_staged else table.schema()) if seasons else []
     accepted, refused = screen_batches(table.schema(), batches)
     if refused:
         accepted = [batch for batch in accepted if batch.season < min(refused)]
     staged = accepted.pop() if stage_last and accepted and not refused else None
     append_batches(source, table, accepted, run_time, seasons_per_commit)
-    if staged:
+    if staged and only_staged:
+        replace_snapshot(read_batch(source, staged, table.schema()), table.staging(), run_time)
+        table.append_staged()
+    elif staged:
         append_season(source, table, staged.season, run_time)
     if refused:
         if stage_last:

@@ -40,6 +40,9 @@ class Dataset:
     downcast: bool = False
     """Whether to store 64-bit floats in 32 bits."""
 
+    read_ahead: bool = False
+    """Whether it may be read before earlier datasets are stored, as it needs none of their tables."""
+
     def __post_init__(self):
         object.__setattr__(self, "mode", Mode(self.mode))
 

@@ -105,6 +105,8 @@ def _landed_name(key: str) -> str:
 
 def _football_datasets(source_of: Callable[[str, Mode], Source]) -> dict[str, Dataset]:
     return {
-        key: Dataset(key, table, mode, source_of(key, mode), QBR_VARIANTS.get(key, Variant()))
+        key: Dataset(
+            key, table, mode, source_of(key, mode), QBR_VARIANTS.get(key, Variant()), read_ahead=True
+        )
         for key, table, mode in FOOTBALL
     }

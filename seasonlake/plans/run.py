@@ -2,9 +2,12 @@
 
 import logging
 from collections import Counter
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
+from concurrent.futures import CancelledError, Future, ThreadPoolExecutor
 from datetime import UTC, datetime
+from threading import Event
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +18,16 @@ from seasonlake.operators.reports import summarize_tables
 from seasonlake.plans.datasets import Dataset, Mode
 from seasonlake.session import metadata_frame
 from seasonlake.sinks.base import Table, Target
+from seasonlake.sinks.lake import Lake, LakeTable
+from seasonlake.sinks.writes import files_side_by_side
 
 logger = logging.getLogger(__name__)
 
 ALL = "all"
 
+DATASETS_AT_ONCE = 6
+"""So many datasets are under way together, as one alone often leaves most cores idle."""
+
 Keys = str | Collection[str]
 
 
@@ -45,14 +53,17 @@ def run_loader(
     The first error ends the run with :class:`RunStopped`, and what was loaded until then stays. To
     finish such a run, pass its time as ``resume_from``: every snapshot and season stored at or
     after that time is then left alone.
+
+    If all datasets allow it by ``read_ahead``, a lake has the files of the next ones written while
+    an earlier one loads. The tables still change in order, and none does after an error.
     """
     run_time = run_time or datetime.now(UTC)
     if any(time and time.utcoffset() is None for time in (run_time, resume_from)):
         raise ValueError("the time of a run needs a time zone")
     logger.info("starting the run of %s", run_time.isoformat())
-    for dataset in choose_datasets(datasets, pick, exclude):
+
+    def load(dataset: Dataset, table: Table) -> None:
         logger.info("loading %s into %s.%s", dataset.key, namespace, dataset.table)
-        table = target.table(dataset.table, namespace)
         try:
             if dataset.mode is Mode.PERIODIC:
                 stage_last = stage_first_load or table.exists()
@@ -62,6 +73,13 @@ def run_loader(
                 replace_snapshot(dataset.read(), table, run_time)
         except Exception as error:
             raise RunStopped(dataset.key, resume_from or run_time) from error
+
+    chosen = choose_datasets(datasets, pick, exclude)
+    if isinstance(target, Lake) and len(chosen) > 1 and all(d.read_ahead for d in chosen):
+        _load_overlapping(target, namespace, chosen, load)
+    else:
+        for dataset in chosen:
+            load(dataset, target.table(dataset.table, namespace))
     return run_time
 
 
@@ -100,6 +118,36 @@ def report_datasets(
     )
 
 
+def _load_overlapping(
+    lake: Lake, namespace: str, datasets: Sequence[Dataset], load: Callable[[Dataset, Table], None]
+) -> None:
+    """``load`` several datasets at a time, each into a table that waits for the dataset before."""
+    ended = Event()
+
+    def load_after(previous: Future | None, dataset: Dataset) -> None:
+        def wait() -> None:
+            if (previous and previous.exception()) or ended.is_set():
+                raise CancelledError
+
+        if previous and previous.done():
+            wait()
+        load(dataset, LakeTable(lake, namespace, dataset.table, wait))
+        # A dataset that stored nothing has not waited yet, and must not let the next one pass.
+        wait()
+
+    with files_side_by_side(lake.spark):
+        pool, loads = ThreadPoolExecutor(DATASETS_AT_ONCE), []
+        try:
+            for dataset in datasets:
+                in_same_job_group = inheritable_thread_target(lake.spark)(load_after)
+                loads.append(pool.submit(in_same_job_group, loads[-1] if loads else None, dataset))
+            for started in loads:
+                started.result()
+        finally:
+            ended.set()
+            pool.shutdown(cancel_futures=True)
+
+
 def _as_set(keys: Keys) -> set[str]:
     return {keys} if isinstance(keys, str) else set(keys)
 

@@ -51,8 +51,13 @@ def read_season(source: Source, season: int, table: T.StructType | None = None)
     batches = source.batches([season])
     if not batches:
         return metadata_frame(SparkSession.active(), [], f"{SEASON} int")
-    untyped = {f.name for f in batches[0].schema if f.dataType == T.NullType()}
-    return source.read_batches(batches, T.StructType([f for f in table or [] if f.name in untyped]))
+    return read_batch(source, batches[0], table)
+
+
+def read_batch(source: Source, batch: Batch, table: T.StructType | None = None) -> DataFrame:
+    """:func:`read_season` for a season that has been described, with no table to go by."""
+    untyped = {f.name for f in batch.schema if f.dataType == T.NullType()}
+    return source.read_batches([batch], T.StructType([f for f in table or [] if f.name in untyped]))
 
 
 def column_names(batches: Sequence[Batch]) -> list[str]:

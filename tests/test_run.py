@@ -1,6 +1,7 @@
 """Whole runs, from Python and from the command line."""
 
 import dataclasses
+import time
 
 import pytest
 
@@ -21,7 +22,7 @@ from seasonlake.operators.reports import count_by_run
 from seasonlake.plans.run import choose_datasets
 from seasonlake.sinks.lake import private_lake
 from seasonlake.sources.files import write_files
-from tests.support import T1, T2, T3, bag, breaking, delivered, rows, seasons_of
+from tests.support import T1, T2, T3, bag, breaking, data_files, delivered, rows, seasons_of
 
 
 def unreadable():
@@ -67,6 +68,51 @@ def test_a_resumed_run_loads_only_what_the_stopped_one_did_not(spark, frame, tar
     )
 
 
+@pytest.mark.parametrize("fails", [False, True])
+def test_later_datasets_are_written_ahead_but_stored_in_order(spark, lake, frame, datasets, fails):
+    run_loader(lake, datasets, seasons=[1999], run_time=T1)
+    staging, ids = lake.table("games").staging(), lake.table("ids")
+    before, old_files, seen = bag(count_by_run(spark, lake.tables())), data_files(ids), []
+
+    def slow_teams():
+        deadline = time.monotonic() + 60
+        while not (data_files(staging) and data_files(ids) - old_files):
+            assert time.monotonic() < deadline
+            time.sleep(0.1)
+        time.sleep(2)
+        seen.append((bag(count_by_run(spark, lake.tables())), staging.exists()))
+        return unreadable() if fails else frame("id int", (7,))
+
+    slow = dataclasses.replace(datasets[0], source=TableSource(slow_teams))
+    empty = Dataset("empty", "empty", Mode.PERIODIC, seasons_of({}))
+    ahead = [dataclasses.replace(d, read_ahead=True) for d in (slow, empty, *datasets[1:])]
+    if fails:
+        with pytest.raises(RunStopped, match="'team_desc'"):
+            run_loader(lake, ahead, seasons=[2024], run_time=T2)
+    else:
+        run_loader(lake, ahead, seasons=[2024], run_time=T2)
+    updated = rows(("teams", T2, 1), ("games", T1, 1), ("games", T2, 1), ("ids", T2, 1))
+    assert seen == [(before, False)] and staging.exists() != fails
+    assert bag(count_by_run(spark, lake.tables())) == (before if fails else updated)
+
+
+def test_a_dataset_may_read_a_table_of_the_same_run(lake, datasets):
+    copy = Dataset("copy", "copy", Mode.SNAPSHOT, TableSource(lake.table("ids").read))
+    run_loader(lake, [dataclasses.replace(datasets[2], read_ahead=True), copy], run_time=T1)
+    assert bag(lake.table("copy").read()) == rows((1, T1))
+
+
+def test_a_yearly_update_describes_its_season_once(lake, frame, monkeypatch):
+    source = TableSource(frame("season int, old int, new int", (2023, 1, None), (2024, None, 2)))
+    games, describe, calls = [Dataset("games", "games", Mode.PERIODIC, source)], source.batches, []
+    run_loader(lake, games, seasons=[2023], run_time=T1)
+    monkeypatch.setattr(source, "batches", lambda *given: calls.append(given) or describe(*given))
+    run_loader(lake, games, seasons=[2024], run_time=T2)
+    assert len(calls) == 1
+    assert bag(lake.table("games").staging().read()) == rows((2024, 2, T2))
+    assert bag(lake.table("games").read(), "old", "new") == rows((1, None), (None, 2))
+
+
 def test_skipped_datasets_are_not_read(lake, datasets):
     skipped = [Dataset(mode.value, mode.value, mode, TableSource(unreadable)) for mode in Mode]
     run_loader(lake, [*skipped, *datasets], exclude="snapshot", seasons=(), namespace="other")
